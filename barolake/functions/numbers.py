@@ -1,5 +1,8 @@
 """Expressions over numbers."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,5 +25,14 @@ def draw(seed: int, *parts: Column) -> Column:
     It is the first eight hex digits of the MD5 of ``seed|part|...``, so it is the same on every
     cluster, under every partitioning and in a retried task.
     """
+    return F.conv(_draw_digits(seed, parts), 16, 10).cast("bigint")
+
+
+def draws_below(share: float, seed: int, *parts: Column) -> Column:
+    """Whether the :func:`draw` lies in the lowest ``share`` of its range."""
+    return _draw_digits(seed, parts) <= f"{math.ceil(share * DRAW_RANGE) - 1:08x}"
+
+
+def _draw_digits(seed: int, parts: Sequence[Column]) -> Column:
     text = F.concat_ws("|", F.lit(str(seed)), *(part.cast("string") for part in parts))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.substring(F.md5(text), 1, 8)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barolake.operators.joins import lookup, union_by_name
 from barolake.scratch import Stored, store
 
-_HOPS_PER_PASS = 5
+_HOPS_PER_BROADCAST = 7
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def _flattened(parents: DataFrame) -> Stored:
     forest = store(parents)
     while True:
         climbed = forest.rows
-        for _ in range(_HOPS_PER_PASS):
+        for _ in range(_HOPS_PER_BROADCAST if forest.fits_broadcast else 1):
             climbed = _climb(climbed.withColumn("previous", F.col("parent")), "parent", forest)
         result = store(climbed)
         forest = Stored(result.rows.drop("previous"), result.n_bytes)

@@ -55,7 +55,7 @@ def with_group_mean(
     n_values = F.count(target)
     mean = (stable_mean(target) * n_values + prior * weight) / (n_values + weight)
     means = store(rows.groupBy(*keys).agg(mean.alias(name)))
-    return lookup(rows, means, keys).fillna(prior, [name])
+    return lookup(rows, means, keys, nulls_match=True).fillna(prior, [name])
 
 
 def with_cluster(rows: DataFrame, features: Sequence[str], n_clusters: int) -> DataFrame:

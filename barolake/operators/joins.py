@@ -1,7 +1,7 @@
 """Joins and unions. The joins hold up when one key owns a large share of the rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from barolake.scratch import Stored, store
 
-BROADCAST_LIMIT_BYTES = 10 * 2**20
 _SALTED_KEYS = 200
 
 
@@ -18,26 +17,40 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def lookup(rows: DataFrame, table: Stored, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, however skewed, to a table with few entries per key. Null matches null.
+def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Like :func:`union_by_name`, with the name of each row's table in a first column ``label``."""
+    return union_by_name(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def lookup(
+    rows: DataFrame,
+    table: Stored,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join ``rows``, however skewed, to a table with few entries per key.
 
     A table whose measured size allows it is broadcast. Otherwise the rows of each frequent key are
     spread over as many tasks as their share calls for, and that key's entries are sent to each.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    if table.n_bytes <= BROADCAST_LIMIT_BYTES:
-        return join_null_safe(rows, F.broadcast(table.rows), keys, how)
+    if table.fits_broadcast:
+        return equi_join(rows, F.broadcast(table.rows), keys, how, nulls_match)
     n_salts = _salts_per_key(rows, keys)
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts)
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_salts).cast("int")
     entries = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     salted = rows.withColumn("_salt", salt)
-    return join_null_safe(salted, entries, [*keys, "_salt"], how).drop("_salt")
+    return equi_join(salted, entries, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null matches null. The key columns of the result are the left ones."""
+def equi_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
+) -> DataFrame:
+    """Join on columns of the same name. The left columns keep their order and give the keys."""
     hidden = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in hidden.items()]
+    equals = "<=>" if nulls_match else "="
+    same = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in hidden.items()))
     return left.join(right.withColumnsRenamed(hidden), same, how).drop(*hidden.values())
 
 
@@ -51,7 +64,7 @@ def parents_with_children(
     """
     known = store(parents.withColumn("has_parent", F.lit(True)))
     matched = lookup(children.withColumn("has_child", F.lit(True)), known, keys)
-    childless = join_null_safe(known.rows, children.select(*keys).distinct(), keys, "left_anti")
+    childless = equi_join(known.rows, children.select(*keys).distinct(), keys, "left_anti")
     return union_by_name([matched, childless]).fillna(False, ["has_parent", "has_child"])
 
 

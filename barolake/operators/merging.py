@@ -30,12 +30,12 @@ def update_cells(
     )
     n_cells = sum(F.col(new).isNotNull().cast("int") for new in fresh.values())
     updated = (
-        lookup(base, per_key, keys)
+        lookup(base, per_key, keys, nulls_match=True)
         .withColumns({name: F.coalesce(new, name) for name, new in fresh.items()})
         .select(*base.columns, n_cells.alias("n_cells"))
     )
-    rejected = lookup(updates, per_key, keys).where("_ambiguous").select(*updates.columns)
-    return updated, rejected
+    rejected = lookup(updates, per_key, keys, nulls_match=True).where("_ambiguous")
+    return updated, rejected.select(*updates.columns)
 
 
 def upsert_cells(
@@ -81,10 +81,10 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
 def replace_groups(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace all stored rows of each incoming key by the incoming rows, however many each has."""
     replaced = store(incoming.select(*keys).distinct())
-    return lookup(stored, replaced, keys, "left_anti").unionByName(incoming)
+    return lookup(stored, replaced, keys, "left_anti", nulls_match=True).unionByName(incoming)
 
 
 def last_batch_per_key(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     """Keep all rows that a key has in the greatest batch in which it appears."""
     last = store(rows.groupBy(*keys).agg(F.max(batch).alias(batch)))
-    return lookup(rows, last, [*keys, batch], "left_semi")
+    return lookup(rows, last, [*keys, batch], "left_semi", nulls_match=True)

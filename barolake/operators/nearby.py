@@ -22,9 +22,10 @@ from barolake.scratch import store
 CROWDED_CELL = 64
 
 _SPACE_TIME = (*AXES, "t")
-_SPACE_CELL = [f"cell_{axis}" for axis in AXES]
-_CELL = [*_SPACE_CELL, "cell_t"]
+_CELL = ["cell"]
 _CUBE_DIAGONAL = math.sqrt(3) * (1 + 1e-9)
+# Wide cells at the top mean that a point has to look into few of them.
+_TOP_SUBDIVISION = 8
 _SUBDIVISION = 4
 
 
@@ -42,9 +43,11 @@ class Reach:
 
     def cell_sizes(self, level: int) -> dict[str, float]:
         """The grid at a level. From level 1 on, all points of a cell reach each other."""
-        side = self.chord / _CUBE_DIAGONAL * _SUBDIVISION ** (1 - level)
-        slot = max(1.0, micros(self.ahead) / _SUBDIVISION ** max(0, level - 1))
-        return dict.fromkeys(AXES, side) | {"t": slot}
+        side, slot = self.chord / _CUBE_DIAGONAL, micros(self.ahead)
+        if level == 0:
+            return dict.fromkeys(AXES, side * _TOP_SUBDIVISION) | {"t": max(1, slot)}
+        parts = _SUBDIVISION ** (level - 1)
+        return dict.fromkeys(AXES, side / parts) | {"t": max(1, slot / parts)}
 
     def covers(self, low: str, high: str) -> Column:
         """Whether the box between the corners with these column prefixes is wholly within reach."""
@@ -86,7 +89,7 @@ def within_reach(
 
     found, level = [], 0
     while True:
-        placed = store(sites.withColumns(_cells(reach.cell_sizes(level), of="near_")))
+        placed = store(sites.withColumn("cell", _cell(reach.cell_sizes(level), of="near_")))
         sizes = placed.rows.groupBy(*_CELL).count()
         crowded = store(sizes.where(F.col("count") > CROWDED_CELL).drop("count"))
         if crowded.rows.isEmpty():
@@ -101,8 +104,7 @@ def within_reach(
         compared = lookup(searching, boxes, _CELL, "inner").where(reach.touches("low", "high"))
         found.append(compared.where(reach.covers("low", "high")))
         on_rim = compared.where(~reach.covers("low", "high"))
-        subcells = [F.col(f"sub{name}").alias(name) for name in _CELL]
-        searching = store(on_rim.select(*points.columns, *subcells)).rows
+        searching = store(on_rim.select(*points.columns, F.col("subcell").alias("cell"))).rows
         if searching.isEmpty():
             break
     columns = [*points.columns, *(f"near_{name}" for name in totals)]
@@ -114,9 +116,10 @@ def link_within_reach(points: DataFrame, id_column: str, reach: Reach) -> DataFr
 
     The points of a small cell all reach each other, so the graph is built over cells.
     """
-    placed = store(points.withColumns(_cells(reach.cell_sizes(1)))).rows
-    nodes = store(placed.groupBy(*_CELL).agg(F.min(id_column).alias("node")))
-    members = lookup(placed, nodes, _CELL)
+    grid = _grid_coordinates(reach.cell_sizes(1))
+    placed = store(points.withColumns(grid)).rows
+    nodes = store(placed.groupBy(*grid).agg(F.min(id_column).alias("node")))
+    members = lookup(placed, nodes, list(grid))
     sites = store(members.select(*_SPACE_TIME, "node").distinct()).rows
     edges = within_reach(sites, reach, {"node": F.min}).select("node", "near_node")
     return with_component(members, "node", edges).select(*points.columns, "component")
@@ -145,11 +148,11 @@ def nearest(points: DataFrame, name: str, count: int, max_distance_m: int) -> Da
     offers = (
         candidates.toDF("neighbour_name", *(f"near_{axis}" for axis in AXES))
         .withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
-        .withColumns(_cells(sizes, of="near_"))
+        .withColumn("cell", _cell(sizes, of="near_"))
     )
     chord = length(*(F.col(f"near_{axis}") - F.col(axis) for axis in AXES))
     pairs = (
-        lookup(offers, searches, ["level", *_SPACE_CELL], "inner")
+        lookup(offers, searches, ["level", "cell"], "inner")
         .where(chord < F.least(margin, F.lit(full_radius)))
         .select(*AXES, "neighbour_name", surface_metres(chord).alias("distance_m"))
     )
@@ -167,9 +170,10 @@ def _search_levels(
 
     That is sure while the position's own cell, with the radius as its diagonal, holds as many.
     """
-    cell = ["level", *_SPACE_CELL]
-    gridded = candidates.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(n_levels))))
-    gridded = gridded.withColumns(_cells(dict.fromkeys(AXES, radius / _CUBE_DIAGONAL)))
+    grid = _grid_coordinates(dict.fromkeys(AXES, radius / _CUBE_DIAGONAL))
+    cell = ["level", *grid]
+    levels = F.explode(F.sequence(F.lit(1), F.lit(n_levels)))
+    gridded = candidates.withColumn("level", levels).withColumns(grid)
     too_few = (
         first_per_key(gridded, cell, [name], wanted)
         .withColumn("n_in_cell", F.max("rank_no").over(Window.partitionBy(*cell)))
@@ -180,23 +184,29 @@ def _search_levels(
     return too_few.unionByName(finest).groupBy(*AXES).agg(F.min("level").alias("level"))
 
 
-def _cells(sizes: Mapping[str, Column | float], of: str = "") -> dict[str, Column]:
-    return {f"cell_{axis}": F.floor(F.col(of + axis) / size) for axis, size in sizes.items()}
+def _grid_coordinates(sizes: Mapping[str, Column | float], of: str = "") -> dict[str, Column]:
+    return {f"grid_{axis}": F.floor(F.col(of + axis) / size) for axis, size in sizes.items()}
+
+
+def _cell(sizes: Mapping[str, Column | float], of: str = "") -> Column:
+    """One narrow join key. Should two cells share it, the test of distance sorts them out."""
+    return F.xxhash64(*_grid_coordinates(sizes, of).values())
 
 
 def _in_cells_around(
     points: DataFrame, spans: Mapping[str, tuple], sizes: Mapping[str, Column | float]
 ) -> DataFrame:
     """Repeat each point for every cell that lies within its span (down, up) on each axis."""
+    repeated = points
     for axis, (down, up) in spans.items():
         first, last = (F.floor((F.col(axis) + shift) / sizes[axis]) for shift in (-down, up))
-        points = points.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
-    return points
+        repeated = repeated.withColumn(f"grid_{axis}", F.explode(F.sequence(first, last)))
+    cell = F.xxhash64(*(f"grid_{axis}" for axis in sizes))
+    return repeated.select(*points.columns, cell.alias("cell"))
 
 
 def _subcell_boxes(sites: DataFrame, sizes: Mapping[str, float], totals: list[Column]) -> DataFrame:
-    subcell = [cell.alias(f"sub{name}") for name, cell in _cells(sizes, of="near_").items()]
-    return sites.groupBy(*_CELL, *subcell).agg(
+    return sites.groupBy("cell", _cell(sizes, of="near_").alias("subcell")).agg(
         *(F.min(f"near_{axis}").alias(f"low_{axis}") for axis in _SPACE_TIME),
         *(F.max(f"near_{axis}").alias(f"high_{axis}") for axis in _SPACE_TIME),
         *totals,

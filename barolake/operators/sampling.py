@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.numbers import DRAW_RANGE, draw, floor_div
+from barolake.functions.numbers import DRAW_RANGE, draw, draws_below, floor_div
 from barolake.scratch import staged
 
 _HISTOGRAM_BINS = 1024
@@ -31,9 +31,10 @@ def blank_cells(
     rows: DataFrame, id_column: str, columns: Sequence[str], rate: float, seed: int
 ) -> DataFrame:
     """Set each cell of ``columns`` to null with chance ``rate``; ``n_masked`` counts the hits."""
+    _check_share(rate)
     hit = {name: f"_hit_{name}" for name in columns}
     drawn = rows.withColumns(
-        {hit[name]: draw(seed, F.col(id_column), F.lit(name)) / DRAW_RANGE < rate for name in hit}
+        {hit[name]: draws_below(rate, seed, F.col(id_column), F.lit(name)) for name in hit}
     )
     return (
         drawn.withColumns({name: F.when(~F.col(hit[name]), F.col(name)) for name in hit})
@@ -42,10 +43,14 @@ def blank_cells(
     )
 
 
+def _check_share(share: float | Fraction) -> None:
+    if not 0 <= share <= 1:
+        raise ValueError(f"a share must be from 0 to 1, not {share}")
+
+
 def _is_sampled(rows: DataFrame, id_column: str, fraction: Fraction, seed: int) -> Column:
     """A filter that passes the sampled ids. Only ids are shuffled to find it."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"the fraction must be from 0 to 1, not {fraction}")
+    _check_share(fraction)
     row_id = F.col(id_column)
     lot = draw(seed, row_id)
     population = rows.select(id_column).distinct().select(lot.alias("lot"), row_id.alias("id"))

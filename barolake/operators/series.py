@@ -96,7 +96,8 @@ def number_streaks(
         .withColumn("_n_new", F.col("_n") - carried)
         .select(*keys, "_day", (F.sum("_n_new").over(_by_day(keys)) - F.col("_n")).alias("_shift"))
     )
-    numbered = local.join(shifts, [*keys, "_day"])
+    # Every day has its shift. An inner join would add filters that stop the shuffle being shared.
+    numbered = local.join(shifts, [*keys, "_day"], "left")
     return numbered.select(*rows.columns, (F.col("_no") + F.col("_shift")).alias("streak_no"))
 
 

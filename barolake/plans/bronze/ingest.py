@@ -23,6 +23,7 @@ from barolake.weather.layers import (
     hours_and_failures,
     land_hours,
     land_snapshots,
+    open_marks,
 )
 from barolake.weather.readings import READING_KEY
 from barolake.weather.rules import HOURLY, Schedule
@@ -51,7 +52,7 @@ def ingest_history_to_bronze(
 ) -> DataFrame:
     """Land the hours of all waiting runs that are after the mark; give them with the new mark."""
     work = work or Workspace.fresh(spark)
-    before = work.marks().register(read_table(spark, tables_dir, "ingest_marks")).get(HISTORY_DATASET)
+    before = open_marks(work, tables_dir).get(HISTORY_DATASET)
     after = land_hours(work, read_responses(spark, tables_dir, HISTORY_ENDPOINT), before, schedule)
     landed = work.bronze_history().read()
     return landed.where(
@@ -75,7 +76,7 @@ def ingest_history_run_by_run(
     update, and starts again from what is stored. The result is the same either way.
     """
     work = work or Workspace.fresh(spark)
-    work.marks().register(read_table(spark, tables_dir, "ingest_marks"))
+    open_marks(work, tables_dir)
     responses = read_responses(spark, tables_dir, HISTORY_ENDPOINT)
     with staged(hours_and_failures(responses, schedule), partition_by=["run_utc"]) as parsed:
         work.set_aside(HISTORY_DATASET, parsed.where(~succeeded()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barolake.functions.clock import format_date, format_time, parse_time
 from barolake.operators.cleaning import select_rename
-from barolake.operators.joins import union_by_name
+from barolake.operators.joins import stack
 from barolake.operators.numbering import number_rows
 from barolake.weather.tables import MEASURES, read_table
 from barolake.weather.workspace import Workspace
@@ -61,13 +61,11 @@ def export_sorted_snapshots(
 
 def union_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old SQL observations, snapshots and updates in one table, aligned by column name."""
-    stacked = union_by_name(
-        select_rename(read_table(spark, tables_dir, table), sources).withColumn(
-            "source_table", F.lit(table)
-        )
+    aligned = {
+        table: select_rename(read_table(spark, tables_dir, table), sources)
         for table, sources in _OBSERVATION_SOURCES.items()
-    )
-    return stacked.select(
+    }
+    return stack(aligned, label="source_table").select(
         "source_table",
         "source_id",
         "location_name",

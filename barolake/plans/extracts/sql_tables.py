@@ -12,6 +12,7 @@ from barolake.scratch import staged, store
 from barolake.sources.lake import by_date
 from barolake.sources.marks import after_mark
 from barolake.sources.sql import ParquetDump, TableSource, extract, find_table
+from barolake.weather.layers import open_marks
 from barolake.weather.tables import read_table
 from barolake.weather.workspace import Workspace
 
@@ -48,7 +49,7 @@ def extract_table_incremental(
     """
     work = work or Workspace.fresh(spark)
     rows = extract_table_full(spark, tables_dir, source, table)
-    marks = work.marks().register(read_table(spark, tables_dir, "ingest_marks"))
+    marks = open_marks(work, tables_dir)
     before = marks.get(table)
     landing = work.table(
         f"bronze/{table}",
@@ -71,7 +72,7 @@ def advance_marks(
 ) -> DataFrame:
     """Count the new rows of several datasets, and move each mark on to the newest if that is later."""
     work = work or Workspace.fresh(spark)
-    marks = work.marks().register(read_table(spark, tables_dir, "ingest_marks"))
+    marks = open_marks(work, tables_dir)
     stored = marks.read().where(F.col("dataset").isin(*time_columns))
     old_marks = {mark.dataset: mark.mark_value for mark in stored.collect()}
     proposals = union_by_name(

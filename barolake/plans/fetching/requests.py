@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import time_literal
-from barolake.operators.joins import union_by_name
+from barolake.operators.joins import stack
 from barolake.operators.numbering import number_rows
 from barolake.scratch import staged
 from barolake.session import run_together
-from barolake.sources.lake import LakeTable, by_date
 from barolake.sources.marks import find_mark
 from barolake.sources.service import Service, fetch
 from barolake.weather.documents import (
@@ -23,7 +22,7 @@ from barolake.weather.documents import (
 )
 from barolake.weather.layers import HISTORY_DATASET
 from barolake.weather.rules import HOURLY, Schedule
-from barolake.weather.tables import SCHEMAS, read_table
+from barolake.weather.tables import read_table
 from barolake.weather.workspace import Workspace
 
 
@@ -97,17 +96,15 @@ def land_answers(work: Workspace, requests: DataFrame, service: Service) -> None
 
         def land(endpoint: str) -> None:
             of_endpoint = answers.where(F.col("endpoint") == endpoint)
-            _landing(work, endpoint).append_missing(of_endpoint, ["request_id"])
+            work.landing(RESPONSE_TABLES[endpoint]).append_missing(of_endpoint, ["request_id"])
 
         run_together(work.spark, lambda: land(CURRENT_ENDPOINT), lambda: land(HISTORY_ENDPOINT))
 
 
 def read_landed(work: Workspace) -> DataFrame:
     """All landed answers, with their ``endpoint``."""
-    return union_by_name(
-        _landing(work, endpoint).read().withColumn("endpoint", F.lit(endpoint))
-        for endpoint in RESPONSE_TABLES
-    )
+    tables = {endpoint: work.landing(table).read() for endpoint, table in RESPONSE_TABLES.items()}
+    return stack(tables, label="endpoint")
 
 
 def fetch_report(answers: DataFrame) -> DataFrame:
@@ -116,9 +113,3 @@ def fetch_report(answers: DataFrame) -> DataFrame:
     return parse_responses(answers).select(
         "endpoint", "request_id", "q", "dt", "http_status", "outcome", document_text
     )
-
-
-def _landing(work: Workspace, endpoint: str) -> LakeTable:
-    """Named like the input tables, so that ``<root>/landing`` can be the input of other jobs."""
-    table = RESPONSE_TABLES[endpoint]
-    return work.table(f"landing/{table}.parquet", SCHEMAS[table], [by_date("run_utc")])

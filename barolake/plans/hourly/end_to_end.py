@@ -1,28 +1,29 @@
 """From landed responses to bronze, silver and the warehouse."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barolake.functions.clock import time_literal
 from barolake.operators.cleaning import DatasetSpec, conform
-from barolake.operators.joins import union_by_name
+from barolake.operators.joins import stack
 from barolake.operators.latest import latest_per_key
 from barolake.operators.profile import column_profile
-from barolake.scratch import staged
+from barolake.plans.fetching.requests import fetch_live_service
 from barolake.session import run_together
-from barolake.weather.documents import CURRENT_ENDPOINT, HISTORY_ENDPOINT, read_responses
+from barolake.sources.marks import Mark
+from barolake.sources.service import Service
+from barolake.weather.documents import RESPONSE_TABLES, read_responses
 from barolake.weather.layers import (
     HISTORY_DATASET,
     land_hours,
     land_snapshots,
     latest_clean,
+    open_marks,
     write_silver_current,
     write_silver_history,
 )
 from barolake.weather.rules import CURRENT, HISTORY, HOURLY, Schedule
-from barolake.weather.tables import read_table
-from barolake.weather.workspace import Workspace
+from barolake.weather.workspace import RUN_DATE, Workspace
 
 
 def weather_run_end_to_end(
@@ -31,50 +32,67 @@ def weather_run_end_to_end(
     work: Workspace | None = None,
     schedule: Schedule = HOURLY,
 ) -> DataFrame:
-    """Run the hourly job, and give each location's latest conditions beside its latest reading.
+    """Run the hourly job on recorded responses; give each location's conditions and reading."""
+    work = work or Workspace.fresh(spark)
+    mark = open_marks(work, tables_dir).get(HISTORY_DATASET)
+    current, history = (read_responses(spark, tables_dir, endpoint) for endpoint in RESPONSE_TABLES)
+    return run_hourly(work, current, history, mark, schedule)
+
+
+def weather_run_live(
+    spark: SparkSession,
+    tables_dir: str,
+    service: Service,
+    work: Workspace | None = None,
+    schedule: Schedule = HOURLY,
+) -> DataFrame:
+    """Fetch all tracked locations now, then run the hourly job on what has not been ingested."""
+    work = work or Workspace.fresh(spark)
+    mark = open_marks(work, tables_dir).get(HISTORY_DATASET)
+    fetch_live_service(spark, tables_dir, service, work, schedule)
+    # This also takes in the answers of earlier runs that stopped before they moved the mark.
+    since = schedule.first_run_reaching(mark.value)
+    waiting = (F.col(RUN_DATE.name) >= since.date()) & (F.col("run_utc") >= time_literal(since))
+    current, history = (work.landing(table).read(waiting) for table in RESPONSE_TABLES.values())
+    return run_hourly(work, current, history, mark, schedule)
+
+
+def run_hourly(
+    work: Workspace, current: DataFrame, history: DataFrame, mark: Mark, schedule: Schedule = HOURLY
+) -> DataFrame:
+    """Carry one batch of responses through bronze and silver to the warehouse.
 
     The two datasets do not depend on each other and run side by side. A restart after a stop at
     any stage loses nothing and doubles nothing, neither in the lake nor in the warehouse. Row and
     null counts before cleaning, after it and in the warehouse are written under ``reports``.
     """
-    work = work or Workspace.fresh(spark)
-    mark = work.marks().register(read_table(spark, tables_dir, "ingest_marks")).get(HISTORY_DATASET)
 
     def run_current() -> DataFrame:
-        land_snapshots(work, read_responses(spark, tables_dir, CURRENT_ENDPOINT), run_by_run=False)
+        land_snapshots(work, current, run_by_run=False)
         bronze = work.bronze_current().read()
-        return _clean_and_publish(work, "current", bronze, CURRENT, write_silver_current)
+        latest = write_silver_current(work, latest_clean(bronze, CURRENT))
+        _publish(work, "current", CURRENT, bronze, latest)
+        return latest
 
     def run_history() -> DataFrame:
-        land_hours(work, read_responses(spark, tables_dir, HISTORY_ENDPOINT), mark, schedule)
+        land_hours(work, history, mark, schedule)
         bronze = work.bronze_history().read()
-        silver = _clean_and_publish(work, "history", bronze, HISTORY, write_silver_history)
+        silver = write_silver_history(work, latest_clean(bronze, HISTORY, then_by=["hour_time"]))
         # Silver also keeps the hours that were the latest in earlier runs.
-        return latest_per_key(silver, [HISTORY.key], HISTORY.recency)
+        latest = latest_per_key(silver, [HISTORY.key], HISTORY.recency)
+        _publish(work, "history", HISTORY, bronze, latest)
+        return latest
 
-    conditions, readings = run_together(spark, run_current, run_history)
+    conditions, readings = run_together(work.spark, run_current, run_history)
     return conditions.join(readings, "location_name", "full")
 
 
-def _clean_and_publish(
-    work: Workspace,
-    dataset: str,
-    bronze: DataFrame,
-    spec: DatasetSpec,
-    write_silver: Callable[[Workspace, DataFrame], DataFrame],
-) -> DataFrame:
-    def publish(latest: DataFrame) -> None:
-        table = work.warehouse_table(f"warehouse_{dataset}").create_if_absent()
-        table.load(table.lacks(latest, spec.identity), order=[spec.key])
-        stages = {"bronze": conform(bronze, spec), "silver": latest, "warehouse": table.read()}
-        counts = union_by_name(
-            column_profile(rows).select(F.lit(stage).alias("stage"), "*")
-            for stage, rows in stages.items()
-        )
-        counts.write.parquet(work.new_edition(f"reports/{dataset}_counts"))
-
-    with staged(latest_clean(bronze, spec)) as latest:
-        _, silver = run_together(
-            work.spark, lambda: publish(latest), lambda: write_silver(work, latest)
-        )
-    return silver
+def _publish(
+    work: Workspace, dataset: str, spec: DatasetSpec, bronze: DataFrame, latest: DataFrame
+) -> None:
+    """Load the rows that the warehouse lacks, read it back and report the counts of each stage."""
+    table = work.warehouse_table(f"warehouse_{dataset}").create_if_absent()
+    table.load(table.lacks(latest, spec.identity), order=[spec.key])
+    stages = {"bronze": conform(bronze, spec), "silver": latest, "warehouse": table.read()}
+    counts = stack({stage: column_profile(rows) for stage, rows in stages.items()}, label="stage")
+    counts.write.parquet(work.new_edition(f"reports/{dataset}_counts"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barolake.functions.clock import HOUR, MINUTE, whole_units
 from barolake.operators.cleaning import drop_null_keys
-from barolake.operators.joins import lookup, union_by_name
+from barolake.operators.joins import lookup, stack
 from barolake.operators.profile import column_profile, funnel
 from barolake.scratch import store
 from barolake.weather.rules import CURRENT, HISTORY, HOURLY, PLACE, Schedule
@@ -16,23 +16,19 @@ FRESH_FOR = HOUR
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, row count and missing values of every column of both bronze tables."""
-    return union_by_name(
-        column_profile(read_table(spark, tables_dir, name)).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name in ("bronze_current", "bronze_history")
-    )
+    names = ("bronze_current", "bronze_history")
+    profiles = {name: column_profile(read_table(spark, tables_dir, name)) for name in names}
+    return stack(profiles, label="table_name")
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What cleaning does with every bronze row: dropped, filled, superseded or kept."""
     specs = {"current": CURRENT, "history": HISTORY.retyped({"obs_hour": "int"})}
-    return union_by_name(
-        funnel(read_table(spark, tables_dir, f"bronze_{dataset}"), spec, "landing_id").select(
-            F.lit(dataset).alias("dataset"), "*"
-        )
+    funnels = {
+        dataset: funnel(read_table(spark, tables_dir, f"bronze_{dataset}"), spec, "landing_id")
         for dataset, spec in specs.items()
-    )
+    }
+    return stack(funnels, label="dataset")
 
 
 def stale_locations(spark: SparkSession, tables_dir: str, schedule: Schedule = HOURLY) -> DataFrame:

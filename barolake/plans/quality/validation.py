@@ -57,11 +57,12 @@ def validate_reading_ranges(
         name: F.when(F.col(name) < low, "low").when(nan_to_null(F.col(name)) > high, "high")
         for name, (low, high) in PLAUSIBLE_RANGES.items()
     }
-    rows = read_table(spark, tables_dir, "bronze_history").dropDuplicates(["landing_id"])
+    rows = read_table(spark, tables_dir, "bronze_history")
     folder = (work or Workspace.fresh(spark)).new_edition("checked/readings")
     quarantined = _sort_into_folders(rows, F.coalesce(*sides.values()).isNotNull(), folder)
     value = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name)) for name in MEASURES))
-    return quarantined.select("*", F.inline(findings(sides))).select(
+    wrong = quarantined.dropDuplicates(["landing_id"]).select("*", F.inline(findings(sides)))
+    return wrong.select(
         "landing_id",
         F.col("column_name").alias("measure_name"),
         value.alias("measure_value"),

@@ -1,93 +1,71 @@
-"""Each job delivers a stored table as files, in arrival order, and lets a stream catch up.
-
-The stream stops after every delivery and starts again from its checkpoint, as it does on a schedule.
-"""
+"""Each job delivers stored tables as files, in arrival order, and lets a stream catch up."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barolake.sources.lake import LakeTable
 from barolake.streaming.landed import append_new_observations, keep_region_windows
+from barolake.streaming.replay import replay
 from barolake.streaming.responses import (
     keep_latest_conditions,
     merge_hours_into_bronze,
     pair_endpoints,
     track_outages,
 )
-from barolake.streaming.runner import stream_files
-from barolake.weather.tables import SCHEMAS, read_table
+from barolake.weather.documents import RESPONSE_TABLES
+from barolake.weather.tables import read_table
 from barolake.weather.workspace import Workspace
 
-N_DELIVERIES = 3
-
 
 def stream_history_to_bronze(
     spark: SparkSession, tables_dir: str, work: Workspace | None = None
 ) -> DataFrame:
     """The bronze hours that result from streaming the history responses."""
-    return replay(spark, tables_dir, work, merge_hours_into_bronze, "history_responses")
+    return _replay(spark, tables_dir, work, merge_hours_into_bronze, "history_responses")
 
 
 def stream_latest_conditions(
     spark: SparkSession, tables_dir: str, work: Workspace | None = None
 ) -> DataFrame:
     """The latest conditions of each location that result from streaming the responses."""
-    return replay(spark, tables_dir, work, keep_latest_conditions, "current_responses")
+    return _replay(spark, tables_dir, work, keep_latest_conditions, "current_responses")
 
 
 def stream_failure_sessions(
     spark: SparkSession, tables_dir: str, work: Workspace | None = None
 ) -> DataFrame:
     """The outages of each location that result from streaming the responses."""
-    return replay(spark, tables_dir, work, track_outages, "current_responses")
+    return _replay(spark, tables_dir, work, track_outages, "current_responses")
 
 
 def stream_pair_endpoints(
     spark: SparkSession, tables_dir: str, work: Workspace | None = None
 ) -> DataFrame:
     """Each run's current conditions paired with the hour it fetched, from both response streams."""
-    return replay(spark, tables_dir, work, pair_endpoints, "current_responses", "history_responses")
+    return _replay(spark, tables_dir, work, pair_endpoints, *RESPONSE_TABLES.values())
 
 
 def stream_new_observations(
     spark: SparkSession, tables_dir: str, work: Workspace | None = None
 ) -> DataFrame:
     """One row per refresh of the service, from streaming the bronze snapshots."""
-    return replay(spark, tables_dir, work, append_new_observations, "bronze_current")
+    return _replay(spark, tables_dir, work, append_new_observations, "bronze_current")
 
 
 def stream_region_windows(
     spark: SparkSession, tables_dir: str, work: Workspace | None = None
 ) -> DataFrame:
     """Sliding three-hour figures per region, from streaming the bronze hours."""
-    return replay(spark, tables_dir, work, keep_region_windows, "bronze_history")
+    return _replay(spark, tables_dir, work, keep_region_windows, "bronze_history")
 
 
-def replay(
+def _replay(
     spark: SparkSession,
     tables_dir: str,
     work: Workspace | None,
     maintain: Callable[..., LakeTable],
-    *tables: str,
+    *names: str,
 ) -> DataFrame:
-    """Feed whole tables to ``maintain(work, *streams)`` and read back the table it maintains."""
-    work = work or Workspace.fresh(spark)
-    feeds = {name: work.path(f"feeds/{name}") for name in tables}
-    deliveries = [_deliveries(read_table(spark, tables_dir, name)) for name in tables]
-    for delivery in zip(*deliveries):
-        for folder, rows in zip(feeds.values(), delivery):
-            rows.write.mode("append").parquet(folder)
-        streams = [stream_files(spark, folder, SCHEMAS[name]) for name, folder in feeds.items()]
-        result = maintain(work, *streams)
-    return result.read()
-
-
-def _deliveries(rows: DataFrame) -> list[DataFrame]:
-    """Cut a table into consecutive ranges of its first column, the id that grows with arrival."""
-    arrival = F.col(rows.columns[0])
-    first, last = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
-    ends = [first + (last - first) * part // N_DELIVERIES for part in range(1, N_DELIVERIES + 1)]
-    later = [rows.where((arrival > start) & (arrival <= end)) for start, end in zip(ends, ends[1:])]
-    return [rows.where(arrival <= ends[0]), *later]
+    tables = {name: read_table(spark, tables_dir, name) for name in names}
+    return replay(work or Workspace.fresh(spark), maintain, tables).read()

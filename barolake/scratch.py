@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barolake import files
 
+BROADCAST_LIMIT_BYTES = 10 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made ready for ``DataFrame.checkpoint``.
@@ -48,6 +50,11 @@ class Stored:
     rows: DataFrame
     n_bytes: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is small enough to be sent to every executor."""
+        return self.n_bytes <= BROADCAST_LIMIT_BYTES
+
     def renamed(self, names: Mapping[str, str]) -> "Stored":
         """The same table under other column names."""
         return replace(self, rows=self.rows.toDF(*(names.get(c, c) for c in self.rows.columns)))
@@ -73,6 +80,5 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFr
 
 
 def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    gathered.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

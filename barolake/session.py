@@ -13,7 +13,9 @@ SESSION_DEFAULTS = {
     # Of a JSON key given twice the last counts; by default Spark rejects the whole document.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # An increment is small in bytes but spans many folders, so it should not end up in one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # Readings and JSON compress so well that a few megabytes of a file are worth a task.
+    "spark.sql.files.openCostInBytes": str(512 * 2**10),
 }
 
 _STEPS_AT_ONCE = 8

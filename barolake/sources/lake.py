@@ -4,11 +4,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barolake import files
-from barolake.operators.joins import join_null_safe
+from barolake.operators.joins import equi_join
 from barolake.operators.latest import latest_per_key
 from barolake.schema import Schema, ddl, empty_table
 from barolake.scratch import unique_name
@@ -67,9 +67,12 @@ class LakeTable:
             if not level.data_type.endswith(("date", "int")):
                 raise ValueError(f"cannot name folders after {level.name}; use by_bucket or by_date")
 
-    def read(self) -> DataFrame:
-        """All rows, with the declared columns and types. An absent folder is an empty table."""
-        return self._read_folders([self.path])
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows, with the declared columns and types. An absent folder is an empty table.
+
+        ``where`` may also name derived partition levels, to skip their folders.
+        """
+        return self._read_folders([self.path], where)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows as this table stores them: other columns are dropped and absent ones are null."""
@@ -93,7 +96,8 @@ class LakeTable:
         """Append one row for each key that is not stored yet. A key must keep to one partition."""
         with self._touched_by(self.conform(rows).dropDuplicates(keys)) as (stored, unique):
             if stored is not None:
-                unique = join_null_safe(unique, stored.select(*keys), keys, "left_anti")
+                known = stored.select(*keys)
+                unique = equi_join(unique, known, keys, "left_anti", nulls_match=True)
             self._writer(unique).mode("append").parquet(self.path)
 
     def merge(
@@ -172,13 +176,13 @@ class LakeTable:
         # Rebalancing gives a small partition one file and splits a large one among many tasks.
         return placed.hint("rebalance", *self._level_names).write.partitionBy(*self._level_names)
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+    def _read_folders(self, folders: Iterable[str], where: Column | None = None) -> DataFrame:
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         if not present:
             return empty_table(self.spark, self.schema)
         on_disk = {**self.schema, **{level.name: level.data_type for level in self._levels}}
-        reader = self.spark.read.schema(ddl(on_disk)).option("basePath", self.path)
-        return reader.parquet(*present).select(*self.schema)
+        rows = self.spark.read.schema(ddl(on_disk)).option("basePath", self.path).parquet(*present)
+        return (rows if where is None else rows.where(where)).select(*self.schema)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The partition folders that rows fall into. One row per folder is collected."""

@@ -13,7 +13,14 @@ from barolake.scratch import staged, store
 from barolake.session import run_together
 from barolake.sources.lake import LakeTable, by_date
 from barolake.streaming.runner import catch_up
-from barolake.weather.documents import HOUR_ID, parse_responses, snapshots, succeeded, window_hours
+from barolake.weather.documents import (
+    HOUR_ID,
+    parse_responses,
+    snapshots,
+    spread,
+    succeeded,
+    window_hours,
+)
 from barolake.weather.layers import HISTORY_DATASET, hours_and_failures
 from barolake.weather.readings import READING_KEY
 from barolake.weather.rules import CURRENT, HOURLY, Schedule
@@ -40,7 +47,7 @@ def merge_hours_into_bronze(
     bronze = work.table("bronze/streamed_history", schema, BRONZE_HOUR_FOLDERS)
 
     def apply(batch: DataFrame) -> None:
-        with staged(hours_and_failures(batch, schedule)) as parsed:
+        with staged(hours_and_failures(spread(batch), schedule)) as parsed:
             named = drop_null_keys(parsed, READING_KEY).select(*schema, "hour_pos")
             hours = latest_per_key(named, READING_KEY, HOUR_ID)
             run_together(

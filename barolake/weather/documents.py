@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barolake.functions.clock import date_of, parse_time
-from barolake.operators.joins import union_by_name
+from barolake.operators.joins import stack
 from barolake.operators.nested import descend, flatten, parse_objects
 from barolake.weather.rules import HOURLY, Schedule
 from barolake.weather.tables import MEASURES, read_table
@@ -27,33 +27,32 @@ _SNAPSHOT = f"{_LOCATION}, current struct<last_updated string, {_WEATHER}>"
 _HOUR = f"time string, {_WEATHER}"
 
 
-def read_responses(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
-    """The recorded responses of one endpoint.
+def spread(responses: DataFrame) -> DataFrame:
+    """Give every core a share of the responses, if they are too few bytes to be split on reading.
 
-    JSON compresses so well that a table too small to be split can still take long to parse. Only
-    such a table is shuffled, to give every core a share.
+    JSON compresses so well that even such a table takes long to parse. A larger one is left alone.
     """
-    responses = read_table(spark, tables_dir, RESPONSE_TABLES[endpoint])
-    n_cores = spark.sparkContext.defaultParallelism
-    if 2 * responses.rdd.getNumPartitions() < n_cores:
+    n_cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < n_cores:
         return responses.repartition(n_cores, "request_id")
     return responses
 
 
+def read_responses(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
+    """The recorded responses of one endpoint."""
+    return spread(read_table(spark, tables_dir, RESPONSE_TABLES[endpoint]))
+
+
 def read_all_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The responses of both endpoints, told apart by ``endpoint``."""
-    return union_by_name(
-        read_responses(spark, tables_dir, endpoint).select(F.lit(endpoint).alias("endpoint"), "*")
-        for endpoint in RESPONSE_TABLES
-    )
+    tables = {name: read_responses(spark, tables_dir, name) for name in RESPONSE_TABLES}
+    return stack(tables, label="endpoint")
 
 
 def read_distinct_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The responses of both endpoints without their copies. This shuffles the bodies."""
-    return union_by_name(
-        read_table(spark, tables_dir, table).select(F.lit(endpoint).alias("endpoint"), "*")
-        for endpoint, table in RESPONSE_TABLES.items()
-    ).dropDuplicates(["request_id", "endpoint"])
+    tables = {name: read_table(spark, tables_dir, table) for name, table in RESPONSE_TABLES.items()}
+    return stack(tables, label="endpoint").dropDuplicates(["request_id", "endpoint"])
 
 
 def has_good_status() -> Column:

@@ -13,9 +13,10 @@ from barolake.operators.cleaning import DatasetSpec, clean_latest
 from barolake.operators.merging import last_batch_per_key, replace_groups
 from barolake.scratch import staged
 from barolake.session import run_together
-from barolake.sources.marks import Mark
+from barolake.sources.marks import Mark, MarkStore
 from barolake.weather.documents import HOUR_ID, day_hours, in_window, snapshots, succeeded
 from barolake.weather.rules import HOURLY, Schedule
+from barolake.weather.tables import read_table
 from barolake.weather.workspace import Workspace
 
 HISTORY_DATASET = "history_responses"
@@ -24,6 +25,11 @@ HISTORY_DATASET = "history_responses"
 _ARRIVAL_ORDER = (*HOUR_ID, "landing_id")
 
 
+def open_marks(work: Workspace, tables_dir: str) -> MarkStore:
+    """The marks of a workspace. A dataset that has none yet starts from ``ingest_marks``."""
+    return work.marks().register(read_table(work.spark, tables_dir, "ingest_marks"))
+
+
 def land_snapshots(work: Workspace, responses: DataFrame, run_by_run: bool) -> None:
     """Replace the bronze snapshots of every location that the responses name.
 
@@ -73,9 +79,9 @@ def append_hours(work: Workspace, hours: DataFrame, mark: Mark) -> None:
     work.bronze_history().append_missing(stamped, HOUR_ID)
 
 
-def latest_clean(bronze: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """The newest clean row of each location; of equally new ones, the last to arrive."""
-    return clean_latest(bronze, spec, arrival_order(bronze)).select(*spec.schema)
+def latest_clean(bronze: DataFrame, spec: DatasetSpec, then_by: Sequence[str] = ()) -> DataFrame:
+    """The newest clean row of each location. Ties go by ``then_by``, then to the last to arrive."""
+    return clean_latest(bronze, spec, [*then_by, *arrival_order(bronze)]).select(*spec.schema)
 
 
 def arrival_order(bronze: DataFrame) -> Sequence[str]:

@@ -1,7 +1,7 @@
 """What counts as clean, as plausible and as on time in the weather feed."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -91,6 +91,10 @@ class Schedule:
         """The last moment of a run's window, which is part of it."""
         return run_utc + (self.utc_offset - self.lag + self.width)
 
+    def first_run_reaching(self, time: datetime) -> datetime:
+        """The earliest UTC start of a run whose window ends at or after a local time."""
+        return time - (self.utc_offset - self.lag + self.width)
+
     def covers(self, run_utc: Column, time: Column) -> Column:
         """Whether a local time lies in a run's window."""
         return time.between(self.window_start(run_utc), self.window_end(run_utc))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barolake.schema import Schema, ddl
 from barolake.session import apply_defaults
+from barolake.sources.marks import MARK_SCHEMA
 
 MEASURES = ("temp_c", "pressure_mb", "precip_mm", "humidity")
 MEASURE_COLUMNS = dict.fromkeys(MEASURES, "double")
@@ -27,11 +28,7 @@ _LANDED_LOCATION = {
 
 SCHEMAS: dict[str, Schema] = {
     "ingest_runs": {"run_utc": "timestamp_ntz", "started_by": "string"},
-    "ingest_marks": {
-        "dataset": "string",
-        "incremental_column": "string",
-        "mark_value": "timestamp_ntz",
-    },
+    "ingest_marks": MARK_SCHEMA,
     "source_catalog": {
         "table_name": "string",
         "column_name": "string",

@@ -16,6 +16,7 @@ from barolake.weather.tables import SCHEMAS
 
 BRONZE_HOUR_FOLDERS = ("update_date", "update_hour")
 SILVER_HOUR_FOLDERS = ("obs_date", "obs_hour")
+RUN_DATE = by_date("run_utc")
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,11 @@ class Workspace:
         """A table of the lake that is split by location."""
         return self.table(name, schema, [by_bucket(key, self.n_buckets)])
 
+    def landing(self, responses_table: str) -> LakeTable:
+        """Fetched responses, named like the input table so that jobs can read them as such."""
+        name = f"landing/{responses_table}.parquet"
+        return self.table(name, SCHEMAS[responses_table], [RUN_DATE])
+
     def bronze_current(self) -> LakeTable:
         """Snapshots. Ingested ones have a ``request_id`` and raw body, older ones a landing id."""
         schema = {**SCHEMAS["bronze_current"], "request_id": "bigint", "body": "string"}
@@ -78,7 +84,7 @@ class Workspace:
     def set_aside(self, responses_table: str, failed: DataFrame) -> None:
         """Keep unusable responses, once each, with their raw body and ``outcome``."""
         schema = {**SCHEMAS[responses_table], "outcome": "string"}
-        folder = self.table(f"set_aside/{responses_table}", schema, [by_date("run_utc")])
+        folder = self.table(f"set_aside/{responses_table}", schema, [RUN_DATE])
         folder.append_missing(failed, ["request_id"])
 
     def marks(self) -> MarkStore:
