@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from barolake.scratch import Stored, store
 
 _SALTED_KEYS = 200
+# Salts land on tasks at random, so it takes many per task to keep the tasks even.
+_SALTS_PER_TASK = 16
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
@@ -75,7 +77,6 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
         F.count("*"), F.call_function("approx_top_k", key, F.lit(_SALTED_KEYS))
     ).first()
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Salts land on tasks at random; several per task keep the tasks even.
-    salts = {item: math.ceil(4 * n_tasks * count / n_rows) for item, count in frequent}
+    salts = {item: math.ceil(_SALTS_PER_TASK * n_tasks * n / n_rows) for item, n in frequent}
     hot = ", ".join(f"{item}L, {n}" for item, n in salts.items() if n > 1)
     return F.coalesce(F.expr(f"map({hot})")[key], F.lit(1)) if hot else F.lit(1)

@@ -50,6 +50,67 @@ def value_at(value: Column, series: WindowSpec, offset: timedelta) -> Column:
     return F.max(value).over(series.rangeBetween(micros(offset), micros(offset)))
 
 
+class TrailingSpan:
+    """Aggregates over the rows later than ``width`` before a row and not after it.
+
+    Spark evaluates a sliding frame anew for every row, which is quadratic in a dense series. But
+    with time cut into periods of ``width``, a span is the start of the row's own period plus the end
+    of the period before. Both are running aggregates, and those take one step per row.
+    """
+
+    def __init__(self, keys: Sequence[str], width: timedelta) -> None:
+        period = Window.partitionBy(*keys, "_period")
+        self._width = width
+        self._forward = period.orderBy("_offset")
+        self._backward = period.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def sum(self, value: Column) -> Column:
+        """The sum of the non-null values; null if there are none."""
+        own, earlier = self._parts(F.sum, value)
+        return F.coalesce(own + earlier, own, earlier)
+
+    def min(self, value: Column) -> Column:
+        """The least value."""
+        return F.least(*self._parts(F.min, value))
+
+    def max(self, value: Column) -> Column:
+        """The greatest value."""
+        return F.greatest(*self._parts(F.max, value))
+
+    def value_before(self, value: Column, ago: timedelta) -> Column:
+        """The value of the row exactly ``ago`` earlier, which must be within the width."""
+        return F.coalesce(
+            value_at(F.when(~F.col("_lent"), value), self._forward, -ago),
+            value_at(F.when(F.col("_lent"), value), self._forward, self._width - ago),
+        )
+
+    def _parts(self, aggregate: Callable[[Column], Column], value: Column) -> tuple[Column, Column]:
+        return (
+            aggregate(F.when(~F.col("_lent"), value)).over(self._forward),
+            aggregate(F.when(F.col("_lent"), value)).over(self._backward),
+        )
+
+
+def with_trailing_columns(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: Callable[[TrailingSpan], Mapping[str, Column]],
+    width: timedelta,
+) -> DataFrame:
+    """Add columns that aggregate over the :class:`TrailingSpan` of each row."""
+    tick, period = F.col("_tick"), micros(width)
+    return (
+        rows.withColumn("_tick", ticks(F.col(time)))
+        .withColumn("_lent", F.explode(F.lit([False, True])))
+        .withColumn("_period", floor_div(tick, period) + F.col("_lent").cast("int"))
+        .withColumn("_offset", F.pmod(tick, F.lit(period)))
+        .withColumns(dict(columns(TrailingSpan(keys, width))))
+        .where(~F.col("_lent"))
+        .drop("_tick", "_lent", "_period", "_offset")
+    )
+
+
 def consecutive_pairs(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Pair each row with the next one of its key, as the structs ``before`` and ``after``.
 

@@ -148,4 +148,38 @@ reading_measures AS (
 clock_hours AS (
     SELECT * FROM (SELECT * REPLACE (date_trunc('hour', hour_time) AS hour_time) FROM keyed_history)
     QUALIFY row_number() OVER (PARTITION BY location_name, hour_time ORDER BY landing_id DESC) = 1
+),
+missing_hours AS (
+    SELECT location_name,
+           unnest(generate_series(min(hour_time), max(hour_time), INTERVAL 1 HOUR)) AS hour_time
+    FROM clock_hours
+    GROUP BY location_name
+    EXCEPT
+    SELECT location_name, hour_time FROM clock_hours
+),
+places AS (
+    SELECT location_name, radians(arg_max(location_lat, landing_id)) AS lat,
+           radians(arg_max(location_lon, landing_id)) AS lon
+    FROM bronze_current
+    WHERE location_lat BETWEEN -90 AND 90 AND location_lon BETWEEN -180 AND 180
+        AND NOT isnan(location_lat + location_lon)
+    GROUP BY location_name
+),
+distances AS (
+    SELECT a.location_name, b.location_name AS neighbour_name,
+           (2 * 6371000 * asin(least(1, sqrt(
+               sin((a.lat - b.lat) / 2) ^ 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ^ 2
+           ))))::BIGINT AS distance_m
+    FROM places a JOIN places b ON b.lat BETWEEN a.lat - 0.004 AND a.lat + 0.004
+    WHERE a.location_name <> b.location_name
+),
+stand_ins AS (
+    SELECT location_name,
+           (row_number() OVER (
+               PARTITION BY location_name ORDER BY distance_m, neighbour_name
+           ))::INTEGER AS rank_no,
+           neighbour_name, distance_m
+    FROM distances
+    WHERE distance_m <= 25000
+    QUALIFY rank_no <= 3
 )

@@ -24,6 +24,23 @@ from barolake.weather.rules import HOURLY, PLACE, Schedule
 from barolake.weather.tables import read_table
 
 
+def fetch_outcomes_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and endpoint: how the requests ended, and how many locations got no document."""
+    outcomes = ("ok", "no_connection", "http_error", "not_json")
+    per_location = (
+        parse_responses(read_all_responses(spark, tables_dir))
+        .select("run_utc", "endpoint", "location_id", "request_id", "outcome")
+        .distinct()
+        .groupBy("run_utc", "endpoint", "location_id")
+        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
+    )
+    return per_location.groupBy("run_utc", "endpoint").agg(
+        *(F.sum(name).alias(f"n_{name}") for name in outcomes),
+        F.count("*").alias("n_locations"),
+        F.count_if(F.col("ok") == 0).alias("n_unanswered"),
+    )
+
+
 def list_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that failed in every attempt of their run, and the run that made up for them."""
     request = ["endpoint", "location_id", "dt"]

@@ -1,11 +1,18 @@
 """Figures along each location's series of readings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import DAY, HOUR, micros
+from barolake.functions.clock import DAY, HOUR
 from barolake.operators.joins import lookup
-from barolake.operators.series import as_of_join, number_streaks, value_at, with_window_columns
+from barolake.operators.series import (
+    TrailingSpan,
+    as_of_join,
+    number_streaks,
+    value_at,
+    with_trailing_columns,
+    with_window_columns,
+)
 from barolake.scratch import store
 from barolake.weather.readings import READING_KEY, read_clock_hours, read_measures, read_readings
 from barolake.weather.rules import is_plausible, is_wet, plausible
@@ -25,19 +32,18 @@ def rolling_day_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     measures = ("temp_c", "pressure_mb", "precip_mm")
     readings = read_readings(spark, tables_dir, *measures)
 
-    def figures(series: WindowSpec) -> dict[str, Column]:
-        last_day = series.rangeBetween(1 - micros(DAY), Window.currentRow)
+    def figures(last_day: TrailingSpan) -> dict[str, Column]:
         pressure = F.col("pressure_mb")
         return {
-            "n_readings": F.count("*").over(last_day),
-            "precip_24h_mm": F.sum("precip_mm").over(last_day),
-            "min_temp_24h": F.min("temp_c").over(last_day),
-            "max_temp_24h": F.max("temp_c").over(last_day),
-            "pressure_change_3h": pressure - value_at(pressure, series, -3 * HOUR),
+            "n_readings": last_day.sum(F.lit(1)),
+            "precip_24h_mm": last_day.sum(F.col("precip_mm")),
+            "min_temp_24h": last_day.min(F.col("temp_c")),
+            "max_temp_24h": last_day.max(F.col("temp_c")),
+            "pressure_change_3h": pressure - last_day.value_before(pressure, 3 * HOUR),
         }
 
     counted = readings.withColumns({name: plausible(name) for name in measures})
-    return with_window_columns(counted, _LOCATION, "hour_time", figures, back=DAY).drop(*measures)
+    return with_trailing_columns(counted, _LOCATION, "hour_time", figures, DAY).drop(*measures)
 
 
 def rain_spells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Declared schemas: ordered mappings from column name to Spark SQL type."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,12 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+def text_limit(data_type: str) -> int | None:
+    """The ``n`` of ``varchar(n)``; none for any other type."""
+    declared = re.fullmatch(r"varchar\((\d+)\)", data_type, re.IGNORECASE)
+    return int(declared[1]) if declared else None
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table with these columns and no rows, which the optimizer folds out of any plan."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())

@@ -1,7 +1,6 @@
 """Typed, append-only warehouse tables with a serial ``id``, in Spark's catalog or a SQL database."""
 
 import hashlib
-import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -13,14 +12,12 @@ from pyspark.sql import functions as F
 
 from barolake import files
 from barolake.operators.numbering import number_rows
-from barolake.schema import Schema, ddl
+from barolake.schema import Schema, ddl, text_limit
 from barolake.scratch import unique_name
 from barolake.session import run_together
 from barolake.sources.lake import LakeTable
 from barolake.sources.sql import Database
 
-_VARCHAR = re.compile(r"varchar\((\d+)\)")
-
 # Spark types whose standard SQL name differs.
 _SQL_TYPES = {"double": "double precision", "timestamp_ntz": "timestamp"}
 
@@ -35,7 +32,7 @@ class WarehouseTable(ABC):
         self.spark = spark
         self.name = name
         self.schema = schema
-        unlimited = {c: _VARCHAR.sub("string", kind) for c, kind in schema.items() if c != "id"}
+        unlimited = {c: "string" if text_limit(t) else t for c, t in schema.items() if c != "id"}
         self.rejects = LakeTable(spark, f"{folder}/rejects", unlimited)
 
     @abstractmethod
@@ -73,8 +70,8 @@ class WarehouseTable(ABC):
         self.append(numbered)
 
     def _breaks_types(self) -> Column:
-        limits = {name: _VARCHAR.fullmatch(kind) for name, kind in self.schema.items()}
-        too_long = [F.length(name) > int(limit[1]) for name, limit in limits.items() if limit]
+        limits = {name: text_limit(kind) for name, kind in self.schema.items()}
+        too_long = [F.length(name) > limit for name, limit in limits.items() if limit]
         return F.coalesce(reduce(or_, too_long, F.lit(False)), F.lit(False))
 
 

@@ -7,11 +7,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import HOUR, micros
+from barolake.functions.clock import DAY, HOUR, micros
 from barolake.operators.series import (
     as_of_join,
     consecutive_pairs,
     number_streaks,
+    with_trailing_columns,
     with_window_columns,
 )
 from tests.comparison import assert_same_rows
@@ -55,6 +56,32 @@ def test_windows_see_across_block_borders(points):
     )
 
 
+def test_trailing_spans_exclude_their_start_and_include_their_end(points):
+    value, width = F.col("value"), 5 * HOUR
+    expected = []
+    for key, series in SERIES.items():
+        for time, own in series:
+            span = [other for moment, other in series if time - width < moment <= time]
+            before = dict(series).get(time - 2 * HOUR)
+            expected.append((key, time, own, sum(span), min(span), max(span), before))
+
+    def figures(span):
+        before = span.value_before(value, 2 * HOUR)
+        return {"a": span.sum(value), "b": span.min(value), "c": span.max(value), "d": before}
+
+    assert_same_rows(with_trailing_columns(points, ["key"], "time", figures, width), expected)
+
+
+def test_trailing_spans_cope_with_a_reading_every_second(spark):
+    seconds = spark.range(200_000).selectExpr(
+        "1 AS key", "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, id) AS time"
+    )
+    counted = with_trailing_columns(
+        seconds, ["key"], "time", lambda span: {"n": span.sum(F.lit(1))}, DAY
+    )
+    assert counted.agg(F.max("n")).first()[0] == DAY.total_seconds()
+
+
 def test_consecutive_pairs_bridge_empty_days(points):
     pairs = consecutive_pairs(points, ["key"], "time").select("key", "before.time", "after.time")
     assert_same_rows(
