@@ -48,7 +48,7 @@ def _flattened(parents: DataFrame) -> Stored:
         for _ in range(_HOPS_PER_BROADCAST if forest.fits_broadcast else 1):
             climbed = _climb(climbed.withColumn("previous", F.col("parent")), "parent", forest)
         result = store(climbed)
-        forest = Stored(result.rows.drop("previous"), result.n_bytes)
+        forest = Stored(result.rows.drop("previous"), result.measure)
         if result.rows.where(F.col("previous") != F.col("parent")).isEmpty():
             return forest
 

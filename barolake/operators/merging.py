@@ -78,6 +78,17 @@ def upsert_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def with_new_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of ``rows`` for each key that ``stored`` lacks. Null keys match each other.
+
+    Copies and stored keys are both removed by one aggregation, which starts before the shuffle.
+    """
+    both = union_by_name([rows, stored.select(*keys, F.lit(True).alias("_stored"))])
+    values = [F.first(name).alias(name) for name in rows.columns if name not in keys]
+    per_key = both.groupBy(*keys).agg(F.count("_stored").alias("_n_stored"), *values)
+    return per_key.where(F.col("_n_stored") == 0).select(*rows.columns)
+
+
 def replace_groups(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace all stored rows of each incoming key by the incoming rows, however many each has."""
     replaced = store(incoming.select(*keys).distinct())

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import DAY, date_of, micros, ticks
+from barolake.functions.clock import DAY, HOUR, date_of, micros, plus_hours, ticks
 from barolake.functions.numbers import floor_div
 from barolake.operators.cleaning import drop_null_keys
 from barolake.operators.joins import lookup, union_by_name
@@ -111,21 +111,27 @@ def with_trailing_columns(
     )
 
 
-def consecutive_pairs(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Pair each row with the next one of its key, as the structs ``before`` and ``after``.
+def hour_gaps(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Per key, each stretch of clock hours without a row that lies between two hours with one.
 
-    Times must be unique within a key.
+    Gives its first and last hour as ``gap_start`` and ``gap_end``. The rows of a key and day shrink
+    to one bit per hour before the shuffle.
     """
-    points = _as_points(rows, keys, time)
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    inner = points.select(
-        *keys, F.lag("_point").over(in_day).alias("before"), F.col("_point").alias("after")
+    days = rows.groupBy(*keys, date_of(F.col(time)).alias("_day")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour(time))).alias("_bits")
+    )
+    hours = F.transform(
+        F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.bit_get("_bits", hour) == 1),
+        lambda hour: plus_hours(F.col("_day").cast("timestamp_ntz"), hour),
     )
-    days = points.groupBy(*keys, "_day").agg(*_ends_of_day(time))
-    overnight = days.select(
-        *keys, F.lag("_last").over(_by_day(keys)).alias("before"), F.col("_first").alias("after")
+    last_of_earlier_day = F.lag(F.array_max("_hour")).over(_by_day(keys))
+    pairs = (
+        days.withColumn("_hour", hours)
+        .withColumn("_before", F.array_prepend("_hour", last_of_earlier_day))
+        .select(*keys, F.inline(F.arrays_zip("_before", "_hour")))
     )
-    return inner.unionByName(overnight).where(F.col("before").isNotNull())
+    first, last = F.col("_before") + HOUR, F.col("_hour") - HOUR
+    return pairs.where(first <= last).select(*keys, first.alias("gap_start"), last.alias("gap_end"))
 
 
 def number_streaks(
@@ -144,8 +150,9 @@ def number_streaks(
         return F.when(before.isNotNull() & continues(before, row), 0).otherwise(1)
 
     in_day = Window.partitionBy(*keys, "_day").orderBy(time)
+    point = F.struct(*(name for name in rows.columns if name not in keys))
     local = (
-        _as_points(rows, keys, time)
+        rows.withColumns({"_day": date_of(F.col(time)), "_point": point})
         .withColumn("_starts", starts(F.lag("_point").over(in_day), F.col("_point")))
         .withColumn("_no", F.sum("_starts").over(in_day))
     )
@@ -153,7 +160,11 @@ def number_streaks(
     carried = 1 - starts(F.lag("_last").over(_by_day(keys)), F.col("_first"))
     shifts = (
         local.groupBy(*keys, "_day")
-        .agg(*_ends_of_day(time), F.max("_no").alias("_n"))
+        .agg(
+            F.min_by("_point", time).alias("_first"),
+            F.max_by("_point", time).alias("_last"),
+            F.max("_no").alias("_n"),
+        )
         .withColumn("_n_new", F.col("_n") - carried)
         .select(*keys, "_day", (F.sum("_n_new").over(_by_day(keys)) - F.col("_n")).alias("_shift"))
     )
@@ -192,14 +203,5 @@ def as_of_join(
     return lookup(events, store(matches), [*keys, event_time])
 
 
-def _as_points(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    point = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.withColumns({"_day": date_of(F.col(time)), "_point": point})
-
-
-def _ends_of_day(time: str) -> list[Column]:
-    return [F.min_by("_point", time).alias("_first"), F.max_by("_point", time).alias("_last")]
-
-
 def _by_day(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_day")

@@ -13,6 +13,7 @@ from barolake.weather.documents import (
     CURRENT_ENDPOINT,
     HISTORY_ENDPOINT,
     HOUR_ID,
+    hours_and_failures,
     read_responses,
     succeeded,
     window_hours,
@@ -20,7 +21,7 @@ from barolake.weather.documents import (
 from barolake.weather.layers import (
     HISTORY_DATASET,
     append_hours,
-    hours_and_failures,
+    assign_landing_ids,
     land_hours,
     land_snapshots,
     open_marks,
@@ -63,6 +64,24 @@ def ingest_history_to_bronze(
     )
 
 
+def extend_bronze_history(
+    spark: SparkSession,
+    tables_dir: str,
+    work: Workspace | None = None,
+    schedule: Schedule = HOURLY,
+) -> DataFrame:
+    """Add the waiting hours to the stored bronze history under the next landing ids; give it all.
+
+    This is how an existing history moves into a lake, on whose tables the reports can then run.
+    """
+    work = work or Workspace.fresh(spark)
+    mark = open_marks(work, tables_dir).get(HISTORY_DATASET)
+    bronze = work.bronze_history().create_if_absent(read_table(spark, tables_dir, "bronze_history"))
+    land_hours(work, read_responses(spark, tables_dir, HISTORY_ENDPOINT), mark, schedule)
+    assign_landing_ids(bronze)
+    return read_table(spark, work.tables_dir, "bronze_history")
+
+
 def ingest_history_run_by_run(
     spark: SparkSession,
     tables_dir: str,

@@ -12,7 +12,7 @@ from barolake.sources.lake import LakeTable
 from barolake.weather.layers import arrival_order
 from barolake.weather.readings import READING_KEY
 from barolake.weather.tables import MEASURES, read_table
-from barolake.weather.workspace import BRONZE_HOUR_FOLDERS, Workspace
+from barolake.weather.workspace import BRONZE_HOUR_FOLDERS, HOUR_DATE, Workspace
 
 _COLUMNS = ("landing_id", *READING_KEY, *BRONZE_HOUR_FOLDERS, *MEASURES)
 
@@ -26,9 +26,11 @@ def scan_bronze_time_range(
 ) -> DataFrame:
     """The bronze hours from ``start`` to ``end``, both included, with typed partition columns.
 
-    A row may be filed under a missing or wrong date and hour, so ``hour_time`` alone decides.
+    A row may be filed under a missing or wrong date and hour, so ``hour_time`` alone decides. Of a
+    file that holds no row of these dates, only the footer is read.
     """
-    rows = _stored_history(spark, tables_dir, work).read()
+    on_dates = F.col(HOUR_DATE.name).between(start.date(), end.date())
+    rows = _stored_history(spark, tables_dir, work).read(on_dates)
     in_range = F.col("hour_time").between(time_literal(start), time_literal(end))
     return rows.where(in_range).select(*_COLUMNS)
 

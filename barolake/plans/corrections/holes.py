@@ -4,21 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import HOUR, date_of, plus_hours, whole_units
-from barolake.operators.series import consecutive_pairs, with_window_columns
-from barolake.weather.readings import read_clock_hours
+from barolake.operators.cleaning import drop_null_keys
+from barolake.operators.series import hour_gaps, with_window_columns
+from barolake.weather.readings import READING_KEY, read_clock_hours
 from barolake.weather.rules import is_plausible
+from barolake.weather.tables import read_table
 
 
 def history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stretch of missing hours, with the number of days to fetch again to close it."""
-    pairs = consecutive_pairs(read_clock_hours(spark, tables_dir), ["location_name"], "hour_time")
-    first, last = F.col("before.hour_time") + HOUR, F.col("after.hour_time") - HOUR
-    return pairs.where(first <= last).select(
-        "location_name",
-        first.alias("gap_start"),
-        last.alias("gap_end"),
-        (_hours_from(first, last) + 1).alias("n_hours"),
-        (F.datediff(date_of(last), date_of(first)) + 1).cast("bigint").alias("n_dates"),
+    history = drop_null_keys(read_table(spark, tables_dir, "bronze_history"), READING_KEY)
+    first, last = F.col("gap_start"), F.col("gap_end")
+    return hour_gaps(history, ["location_name"], "hour_time").withColumns(
+        {
+            "n_hours": _hours_from(first, last) + 1,
+            "n_dates": (F.datediff(date_of(last), date_of(first)) + 1).cast("bigint"),
+        }
     )
 
 

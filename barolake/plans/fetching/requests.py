@@ -89,14 +89,14 @@ def fetch_run(
 
 
 def land_answers(work: Workspace, requests: DataFrame, service: Service) -> None:
-    """Send the requests that have no landed answer yet, and land what comes back."""
+    """Send those of the distinct ``requests`` that have no landed answer, and land what comes."""
     answered = read_landed(work).select("endpoint", "request_id")
     owed = requests.join(answered, answered.columns, "left_anti")
     with staged(fetch(owed, service)) as answers:
 
         def land(endpoint: str) -> None:
             of_endpoint = answers.where(F.col("endpoint") == endpoint)
-            work.landing(RESPONSE_TABLES[endpoint]).append_missing(of_endpoint, ["request_id"])
+            work.landing(RESPONSE_TABLES[endpoint]).append(of_endpoint)
 
         run_together(work.spark, lambda: land(CURRENT_ENDPOINT), lambda: land(HISTORY_ENDPOINT))
 

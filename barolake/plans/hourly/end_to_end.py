@@ -15,6 +15,7 @@ from barolake.sources.service import Service
 from barolake.weather.documents import RESPONSE_TABLES, read_responses
 from barolake.weather.layers import (
     HISTORY_DATASET,
+    assign_landing_ids,
     land_hours,
     land_snapshots,
     latest_clean,
@@ -46,7 +47,10 @@ def weather_run_live(
     work: Workspace | None = None,
     schedule: Schedule = HOURLY,
 ) -> DataFrame:
-    """Fetch all tracked locations now, then run the hourly job on what has not been ingested."""
+    """Fetch all tracked locations now, then run the hourly job on what has not been ingested.
+
+    Afterwards the reports can run on ``work.tables_dir``.
+    """
     work = work or Workspace.fresh(spark)
     mark = open_marks(work, tables_dir).get(HISTORY_DATASET)
     fetch_live_service(spark, tables_dir, service, work, schedule)
@@ -54,7 +58,10 @@ def weather_run_live(
     since = schedule.first_run_reaching(mark.value)
     waiting = (F.col(RUN_DATE.name) >= since.date()) & (F.col("run_utc") >= time_literal(since))
     current, history = (work.landing(table).read(waiting) for table in RESPONSE_TABLES.values())
-    return run_hourly(work, current, history, mark, schedule)
+    board = run_hourly(work, current, history, mark, schedule)
+    for bronze in (work.bronze_current(), work.bronze_history()):
+        assign_landing_ids(bronze)
+    return board
 
 
 def run_hourly(

@@ -5,16 +5,20 @@ A written table cuts the lineage, outlives any executor and has a known size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barolake import files
 
-BROADCAST_LIMIT_BYTES = 10 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+
+_BYTES_PER_CELL = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,15 +49,15 @@ def new_folder(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows that have been written to the shared folder, with their measured size."""
+    """Rows that have been written to the shared folder. ``measure`` gives their size in bytes."""
 
     rows: DataFrame
-    n_bytes: int
+    measure: Callable[[], int]
 
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to be sent to every executor."""
-        return self.n_bytes <= BROADCAST_LIMIT_BYTES
+        return self.measure() <= BROADCAST_LIMIT_BYTES
 
     def renamed(self, names: Mapping[str, str]) -> "Stored":
         """The same table under other column names."""
@@ -62,9 +66,9 @@ class Stored:
 
 def store(rows: DataFrame) -> Stored:
     """Compute ``rows`` once and read them back. The files stay, as lazy results may need them."""
-    spark = rows.sparkSession
-    path = new_folder(spark)
-    return Stored(_write_and_read(rows, path), files.size_in_bytes(spark, path))
+    path = new_folder(rows.sparkSession)
+    written = _write_and_read(rows, path)
+    return Stored(written, cache(lambda: _size_in_memory(written, path)))
 
 
 @contextmanager
@@ -82,3 +86,17 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFr
 def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _size_in_memory(rows: DataFrame, path: str) -> int:
+    """Small files can unpack to any size, so their rows are weighed. Large ones are not read."""
+    on_disk = files.size_in_bytes(rows.sparkSession, path)
+    if on_disk > BROADCAST_LIMIT_BYTES:
+        return on_disk
+    contents = [
+        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+        for name, kind in rows.dtypes
+        if kind.startswith(("string", "binary", "variant", "array", "map", "struct"))
+    ]
+    row_size = sum(contents, F.lit(_BYTES_PER_CELL * (len(rows.columns) + 1)))
+    return rows.agg(F.sum(row_size)).first()[0] or 0

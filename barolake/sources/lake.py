@@ -1,15 +1,14 @@
 """Partitioned Parquet folders with a declared schema. Each folder has one writer at a time."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barolake import files
-from barolake.operators.joins import equi_join
 from barolake.operators.latest import latest_per_key
+from barolake.operators.merging import with_new_keys
 from barolake.schema import Schema, ddl, empty_table
 from barolake.scratch import unique_name
 
@@ -21,7 +20,7 @@ _WHOLE_TABLE = "-whole"
 
 @dataclass(frozen=True)
 class Level:
-    """One level of partition folders: a date or an integer, given by a SQL expression."""
+    """A date or an integer, given by a SQL expression, by which rows are filed or skipped."""
 
     name: str
     data_type: str
@@ -29,7 +28,7 @@ class Level:
 
 
 def by_date(time_column: str) -> Level:
-    """One folder per calendar date of a time column."""
+    """The calendar date of a time column."""
     return Level(f"{time_column}_date", "date", f"CAST({time_column} AS date)")
 
 
@@ -45,9 +44,13 @@ def by_bucket(column: str, n_buckets: int = DEFAULT_BUCKETS) -> Level:
 class LakeTable:
     """A Parquet folder that is changed partition by partition.
 
-    ``partition_by`` holds names of date or integer columns, or derived levels. Spark replaces a
-    partition by deleting it and moving the new one in, so rows that exist nowhere else are first
-    written to a journal inside the folder. After a stop, the next write completes that rewrite.
+    ``partition_by`` holds names of date or integer columns, or derived levels. The levels of
+    ``skip_by`` are kept inside the files, where a filter on them skips row groups; Spark does not
+    do that for a filter on a ``timestamp_ntz``.
+
+    Spark replaces a partition by deleting it and moving the new one in, so rows that exist nowhere
+    else are first written to a journal inside the folder. After a stop, the next write completes
+    that rewrite.
     """
 
     def __init__(
@@ -56,29 +59,35 @@ class LakeTable:
         path: str,
         schema: Schema,
         partition_by: Sequence[str | Level] = (),
+        skip_by: Sequence[Level] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self._levels = [Level(p, schema[p], p) if isinstance(p, str) else p for p in partition_by]
         self._level_names = [level.name for level in self._levels]
+        self._derived = [*skip_by, *self._levels]
         self._journal = f"{path}/_journal"
         for level in self._levels:
             if not level.data_type.endswith(("date", "int")):
-                raise ValueError(f"cannot name folders after {level.name}; use by_bucket or by_date")
+                raise ValueError(f"{level.name} cannot name folders; use by_bucket or by_date")
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows, with the declared columns and types. An absent folder is an empty table.
 
-        ``where`` may also name derived partition levels, to skip their folders.
+        ``where`` may also name derived levels, to skip folders or row groups.
         """
-        return self._read_folders([self.path], where)
+        return self._read_folders([] if self._is_new() else [self.path], where)
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into. No other folder is listed."""
+        return self._read_folders(self._stored_folders_of(rows))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows as this table stores them: other columns are dropped and absent ones are null."""
-        given = set(rows.columns)
-        values = {name: f"`{name}`" if name in given else "NULL" for name in self.schema}
-        return rows.selectExpr(*(f"CAST({values[c]} AS {t}) AS `{c}`" for c, t in self.schema.items()))
+        given = {name: f"`{name}`" for name in rows.columns}
+        casts = [f"CAST({given.get(c, 'NULL')} AS {t}) AS `{c}`" for c, t in self.schema.items()]
+        return rows.selectExpr(*casts)
 
     def create_if_absent(self, rows: DataFrame) -> "LakeTable":
         """Start the table with ``rows`` unless it has been written before."""
@@ -87,28 +96,41 @@ class LakeTable:
             self._writer(rows).mode("append").parquet(self.path)
         return self
 
+    def append(self, rows: DataFrame) -> None:
+        """Append rows that fall into few partitions. Each task writes its own, with no shuffle."""
+        self.recover()
+        self._placed(rows).write.partitionBy(*self._level_names).mode("append").parquet(self.path)
+
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append one row for each key that is not stored yet. A key must keep to one partition.
+
+        ``rows`` is read twice; stage it first if it is costly.
+        """
+        self.recover()
+        rows = self.conform(rows)
+        missing = with_new_keys(rows, self.read_partitions_of(rows), keys)
+        self._writer(missing).mode("append").parquet(self.path)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others."""
         self.recover()
         self._overwrite(rows)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append one row for each key that is not stored yet. A key must keep to one partition."""
-        with self._touched_by(self.conform(rows).dropDuplicates(keys)) as (stored, unique):
-            if stored is not None:
-                known = stored.select(*keys)
-                unique = equi_join(unique, known, keys, "left_anti", nulls_match=True)
-            self._writer(unique).mode("append").parquet(self.path)
-
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(their rows, changes)``."""
-        with self._touched_by(changes) as (stored, batch):
-            if stored is None:
-                self._overwrite(combine(empty_table(self.spark, self.schema), batch))
-            else:
-                self._overwrite_through_journal(combine(stored, batch))
+        self.recover()
+        if self._is_new():
+            self._overwrite(combine(self.read(), changes))
+            return
+        changes = changes.persist()
+        try:
+            folders = self._stored_folders_of(changes)
+            write = self._overwrite_through_journal if folders else self._overwrite
+            write(combine(self._read_folders(folders), changes))
+        finally:
+            changes.unpersist()
 
     def upsert_latest(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Keep, of the stored and the given rows, the greatest by ``order`` for each key."""
@@ -122,10 +144,6 @@ class LakeTable:
         self.recover()
         self._overwrite_through_journal(transform(self.read()), _WHOLE_TABLE)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into. No other folder is listed."""
-        return self._read_folders(self._folders_of(rows))
-
     def recover(self) -> None:
         """Complete a rewrite that was stopped half-way. Every write does this first."""
         for name in files.children(self.spark, self._journal):
@@ -133,21 +151,8 @@ class LakeTable:
             if "_SUCCESS" in content and "_APPLIED" not in content:
                 self._apply(f"{self._journal}/{name}")
 
-    @contextmanager
-    def _touched_by(self, rows: DataFrame) -> Iterator[tuple[DataFrame | None, DataFrame]]:
-        """Give the stored rows that share partitions with ``rows``, if any, and ``rows`` cached."""
-        self.recover()
-        if self._is_new():
-            yield None, rows
-            return
-        rows = rows.persist()
-        try:
-            folders = [path for path in self._folders_of(rows) if files.exists(self.spark, path)]
-            yield (self._read_folders(folders) if folders else None), rows
-        finally:
-            rows.unpersist()
-
     def _overwrite_through_journal(self, rows: DataFrame, suffix: str = "") -> None:
+        self._require_partitions()
         own_entry = f"{self._journal}/{unique_name()}{suffix}"
         self.conform(rows).write.parquet(own_entry)
         self._apply(own_entry)
@@ -164,35 +169,43 @@ class LakeTable:
         files.touch(self.spark, f"{entry}/_APPLIED")
 
     def _overwrite(self, rows: DataFrame) -> None:
-        if not self._levels:
-            raise ValueError(f"{self.path} has no partitions to replace; it can only be appended to")
+        self._require_partitions()
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def _require_partitions(self) -> None:
+        if not self._levels:
+            raise ValueError(f"{self.path} has no partitions to replace; append to it instead")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        levels = {level.name: F.expr(level.expression) for level in self._derived}
+        return self.conform(rows).withColumns(levels)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        placed = self.conform(rows).withColumns(
-            {level.name: F.expr(level.expression) for level in self._levels}
-        )
         # Rebalancing gives a small partition one file and splits a large one among many tasks.
-        return placed.hint("rebalance", *self._level_names).write.partitionBy(*self._level_names)
+        balanced = self._placed(rows).hint("rebalance", *self._level_names)
+        return balanced.write.partitionBy(*self._level_names)
 
-    def _read_folders(self, folders: Iterable[str], where: Column | None = None) -> DataFrame:
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not present:
+    def _read_folders(self, folders: Sequence[str], where: Column | None = None) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, self.schema)
-        on_disk = {**self.schema, **{level.name: level.data_type for level in self._levels}}
-        rows = self.spark.read.schema(ddl(on_disk)).option("basePath", self.path).parquet(*present)
+        on_disk = {**self.schema, **{level.name: level.data_type for level in self._derived}}
+        rows = self.spark.read.schema(ddl(on_disk)).option("basePath", self.path).parquet(*folders)
         return (rows if where is None else rows.where(where)).select(*self.schema)
 
+    def _stored_folders_of(self, rows: DataFrame) -> list[str]:
+        if self._is_new():
+            return []
+        return [folder for folder in self._folders_of(rows) if files.exists(self.spark, folder)]
+
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The partition folders that rows fall into. One row per folder is collected."""
         if not self._levels:
             return [self.path]
-        parts = [
-            f"concat('{level.name}=', coalesce(string({level.expression}), '{_NULL_FOLDER}'))"
-            for level in self._levels
-        ]
-        return ["/".join([self.path, *row]) for row in rows.selectExpr(*parts).distinct().collect()]
+        values = rows.selectExpr(*(f"{each.expression} AS {each.name}" for each in self._levels))
+        parts = [f"'{n}=' || coalesce(string({n}), '{_NULL_FOLDER}')" for n in self._level_names]
+        names = values.distinct().selectExpr(*parts).collect()
+        return ["/".join([self.path, *row]) for row in names]
 
     def _all_folders(self) -> list[str]:
         folders = [self.path]

@@ -80,6 +80,7 @@ def fetch(requests: DataFrame, service: Service) -> DataFrame:
     calls the service again, so write it once and go on from the files.
     """
     kept = [name for name in requests.columns if name != "context"]
+    sent = [name for name in requests.columns if name in ("endpoint", "q", "dt", "context")]
     schema = StructType([*requests.select(*kept).schema, *from_arrow_schema(_ANSWER)])
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,11 +88,12 @@ def fetch(requests: DataFrame, service: Service) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), _ANSWERS_PER_BATCH):
                 part = batch.slice(start, _ANSWERS_PER_BATCH)
-                answers = pa.array(map(connection.ask, part.to_pylist()), pa.struct(_ANSWER))
-                columns = [*part.select(kept).columns, *answers.flatten()]
-                yield pa.record_batch(columns, names=schema.names)
+                answers = [connection.ask(request) for request in part.select(sent).to_pylist()]
+                added = pa.array(answers, pa.struct(_ANSWER)).flatten()
+                yield pa.record_batch([*part.select(kept).columns, *added], names=schema.names)
 
-    return requests.repartition(service.connections, "request_id").mapInArrow(answer_batches, schema)
+    shares = requests.repartition(service.connections, "request_id")
+    return shares.mapInArrow(answer_batches, schema)
 
 
 class _Connection:

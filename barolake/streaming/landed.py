@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import HOUR, date_of, hour_start, plus_hours
+from barolake.functions.clock import DAY, HOUR, date_of, hour_start, plus_hours
 from barolake.operators.cleaning import drop_null_keys
-from barolake.scratch import staged
 from barolake.sources.lake import LakeTable, by_date
 from barolake.streaming.runner import catch_up
 from barolake.weather.rules import is_wet, plausible
@@ -13,6 +12,8 @@ from barolake.weather.workspace import Workspace
 
 WINDOW_HOURS = 3
 
+_HOUR_DATE = by_date("hour")
+
 
 def append_new_observations(work: Workspace, snapshots: DataFrame) -> LakeTable:
     """Append each refresh of the service once, however often it was polled or delivered."""
@@ -39,21 +40,18 @@ def keep_region_windows(work: Workspace, hours: DataFrame) -> LakeTable:
         plausible("temp_c").alias("temp_c"),
         is_wet().alias("is_wet"),
     )
-    seen = work.table("state/region_rows", dict(rows.dtypes), [by_date("hour")])
+    seen = work.table("state/region_rows", dict(rows.dtypes), [_HOUR_DATE])
     window_columns = dict(sliding_figures(seen.read()).dtypes)
     windows = work.table("reports/region_windows", window_columns, [by_date("window_start")])
 
     def apply(batch: DataFrame) -> None:
-        with staged(batch) as arrived:
-            seen.append_missing(arrived, ["landing_id"])
-            start_date = date_of(F.col("window_start"))
-            days = _in_windows(arrived.select("hour").distinct()).select(start_date.alias("day"))
-            # One row per touched date is collected.
-            touched = [row.day for row in days.distinct().collect()]
-            # The last windows of a date reach into the next one.
-            sources = days.select(F.explode(F.array("day", F.col("day") + 1)).alias("hour"))
-            figures = sliding_figures(seen.read_partitions_of(sources))
-            windows.replace_partitions(figures.where(start_date.isin(touched)))
+        seen.append_missing(batch, ["landing_id"])
+        start_date = date_of(F.col("window_start"))
+        days = _in_windows(batch.select("hour").distinct()).select(start_date).distinct()
+        # One row per touched date is collected. A date's last windows reach into the next one.
+        touched = [day for (day,) in days.collect()]
+        sources = seen.read(F.col(_HOUR_DATE.name).isin(touched + [day + DAY for day in touched]))
+        windows.replace_partitions(sliding_figures(sources).where(start_date.isin(touched)))
 
     catch_up(rows, work.path("checkpoints/region_windows"), apply)
     return windows

@@ -1,10 +1,13 @@
 """Feed stored tables to a stream, to build or rebuild the table that it maintains."""
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barolake import files
+from barolake.scratch import unique_name
 from barolake.sources.lake import LakeTable
 from barolake.streaming.runner import stream_files
 from barolake.weather.workspace import Workspace
@@ -20,20 +23,29 @@ def replay(
 
     The stream stops every time and starts again from its checkpoint, as it does on a schedule.
     """
-    feeds = [work.path(f"feeds/{name}") for name in tables]
-    for delivery in zip(*(_deliveries(rows, n_deliveries) for rows in tables.values())):
-        streams = []
-        for folder, rows in zip(feeds, delivery):
-            rows.write.mode("append").parquet(folder)
-            streams.append(stream_files(work.spark, folder, dict(rows.dtypes)))
+    feeds = [_feed(rows, work.path(f"feeds/{name}"), n_deliveries) for name, rows in tables.items()]
+    for streams in zip(*feeds):
         maintained = maintain(work, *streams)
     return maintained
 
 
-def _deliveries(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a table into consecutive ranges of its first column, the id that grows with arrival."""
-    arrival = F.col(rows.columns[0])
-    first, last = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
-    ends = [first + (last - first) * part // count for part in range(1, count + 1)]
-    later = [rows.where((arrival > start) & (arrival <= end)) for start, end in zip(ends, ends[1:])]
-    return [rows.where(arrival <= ends[0]), *later]
+def _feed(rows: DataFrame, folder: str, n_deliveries: int) -> Iterator[DataFrame]:
+    """Land one more part of a table at each step, and give the folder as a stream.
+
+    The parts are consecutive ranges of the first column, the id that grows with arrival. One pass
+    writes them all to a hidden subfolder, each in enough files to occupy every core.
+    """
+    spark, arrival = rows.sparkSession, F.col(rows.columns[0])
+    extent = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
+    first, last, n_rows = (value or 0 for value in extent)
+    ends = [first + (last - first) * part // n_deliveries for part in range(1, n_deliveries + 1)]
+    parts = rows.withColumn("part", sum((arrival > end).cast("int") for end in ends))
+    rows_per_file = math.ceil(n_rows / n_deliveries / spark.sparkContext.defaultParallelism)
+    name = unique_name()
+    hidden = f"{folder}/_{name}"
+    parts.write.option("maxRecordsPerFile", rows_per_file).partitionBy("part").parquet(hidden)
+
+    for part in range(n_deliveries):
+        if files.exists(spark, f"{hidden}/part={part}"):
+            files.rename(spark, f"{hidden}/part={part}", f"{folder}/{name}-{part}")
+        yield stream_files(spark, folder, dict(rows.dtypes))

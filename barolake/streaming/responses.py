@@ -5,23 +5,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barolake.functions.clock import micros
 from barolake.operators.cleaning import clean_latest, drop_null_keys
 from barolake.operators.joins import lookup, union_by_name
 from barolake.operators.latest import latest_per_key
-from barolake.operators.series import number_streaks
 from barolake.scratch import staged, store
 from barolake.session import run_together
 from barolake.sources.lake import LakeTable, by_date
 from barolake.streaming.runner import catch_up
 from barolake.weather.documents import (
     HOUR_ID,
+    hours_and_failures,
     parse_responses,
     snapshots,
-    spread,
     succeeded,
     window_hours,
 )
-from barolake.weather.layers import HISTORY_DATASET, hours_and_failures
+from barolake.weather.layers import HISTORY_DATASET
 from barolake.weather.readings import READING_KEY
 from barolake.weather.rules import CURRENT, HOURLY, Schedule
 from barolake.weather.tables import MEASURE_COLUMNS
@@ -47,7 +47,7 @@ def merge_hours_into_bronze(
     bronze = work.table("bronze/streamed_history", schema, BRONZE_HOUR_FOLDERS)
 
     def apply(batch: DataFrame) -> None:
-        with staged(hours_and_failures(spread(batch), schedule)) as parsed:
+        with staged(hours_and_failures(batch, schedule)) as parsed:
             named = drop_null_keys(parsed, READING_KEY).select(*schema, "hour_pos")
             hours = latest_per_key(named, READING_KEY, HOUR_ID)
             run_together(
@@ -106,16 +106,15 @@ def group_into_outages(failures: DataFrame, gap: timedelta) -> DataFrame:
         F.count("*").alias("n_failures"),
         F.count_if(F.col("http_status").isNull()).alias("n_no_connection"),
     )
-    numbered = number_streaks(
-        per_run, ["location_id"], "run_utc", lambda before, row: row.run_utc < before.run_utc + gap
-    )
-    outages = numbered.groupBy("location_id", "streak_no").agg(
+    # A session takes in a row that comes exactly at its end, which an outage must not.
+    outage = F.session_window("run_utc", f"{micros(gap) - 1} microseconds")
+    outages = per_run.groupBy("location_id", outage).agg(
         F.min("run_utc").alias("first_utc"),
         F.max("run_utc").alias("last_utc"),
         F.sum("n_failures").alias("n_failures"),
         F.sum("n_no_connection").alias("n_no_connection"),
     )
-    return outages.drop("streak_no")
+    return outages.drop("session_window")
 
 
 def pair_endpoints(

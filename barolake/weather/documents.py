@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from barolake.functions.clock import date_of, parse_time
 from barolake.operators.joins import stack
 from barolake.operators.nested import descend, flatten, parse_objects
+from barolake.schema import ddl
 from barolake.weather.rules import HOURLY, Schedule
-from barolake.weather.tables import MEASURES, read_table
+from barolake.weather.tables import MEASURE_COLUMNS, read_table
 
 # The service's two endpoints, and the table that holds the responses of each.
 CURRENT_ENDPOINT = "current.json"
@@ -18,31 +19,29 @@ RESPONSE_TABLES = {CURRENT_ENDPOINT: "current_responses", HISTORY_ENDPOINT: "his
 # An hour is identified by its response and its place in it; the greater pair is the later word.
 HOUR_ID = ("request_id", "hour_pos")
 
-_WEATHER = ", ".join(f"{measure} double" for measure in MEASURES) + ", condition struct<text string>"
+_WEATHER = f"{ddl(MEASURE_COLUMNS)}, condition struct<text string>"
 _LOCATION = (
     "location struct<name string, region string, country string, lat double, lon double, "
     "localtime string>"
 )
 _SNAPSHOT = f"{_LOCATION}, current struct<last_updated string, {_WEATHER}>"
-_HOUR = f"time string, {_WEATHER}"
+# Only the first day of a history document is the one that was asked for.
+_HOURS = ("forecast", "forecastday", 0, "hour")
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """Give every core a share of the responses, if they are too few bytes to be split on reading.
+def read_responses(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
+    """The recorded responses of one endpoint.
 
-    JSON compresses so well that even such a table takes long to parse. A larger one is left alone.
+    JSON compresses so well that even a table too small to occupy all cores takes long to parse.
+    Such a table is spread evenly over them; a larger one is not shuffled.
     """
-    n_cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < n_cores:
+    responses = read_table(spark, tables_dir, RESPONSE_TABLES[endpoint])
+    n_cores = spark.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() <= n_cores:
         return responses.repartition(n_cores, "request_id")
     return responses
 
 
-def read_responses(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
-    """The recorded responses of one endpoint."""
-    return spread(read_table(spark, tables_dir, RESPONSE_TABLES[endpoint]))
-
-
 def read_all_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The responses of both endpoints, told apart by ``endpoint``."""
     tables = {name: read_responses(spark, tables_dir, name) for name in RESPONSE_TABLES}
@@ -82,8 +81,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def hours_of(document: Column) -> Column:
-    """The hour objects of a history document. Only its first day is the one that was asked for."""
-    return descend(document, ["forecast", "forecastday", 0, "hour"], "array<variant>")
+    """The hour objects of a history document."""
+    return descend(document, _HOURS, "array<variant>")
 
 
 def snapshots(responses: DataFrame) -> DataFrame:
@@ -98,17 +97,20 @@ def day_hours(responses: DataFrame) -> DataFrame:
 
     A response without hours gives one row of nulls. Only failed responses keep their ``body``.
     """
+    document = F.col("document")
     located = parse_responses(responses).withColumns(
-        flatten(F.col("document"), StructType.fromDDL(_LOCATION))
+        flatten(document, StructType.fromDDL(_LOCATION))
         | {"body": F.when(~succeeded(), F.col("body"))}
     )
-    listed = located.select(
-        "*", F.posexplode_outer(hours_of(F.col("document"))).alias("hour_pos", "hour")
-    )
-    fields = flatten(F.col("hour"), StructType.fromDDL(_HOUR))
-    fields["hour_time"] = parse_time(fields.pop("time"))
-    folder_keys = {"update_date": date_of(F.col("hour_time")), "update_hour": F.hour("hour_time")}
-    return listed.withColumns(fields).withColumns(folder_keys).drop("document", "hour")
+    # The times are taken out in one step, so an hour that a filter on time drops is never opened.
+    times = F.transform(descend(document, _HOURS, "array<struct<time string>>")["time"], parse_time)
+    hours = F.arrays_zip(times.alias("time"), hours_of(document).alias("fields"))
+    listed = located.select("*", F.posexplode_outer(hours).alias("hour_pos", "hour"))
+    time = F.col("hour.time")
+    return listed.withColumns(
+        flatten(F.col("hour.fields"), StructType.fromDDL(_WEATHER))
+        | {"hour_time": time, "update_date": date_of(time), "update_hour": F.hour(time)}
+    ).drop("document", "hour")
 
 
 def in_window(schedule: Schedule = HOURLY) -> Column:
@@ -119,3 +121,8 @@ def in_window(schedule: Schedule = HOURLY) -> Column:
 def window_hours(responses: DataFrame, schedule: Schedule = HOURLY) -> DataFrame:
     """The hours of each history response that lie in the window of its run."""
     return day_hours(responses.where(has_good_status())).where(in_window(schedule))
+
+
+def hours_and_failures(responses: DataFrame, schedule: Schedule = HOURLY) -> DataFrame:
+    """The window hours of history responses and the failed responses, from one parse."""
+    return day_hours(responses).where(~succeeded() | in_window(schedule))

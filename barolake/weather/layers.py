@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from barolake.functions.clock import time_literal
 from barolake.operators.cleaning import DatasetSpec, clean_latest
 from barolake.operators.merging import last_batch_per_key, replace_groups
+from barolake.operators.numbering import number_rows
 from barolake.scratch import staged
 from barolake.session import run_together
+from barolake.sources.lake import LakeTable
 from barolake.sources.marks import Mark, MarkStore
-from barolake.weather.documents import HOUR_ID, day_hours, in_window, snapshots, succeeded
+from barolake.weather.documents import HOUR_ID, hours_and_failures, snapshots, succeeded
 from barolake.weather.rules import HOURLY, Schedule
 from barolake.weather.tables import read_table
 from barolake.weather.workspace import Workspace
 
 HISTORY_DATASET = "history_responses"
 
-# Later arrivals are greater. Rows that were ingested here come after those with a landing id.
+# Later arrivals are greater. Rows that were ingested here come after those the lake started with.
 _ARRIVAL_ORDER = (*HOUR_ID, "landing_id")
 
 
@@ -53,11 +55,6 @@ def land_snapshots(work: Workspace, responses: DataFrame, run_by_run: bool) -> N
         )
 
 
-def hours_and_failures(responses: DataFrame, schedule: Schedule = HOURLY) -> DataFrame:
-    """The window hours of history responses and the failed responses, from one parse."""
-    return day_hours(responses).where(~succeeded() | in_window(schedule))
-
-
 def land_hours(
     work: Workspace, responses: DataFrame, mark: Mark, schedule: Schedule = HOURLY
 ) -> Mark:
@@ -79,6 +76,19 @@ def append_hours(work: Workspace, hours: DataFrame, mark: Mark) -> None:
     work.bronze_history().append_missing(stamped, HOUR_ID)
 
 
+def assign_landing_ids(bronze: LakeTable) -> None:
+    """Give ingested rows the next landing ids, by which the reports tell which row came last.
+
+    Only partitions that hold a row without one are rewritten.
+    """
+    bronze.recover()
+    rows, has_id = bronze.read(), F.col("landing_id").isNotNull()
+    last_id = rows.agg(F.coalesce(F.max("landing_id"), F.lit(0))).first()[0]
+    ingested = rows.where(~has_id).drop("landing_id")
+    numbered = number_rows(ingested, arrival_order(ingested), "landing_id", last_id + 1)
+    bronze.merge(numbered, lambda stored, batch: stored.where(has_id).unionByName(batch))
+
+
 def latest_clean(bronze: DataFrame, spec: DatasetSpec, then_by: Sequence[str] = ()) -> DataFrame:
     """The newest clean row of each location. Ties go by ``then_by``, then to the last to arrive."""
     return clean_latest(bronze, spec, [*then_by, *arrival_order(bronze)]).select(*spec.schema)

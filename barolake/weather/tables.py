@@ -96,6 +96,6 @@ SCHEMAS: dict[str, Schema] = {
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table, read with its declared schema."""
+    """One input table, be it a file or a partitioned folder, with its declared schema."""
     reader = apply_defaults(spark).read.schema(ddl(SCHEMAS[name]))
-    return reader.parquet(f"{tables_dir}/{name}.parquet")
+    return reader.parquet(f"{tables_dir}/{name}.parquet").selectExpr(*SCHEMAS[name])

@@ -17,6 +17,7 @@ from barolake.weather.tables import SCHEMAS
 BRONZE_HOUR_FOLDERS = ("update_date", "update_hour")
 SILVER_HOUR_FOLDERS = ("obs_date", "obs_hour")
 RUN_DATE = by_date("run_utc")
+HOUR_DATE = by_date("hour_time")
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,11 @@ class Workspace:
         """An empty workspace in the shared checkpoint folder, for jobs that are given none."""
         return cls(spark, new_folder(spark))
 
+    @property
+    def tables_dir(self) -> str:
+        """The folder of the responses, bronze tables and marks. Jobs can take it as their input."""
+        return self.path("tables")
+
     def path(self, name: str) -> str:
         """The full path of a folder of the lake."""
         return f"{self.root}/{name}"
@@ -54,24 +60,24 @@ class Workspace:
         return self.table(name, schema, [by_bucket(key, self.n_buckets)])
 
     def landing(self, responses_table: str) -> LakeTable:
-        """Fetched responses, named like the input table so that jobs can read them as such."""
-        name = f"landing/{responses_table}.parquet"
-        return self.table(name, SCHEMAS[responses_table], [RUN_DATE])
+        """The fetched responses of one endpoint."""
+        return self.table(f"tables/{responses_table}.parquet", SCHEMAS[responses_table], [RUN_DATE])
 
     def bronze_current(self) -> LakeTable:
-        """Snapshots. Ingested ones have a ``request_id`` and raw body, older ones a landing id."""
+        """Snapshots. Those ingested here also have their ``request_id`` and raw body."""
         schema = {**SCHEMAS["bronze_current"], "request_id": "bigint", "body": "string"}
-        return self.bucketed_table("bronze/current", schema)
+        return self.bucketed_table("tables/bronze_current.parquet", schema)
 
     def bronze_history(self) -> LakeTable:
-        """Hours. Ingested ones have a ``request_id`` and ``hour_pos``, older ones a landing id.
+        """Hours. Those ingested here also have their ``request_id`` and ``hour_pos``.
 
         ``mark_before`` is the mark that an ingested hour had to pass, and ``n_merged`` the number
         of rows that a compacted one stands for.
         """
         origin = {"request_id": "bigint", "hour_pos": "int", "mark_before": "timestamp_ntz"}
         schema = {**SCHEMAS["bronze_history"], **origin, "n_merged": "bigint"}
-        return self.table("bronze/history", schema, BRONZE_HOUR_FOLDERS)
+        folder = f"{self.tables_dir}/bronze_history.parquet"
+        return LakeTable(self.spark, folder, schema, BRONZE_HOUR_FOLDERS, skip_by=[HOUR_DATE])
 
     def silver_current(self) -> LakeTable:
         """The clean latest conditions of each location."""
@@ -89,7 +95,7 @@ class Workspace:
 
     def marks(self) -> MarkStore:
         """The high-water marks of this lake."""
-        return MarkStore(self.spark, self.path("control/marks"))
+        return MarkStore(self.spark, f"{self.tables_dir}/ingest_marks.parquet")
 
     def warehouse_table(self, name: str) -> WarehouseTable:
         """``warehouse_current`` or ``warehouse_history``, whether it exists yet or not."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barolake.functions.clock import DAY, HOUR, micros
 from barolake.operators.series import (
     as_of_join,
-    consecutive_pairs,
+    hour_gaps,
     number_streaks,
     with_trailing_columns,
     with_window_columns,
@@ -82,11 +82,14 @@ def test_trailing_spans_cope_with_a_reading_every_second(spark):
     assert counted.agg(F.max("n")).first()[0] == DAY.total_seconds()
 
 
-def test_consecutive_pairs_bridge_empty_days(points):
-    pairs = consecutive_pairs(points, ["key"], "time").select("key", "before.time", "after.time")
-    assert_same_rows(
-        pairs, [(key, a[0], b[0]) for key, series in SERIES.items() for a, b in pairwise(series)]
-    )
+def test_gaps_bridge_empty_days(points):
+    expected = [
+        (key, before + HOUR, after - HOUR)
+        for key, series in SERIES.items()
+        for before, after in pairwise(time.replace(minute=0) for time, _ in series)
+        if after - before > HOUR
+    ]
+    assert_same_rows(hour_gaps(points.union(points), ["key"], "time"), expected)
 
 
 @pytest.mark.parametrize("max_pause", [HOUR, 1000 * HOUR])
