@@ -1,10 +1,12 @@
-"""List and run the jobs from the command line."""
+"""List, describe and run the jobs from the command line."""
 
 import argparse
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from barolake import plans
 from barolake.settings import Settings, read_settings
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def _true_or_false(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise ValueError(f"expected true or false, not {text!r}")
+    return text == "true"
+
+
+# The types of job parameters that ``--set`` can give, and how each is read from text.
+_READERS = {
+    bool: _true_or_false,
+    int: int,
+    float: float,
+    str: str,
+    Fraction: Fraction,
+    datetime: datetime.fromisoformat,
+}
+
+
+def find_jobs() -> dict[str, Job]:
     """The public functions under ``barolake.plans`` that take a session and the input folder."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         members = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
         for name, function in members:
             is_own = function.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "tables_dir"]:
+            leading = list(inspect.signature(function).parameters)[:2]
+            if is_own and leading == ["spark", "tables_dir"]:
                 jobs[name] = function
     return jobs
 
@@ -36,33 +58,70 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job = jobs[arguments.job]
-    accepted = inspect.signature(job).parameters
-    settings = read_settings(arguments.settings) if arguments.settings else Settings()
-    if "service" in accepted and settings.service is None:
+    if arguments.command == "describe":
+        print(inspect.getdoc(job))
+        for name, parameter in _settable(job).items():
+            print(f"  --set {name}={_as_text(parameter.default)}")
+        return
+
+    try:
+        settings = read_settings(arguments.settings) if arguments.settings else Settings()
+        parameters = dict(_read_assignment(job, text) for text in arguments.set)
+    except (OSError, ValueError) as problem:
+        parser.error(str(problem))
+    if "service" in inspect.signature(job).parameters and settings.service is None:
         parser.error(f"{arguments.job} needs a settings file with a [service] section")
 
-    spark = SparkSession.builder.appName(f"barolake {arguments.job}").getOrCreate()
+    result = _run(job, arguments.tables, settings, parameters)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+
+
+def _run(job: Job, tables_dir: str, settings: Settings, parameters: dict[str, object]) -> DataFrame:
+    spark = SparkSession.builder.appName(f"barolake {job.__name__}").getOrCreate()
     offered = {
         "work": settings.workspace(spark),
         "service": settings.service,
         "source": settings.source,
         "schedule": settings.schedule,
     }
-    options = {name: value for name, value in offered.items() if name in accepted}
-    result = job(spark, arguments.tables, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    accepted = offered.keys() & inspect.signature(job).parameters.keys()
+    return job(spark, tables_dir, **{name: offered[name] for name in accepted}, **parameters)
+
+
+def _settable(job: Job) -> dict[str, inspect.Parameter]:
+    return {
+        name: parameter
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.annotation in _READERS and parameter.default is not parameter.empty
+    }
+
+
+def _as_text(value: object) -> str:
+    if isinstance(value, bool):
+        return str(value).lower()
+    return value.isoformat() if isinstance(value, datetime) else str(value)
+
+
+def _read_assignment(job: Job, assignment: str) -> tuple[str, object]:
+    name, _, text = assignment.partition("=")
+    if name not in _settable(job):
+        raise ValueError(f"{job.__name__} has no parameter {name!r}")
+    return name, _READERS[_settable(job)[name].annotation](text)
 
 
-def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barolake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
+    describe = commands.add_parser("describe", help="explain one job and show its parameters")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs, metavar="job", help="a name from the list")
+    for command in (describe, run):
+        command.add_argument("job", choices=jobs, metavar="job", help="a name from the list")
     run.add_argument("--tables", required=True, help="the folder of the input tables")
     run.add_argument("--settings", type=Path, help="an INI file; see the README")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     run.add_argument("--output", help="a new folder for the result, instead of its first rows")
     return parser

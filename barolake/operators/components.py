@@ -47,9 +47,10 @@ def _flattened(parents: DataFrame) -> Stored:
         climbed = forest.rows
         for _ in range(_HOPS_PER_BROADCAST if forest.fits_broadcast else 1):
             climbed = _climb(climbed.withColumn("previous", F.col("parent")), "parent", forest)
-        result = store(climbed)
-        forest = Stored(result.rows.drop("previous"), result.measure)
-        if result.rows.where(F.col("previous") != F.col("parent")).isEmpty():
+        result = store(climbed).rows
+        # Climbing changes no table's size, so the first measurement holds.
+        forest = Stored(result.drop("previous"), forest.measure)
+        if result.where(F.col("previous") != F.col("parent")).isEmpty():
             return forest
 
 

@@ -21,7 +21,8 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Like :func:`union_by_name`, with the name of each row's table in a first column ``label``."""
-    return union_by_name(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return union_by_name(labelled)
 
 
 def lookup(

@@ -1,4 +1,4 @@
-"""Choose rows per key. Each operator reduces its groups before the shuffle, so hot keys are safe."""
+"""Choose rows per key. Groups are reduced before the shuffle, so hot keys are safe."""
 
 from collections.abc import Sequence
 

@@ -77,7 +77,7 @@ def within_reach(
     gives the totals of its subcells that are wholly within reach, and only subcells on the rim are
     searched further.
     """
-    near_totals = [combine(f"near_{name}").alias(f"near_{name}") for name, combine in totals.items()]
+    near_totals = [total(f"near_{name}").alias(f"near_{name}") for name, total in totals.items()]
     sites = (
         points.select(*(F.col(name).alias(f"near_{name}") for name in [*_SPACE_TIME, *totals]))
         .groupBy(*(f"near_{axis}" for axis in _SPACE_TIME))
@@ -158,7 +158,8 @@ def nearest(points: DataFrame, name: str, count: int, max_distance_m: int) -> Da
     )
     by_distance = ["distance_m", "neighbour_name"]
     per_position = store(first_per_key(pairs, AXES, by_distance, wanted).drop("rank_no"))
-    others = lookup(points, per_position, AXES, "inner").where(F.col("neighbour_name") != F.col(name))
+    offered = lookup(points, per_position, AXES, "inner")
+    others = offered.where(F.col("neighbour_name") != F.col(name))
     ranked = first_per_key(others, [name], by_distance, count)
     return ranked.select(name, "rank_no", "neighbour_name", "distance_m")
 

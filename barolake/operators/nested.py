@@ -20,7 +20,7 @@ _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 
 
 def parse_objects(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the variant column ``name``: the document if ``text`` is one whole JSON object, else null."""
+    """Add ``text`` as the variant column ``name``; null unless it is one whole JSON object."""
     apply_defaults(rows.sparkSession)
     # Spark's parser stops after the first value and ignores what follows. Inside an array it has
     # to read on, and it reaches the checksum in second place only if nothing stands in between.

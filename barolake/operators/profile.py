@@ -35,8 +35,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def funnel(rows: DataFrame, spec: DatasetSpec, tie_break: str) -> DataFrame:
     """One row that accounts for every input row under cleaning by ``spec``, from a single pass.
 
-    ``n_in`` is ``n_dropped`` plus ``n_superseded`` plus ``n_out``. ``n_filled`` counts the rows that
-    are not dropped and need a default, and ``n_out_filled`` those of them that are kept.
+    ``n_in`` is ``n_dropped`` plus ``n_superseded`` plus ``n_out``. ``n_filled`` counts the rows
+    that are not dropped and need a default, and ``n_out_filled`` those of them that are kept.
     """
     dropped, filled = F.col("dropped"), F.col("filled")
     flagged = conform(rows, spec, [tie_break]).withColumns(

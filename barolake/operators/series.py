@@ -54,15 +54,16 @@ class TrailingSpan:
     """Aggregates over the rows later than ``width`` before a row and not after it.
 
     Spark evaluates a sliding frame anew for every row, which is quadratic in a dense series. But
-    with time cut into periods of ``width``, a span is the start of the row's own period plus the end
-    of the period before. Both are running aggregates, and those take one step per row.
+    with time cut into periods of ``width``, a span is the start of the row's own period plus the
+    end of the period before. Both are running aggregates, and those take one step per row.
     """
 
     def __init__(self, keys: Sequence[str], width: timedelta) -> None:
         period = Window.partitionBy(*keys, "_period")
         self._width = width
         self._forward = period.orderBy("_offset")
-        self._backward = period.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
+        from_end = period.orderBy(F.desc("_offset"))
+        self._backward = from_end.rangeBetween(Window.unboundedPreceding, -1)
 
     def sum(self, value: Column) -> Column:
         """The sum of the non-null values; null if there are none."""

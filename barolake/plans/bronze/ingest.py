@@ -37,7 +37,7 @@ _HOUR_COLUMNS = (*READING_KEY, *BRONZE_HOUR_FOLDERS, *MEASURES)
 def ingest_current_to_bronze(
     spark: SparkSession, tables_dir: str, work: Workspace | None = None
 ) -> DataFrame:
-    """Replace the stored snapshots of each returned location by its last run; give all of bronze."""
+    """Replace the snapshots of each returned location by its last run; give all of bronze."""
     work = work or Workspace.fresh(spark)
     earlier = read_table(spark, tables_dir, "bronze_current")
     bronze = work.bronze_current().create_if_absent(earlier)

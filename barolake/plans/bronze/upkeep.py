@@ -50,7 +50,8 @@ def merge_versions(hours: DataFrame) -> DataFrame:
     identity = {f"_own_{name}": F.when(any_null(READING_KEY), F.col(name)) for name in order}
     n_merged = F.sum(F.coalesce("n_merged", F.lit(1)))
     keys = [*READING_KEY, *identity]
-    return latest_per_key(hours.withColumns(identity), keys, order, n_merged=n_merged).drop(*identity)
+    merged = latest_per_key(hours.withColumns(identity), keys, order, n_merged=n_merged)
+    return merged.drop(*identity)
 
 
 def _stored_history(spark: SparkSession, tables_dir: str, work: Workspace | None) -> LakeTable:

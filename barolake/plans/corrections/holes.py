@@ -26,7 +26,7 @@ def history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def interpolate_temperature(
     spark: SparkSession, tables_dir: str, longest_hole: int = 6
 ) -> DataFrame:
-    """All known temperatures, with holes of up to ``longest_hole`` hours filled on a straight line."""
+    """Known temperatures, with holes of up to ``longest_hole`` hours filled on a straight line."""
     time, temp = F.col("hour_time"), F.col("temp_c")
     known = read_clock_hours(spark, tables_dir, "temp_c").where(is_plausible("temp_c"))
     with_next = with_window_columns(

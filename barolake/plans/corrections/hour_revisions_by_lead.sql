@@ -11,7 +11,8 @@ cells AS (
     FROM versions UNPIVOT (amount FOR measure_name IN (temp_c, pressure_mb, precip_mm, humidity))
 )
 SELECT measure_name,
-       floor((epoch_us(hour_time) - epoch_us(early.run_utc)) / 3600000000)::BIGINT + 3 AS lead_hours,
+       floor((epoch_us(hour_time) - epoch_us(early.run_utc)) / 3600000000)::BIGINT + 3
+           AS lead_hours,
        count(*) AS n_pairs,
        count(*) FILTER (early.amount <> late.amount) AS n_changed,
        avg(abs(early.amount - late.amount)) AS mean_abs_change,

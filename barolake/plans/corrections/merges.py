@@ -50,7 +50,7 @@ def upsert_readings(
 def backfill_history_days(
     spark: SparkSession, tables_dir: str, work: Workspace | None = None
 ) -> DataFrame:
-    """Merge every hour of the fetched days into the stored readings; the last word replaces a row."""
+    """Merge every hour of the fetched days into the stored readings, replacing rows whole."""
     target = _stored_readings(work or Workspace.fresh(spark), tables_dir)
     hours = day_hours(read_responses(spark, tables_dir, HISTORY_ENDPOINT))
     versions = drop_null_keys(hours, READING_KEY).select(*READING_KEY, *HOUR_ID, *MEASURES)

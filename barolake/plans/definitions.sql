@@ -89,7 +89,8 @@ latest_snapshots AS (
     WHERE location_name IS NOT NULL AND region_name IS NOT NULL AND country_name IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY is_fetched, location_name
-        ORDER BY coalesce(s.local_time, TIMESTAMP '1900-01-01') DESC, request_id DESC, landing_id DESC
+        ORDER BY coalesce(s.local_time, TIMESTAMP '1900-01-01') DESC,
+                 request_id DESC, landing_id DESC
     ) = 1
 ),
 silver_current AS (

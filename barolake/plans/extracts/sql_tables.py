@@ -70,7 +70,7 @@ def advance_marks(
     work: Workspace | None = None,
     time_columns: Mapping[str, str] = TIME_COLUMNS,
 ) -> DataFrame:
-    """Count the new rows of several datasets, and move each mark on to the newest if that is later."""
+    """Count the new rows of several datasets, and move each mark on to the newest of them."""
     work = work or Workspace.fresh(spark)
     marks = open_marks(work, tables_dir)
     stored = marks.read().where(F.col("dataset").isin(*time_columns))

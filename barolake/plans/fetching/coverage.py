@@ -94,12 +94,13 @@ def audit_run_windows(
     )
     # The log of runs grows by about a row an hour, so one task can order it.
     previous_end = F.lag(end).over(Window.orderBy("run_utc"))
+    skipped = clock_hours_between(previous_end + MICROSECOND, start - MICROSECOND)
     windows = read_table(spark, tables_dir, "ingest_runs").select(
         "run_utc",
         start.alias("window_start"),
         end.alias("window_end"),
         clock_hours_between(start, end).cast("int").alias("n_window_hours"),
-        clock_hours_between(previous_end + MICROSECOND, start - MICROSECOND).alias("n_skipped_hours"),
+        skipped.alias("n_skipped_hours"),
     )
     return windows.join(landed, "run_utc", "left").fillna(0, list(timeliness))
 

@@ -52,7 +52,7 @@ def fetch_live_service(
 def requests_for(
     locations: DataFrame, run_times: Sequence[datetime], schedule: Schedule = HOURLY
 ) -> DataFrame:
-    """Per run and location: current conditions, then the history of each date the window touches."""
+    """Per run and location: current conditions, then the history of each date in the window."""
     listed = ", ".join(f"'{run_time.isoformat()}'" for run_time in run_times)
     run = F.col("run_utc")
     dates = F.array_prepend(schedule.dates(run), F.lit(None).cast("date"))

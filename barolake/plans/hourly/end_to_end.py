@@ -1,6 +1,8 @@
 """From landed responses to bronze, silver and the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import time_literal
@@ -26,6 +28,8 @@ from barolake.weather.layers import (
 from barolake.weather.rules import CURRENT, HISTORY, HOURLY, Schedule
 from barolake.weather.workspace import RUN_DATE, Workspace
 
+PUBLISHED_DATASET = "published_history"
+
 
 def weather_run_end_to_end(
     spark: SparkSession,
@@ -71,35 +75,61 @@ def run_hourly(
 
     The two datasets do not depend on each other and run side by side. A restart after a stop at
     any stage loses nothing and doubles nothing, neither in the lake nor in the warehouse. Row and
-    null counts before cleaning, after it and in the warehouse are written under ``reports``.
+    null counts before cleaning, after it and as loaded are written under ``reports``.
     """
-
-    def run_current() -> DataFrame:
-        land_snapshots(work, current, run_by_run=False)
-        bronze = work.bronze_current().read()
-        latest = write_silver_current(work, latest_clean(bronze, CURRENT))
-        _publish(work, "current", CURRENT, bronze, latest)
-        return latest
-
-    def run_history() -> DataFrame:
-        land_hours(work, history, mark, schedule)
-        bronze = work.bronze_history().read()
-        silver = write_silver_history(work, latest_clean(bronze, HISTORY, then_by=["hour_time"]))
-        # Silver also keeps the hours that were the latest in earlier runs.
-        latest = latest_per_key(silver, [HISTORY.key], HISTORY.recency)
-        _publish(work, "history", HISTORY, bronze, latest)
-        return latest
-
-    conditions, readings = run_together(work.spark, run_current, run_history)
+    conditions, readings = run_together(
+        work.spark,
+        lambda: _run_current(work, current),
+        lambda: _run_history(work, history, mark, schedule),
+    )
     return conditions.join(readings, "location_name", "full")
 
 
+def _run_current(work: Workspace, responses: DataFrame) -> DataFrame:
+    land_snapshots(work, responses, run_by_run=False)
+    bronze = work.bronze_current().read()
+    latest = write_silver_current(work, latest_clean(bronze, CURRENT))
+    _publish(work, "current", CURRENT, bronze, latest)
+    return latest
+
+
+def _run_history(
+    work: Workspace, responses: DataFrame, mark: Mark, schedule: Schedule
+) -> DataFrame:
+    """A second mark tells how far bronze has been published, so earlier days are not read again."""
+    marks = work.marks()
+    landed, published = run_together(
+        work.spark,
+        lambda: land_hours(work, responses, mark, schedule),
+        lambda: marks.get_or_earliest(PUBLISHED_DATASET, "hour_time"),
+    )
+    first_day = time_literal(published.value.date())
+    # Hours without a date can only have come with the start of the lake; the first run takes them.
+    filed_under = F.coalesce("update_date", time_literal(date.min))
+    bronze = work.bronze_history().read(filed_under >= first_day)
+    silver = write_silver_history(work, latest_clean(bronze, HISTORY, then_by=["hour_time"]))
+    is_recent = F.col("obs_date") >= first_day
+    _publish(work, "history", HISTORY, bronze, _newest_hours(silver.where(is_recent)), is_recent)
+    marks.advance(published, landed.value)
+    return _newest_hours(silver)
+
+
+def _newest_hours(silver: DataFrame) -> DataFrame:
+    """Silver also keeps the hours that were the latest in earlier runs."""
+    return latest_per_key(silver, [HISTORY.key], HISTORY.recency)
+
+
 def _publish(
-    work: Workspace, dataset: str, spec: DatasetSpec, bronze: DataFrame, latest: DataFrame
+    work: Workspace,
+    dataset: str,
+    spec: DatasetSpec,
+    bronze: DataFrame,
+    latest: DataFrame,
+    among: Column | None = None,
 ) -> None:
-    """Load the rows that the warehouse lacks, read it back and report the counts of each stage."""
+    """Load the rows that the warehouse lacks, read them back and report each stage's counts."""
     table = work.warehouse_table(f"warehouse_{dataset}").create_if_absent()
-    table.load(table.lacks(latest, spec.identity), order=[spec.key])
-    stages = {"bronze": conform(bronze, spec), "silver": latest, "warehouse": table.read()}
+    loaded = table.load(table.lacks(latest, spec.identity, among), order=[spec.key])
+    stages = {"bronze": conform(bronze, spec), "silver": latest, "warehouse": loaded}
     counts = stack({stage: column_profile(rows) for stage, rows in stages.items()}, label="stage")
     counts.write.parquet(work.new_edition(f"reports/{dataset}_counts"))

@@ -2,7 +2,8 @@ WITH drawn AS (
     SELECT *,
            [name FOR name IN ['location_name', 'update_date', 'update_hour',
                               'temp_c', 'pressure_mb', 'precip_mm', 'humidity']
-            IF ('0x' || md5('1|' || landing_id || '|' || name)[:8])::BIGINT / 2 ^ 32 < 0.02] AS masked
+            IF ('0x' || md5('1|' || landing_id || '|' || name)[:8])::BIGINT / 2 ^ 32 < 0.02
+           ] AS masked
     FROM bronze_history
 )
 SELECT landing_id,

@@ -1,7 +1,8 @@
 WITH declared AS (
     SELECT table_name, column_name, ordinal_position::INTEGER AS column_pos,
            CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
-                          WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type
+                          WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                          ELSE lower(data_type) END AS data_type
     FROM information_schema.columns
     WHERE table_name IN ('bronze_current', 'bronze_history')
 ),

@@ -8,7 +8,8 @@ WITH points AS (
 neighbourhoods AS (
     SELECT a.location_name, hour_time, count(*) AS n, avg(b.temp_c) AS neighbour_temp_c
     FROM points a
-    JOIN (SELECT * REPLACE (band + unnest([-1, 0, 1]) AS band) FROM points) b USING (hour_time, band)
+    JOIN (SELECT * REPLACE (band + unnest([-1, 0, 1]) AS band) FROM points) b
+        USING (hour_time, band)
     WHERE a.location_name <> b.location_name
         AND 2 * 6371000 * asin(least(1, sqrt(
             sin((a.lat - b.lat) / 2) ^ 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ^ 2

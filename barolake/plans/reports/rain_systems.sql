@@ -24,7 +24,8 @@ labelled(landing_id, system_id) USING KEY (landing_id) AS (
     SELECT target, min(changed.system_id)
     FROM labelled changed
     JOIN links ON origin = changed.landing_id
-    JOIN recurring.labelled known ON known.landing_id = target AND changed.system_id < known.system_id
+    JOIN recurring.labelled known
+        ON known.landing_id = target AND changed.system_id < known.system_id
     GROUP BY target
 )
 SELECT system_id, min(hour_time) AS first_time, max(hour_time) AS last_time, count(*) AS n_readings,

@@ -67,7 +67,7 @@ def rain_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def temperature_against_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every temperature beside the median of its location at that hour of the day."""
     readings = read_readings(spark, tables_dir, "temp_c").where(is_plausible("temp_c"))
-    # A location has one reading per time, so these groups grow by a row a day and with nothing else.
+    # A location has one reading per time, so these groups grow by no more than a row a day.
     peers = Window.partitionBy("location_name", F.hour("hour_time"))
     n_peers = F.count("*").over(peers)
     normal = F.when(n_peers >= PEERS_FOR_NORMAL, F.median("temp_c").over(peers))

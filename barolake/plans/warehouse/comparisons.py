@@ -33,7 +33,8 @@ def silver_current_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     old, new = F.col("old"), F.col("new")
     differing = F.concat_ws(",", *(F.when(~old[c].eqNullSafe(new[c]), c) for c in compared))
-    kind = F.when(old.isNull(), "added").when(new.isNull(), "absent").when(differing != "", "changed")
+    one_sided = F.when(old.isNull(), "added").when(new.isNull(), "absent")
+    kind = one_sided.when(differing != "", "changed")
     return both.where(kind.isNotNull()).select(
         "location_name",
         kind.alias("change_kind"),

@@ -70,7 +70,7 @@ def load_month_by_month(table: WarehouseTable, readings: DataFrame) -> Iterator[
 def dedupe_warehouse_history(
     spark: SparkSession, tables_dir: str, work: Workspace | None = None
 ) -> DataFrame:
-    """Remove the equal rows that reruns appended; give the kept rows with their number of copies."""
+    """Remove the equal rows that reruns appended; give the kept rows and their copy counts."""
     table = _open(spark, tables_dir, work, "warehouse_history")
     kept = store(collapse_copies(table.read(), "id")).rows
     table.replace(kept)

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # An increment is small in bytes but spans many folders, so it should not end up in one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # A cached batch gets as many partitions as its size calls for, like any other result.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Readings and JSON compress so well that a few megabytes of a file are worth a task.
     "spark.sql.files.openCostInBytes": str(512 * 2**10),
 }

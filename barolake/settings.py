@@ -35,6 +35,7 @@ _KEYS = {
     "source": _DATABASE_KEYS,
     "schedule": {"utc_offset": _minutes, "lag": _minutes, "width": _minutes},
 }
+_REQUIRED_KEYS = {"service": {"base_url", "token"}, "warehouse": {"url"}, "source": {"url"}}
 _PARTS = {"service": Service, "warehouse": Database, "source": Database, "schedule": Schedule}
 
 
@@ -61,7 +62,9 @@ def read_settings(path: Path) -> Settings:
     settings = Settings()
     for name in parser.sections():
         values = _values(parser[name])
-        settings = replace(settings, **({name: _PARTS[name](**values)} if name in _PARTS else values))
+        if name in _PARTS:
+            values = {name: _PARTS[name](**values)}
+        settings = replace(settings, **values)
     return settings
 
 
@@ -71,4 +74,6 @@ def _values(section: SectionProxy) -> dict[str, object]:
     converters = _KEYS[section.name]
     if unknown := sorted(section.keys() - converters.keys()):
         raise ValueError(f"unknown keys in [{section.name}]: {', '.join(unknown)}")
+    if missing := sorted(_REQUIRED_KEYS.get(section.name, set()) - section.keys()):
+        raise ValueError(f"missing keys in [{section.name}]: {', '.join(missing)}")
     return {key: converters[key](text) for key, text in section.items()}

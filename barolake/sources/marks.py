@@ -61,8 +61,15 @@ class MarkStore:
         """The present mark of one dataset."""
         return find_mark(self._log.read(), dataset)
 
+    def get_or_earliest(self, dataset: str, column: str) -> Mark:
+        """The present mark of a dataset or, if it has none yet, the start of the calendar."""
+        try:
+            return self.get(dataset)
+        except UnknownDataset:
+            return Mark(dataset, column, datetime.min)
+
     def advance(self, mark: Mark, value: date) -> Mark:
-        """Move a mark to a later date or time. An equal value is accepted and a lower one is not."""
+        """Move a mark to a later date or time. An equal value is accepted, a lower one not."""
         if not isinstance(value, date):
             raise TypeError(f"a mark must be a date or a datetime, not {value!r}")
         moment = value if isinstance(value, datetime) else datetime.combine(value, time.min)
@@ -88,7 +95,8 @@ class MarkStore:
             .otherwise("advanced")
         )
         before = self.read().withColumnRenamed("mark_value", "old_mark")
-        judged = store(proposals.join(before, "dataset", "left").withColumn("outcome", outcome)).rows
+        compared = proposals.join(before, "dataset", "left")
+        judged = store(compared.withColumn("outcome", outcome)).rows
         accepted = judged.where(F.col("outcome") == "advanced")
         self._append(accepted.select("dataset", "incremental_column", "proposed_mark"))
         after = self.read().select("dataset", F.col("mark_value").alias("new_mark"))

@@ -5,13 +5,26 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from barolake.schema import ddl
+
+CATALOG_SCHEMA = {
+    "table_name": "string",
+    "column_name": "string",
+    "column_pos": "int",
+    "sql_type": "string",
+    "is_nullable": "boolean",
+    "default_text": "string",
+    "is_primary_key": "boolean",
+    "refers_to": "string",
+}
+
 
 class UnknownTable(LookupError):
-    """The catalog lists no columns for the table."""
+    """The catalog or the database does not know the table."""
 
 
 class TableSource(Protocol):
@@ -50,8 +63,7 @@ class Database:
         whole = self._reader(spark, table).load()
         if split_by is None or not isinstance(whole.schema[split_by].dataType, IntegralType):
             return whole
-        extremes = f'SELECT MIN("{split_by}") AS lo, MAX("{split_by}") AS hi FROM {table}'
-        lowest, highest = self._reader(spark, f"({extremes}) extremes").load().first()
+        lowest, highest = self.extremes(spark, table, split_by)
         if lowest is None:
             return whole
         return self._reader(spark, table).load(
@@ -61,6 +73,11 @@ class Database:
             numPartitions=self.connections,
         )
 
+    def extremes(self, spark: SparkSession, table: str, column: str) -> Row:
+        """The least and greatest value of a column, found by the database; nulls if it has none."""
+        query = f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table}'
+        return self._reader(spark, f"({query}) extremes").load().first()
+
     def insert(self, rows: DataFrame, table: str) -> None:
         """Insert rows in parallel. Each task commits alone, and a retried one may do so twice."""
         writer = rows.write.format("jdbc").mode("append").options(**self._credentials())
@@ -71,14 +88,15 @@ class Database:
     def has_table(self, spark: SparkSession, table: str) -> bool:
         """Whether an unquoted ``table`` or ``schema.table`` exists."""
         with self._connection(spark) as connection:
-            about = connection.getMetaData()
-            folded = table.upper() if about.storesUpperCaseIdentifiers() else table.lower()
-            schema, _, name = folded.rpartition(".")
-            matches = about.getTables(None, schema or connection.getSchema(), name, None)
-            while matches.next():
-                if matches.getString("TABLE_NAME") == name:
-                    return True
-            return False
+            return bool(_declared_columns(connection, table))
+
+    def catalog(self, spark: SparkSession, tables: Sequence[str]) -> DataFrame:
+        """The columns of some tables as the database declares them now, in the catalog's layout."""
+        entries = []
+        with self._connection(spark) as connection:
+            for table in tables:
+                entries += _catalog_entries(connection, table)
+        return spark.createDataFrame(entries, ddl(CATALOG_SCHEMA))
 
     def transact(self, spark: SparkSession, statements: Sequence[str]) -> None:
         """Run statements inside the database: all of them, or none if one fails."""
@@ -141,3 +159,50 @@ def extract(spark: SparkSession, source: TableSource, entry: CatalogEntry) -> Da
     """All rows of a table, with the catalogued columns in catalog order."""
     split_by = entry.primary_key[0] if entry.primary_key else None
     return source.read(spark, entry.table, split_by).select(*entry.columns)
+
+
+def _catalog_entries(connection, table: str) -> Iterator[dict]:
+    columns = _declared_columns(connection, table)
+    if not columns:
+        raise UnknownTable(f"the database has no table {table!r}")
+    about, address = connection.getMetaData(), _address(connection, table)
+    primary_key = {key["COLUMN_NAME"] for key in _records(about.getPrimaryKeys(None, *address))}
+    references = {
+        key["FKCOLUMN_NAME"]: f"{key['PKTABLE_NAME']}.{key['PKCOLUMN_NAME']}"
+        for key in _records(about.getImportedKeys(None, *address))
+    }
+    for column in columns:
+        name, kind = column["COLUMN_NAME"], column["TYPE_NAME"].upper()
+        yield {
+            "table_name": table,
+            "column_name": name,
+            "column_pos": int(column["ORDINAL_POSITION"]),
+            "sql_type": f"{kind}({column['COLUMN_SIZE']})" if kind == "VARCHAR" else kind,
+            "is_nullable": column["IS_NULLABLE"] != "NO",
+            "default_text": column["COLUMN_DEF"],
+            "is_primary_key": name in primary_key,
+            "refers_to": references.get(name, ""),
+        }
+
+
+def _declared_columns(connection, table: str) -> list[dict[str, str]]:
+    schema, name = _address(connection, table)
+    # JDBC takes the name for a pattern, in which an underscore matches any character.
+    matches = _records(connection.getMetaData().getColumns(None, schema, name, None))
+    return [column for column in matches if column["TABLE_NAME"] == name]
+
+
+def _address(connection, table: str) -> tuple[str, str]:
+    """The schema and name under which the database files an unquoted table name."""
+    is_upper = connection.getMetaData().storesUpperCaseIdentifiers()
+    schema, _, name = (table.upper() if is_upper else table.lower()).rpartition(".")
+    return schema or connection.getSchema(), name
+
+
+def _records(result) -> Iterator[dict[str, str]]:
+    """The rows of a JDBC metadata result, as text."""
+    layout = result.getMetaData()
+    names = [layout.getColumnLabel(n + 1).upper() for n in range(layout.getColumnCount())]
+    with closing(result):
+        while result.next():
+            yield {name: result.getString(n) for n, name in enumerate(names, start=1)}

@@ -1,4 +1,4 @@
-"""Typed, append-only warehouse tables with a serial ``id``, in Spark's catalog or a SQL database."""
+"""Typed, append-only warehouse tables with a serial ``id``, in Spark's catalog or a database."""
 
 import hashlib
 import uuid
@@ -55,19 +55,27 @@ class WarehouseTable(ABC):
         """The greatest stored id, or 0 for an empty table."""
         return self.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
-    def lacks(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows``, which are unique in ``keys``, whose key is not stored."""
-        return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
+    def lacks(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
+        """Those of ``rows``, which are unique in ``keys``, whose key is not stored.
 
-    def load(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Append rows under the next ids, in a unique ``order``. ``rows`` is read more than once."""
-        typed, misfit = self.rejects.conform(rows), self._breaks_types()
+        ``among`` is a condition on the keys that all of ``rows`` meet; it narrows the search.
+        """
+        stored = self.read() if among is None else self.read().where(among)
+        return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+
+    def load(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Append rows under the next ids, in a unique ``order``, and read the new rows back.
+
+        ``rows`` is read more than once.
+        """
+        typed, misfit, last_id = self.rejects.conform(rows), self._breaks_types(), self.last_id()
         numbered, _ = run_together(
             self.spark,
-            lambda: number_rows(typed.where(~misfit), order, "id", start=self.last_id() + 1),
+            lambda: number_rows(typed.where(~misfit), order, "id", start=last_id + 1),
             lambda: self.rejects.append_missing(typed.where(misfit), typed.columns),
         )
         self.append(numbered)
+        return self.read().where(F.col("id") > last_id)
 
     def _breaks_types(self) -> Column:
         limits = {name: text_limit(kind) for name, kind in self.schema.items()}
@@ -145,6 +153,10 @@ class DatabaseTable(WarehouseTable):
     def read(self) -> DataFrame:
         return self._database.read(self.spark, self.name, split_by="id")
 
+    def last_id(self) -> int:
+        _, highest = self._database.extremes(self.spark, self.name, "id")
+        return highest or 0
+
     def append(self, rows: DataFrame) -> None:
         self._move_in(rows)
 

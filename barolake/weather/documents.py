@@ -38,7 +38,7 @@ def read_responses(spark: SparkSession, tables_dir: str, endpoint: str) -> DataF
     responses = read_table(spark, tables_dir, RESPONSE_TABLES[endpoint])
     n_cores = spark.sparkContext.defaultParallelism
     if responses.rdd.getNumPartitions() <= n_cores:
-        return responses.repartition(n_cores, "request_id")
+        return responses.repartition(n_cores)
     return responses
 
 

@@ -35,4 +35,5 @@ def read_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_clock_hours(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """One reading per location and clock hour, with ``hour_time`` cut to that hour."""
     history = read_table(spark, tables_dir, "bronze_history")
-    return latest_readings(history.withColumn("hour_time", hour_start(F.col("hour_time"))), *columns)
+    on_the_hour = history.withColumn("hour_time", hour_start(F.col("hour_time")))
+    return latest_readings(on_the_hour, *columns)

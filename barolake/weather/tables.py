@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barolake.schema import Schema, ddl
 from barolake.session import apply_defaults
 from barolake.sources.marks import MARK_SCHEMA
+from barolake.sources.sql import CATALOG_SCHEMA
 
 MEASURES = ("temp_c", "pressure_mb", "precip_mm", "humidity")
 MEASURE_COLUMNS = dict.fromkeys(MEASURES, "double")
@@ -29,16 +30,7 @@ _LANDED_LOCATION = {
 SCHEMAS: dict[str, Schema] = {
     "ingest_runs": {"run_utc": "timestamp_ntz", "started_by": "string"},
     "ingest_marks": MARK_SCHEMA,
-    "source_catalog": {
-        "table_name": "string",
-        "column_name": "string",
-        "column_pos": "int",
-        "sql_type": "string",
-        "is_nullable": "boolean",
-        "default_text": "string",
-        "is_primary_key": "boolean",
-        "refers_to": "string",
-    },
+    "source_catalog": CATALOG_SCHEMA,
     "tracked_locations": {"location_id": "bigint", "q": "string"},
     "current_responses": {**_REQUEST, **_ANSWER},
     "history_responses": {**_REQUEST, "dt": "date", **_ANSWER},

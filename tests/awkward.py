@@ -40,7 +40,7 @@ _ODD_JSON_VALUES = [None, "n/a", "1.5", True, [1], {"value": 1}]
 _BAD_TIMES = [None, "", "unknown", "2025-02-30 1:00", "2025-03-09 27:00", "2025-03-09T01:00"]
 _CONDITIONS = ["Mist", "Mist", "mist", "Rain", "", None, "y" * 256]
 _BAD_BODIES = [None, "", "<html>", "[]", "{}", "7", '{"location":{"na', '{"location":{}} trailing']
-_RUNS = [at(hour) for hour in (1.03, 2.5, 3.04, 4.01, 4.6, 5.03, 9.7)] + [datetime(2025, 3, 9, 6, 5)]
+_RUNS = [*map(at, (1.03, 2.5, 3.04, 4.01, 4.6, 5.03, 9.7)), datetime(2025, 3, 9, 6, 5)]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -134,7 +134,7 @@ class _Dice(Random):
 
     def update(self, update_id: int) -> dict:
         key = {"location_name": self.name(), "hour_time": self.time()}
-        return {"update_id": update_id, "received_utc": at(1), **key, **self.measures(odd_share=0.5)}
+        return {"update_id": update_id, "received_utc": at(1)} | key | self.measures(odd_share=0.5)
 
     def observation(self, row_id: int) -> dict:
         measures = self.measures()

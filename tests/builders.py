@@ -64,7 +64,8 @@ def response(request_id: int, run_utc: datetime, document: object, **columns: ob
 def current_response(request_id: int, name: str, time: datetime, text: str, **columns) -> dict:
     location = {"name": name, "region": "R", "country": "C", "localtime": time_text(time)}
     current = {"last_updated": time_text(time), "temp_c": 5.0, "condition": {"text": text}}
-    return response(request_id, run_for(time), {"location": location, "current": current}, **columns)
+    document = {"location": location, "current": current}
+    return response(request_id, run_for(time), document, **columns)
 
 
 def history_response(request_id: int, name: str, hour: datetime, temp_c: float, **columns) -> dict:

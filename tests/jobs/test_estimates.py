@@ -38,7 +38,7 @@ def tables_dir(request):
 def test_location_coverage_is_close(spark, tables_dir):
     rows = table(tables_dir, "bronze_history").dropna(subset=["location_name", "update_date"])
     days = sketches.approx_location_coverage(spark, tables_dir).collect()
-    assert {day.update_date: day.n_rows for day in days} == rows.update_date.value_counts().to_dict()
+    assert {day.update_date: day.n_rows for day in days} == dict(rows.update_date.value_counts())
     for day in days:
         for estimate, back in ((day.n_locations_day, 0), (day.n_locations_week, 6)):
             in_span = rows.update_date.between(day.update_date - timedelta(back), day.update_date)

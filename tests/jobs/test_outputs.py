@@ -15,6 +15,8 @@ from barolake.plans.extracts.exports import export_sorted_snapshots
 from barolake.plans.fetching.requests import fetch_live_service, land_answers, read_landed
 from barolake.plans.hourly.end_to_end import weather_run_end_to_end, weather_run_live
 from barolake.plans.quality.validation import quarantine_responses
+from barolake.plans.reports.daily import hottest_locations_by_day
+from barolake.plans.silver.latest import gated_null_cleaning
 from barolake.sources.service import Service
 from tests.builders import (
     at,
@@ -22,6 +24,7 @@ from tests.builders import (
     history_mark,
     history_response,
     response,
+    write_rows,
     write_tables,
 )
 from tests.comparison import assert_same_rows
@@ -40,7 +43,8 @@ def made_up_service() -> Service:
             return 400, "{}"
         hours = [{"time": f"{call.params.get('dt')} {n}:00", "temp_c": 7} for n in range(24)]
         location = {"name": call.params["q"], "region": "R", "country": "C"}
-        return 200, json.dumps({"location": location, "forecast": {"forecastday": [{"hour": hours}]}})
+        forecast = {"forecastday": [{"hour": hours}]}
+        return 200, json.dumps({"location": location, "forecast": forecast})
 
     return Service("https://weather.invalid", "made-up-token", transport=answer)
 
@@ -123,7 +127,8 @@ def test_successive_hours_reach_a_sql_warehouse(spark, tmp_path, work, database)
         )
         board = weather_run_end_to_end(spark, tables_dir, work)
     assert_same_rows(
-        board.select("location_name", "local_time", "temp_c"), [("A", at(5), 5.0), ("B", at(4), 4.0)]
+        board.select("location_name", "local_time", "temp_c"),
+        [("A", at(5), 5.0), ("B", at(4), 4.0)],
     )
     loaded = work.warehouse_table("warehouse_history").read()
     assert_same_rows(
@@ -131,11 +136,29 @@ def test_successive_hours_reach_a_sql_warehouse(spark, tmp_path, work, database)
     )
 
 
+def test_an_hourly_run_does_not_read_the_days_that_are_published(spark, tmp_path, work):
+    def run(*hours):
+        rows = [history_response(day, name, at(4, day), day) for name, day in hours]
+        tables = {"ingest_marks": history_mark(at(0, day=1)), "history_responses": rows}
+        return weather_run_end_to_end(spark, write_tables(tmp_path / "input", **tables), work)
+
+    run(("A", 1), ("B", 2))
+    # Made-up damage: reading the first day of bronze again would fail.
+    (file,) = Path(work.bronze_history().path, "update_date=2025-03-01").rglob("*.parquet")
+    file.write_text("damaged")
+    board = run(("B", 3))
+    assert_same_rows(board.select("location_name", "temp_c"), [("A", 1.0), ("B", 3.0)])
+    loaded = work.warehouse_table("warehouse_history").read()
+    assert_same_rows(loaded.select("id", "temp_c"), [(1, 1.0), (2, 2.0), (3, 3.0)])
+
+
 def test_a_live_run_fetches_publishes_and_reports(spark, tmp_path, work):
     mark = history_mark(datetime.now() - timedelta(days=2))
     tables_dir = write_tables(tmp_path, tracked_locations=LOCATIONS, ingest_marks=mark)
     board = weather_run_live(spark, tables_dir, made_up_service(), work)
-    assert_same_rows(board.select("location_name", "condition_text", "temp_c"), [("A", "Nada", 7.0)])
+    assert_same_rows(
+        board.select("location_name", "condition_text", "temp_c"), [("A", "Nada", 7.0)]
+    )
     counts = spark.read.parquet(only_edition(work, "reports/current_counts"))
     assert_same_rows(
         counts.where("column_name = 'condition_text'").select("stage", "n_rows", "n_missing"),
@@ -143,10 +166,24 @@ def test_a_live_run_fetches_publishes_and_reports(spark, tmp_path, work):
     )
 
 
+def test_reports_run_on_the_tables_that_a_live_run_leaves(spark, work):
+    mark = history_mark(datetime.now() - timedelta(days=2))
+    for name, rows in {"tracked_locations": LOCATIONS, "ingest_marks": mark}.items():
+        write_rows(Path(work.tables_dir, f"{name}.parquet", "first.parquet"), name, rows)
+    weather_run_live(spark, work.tables_dir, made_up_service(), work)
+
+    hottest = hottest_locations_by_day(spark, work.tables_dir)
+    assert_same_rows(hottest.select("location_name", "max_temp_c"), [("A", 7.0)])
+    snapshots = gated_null_cleaning(spark, work.tables_dir)
+    assert_same_rows(snapshots.select("landing_id", "location_name"), [(1, "A")])
+
+
 def test_landed_requests_are_not_sent_again(spark, tmp_path, work):
     tables_dir = write_tables(tmp_path, tracked_locations=LOCATIONS)
     report = fetch_live_service(spark, tables_dir, made_up_service(), work)
-    assert_same_rows(report.select("q", "outcome").distinct(), [("A", "ok"), ("nowhere", "http_error")])
+    assert_same_rows(
+        report.select("q", "outcome").distinct(), [("A", "ok"), ("nowhere", "http_error")]
+    )
 
     def must_not_be_called(call):
         raise AssertionError(call)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from barolake.plans.bronze.upkeep import scan_bronze_time_range
 from barolake.plans.corrections.holes import history_gaps
 from barolake.plans.fetching.requests import plan_requests
 from barolake.plans.reports.timelines import rain_spells
@@ -45,6 +46,11 @@ def test_a_body_is_parsed_once_in_the_jvm_without_a_shuffle(spark, small_dir, ta
     assert shuffles(plan) == 0 and "Python" not in plan
 
 
+def test_a_time_range_reaches_the_files_as_a_range_of_dates(spark, awkward_dir, work):
+    plan = final_plan(scan_bronze_time_range(spark, awkward_dir, work))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(hour_time_date", plan)
+
+
 @pytest.mark.parametrize("job", [history_gaps, rain_spells])
 def test_both_levels_of_a_series_share_one_scan(spark, small_dir, job):
     assert final_plan(job(spark, small_dir)).count("FileScan") == 1

@@ -1,7 +1,6 @@
 """Jobs that are run twice, or stopped and started again, on one workspace."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 
@@ -30,6 +29,7 @@ def assert_as_if_run_once(spark, job, tables_dir, work):
     "job",
     [
         ingest.ingest_current_to_bronze,
+        ingest.extend_bronze_history,
         ingest.replace_hour_partitions,
         upkeep.compact_bronze_history,
         latest.build_silver_current,
@@ -44,7 +44,7 @@ def test_a_rerun_changes_nothing(spark, awkward_dir, work, job):
 
 
 @pytest.mark.parametrize("job", [merges.upsert_readings, merges.backfill_history_days])
-def test_a_merge_that_is_stopped_and_repeated_gives_the_same_measures(spark, awkward_dir, work, job):
+def test_a_stopped_and_repeated_merge_gives_the_same_measures(spark, awkward_dir, work, job):
     with stopping_at(LakeTable, "_overwrite"):
         job(spark, awkward_dir, work)
     result = job(spark, awkward_dir, work).drop("change_kind")

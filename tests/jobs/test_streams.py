@@ -29,7 +29,11 @@ def deliver(work, maintain, **tables):
 @pytest.mark.parametrize(
     ("job", "maintain", "names"),
     [
-        (streams.stream_history_to_bronze, responses.merge_hours_into_bronze, ["history_responses"]),
+        (
+            streams.stream_history_to_bronze,
+            responses.merge_hours_into_bronze,
+            ["history_responses"],
+        ),
         (streams.stream_region_windows, landed.keep_region_windows, ["bronze_history"]),
         (
             streams.stream_pair_endpoints,
@@ -45,7 +49,8 @@ def test_arrival_order_and_copies_across_batches_do_not_matter(
     for rows in tables.values():
         Random(2).shuffle(rows)
     deliver(work, maintain, **{name: rows[: len(rows) // 2] for name, rows in tables.items()})
-    result = deliver(work, maintain, **{name: rows[len(rows) // 3 :] for name, rows in tables.items()})
+    overlapping_rest = {name: rows[len(rows) // 3 :] for name, rows in tables.items()}
+    result = deliver(work, maintain, **overlapping_rest)
     assert_same_table(result, query_duckdb(awkward_dir, equivalent_sql(job)))
 
 
@@ -71,11 +76,12 @@ def test_a_late_failure_joins_two_outages_even_after_a_stop(work):
     def failure(request_id, hour):
         return response(request_id, at(hour), None, http_status=None)
 
-    apart = deliver(work, responses.track_outages, current_responses=[failure(1, 23), failure(3, 24.5)])
+    maintain = responses.track_outages
+    apart = deliver(work, maintain, current_responses=[failure(1, 23), failure(3, 24.5)])
     assert apart.count() == 2
     with stopping_at(LakeTable, "replace_partitions"):
-        deliver(work, responses.track_outages, current_responses=[failure(2, 24), failure(1, 23)])
-    joined = deliver(work, responses.track_outages, current_responses=[])
+        deliver(work, maintain, current_responses=[failure(2, 24), failure(1, 23)])
+    joined = deliver(work, maintain, current_responses=[])
     assert_same_rows(joined, [(1, at(23), at(24.5), 3, 3)])
 
 
@@ -101,7 +107,9 @@ def test_a_refresh_that_is_polled_again_is_not_appended_again(work):
     maintain = landed.append_new_observations
     deliver(work, maintain, bronze_current=[snapshot(5, 100)])
     result = deliver(work, maintain, bronze_current=[snapshot(6, 100), snapshot(1, 2)])
-    assert_same_rows(result.select("current_last_updated", "landing_id"), [(at(100), 5), (at(2), 1)])
+    assert_same_rows(
+        result.select("current_last_updated", "landing_id"), [(at(100), 5), (at(2), 1)]
+    )
 
 
 def test_every_refresh_is_appended_once_from_one_whole_row(spark, awkward_dir):

@@ -19,7 +19,8 @@ from tests.comparison import assert_same_rows
 def test_lookup_gives_what_a_plain_join_gives(spark, either_join, how):
     rows = spark.range(300).selectExpr("if(id < 200, 1, nullif(id % 9, 8)) AS key", "id % 5 AS v")
     table = spark.range(12).selectExpr("nullif(id % 6, 5) AS key", "id AS entry")
-    assert_same_rows(lookup(rows, store(table), ["key"], how), rows.join(table, "key", how).collect())
+    expected = rows.join(table, "key", how).collect()
+    assert_same_rows(lookup(rows, store(table), ["key"], how), expected)
 
 
 def test_lookup_spreads_a_flood_of_copies_over_tasks(spark, either_join):
@@ -68,7 +69,7 @@ def test_an_update_fills_cells_but_never_inserts(spark, either_join):
     updated, rejected = update_cells(base, updates, ["key"], "id")
     assert_same_rows(
         updated,
-        [("A", 11.0, 50.0, 1), ("A", 11.0, 50.0, 1), ("B", 20.0, math.nan, 0), (None, 30.0, 71.0, 2)],
+        [("A", 11.0, 50.0, 1)] * 2 + [("B", 20.0, math.nan, 0), (None, 30.0, 71.0, 2)],
     )
     assert_same_rows(rejected.select("id"), [(2,), (3,)])
 
@@ -81,7 +82,11 @@ def test_cell_upserts_apply_in_id_order(spark):
     )
     assert_same_rows(
         upsert_cells(stored, updates, ["key"], ["a", "b"], "id"),
-        [("A", 7.0, 1.0, 3, "updated"), ("B", 2.0, None, 0, "kept"), ("C", None, 9.0, 1, "inserted")],
+        [
+            ("A", 7.0, 1.0, 3, "updated"),
+            ("B", 2.0, None, 0, "kept"),
+            ("C", None, 9.0, 1, "inserted"),
+        ],
     )
 
 

@@ -33,7 +33,9 @@ def scatter() -> list[Point]:
     ]
     positions += [(side * dice.uniform(89.9, 90), dice.uniform(-180, 180)) for side in [1, -1] * 15]
     hours = [0] * 6 + [0.5, 1, 2.25]
-    return [Point(n, *place, micros(HOUR * dice.choice(hours))) for n, place in enumerate(positions)]
+    return [
+        Point(n, *place, micros(HOUR * dice.choice(hours))) for n, place in enumerate(positions)
+    ]
 
 
 POINTS = scatter()
@@ -66,7 +68,9 @@ def test_groups_in_reach_add_up_to_the_exact_neighbourhood(points, either_join):
     groups = within_reach(weighted, Reach(5000), {"n": F.sum, "ids": F.sum})
     found = groups.groupBy("id").agg(F.sum("near_n"), F.sum("near_ids"), F.count("*")).collect()
     near = {a.id: [b.id for b in POINTS if a.t == b.t and metres(a, b) <= 5000] for a in POINTS}
-    assert_same_rows([row[:3] for row in found], [(n, len(ids), sum(ids)) for n, ids in near.items()])
+    assert_same_rows(
+        [row[:3] for row in found], [(n, len(ids), sum(ids)) for n, ids in near.items()]
+    )
     assert sum(row[3] for row in found) < sum(map(len, near.values())) / 2
 
 
@@ -98,5 +102,6 @@ def test_components_follow_long_chains_and_hubs(spark, either_join):
         *((n, n + 1) for n in range(100, 200)),
         *((299, n) for n in range(250, 300)),
     ]
-    labelled = with_component(spark.range(310), "id", spark.createDataFrame(edges, "a long, b long"))
+    links = spark.createDataFrame(edges, "a long, b long")
+    labelled = with_component(spark.range(310), "id", links)
     assert_same_rows(labelled, smallest_connected(range(310), edges).items())

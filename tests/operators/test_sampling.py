@@ -30,7 +30,8 @@ def test_a_sample_too_large_to_sort_is_found_through_histograms(spark):
 
 @pytest.mark.parametrize("rate", [0, 0.3, 1])
 def test_cells_are_blanked_by_their_own_draw(spark, rate):
-    masked = sampling.blank_cells(spark.range(50).selectExpr("id", "1 v"), "id", ["v"], rate, seed=2)
+    rows = spark.range(50).selectExpr("id", "1 v")
+    masked = sampling.blank_cells(rows, "id", ["v"], rate, seed=2)
     hits = [draw(2, n, "v") / 2**32 < rate for n in range(50)]
     assert_same_rows(masked, [(n, None if hit else 1, int(hit)) for n, hit in enumerate(hits)])
 

@@ -27,7 +27,11 @@ def random_series(seed: int, n_points: int) -> list[tuple[datetime, int]]:
     return [(START + timedelta(minutes=30 * n), int(dice.random() < 0.1)) for n in half_hours]
 
 
-SERIES = {"dense": random_series(1, 400), "sparse": random_series(2, 6), "lone": random_series(3, 1)}
+SERIES = {
+    "dense": random_series(1, 400),
+    "sparse": random_series(2, 6),
+    "lone": random_series(3, 1),
+}
 
 
 @pytest.fixture

@@ -23,7 +23,8 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    return LakeTable(spark, str(tmp_path / "table"), SCHEMA, ["hour"]).create_if_absent(rows(*START))
+    by_hour = LakeTable(spark, str(tmp_path / "table"), SCHEMA, ["hour"])
+    return by_hour.create_if_absent(rows(*START))
 
 
 def files_of(table: LakeTable, folder: str) -> set[Path]:
@@ -95,7 +96,8 @@ def test_a_partition_lost_in_a_stopped_commit_is_restored(table, rows):
 
 @pytest.fixture
 def marks(spark, tmp_path):
-    first = spark.createDataFrame([("feed", "time", at(1)), ("other", "t", at(0))], ddl(MARK_SCHEMA))
+    entries = [("feed", "time", at(1)), ("other", "t", at(0))]
+    first = spark.createDataFrame(entries, ddl(MARK_SCHEMA))
     return MarkStore(spark, str(tmp_path / "marks")).register(first)
 
 
@@ -122,6 +124,7 @@ def test_the_mark_moves_only_after_the_sink_has_succeeded(spark, marks):
         marks.land_increment(marks.get("feed"), times, "time", failing_sink)
     landed = []
     for _ in range(2):
-        marks.land_increment(marks.get("feed"), times, "time", lambda new: landed.append(new.collect()))
+        mark = marks.get("feed")
+        marks.land_increment(mark, times, "time", lambda new: landed.append(new.collect()))
     assert landed == [[(at(2.5),)]]
     assert marks.get("feed").value == at(2.5)

@@ -40,7 +40,9 @@ def test_failures_become_rows_without_the_token(spark):
     def unreliable(call):
         if call.params["q"] == "down":
             raise TimeoutError(f"sent {call.headers['key']}")
-        return (401, f"bad key {call.headers['key']}") if call.params["q"] == "denied" else (200, "")
+        if call.params["q"] == "denied":
+            return 401, f"bad key {call.headers['key']}"
+        return 200, ""
 
     service = Service(BASE_URL, TOKEN, attempts=1, transport=unreliable)
     assert TOKEN not in repr(service)

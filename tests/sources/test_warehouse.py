@@ -84,6 +84,30 @@ def test_an_extract_is_split_by_key_and_filters_in_the_database(spark, tmp_path,
     assert_same_rows(recent, [(at(10), 49), (at(11), 64)])
 
 
+def test_the_catalog_can_be_taken_from_the_database(spark, database):
+    database.transact(
+        spark,
+        [
+            "CREATE TABLE oldxtown (id int PRIMARY KEY)",
+            "CREATE TABLE old_town (id bigint PRIMARY KEY, name varchar(9) DEFAULT 'none', "
+            "twin int NOT NULL REFERENCES oldxtown)",
+        ],
+    )
+    catalog = database.catalog(spark, ["old_town"])
+    assert_same_rows(
+        catalog,
+        [
+            ("old_town", "ID", 1, "BIGINT", False, None, True, ""),
+            ("old_town", "NAME", 2, "VARCHAR(9)", True, "'none'", False, ""),
+            ("old_town", "TWIN", 3, "INTEGER", False, None, False, "OLDXTOWN.ID"),
+        ],
+    )
+    entry = find_table(catalog, "old_town")
+    assert extract(spark, database, entry).columns == ["ID", "NAME", "TWIN"]
+    with pytest.raises(UnknownTable):
+        database.catalog(spark, ["new_town"])
+
+
 def test_a_table_that_the_catalog_lacks_is_an_error(spark, small_dir):
     with pytest.raises(UnknownTable):
         find_table(read_table(spark, small_dir, "source_catalog"), "unheard of")

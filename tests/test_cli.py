@@ -1,11 +1,10 @@
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
 from barolake.cli import find_jobs, main
-from barolake.scratch import shared_folder, staged, store
 from barolake.settings import read_settings
+from barolake.weather.tables import read_table
 
 # The credentials are made up.
 SETTINGS = """
@@ -50,6 +49,12 @@ def test_a_typo_in_the_settings_is_an_error(settings_file, text):
         read_settings(settings_file)
 
 
+def test_a_service_without_a_token_is_an_error(settings_file):
+    settings_file.write_text("[service]\nbase_url = https://weather.invalid")
+    with pytest.raises(ValueError, match="missing keys in .service.: token"):
+        read_settings(settings_file)
+
+
 def test_list_describes_every_job(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(find_jobs())
@@ -68,9 +73,23 @@ def test_a_live_job_needs_a_service(capsys):
     assert "[service]" in capsys.readouterr().err
 
 
-def test_intermediate_tables_go_to_the_shared_folder_and_staged_ones_are_freed(spark):
-    assert all(shared_folder(spark) in file for file in store(spark.range(3)).rows.inputFiles())
-    with staged(spark.range(3)) as rows:
-        file = Path(rows.inputFiles()[0].removeprefix("file:"))
-        assert file.exists()
-    assert not file.parent.exists()
+def test_describe_shows_the_parameters_as_they_can_be_set(capsys):
+    main(["describe", "scan_bronze_time_range"])
+    assert "--set start=2025-02-28T22:00:00" in capsys.readouterr().out
+
+
+def test_parameters_reach_the_job_with_their_types(spark, small_dir, tmp_path):
+    output = str(tmp_path / "result")
+    main(["run", "seeded_sample", "--tables", small_dir, "--set", "fraction=1", "--output", output])
+    ids = read_table(spark, small_dir, "bronze_history").select("landing_id").distinct()
+    assert spark.read.parquet(output).count() == ids.count()
+
+
+@pytest.mark.parametrize(
+    ("assignment", "complaint"),
+    [("rehearse=true", "no parameter"), ("rehearse_restart=maybe", "true or false")],
+)
+def test_a_wrong_parameter_is_refused_before_the_job_starts(capsys, assignment, complaint):
+    with pytest.raises(SystemExit):
+        main(["run", "load_missing_history", "--tables", "unused", "--set", assignment])
+    assert complaint in capsys.readouterr().err
