@@ -7,9 +7,9 @@ from barolake.functions.clock import HOUR, whole_units
 from barolake.operators.cleaning import drop_null_keys
 from barolake.operators.latest import latest_per_key
 from barolake.weather.documents import HISTORY_ENDPOINT, HOUR_ID, day_hours, read_responses
-from barolake.weather.readings import READING_KEY
-from barolake.weather.rules import HOURLY, Schedule
-from barolake.weather.tables import MEASURES
+from barolake.weather.readings import READING_KEY, latest_readings, read_readings
+from barolake.weather.rules import HOURLY, Schedule, is_plausible
+from barolake.weather.tables import MEASURES, read_table
 
 
 def hour_revisions_by_lead(
@@ -39,3 +39,25 @@ def hour_revisions_by_lead(
             F.max("change").alias("max_abs_change"),
         )
     )
+
+
+def compare_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location, how far the temperatures of its snapshots lie from its readings of that time.
+
+    Both come from one service, so a steady difference suggests that the endpoints resolve the
+    location to different places.
+    """
+    like_history = read_table(spark, tables_dir, "bronze_current").withColumnsRenamed(
+        {"current_last_updated": "hour_time", "current_temp_c": "temp_c"}
+    )
+    snapshots = latest_readings(like_history, "temp_c").where(is_plausible("temp_c"))
+    readings = read_readings(spark, tables_dir, "temp_c").where(is_plausible("temp_c"))
+    # Each side is down to one row per key and already partitioned by it.
+    pairs = snapshots.withColumnRenamed("temp_c", "snapshot_c").join(readings, list(READING_KEY))
+    difference = F.col("snapshot_c") - F.col("temp_c")
+    return pairs.groupBy("location_name").agg(
+        F.count("*").alias("n_pairs"),
+        F.avg(difference).alias("mean_difference_c"),
+        F.avg(F.abs(difference)).alias("mean_abs_difference_c"),
+        F.max(F.abs(difference)).alias("max_abs_difference_c"),
+    )

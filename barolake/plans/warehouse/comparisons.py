@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import date_of
-from barolake.operators.cleaning import clean, drop_null_keys
-from barolake.operators.joins import union_by_name
+from barolake.functions.numbers import nan_to_null
+from barolake.operators.cleaning import clean, conform, drop_null_keys
+from barolake.operators.joins import lookup, union_by_name
 from barolake.operators.latest import latest_per_key
+from barolake.scratch import store
 from barolake.weather.layers import latest_clean
-from barolake.weather.rules import CURRENT, HISTORY, NO_DATE
+from barolake.weather.rules import (
+    CURRENT,
+    HISTORY,
+    NO_DATE,
+    NO_NUMBER,
+    WAREHOUSE_HISTORY,
+    plausible,
+)
 from barolake.weather.tables import MEASURES, read_table
 from barolake.weather.workspace import BRONZE_HOUR_FOLDERS
 
@@ -77,6 +86,33 @@ def reconcile_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resolve_warehouse_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each warehouse measure that is missing or -1, with the lake's plausible value for it.
+
+    The placeholder -1 is also a temperature. The verdict is ``measured`` if the lake holds -1 too,
+    ``recoverable`` if it holds another value, and ``missing`` if it holds none.
+    """
+    hour = WAREHOUSE_HISTORY.identity
+    doubtful = (
+        read_table(spark, tables_dir, "warehouse_history")
+        .unpivot(["id", *hour], list(MEASURES), "measure_name", "value")
+        .where(F.coalesce(nan_to_null(F.col("value")), F.lit(NO_NUMBER)) == NO_NUMBER)
+    )
+    bronze = read_table(spark, tables_dir, "bronze_history")
+    lake = conform(bronze, WAREHOUSE_HISTORY, keep=["landing_id"])
+    versions = lookup(lake, store(doubtful.select(*hour).distinct()), hour, "left_semi")
+    compared = lookup(doubtful, store(latest_per_key(versions, hour, ["landing_id"])), hour)
+    in_lake = F.coalesce(*(F.when(F.col("measure_name") == m, plausible(m)) for m in MEASURES))
+    verdict = F.when(in_lake.isNull(), "missing").when(in_lake == NO_NUMBER, "measured")
+    return compared.select(
+        "id",
+        *hour,
+        "measure_name",
+        in_lake.alias("lake_value"),
+        verdict.otherwise("recoverable").alias("verdict"),
+    )
+
+
 def _newest(table: DataFrame, *time_columns: str) -> DataFrame:
     named = drop_null_keys(table, ["location_name"])
     return latest_per_key(named, ["location_name"], [*time_columns, "id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barolake import files
 from barolake.operators.latest import latest_per_key
-from barolake.operators.merging import with_new_keys
+from barolake.operators.merging import replace_groups, with_new_keys
 from barolake.schema import Schema, ddl, empty_table
 from barolake.scratch import unique_name
 
@@ -132,6 +132,14 @@ class LakeTable:
         finally:
             changes.unpersist()
 
+    def replace_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace all stored rows of each key that ``rows`` hold, and leave the other keys."""
+        self.recover()
+        if self._is_new():
+            self._overwrite(rows)
+        else:
+            self.merge(self.conform(rows), lambda stored, new: replace_groups(stored, new, keys))
+
     def upsert_latest(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Keep, of the stored and the given rows, the greatest by ``order`` for each key."""
         self.merge(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barolake.functions.clock import time_literal
 from barolake.operators.cleaning import DatasetSpec, clean_latest
-from barolake.operators.merging import last_batch_per_key, replace_groups
+from barolake.operators.merging import last_batch_per_key
 from barolake.operators.numbering import number_rows
 from barolake.scratch import staged
 from barolake.session import run_together
@@ -44,8 +44,7 @@ def land_snapshots(work: Workspace, responses: DataFrame, run_by_run: bool) -> N
     def replace_locations(usable: DataFrame) -> None:
         if run_by_run:
             usable = last_batch_per_key(usable, ["location_name"], "run_utc")
-        bronze = work.bronze_current()
-        bronze.merge(bronze.conform(usable.dropDuplicates(["request_id"])), _replace_by_name)
+        work.bronze_current().replace_keys(usable.dropDuplicates(["request_id"]), ["location_name"])
 
     with staged(snapshots(responses).withColumn("outcome", outcome)) as parsed:
         run_together(
@@ -102,7 +101,7 @@ def arrival_order(bronze: DataFrame) -> Sequence[str]:
 def write_silver_current(work: Workspace, latest: DataFrame) -> DataFrame:
     """Replace the silver row of each given location, and read the table back."""
     silver = work.silver_current()
-    silver.merge(latest, _replace_by_name)
+    silver.replace_keys(latest, ["location_name"])
     return silver.read()
 
 
@@ -111,7 +110,3 @@ def write_silver_history(work: Workspace, latest: DataFrame) -> DataFrame:
     silver = work.silver_history()
     silver.replace_partitions(latest)
     return silver.read()
-
-
-def _replace_by_name(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return replace_groups(stored, incoming, ["location_name"])

@@ -11,11 +11,22 @@ from tests.comparison import assert_same_table, query_duckdb
 STATED_JOBS = [job for job in find_jobs().values() if sql_file(job).exists()]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, medium_dir, awkward_dir, empty_dir):
+    """Work out the selected cases side by side, as one small job leaves most cores idle."""
+    folders = {"usual": medium_dir, "odd": awkward_dir, "empty": empty_dir}
+
+    def actual_and_expected(job, tables):
+        folder = folders[tables]
+        return job(spark, folder).toArrow(), query_duckdb(folder, equivalent_sql(job))
+
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(c["job"], c["tables"]): pool.submit(actual_and_expected, **c) for c in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["usual", "odd", "empty"])
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_sql(spark, subtests, job, medium_dir, awkward_dir, empty_dir):
-    inputs = {"usual": medium_dir, "odd": awkward_dir, "empty": empty_dir}
-    with ThreadPoolExecutor() as pool:
-        results = pool.map(lambda tables_dir: job(spark, tables_dir).toArrow(), inputs.values())
-        for (kind, tables_dir), result in zip(inputs.items(), results):
-            with subtests.test(tables=kind):
-                assert_same_table(result, query_duckdb(tables_dir, equivalent_sql(job)))
+def test_job_matches_its_sql(outcomes, job, tables):
+    assert_same_table(*outcomes.pop((job, tables)).result())
