@@ -55,19 +55,20 @@ def _is_sampled(rows: DataFrame, id_column: str, fraction: Fraction, seed: int)
     lot = draw(seed, row_id)
     population = rows.select(id_column).distinct().select(lot.alias("lot"), row_id.alias("id"))
     with staged(population) as lots:
-        size = round(lots.count() * fraction)
+        n_lots = lots.count()
+        size = round(n_lots * fraction)
         if size == 0:
             return F.lit(False)
-        last_lot, last_id = _nth_smallest(lots, size)
+        last_lot, last_id = _nth_smallest(lots, n_lots, size)
     return F.struct(lot.alias("lot"), row_id.alias("id")) <= F.struct(
         F.lit(last_lot).alias("lot"), F.lit(last_id).alias("id")
     )
 
 
-def _nth_smallest(lots: DataFrame, position: int) -> tuple[int, int]:
+def _nth_smallest(lots: DataFrame, n_lots: int, position: int) -> tuple[int, int]:
     """The (lot, id) at a position, found by zooming in on histograms instead of a global sort."""
     width = DRAW_RANGE
-    while position > _SORTED_ROWS and width > 1:
+    while n_lots > _SORTED_ROWS and width > 1:
         width = max(1, width // _HISTOGRAM_BINS)
         bin_of_lot = floor_div(F.col("lot"), width)
         for bin_no, n_lots in sorted(lots.groupBy(bin_of_lot).count().collect()):

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barolake.functions.clock import date_of, time_literal
 from barolake.operators.cleaning import DatasetSpec, clean, drop_null_keys
 from barolake.operators.latest import collapse_copies, latest_per_key
 from barolake.scratch import staged, store
@@ -45,26 +46,35 @@ def load_missing_history(
     """
     table = _open(spark, tables_dir, work, "warehouse_history")
     last_id = table.last_id()
-    filed = drop_null_keys(read_table(spark, tables_dir, "bronze_history"), BRONZE_HOUR_FOLDERS)
-    cleaned = clean(filed, WAREHOUSE_HISTORY, keep=["landing_id"])
-    readings = latest_per_key(cleaned, WAREHOUSE_HISTORY.identity, ["landing_id"])
-    with staged(readings.drop("landing_id")) as candidates:
-        if rehearse_restart:
-            next(load_month_by_month(table, candidates), None)
-        for _ in load_month_by_month(table, candidates):
-            pass
+    bronze = read_table(spark, tables_dir, "bronze_history")
+    if rehearse_restart:
+        next(load_month_by_month(table, bronze), None)
+    for _ in load_month_by_month(table, bronze):
+        pass
     appended = table.read().where(F.col("id") > last_id)
     return appended.select(*dict.fromkeys([*WAREHOUSE_HISTORY.identity, *table.schema]))
 
 
-def load_month_by_month(table: WarehouseTable, readings: DataFrame) -> Iterator[date]:
-    """Append the readings that a table lacks, one commit per month. Yields each month when done."""
-    missing = table.lacks(readings, WAREHOUSE_HISTORY.identity)
-    month = F.trunc(F.col("obs_date").cast("date"), "month")
-    with staged(missing.withColumn("month", month), partition_by=["month"]) as pending:
-        for (first_day,) in sorted(pending.select("month").distinct().collect()):
-            table.load(pending.where(F.col("month") == first_day), WAREHOUSE_HISTORY.identity)
-            yield first_day
+def load_month_by_month(table: WarehouseTable, bronze: DataFrame) -> Iterator[date]:
+    """Append the readings that a table lacks, one commit per month. Yields each month it loaded.
+
+    A month reads only its own dates, in bronze and in the table.
+    """
+    hour, day = WAREHOUSE_HISTORY.identity, F.col("update_date")
+    filed = drop_null_keys(bronze, BRONZE_HOUR_FOLDERS)
+    # One row per month is collected.
+    months = filed.select(day).distinct().select(F.trunc(day, "month")).distinct().collect()
+    for (month,) in sorted(months):
+        first = time_literal(month)
+        last = F.last_day(date_of(first))
+        of_month = filed.where(day.between(date_of(first), last))
+        cleaned = clean(of_month, WAREHOUSE_HISTORY, keep=["landing_id"])
+        readings = latest_per_key(cleaned, hour, ["landing_id"]).drop("landing_id")
+        with staged(table.lacks(readings, hour, F.col("obs_date").between(first, last))) as missing:
+            if missing.isEmpty():
+                continue
+            table.load(missing, order=hour)
+        yield month
 
 
 def dedupe_warehouse_history(

@@ -12,6 +12,8 @@ T = TypeVar("T")
 SESSION_DEFAULTS = {
     # Of a JSON key given twice the last counts; by default Spark rejects the whole document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Staged documents are read back whole, so splitting them into columns only costs time.
+    "spark.sql.variant.inferShreddingSchema": "false",
     # An increment is small in bytes but spans many folders, so it should not end up in one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # A cached batch gets as many partitions as its size calls for, like any other result.

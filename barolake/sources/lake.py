@@ -97,9 +97,10 @@ class LakeTable:
         return self
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows that fall into few partitions. Each task writes its own, with no shuffle."""
+        """Append an increment. As that spans few dates, a table by date takes it unshuffled."""
         self.recover()
-        self._placed(rows).write.partitionBy(*self._level_names).mode("append").parquet(self.path)
+        is_finer = any(level.data_type != "date" for level in self._levels)
+        self._writer(rows, rebalance=is_finer).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append one row for each key that is not stored yet. A key must keep to one partition.
@@ -108,8 +109,7 @@ class LakeTable:
         """
         self.recover()
         rows = self.conform(rows)
-        missing = with_new_keys(rows, self.read_partitions_of(rows), keys)
-        self._writer(missing).mode("append").parquet(self.path)
+        self.append(with_new_keys(rows, self.read_partitions_of(rows), keys))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others."""
@@ -185,14 +185,13 @@ class LakeTable:
         if not self._levels:
             raise ValueError(f"{self.path} has no partitions to replace; append to it instead")
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
         levels = {level.name: F.expr(level.expression) for level in self._derived}
-        return self.conform(rows).withColumns(levels)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one among many tasks.
-        balanced = self._placed(rows).hint("rebalance", *self._level_names)
-        return balanced.write.partitionBy(*self._level_names)
+        placed = self.conform(rows).withColumns(levels)
+        if rebalance:
+            # This gives a small partition one file and splits a large one among many tasks.
+            placed = placed.hint("rebalance", *self._level_names)
+        return placed.write.partitionBy(*self._level_names)
 
     def _read_folders(self, folders: Sequence[str], where: Column | None = None) -> DataFrame:
         if not folders:

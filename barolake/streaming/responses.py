@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import micros
-from barolake.operators.cleaning import clean_latest, drop_null_keys
-from barolake.operators.joins import lookup, union_by_name
+from barolake.functions.clock import micros, time_literal
+from barolake.operators.cleaning import clean_latest, drop_null_keys, select_rename
+from barolake.operators.joins import union_by_name
 from barolake.operators.latest import latest_per_key
-from barolake.scratch import staged, store
+from barolake.scratch import staged
 from barolake.session import run_together
-from barolake.sources.lake import LakeTable, by_date
+from barolake.sources.lake import LakeTable
 from barolake.streaming.runner import catch_up
 from barolake.weather.documents import (
     HOUR_ID,
@@ -25,11 +25,28 @@ from barolake.weather.layers import HISTORY_DATASET
 from barolake.weather.readings import READING_KEY
 from barolake.weather.rules import CURRENT, HOURLY, Schedule
 from barolake.weather.tables import MEASURE_COLUMNS
-from barolake.weather.workspace import BRONZE_HOUR_FOLDERS, Workspace
+from barolake.weather.workspace import BRONZE_HOUR_FOLDERS, RUN_DATE, Workspace
 
 OUTAGE_GAP = timedelta(minutes=90)
 
 _VISIT = ["location_id", "run_utc"]
+_PAIR_ID = ["current_request_id", "history_request_id", "hour_pos"]
+# The columns that each side gives to a pair, and where they come from.
+_CONDITION_SIDE = {
+    "current_request_id": "request_id",
+    "location_id": "location_id",
+    "run_utc": "run_utc",
+    "condition_text": "current_condition_text",
+    "current_temp_c": "current_temp_c",
+}
+_HOUR_SIDE = {
+    "history_request_id": "request_id",
+    "hour_pos": "hour_pos",
+    "location_id": "location_id",
+    "run_utc": "run_utc",
+    "hour_time": "hour_time",
+    "hour_temp_c": "temp_c",
+}
 
 
 def merge_hours_into_bronze(
@@ -124,50 +141,23 @@ def pair_endpoints(
 
     Both sides are remembered by date, so a row finds its partner whichever comes first.
     """
-    visit = {"location_id": "bigint", "run_utc": "timestamp_ntz"}
-    current_id = {"current_request_id": "bigint"}
-    hour_id = {"history_request_id": "bigint", "hour_pos": "int"}
-    conditions = {"condition_text": "string", "current_temp_c": "double"}
-    reading = {"hour_time": "timestamp_ntz", "hour_temp_c": "double"}
-    daily = [by_date("run_utc")]
-    seen_current = work.table("state/paired_current", current_id | visit | conditions, daily)
-    seen_hours = work.table("state/paired_hours", hour_id | visit | reading, daily)
-    pairs = work.table("reports/pairs", current_id | hour_id | visit | conditions | reading, daily)
-
-    sides = union_by_name(
-        [
-            snapshots(current)
-            .where(succeeded())
-            .select(
-                F.col("request_id").alias("current_request_id"),
-                *_VISIT,
-                F.col("current_condition_text").alias("condition_text"),
-                "current_temp_c",
-            ),
-            window_hours(history, schedule).select(
-                F.col("request_id").alias("history_request_id"),
-                "hour_pos",
-                *_VISIT,
-                "hour_time",
-                F.col("temp_c").alias("hour_temp_c"),
-            ),
-        ]
-    )
-
-    def remember(side: LakeTable, rows: DataFrame, keys: list[str]) -> DataFrame:
-        side.append_missing(rows.where(F.col(keys[0]).isNotNull()), keys)
-        return side.read_partitions_of(rows)
+    conditions = select_rename(snapshots(current).where(succeeded()), _CONDITION_SIDE)
+    hours = select_rename(window_hours(history, schedule), _HOUR_SIDE)
+    sides = union_by_name([conditions, hours])
+    columns = dict(sides.select(*_PAIR_ID, *sides.drop(*_PAIR_ID).columns).dtypes)
+    seen = work.table("state/pair_sides", columns, [RUN_DATE])
+    pairs = work.table("reports/pairs", columns, [RUN_DATE])
 
     def apply(batch: DataFrame) -> None:
-        with staged(batch) as rows:
-            all_current, all_hours, visits = run_together(
-                work.spark,
-                lambda: remember(seen_current, rows, list(current_id)),
-                lambda: remember(seen_hours, rows, list(hour_id)),
-                lambda: store(rows.select(*_VISIT).distinct()),
-            )
-            affected = lookup(all_current, visits, _VISIT, "left_semi")
-            pairs.append_missing(affected.join(all_hours, _VISIT), [*current_id, *hour_id])
+        with staged(batch) as arrived:
+            seen.append_missing(arrived, _PAIR_ID)
+            first, last = arrived.agg(F.min("run_utc"), F.max("run_utc")).first()
+            of_runs = F.col("run_utc").between(time_literal(first), time_literal(last))
+            rows = seen.read_partitions_of(arrived).where(of_runs)
+        is_hour = F.col("hour_pos").isNotNull()
+        all_conditions = rows.where(~is_hour).select(*_CONDITION_SIDE)
+        all_hours = rows.where(is_hour).select(*_HOUR_SIDE)
+        pairs.append_missing(all_conditions.join(all_hours, _VISIT), _PAIR_ID)
 
     catch_up(sides, work.path("checkpoints/pairs"), apply)
     return pairs

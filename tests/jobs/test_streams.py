@@ -100,6 +100,20 @@ def test_a_late_row_corrects_the_windows_of_the_day_before(work):
     )
 
 
+def test_a_late_hour_finds_its_conditions_once_even_after_a_stop(work):
+    def deliver_both(current, history):
+        tables = {"current_responses": current, "history_responses": history}
+        return deliver(work, responses.pair_endpoints, **tables)
+
+    conditions, hour = current_response(1, "A", at(5), "Mist"), history_response(2, "A", at(5), 3.0)
+    assert deliver_both([conditions], []).isEmpty()
+    # The hour has been remembered, but its pair is not yet written.
+    with stopping_at(LakeTable, "append", call_no=2):
+        deliver_both([], [hour])
+    pairs = deliver_both([conditions], [])
+    assert_same_rows(pairs.select("condition_text", "hour_temp_c"), [("Mist", 3.0)])
+
+
 def test_a_refresh_that_is_polled_again_is_not_appended_again(work):
     def snapshot(landing_id, hour):
         return {"landing_id": landing_id, "location_name": "A", "current_last_updated": at(hour)}

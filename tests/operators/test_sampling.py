@@ -47,3 +47,12 @@ def test_numbers_follow_the_order_without_gaps(spark):
     numbered = number_rows(rows, ["v"], "no", start=10)
     assert numbered.rdd.getNumPartitions() > 1
     assert [tuple(row) for row in numbered.collect()] == list(enumerate(values, start=10))
+
+
+def test_numbers_outlive_the_shuffle_files_of_lost_executors(spark):
+    rows = spark.range(0, 9000, numPartitions=7).selectExpr("xxhash64(id) v")
+    numbered = number_rows(rows, ["v"], "no")
+    before = numbered.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert numbered.select("no", "v").collect() == before

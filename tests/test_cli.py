@@ -1,4 +1,5 @@
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -60,6 +61,11 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(find_jobs())
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in find_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_run_writes_to_the_configured_lake(spark, small_dir, tmp_path, settings_file):
     options = {"--tables": small_dir, "--settings": settings_file, "--output": tmp_path / "result"}
     main(["run", "build_silver_current", *(f"{name}={value}" for name, value in options.items())])
