@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barolake import plans
 from barolake.settings import Settings, read_settings
+from barolake.weather.layers import assign_landing_ids
 
 Job = Callable[..., DataFrame]
 
 
+class _UsageError(Exception):
+    """The command line or the settings do not fit the command."""
+
+
 def _true_or_false(text: str) -> bool:
     if text not in ("true", "false"):
         raise ValueError(f"expected true or false, not {text!r}")
@@ -52,43 +57,60 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    if arguments.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job = jobs[arguments.job]
-    if arguments.command == "describe":
-        print(inspect.getdoc(job))
-        for name, parameter in _settable(job).items():
-            print(f"  --set {name}={_as_text(parameter.default)}")
-        return
-
     try:
-        settings = read_settings(arguments.settings) if arguments.settings else Settings()
-        parameters = dict(_read_assignment(job, text) for text in arguments.set)
-    except (OSError, ValueError) as problem:
+        match arguments.command:
+            case "list":
+                _list(jobs)
+            case "describe":
+                _describe(jobs[arguments.job])
+            case "run":
+                _run(jobs[arguments.job], arguments)
+            case "assign-ids":
+                _assign_ids(arguments.settings)
+    except _UsageError as problem:
         parser.error(str(problem))
-    if "service" in inspect.signature(job).parameters and settings.service is None:
-        parser.error(f"{arguments.job} needs a settings file with a [service] section")
 
-    result = _run(job, arguments.tables, settings, parameters)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
 
+def _list(jobs: dict[str, Job]) -> None:
+    for name, job in jobs.items():
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _describe(job: Job) -> None:
+    print(inspect.getdoc(job))
+    for name, parameter in _settable(job).items():
+        print(f"  --set {name}={_as_text(parameter.default)}")
 
-def _run(job: Job, tables_dir: str, settings: Settings, parameters: dict[str, object]) -> DataFrame:
-    spark = SparkSession.builder.appName(f"barolake {job.__name__}").getOrCreate()
+
+def _run(job: Job, arguments: argparse.Namespace) -> None:
+    settings, accepted = arguments.settings, inspect.signature(job).parameters
+    parameters = dict(_read_assignment(job, text) for text in arguments.set)
+    if "service" in accepted and settings.service is None:
+        raise _UsageError(f"{job.__name__} needs a settings file with a [service] section")
+
+    spark = _session(job.__name__)
     offered = {
         "work": settings.workspace(spark),
         "service": settings.service,
         "source": settings.source,
         "schedule": settings.schedule,
     }
-    accepted = offered.keys() & inspect.signature(job).parameters.keys()
-    return job(spark, tables_dir, **{name: offered[name] for name in accepted}, **parameters)
+    parameters |= {name: value for name, value in offered.items() if name in accepted}
+    result = job(spark, arguments.tables, **parameters)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+
+
+def _assign_ids(settings: Settings) -> None:
+    if settings.root is None:
+        raise _UsageError("assign-ids needs a settings file with a root in its [lake] section")
+    assign_landing_ids(settings.workspace(_session("assign-ids")))
+
+
+def _session(purpose: str) -> SparkSession:
+    return SparkSession.builder.appName(f"barolake {purpose}").getOrCreate()
 
 
 def _settable(job: Job) -> dict[str, inspect.Parameter]:
@@ -108,8 +130,18 @@ def _as_text(value: object) -> str:
 def _read_assignment(job: Job, assignment: str) -> tuple[str, object]:
     name, _, text = assignment.partition("=")
     if name not in _settable(job):
-        raise ValueError(f"{job.__name__} has no parameter {name!r}")
-    return name, _READERS[_settable(job)[name].annotation](text)
+        raise _UsageError(f"{job.__name__} has no parameter {name!r}")
+    try:
+        return name, _READERS[_settable(job)[name].annotation](text)
+    except ValueError as problem:
+        raise _UsageError(f"{name}: {problem}") from problem
+
+
+def _settings_file(path: str) -> Settings:
+    try:
+        return read_settings(Path(path))
+    except (OSError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(problem) from problem
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -118,10 +150,14 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands.add_parser("list", help="name every job and say what it does")
     describe = commands.add_parser("describe", help="explain one job and show its parameters")
     run = commands.add_parser("run", help="run one job")
+    assign = commands.add_parser("assign-ids", help="make newly ingested rows ready for reports")
     for command in (describe, run):
         command.add_argument("job", choices=jobs, metavar="job", help="a name from the list")
+    for command in (run, assign):
+        command.add_argument(
+            "--settings", type=_settings_file, default=Settings(), help="an INI file"
+        )
     run.add_argument("--tables", required=True, help="the folder of the input tables")
-    run.add_argument("--settings", type=Path, help="an INI file; see the README")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     run.add_argument("--output", help="a new folder for the result, instead of its first rows")
     return parser

@@ -76,9 +76,9 @@ def extend_bronze_history(
     """
     work = work or Workspace.fresh(spark)
     mark = open_marks(work, tables_dir).get(HISTORY_DATASET)
-    bronze = work.bronze_history().create_if_absent(read_table(spark, tables_dir, "bronze_history"))
+    work.bronze_history().create_if_absent(read_table(spark, tables_dir, "bronze_history"))
     land_hours(work, read_responses(spark, tables_dir, HISTORY_ENDPOINT), mark, schedule)
-    assign_landing_ids(bronze)
+    assign_landing_ids(work)
     return read_table(spark, work.tables_dir, "bronze_history")
 
 

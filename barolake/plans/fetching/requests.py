@@ -43,10 +43,12 @@ def fetch_live_service(
     work: Workspace | None = None,
     schedule: Schedule = HOURLY,
 ) -> DataFrame:
-    """Fetch current conditions and today's history for all tracked locations, and land them."""
+    """Log a run, and land current conditions and today's history of all tracked locations."""
+    work = work or Workspace.fresh(spark)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     locations = read_table(spark, tables_dir, "tracked_locations")
-    return fetch_run(work or Workspace.fresh(spark), locations, service, now, schedule)
+    work.runs().append(spark.range(1, numPartitions=1).select(time_literal(now).alias("run_utc")))
+    return fetch_run(work, locations, service, now, schedule)
 
 
 def requests_for(

@@ -63,8 +63,7 @@ def weather_run_live(
     waiting = (F.col(RUN_DATE.name) >= since.date()) & (F.col("run_utc") >= time_literal(since))
     current, history = (work.landing(table).read(waiting) for table in RESPONSE_TABLES.values())
     board = run_hourly(work, current, history, mark, schedule)
-    for bronze in (work.bronze_current(), work.bronze_history()):
-        assign_landing_ids(bronze)
+    assign_landing_ids(work)
     return board
 
 

@@ -1,4 +1,4 @@
-"""Read the warehouse, alone or beside the lake."""
+"""Read the warehouse, alone or beside the lake. Without a workspace, input tables stand for it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from barolake.operators.cleaning import clean, conform, drop_null_keys
 from barolake.operators.joins import lookup, union_by_name
 from barolake.operators.latest import latest_per_key
 from barolake.scratch import store
-from barolake.weather.layers import latest_clean
+from barolake.weather.layers import latest_clean, open_warehouse
 from barolake.weather.rules import (
     CURRENT,
     HISTORY,
@@ -19,23 +19,27 @@ from barolake.weather.rules import (
     plausible,
 )
 from barolake.weather.tables import MEASURES, read_table
-from barolake.weather.workspace import BRONZE_HOUR_FOLDERS
+from barolake.weather.workspace import BRONZE_HOUR_FOLDERS, Workspace
 
 
-def latest_weather_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_weather_board(
+    spark: SparkSession, tables_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Each location's newest conditions beside its newest reading, as the warehouse holds them."""
-    current = read_table(spark, tables_dir, "warehouse_current").drop("latitude", "longitude")
-    history = read_table(spark, tables_dir, "warehouse_history")
+    current = _loaded(spark, tables_dir, work, "warehouse_current").drop("latitude", "longitude")
+    history = _loaded(spark, tables_dir, work, "warehouse_history")
     conditions = _newest(current, *CURRENT.recency).withColumnRenamed("id", "current_id")
     readings = _newest(history, *HISTORY.recency).withColumnRenamed("id", "history_id")
     return conditions.join(readings, "location_name", "full")
 
 
-def silver_current_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_current_changes(
+    spark: SparkSession, tables_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """The locations that a new load would add or change, or that it no longer holds."""
     compared = [name for name in CURRENT.schema if name not in CURRENT.identity]
     state = F.struct("local_time", *compared)
-    stored = _newest(read_table(spark, tables_dir, "warehouse_current"))
+    stored = _newest(_loaded(spark, tables_dir, work, "warehouse_current"))
     fresh = latest_clean(read_table(spark, tables_dir, "bronze_current"), CURRENT)
     both = stored.select("location_name", state.alias("old")).join(
         fresh.select("location_name", state.alias("new")), "location_name", "full"
@@ -53,13 +57,15 @@ def silver_current_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def reconcile_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconcile_warehouse(
+    spark: SparkSession, tables_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Per location and day, count the hours that agree, differ or exist on one side only.
 
     The two sides are stacked and reduced together, which takes one shuffle and no join.
     """
     lake = read_table(spark, tables_dir, "bronze_history")
-    warehouse = read_table(spark, tables_dir, "warehouse_history").withColumns(
+    warehouse = _loaded(spark, tables_dir, work, "warehouse_history").withColumns(
         {"update_date": date_of(F.col("obs_date")), "update_hour": F.col("obs_hour")}
     )
     filed = drop_null_keys(union_by_name([lake, warehouse]), BRONZE_HOUR_FOLDERS)
@@ -86,7 +92,9 @@ def reconcile_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def resolve_warehouse_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resolve_warehouse_defaults(
+    spark: SparkSession, tables_dir: str, work: Workspace | None = None
+) -> DataFrame:
     """Each warehouse measure that is missing or -1, with the lake's plausible value for it.
 
     The placeholder -1 is also a temperature. The verdict is ``measured`` if the lake holds -1 too,
@@ -94,7 +102,7 @@ def resolve_warehouse_defaults(spark: SparkSession, tables_dir: str) -> DataFram
     """
     hour = WAREHOUSE_HISTORY.identity
     doubtful = (
-        read_table(spark, tables_dir, "warehouse_history")
+        _loaded(spark, tables_dir, work, "warehouse_history")
         .unpivot(["id", *hour], list(MEASURES), "measure_name", "value")
         .where(F.coalesce(nan_to_null(F.col("value")), F.lit(NO_NUMBER)) == NO_NUMBER)
     )
@@ -113,6 +121,12 @@ def resolve_warehouse_defaults(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def _loaded(spark: SparkSession, tables_dir: str, work: Workspace | None, name: str) -> DataFrame:
+    if work is None:
+        return read_table(spark, tables_dir, name)
+    return open_warehouse(work, tables_dir, name).read()
+
+
 def _newest(table: DataFrame, *time_columns: str) -> DataFrame:
     named = drop_null_keys(table, ["location_name"])
     return latest_per_key(named, ["location_name"], [*time_columns, "id"])

@@ -11,7 +11,7 @@ from barolake.operators.cleaning import DatasetSpec, clean, drop_null_keys
 from barolake.operators.latest import collapse_copies, latest_per_key
 from barolake.scratch import staged, store
 from barolake.sources.warehouse import WarehouseTable
-from barolake.weather.layers import latest_clean
+from barolake.weather.layers import latest_clean, open_warehouse
 from barolake.weather.rules import CURRENT, HISTORY, WAREHOUSE_HISTORY
 from barolake.weather.tables import read_table
 from barolake.weather.workspace import BRONZE_HOUR_FOLDERS, Workspace
@@ -44,9 +44,9 @@ def load_missing_history(
     With ``rehearse_restart`` the job first stops after its first commit and starts again from what
     is stored. The result is the same either way.
     """
+    bronze = read_table(spark, tables_dir, "bronze_history")
     table = _open(spark, tables_dir, work, "warehouse_history")
     last_id = table.last_id()
-    bronze = read_table(spark, tables_dir, "bronze_history")
     if rehearse_restart:
         next(load_month_by_month(table, bronze), None)
     for _ in load_month_by_month(table, bronze):
@@ -90,8 +90,7 @@ def dedupe_warehouse_history(
 def _open(
     spark: SparkSession, tables_dir: str, work: Workspace | None, name: str
 ) -> WarehouseTable:
-    table = (work or Workspace.fresh(spark)).warehouse_table(name)
-    return table.create_if_absent(read_table(spark, tables_dir, name))
+    return open_warehouse(work or Workspace.fresh(spark), tables_dir, name)
 
 
 def _publish(table: WarehouseTable, bronze: DataFrame, spec: DatasetSpec) -> DataFrame:

@@ -16,9 +16,10 @@ from barolake.scratch import staged
 from barolake.session import run_together
 from barolake.sources.lake import LakeTable
 from barolake.sources.marks import Mark, MarkStore
+from barolake.sources.warehouse import WarehouseTable
 from barolake.weather.documents import HOUR_ID, hours_and_failures, snapshots, succeeded
 from barolake.weather.rules import HOURLY, Schedule
-from barolake.weather.tables import read_table
+from barolake.weather.tables import has_table, read_table
 from barolake.weather.workspace import Workspace
 
 HISTORY_DATASET = "history_responses"
@@ -32,6 +33,13 @@ def open_marks(work: Workspace, tables_dir: str) -> MarkStore:
     return work.marks().register(read_table(work.spark, tables_dir, "ingest_marks"))
 
 
+def open_warehouse(work: Workspace, tables_dir: str, name: str) -> WarehouseTable:
+    """A warehouse table. An absent one starts as the input table of that name, or else empty."""
+    is_given = has_table(work.spark, tables_dir, name)
+    earlier_loads = read_table(work.spark, tables_dir, name) if is_given else None
+    return work.warehouse_table(name).create_if_absent(earlier_loads)
+
+
 def land_snapshots(work: Workspace, responses: DataFrame, run_by_run: bool) -> None:
     """Replace the bronze snapshots of every location that the responses name.
 
@@ -75,17 +83,13 @@ def append_hours(work: Workspace, hours: DataFrame, mark: Mark) -> None:
     work.bronze_history().append_missing(stamped, HOUR_ID)
 
 
-def assign_landing_ids(bronze: LakeTable) -> None:
+def assign_landing_ids(work: Workspace) -> None:
     """Give ingested rows the next landing ids, by which the reports tell which row came last.
 
     Only partitions that hold a row without one are rewritten.
     """
-    bronze.recover()
-    rows, has_id = bronze.read(), F.col("landing_id").isNotNull()
-    last_id = rows.agg(F.coalesce(F.max("landing_id"), F.lit(0))).first()[0]
-    ingested = rows.where(~has_id).drop("landing_id")
-    numbered = number_rows(ingested, arrival_order(ingested), "landing_id", last_id + 1)
-    bronze.merge(numbered, lambda stored, batch: stored.where(has_id).unionByName(batch))
+    for bronze in (work.bronze_current(), work.bronze_history()):
+        _number_ingested_rows(bronze)
 
 
 def latest_clean(bronze: DataFrame, spec: DatasetSpec, then_by: Sequence[str] = ()) -> DataFrame:
@@ -110,3 +114,14 @@ def write_silver_history(work: Workspace, latest: DataFrame) -> DataFrame:
     silver = work.silver_history()
     silver.replace_partitions(latest)
     return silver.read()
+
+
+def _number_ingested_rows(bronze: LakeTable) -> None:
+    bronze.recover()
+    rows, has_id = bronze.read(), F.col("landing_id").isNotNull()
+    ingested = rows.where(~has_id).drop("landing_id")
+    if ingested.isEmpty():
+        return
+    last_id = rows.agg(F.coalesce(F.max("landing_id"), F.lit(0))).first()[0]
+    numbered = number_rows(ingested, arrival_order(ingested), "landing_id", last_id + 1)
+    bronze.merge(numbered, lambda stored, batch: stored.where(has_id).unionByName(batch))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barolake import files
 from barolake.schema import Schema, ddl
 from barolake.session import apply_defaults
 from barolake.sources.marks import MARK_SCHEMA
@@ -86,8 +87,25 @@ SCHEMAS: dict[str, Schema] = {
     },
 }
 
+# Without its id a row would silently lose to every other, or come out as nulls.
+_CHECKED_LANDING_ID = (
+    "coalesce(landing_id, raise_error('a bronze row has no landing id; run barolake assign-ids'))"
+    " AS landing_id"
+)
+
+
+def table_path(tables_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{tables_dir}/{name}.parquet"
+
+
+def has_table(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    """Whether the folder holds an input table."""
+    return files.exists(spark, table_path(tables_dir, name))
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, be it a file or a partitioned folder, with its declared schema."""
     reader = apply_defaults(spark).read.schema(ddl(SCHEMAS[name]))
-    return reader.parquet(f"{tables_dir}/{name}.parquet").selectExpr(*SCHEMAS[name])
+    columns = [_CHECKED_LANDING_ID if c == "landing_id" else c for c in SCHEMAS[name]]
+    return reader.parquet(table_path(tables_dir, name)).selectExpr(*columns)

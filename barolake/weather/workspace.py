@@ -12,7 +12,7 @@ from barolake.sources.marks import MarkStore
 from barolake.sources.sql import Database
 from barolake.sources.warehouse import CatalogTable, DatabaseTable, WarehouseTable
 from barolake.weather.rules import CURRENT, HISTORY, WAREHOUSE_TEXT_LENGTH
-from barolake.weather.tables import SCHEMAS
+from barolake.weather.tables import SCHEMAS, table_path
 
 BRONZE_HOUR_FOLDERS = ("update_date", "update_hour")
 SILVER_HOUR_FOLDERS = ("obs_date", "obs_hour")
@@ -59,14 +59,19 @@ class Workspace:
         """A table of the lake that is split by location."""
         return self.table(name, schema, [by_bucket(key, self.n_buckets)])
 
+    def runs(self) -> LakeTable:
+        """The log of the runs that asked the service."""
+        return self._input_table("ingest_runs", {}, [])
+
     def landing(self, responses_table: str) -> LakeTable:
         """The fetched responses of one endpoint."""
-        return self.table(f"tables/{responses_table}.parquet", SCHEMAS[responses_table], [RUN_DATE])
+        return self._input_table(responses_table, {}, [RUN_DATE])
 
     def bronze_current(self) -> LakeTable:
         """Snapshots. Those ingested here also have their ``request_id`` and raw body."""
-        schema = {**SCHEMAS["bronze_current"], "request_id": "bigint", "body": "string"}
-        return self.bucketed_table("tables/bronze_current.parquet", schema)
+        added = {"request_id": "bigint", "body": "string"}
+        buckets = by_bucket("location_name", self.n_buckets)
+        return self._input_table("bronze_current", added, [buckets])
 
     def bronze_history(self) -> LakeTable:
         """Hours. Those ingested here also have their ``request_id`` and ``hour_pos``.
@@ -75,9 +80,8 @@ class Workspace:
         of rows that a compacted one stands for.
         """
         origin = {"request_id": "bigint", "hour_pos": "int", "mark_before": "timestamp_ntz"}
-        schema = {**SCHEMAS["bronze_history"], **origin, "n_merged": "bigint"}
-        folder = f"{self.tables_dir}/bronze_history.parquet"
-        return LakeTable(self.spark, folder, schema, BRONZE_HOUR_FOLDERS, skip_by=[HOUR_DATE])
+        added = {**origin, "n_merged": "bigint"}
+        return self._input_table("bronze_history", added, BRONZE_HOUR_FOLDERS, [HOUR_DATE])
 
     def silver_current(self) -> LakeTable:
         """The clean latest conditions of each location."""
@@ -95,7 +99,7 @@ class Workspace:
 
     def marks(self) -> MarkStore:
         """The high-water marks of this lake."""
-        return MarkStore(self.spark, f"{self.tables_dir}/ingest_marks.parquet")
+        return MarkStore(self.spark, table_path(self.tables_dir, "ingest_marks"))
 
     def warehouse_table(self, name: str) -> WarehouseTable:
         """``warehouse_current`` or ``warehouse_history``, whether it exists yet or not."""
@@ -105,3 +109,13 @@ class Workspace:
         if self.database is not None:
             return DatabaseTable(self.spark, name, schema, folder, self.database)
         return CatalogTable(self.spark, name, schema, folder)
+
+    def _input_table(
+        self,
+        name: str,
+        added: Schema,
+        partition_by: Sequence[str | Level],
+        skip_by: Sequence[Level] = (),
+    ) -> LakeTable:
+        folder = table_path(self.tables_dir, name)
+        return LakeTable(self.spark, folder, {**SCHEMAS[name], **added}, partition_by, skip_by)

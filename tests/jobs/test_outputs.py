@@ -12,11 +12,13 @@ from barolake.plans.bronze.ingest import ingest_current_to_bronze
 from barolake.plans.bronze.upkeep import compact_bronze_history, scan_bronze_time_range
 from barolake.plans.corrections.merges import update_readings_by_key, upsert_readings
 from barolake.plans.extracts.exports import export_sorted_snapshots
+from barolake.plans.fetching.coverage import audit_run_windows
 from barolake.plans.fetching.requests import fetch_live_service, land_answers, read_landed
 from barolake.plans.hourly.end_to_end import weather_run_end_to_end, weather_run_live
 from barolake.plans.quality.validation import quarantine_responses
 from barolake.plans.reports.daily import hottest_locations_by_day
 from barolake.plans.silver.latest import gated_null_cleaning
+from barolake.plans.warehouse.comparisons import latest_weather_board
 from barolake.sources.service import Service
 from tests.builders import (
     at,
@@ -176,6 +178,10 @@ def test_reports_run_on_the_tables_that_a_live_run_leaves(spark, work):
     assert_same_rows(hottest.select("location_name", "max_temp_c"), [("A", 7.0)])
     snapshots = gated_null_cleaning(spark, work.tables_dir)
     assert_same_rows(snapshots.select("landing_id", "location_name"), [(1, "A")])
+    (run,) = audit_run_windows(spark, work.tables_dir).collect()
+    assert run.n_in_window == run.n_window_hours
+    board = latest_weather_board(spark, work.tables_dir, work)
+    assert_same_rows(board.select("current_id", "history_id", "temp_c"), [(1, 1, 7.0)])
 
 
 def test_landed_requests_are_not_sent_again(spark, tmp_path, work):
