@@ -101,10 +101,14 @@ def resolve_warehouse_defaults(
     ``recoverable`` if it holds another value, and ``missing`` if it holds none.
     """
     hour = WAREHOUSE_HISTORY.identity
+    in_doubt = [
+        F.when(F.coalesce(nan_to_null(F.col(name)), F.lit(NO_NUMBER)) == NO_NUMBER, name)
+        for name in MEASURES
+    ]
     doubtful = (
         _loaded(spark, tables_dir, work, "warehouse_history")
-        .unpivot(["id", *hour], list(MEASURES), "measure_name", "value")
-        .where(F.coalesce(nan_to_null(F.col("value")), F.lit(NO_NUMBER)) == NO_NUMBER)
+        .where(F.coalesce(*in_doubt).isNotNull())
+        .select("id", *hour, F.array_compact(F.array(*in_doubt)).alias("measure_names"))
     )
     bronze = read_table(spark, tables_dir, "bronze_history")
     lake = conform(bronze, WAREHOUSE_HISTORY, keep=["landing_id"])
@@ -112,7 +116,7 @@ def resolve_warehouse_defaults(
     compared = lookup(doubtful, store(latest_per_key(versions, hour, ["landing_id"])), hour)
     in_lake = F.coalesce(*(F.when(F.col("measure_name") == m, plausible(m)) for m in MEASURES))
     verdict = F.when(in_lake.isNull(), "missing").when(in_lake == NO_NUMBER, "measured")
-    return compared.select(
+    return compared.withColumn("measure_name", F.explode("measure_names")).select(
         "id",
         *hour,
         "measure_name",
