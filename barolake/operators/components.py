@@ -4,6 +4,8 @@ In each pass every node attaches to its smallest neighbour, the trees so formed
 roots, and the edges move along. Any two passes at least halve the nodes that still have an edge.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +21,34 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of node ids, in either direction. A node without edges is its own
     component.
     """
-    return _climb(rows.withColumn("component", F.col(node)), "component", _roots(edges))
+    return climb(rows.withColumn("component", F.col(node)), "component", find_roots(edges))
 
 
-def _roots(edges: DataFrame) -> Stored:
+def find_roots(edges: DataFrame) -> Stored:
+    """Each ``node`` that is not the smallest of its component, with that one as its ``parent``."""
     links = store(_pointing_down(edges))
     forests: list[Stored] = []
     while not links.rows.isEmpty():
         forest = _flattened(links.rows.groupBy("node").agg(F.min("parent").alias("parent")))
         forests.append(forest)
-        links = store(_pointing_down(_climb(_climb(links.rows, "node", forest), "parent", forest)))
-    if len(forests) < 2:
-        return forests[0] if forests else links
-    return _flattened(union_by_name(forest.rows for forest in forests))
+        moved = store(_pointing_down(climb(climb(links.rows, "node", forest), "parent", forest)))
+        links.free()
+        links = moved
+    if not forests:
+        return links
+    links.free()
+    if len(forests) == 1:
+        return forests[0]
+    roots = _flattened(union_by_name(forest.rows for forest in forests))
+    for forest in forests:
+        forest.free()
+    return roots
+
+
+def climb(rows: DataFrame, column: str, forest: Stored) -> DataFrame:
+    """Replace the nodes in a column by their parents. Roots stay."""
+    joined = lookup(rows, forest.renamed({"node": column, "parent": "_above"}), [column])
+    return joined.withColumn(column, F.coalesce("_above", column)).drop("_above")
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
@@ -46,15 +63,10 @@ def _flattened(parents: DataFrame) -> Stored:
     while True:
         climbed = forest.rows
         for _ in range(_HOPS_PER_BROADCAST if forest.fits_broadcast else 1):
-            climbed = _climb(climbed.withColumn("previous", F.col("parent")), "parent", forest)
-        result = store(climbed).rows
+            climbed = climb(climbed.withColumn("previous", F.col("parent")), "parent", forest)
+        result = store(climbed)
+        forest.free()
         # Climbing changes no table's size, so the first measurement holds.
-        forest = Stored(result.drop("previous"), forest.measure)
-        if result.where(F.col("previous") != F.col("parent")).isEmpty():
+        forest = replace(result, rows=result.rows.drop("previous"), measure=forest.measure)
+        if result.rows.where(F.col("previous") != F.col("parent")).isEmpty():
             return forest
-
-
-def _climb(rows: DataFrame, column: str, forest: Stored) -> DataFrame:
-    """Replace the nodes in a column by their parents. Roots stay."""
-    joined = lookup(rows, forest.renamed({"node": column, "parent": "_above"}), [column])
-    return joined.withColumn(column, F.coalesce("_above", column)).drop("_above")

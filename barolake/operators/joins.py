@@ -40,8 +40,8 @@ def lookup(
     """
     if table.fits_broadcast:
         return equi_join(rows, F.broadcast(table.rows), keys, how, nulls_match)
-    n_salts = _salts_per_key(rows, keys)
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_salts).cast("int")
+    n_salts = _salts_per_key(rows, _key_hash(rows, table.rows, keys))
+    salt = F.pmod(F.xxhash64(*_hashable(rows), F.spark_partition_id()), n_salts).cast("int")
     entries = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     salted = rows.withColumn("_salt", salt)
     return equi_join(salted, entries, [*keys, "_salt"], how, nulls_match).drop("_salt")
@@ -71,9 +71,19 @@ def parents_with_children(
     return union_by_name([matched, childless]).fillna(False, ["has_parent", "has_child"])
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that keys share if they match. It is taken in the type that holds those of both."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+
+
+def _hashable(rows: DataFrame) -> list[Column]:
+    kinds = [kind for _, kind in rows.dtypes]
+    return [rows[i] for i, kind in enumerate(kinds) if "map<" not in kind and "variant" not in kind]
+
+
+def _salts_per_key(rows: DataFrame, key: Column) -> Column:
     """Over how many tasks to spread a row's key, from a sketch of the most frequent keys."""
-    key = F.xxhash64(*keys)
     n_rows, frequent = rows.agg(
         F.count("*"), F.call_function("approx_top_k", key, F.lit(_SALTED_KEYS))
     ).first()

@@ -3,10 +3,9 @@
 A written table cuts the lineage, outlives any executor and has a known size.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import cache
@@ -24,14 +23,14 @@ _BYTES_PER_CELL = 8
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made ready for ``DataFrame.checkpoint``.
 
-    Only a session on one machine may leave it unset; it then gets a temporary folder.
+    Where that is unset, a folder in Spark's warehouse is taken, provided that executors share it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = files.qualified(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="barolake-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -49,10 +48,14 @@ def new_folder(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows that have been written to the shared folder. ``measure`` gives their size in bytes."""
+    """Rows that have been written to the shared folder.
+
+    ``measure`` gives their size in bytes. ``free`` removes the files, once nothing will read them.
+    """
 
     rows: DataFrame
     measure: Callable[[], int]
+    free: Callable[[], None]
 
     @property
     def fits_broadcast(self) -> bool:
@@ -64,28 +67,44 @@ class Stored:
         return replace(self, rows=self.rows.toDF(*(names.get(c, c) for c in self.rows.columns)))
 
 
-def store(rows: DataFrame) -> Stored:
-    """Compute ``rows`` once and read them back. The files stay, as lazy results may need them."""
-    path = new_folder(rows.sparkSession)
-    written = _write_and_read(rows, path)
-    return Stored(written, cache(lambda: _size_in_memory(written, path)))
-
-
-@contextmanager
-def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for use inside a ``with`` block, and free the space afterwards."""
+def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> Stored:
+    """Compute ``rows`` once and read them back. The files stay until they are freed."""
     spark = rows.sparkSession
     own_folder = new_folder(spark)
-    try:
-        yield _write_and_read(rows, own_folder, partition_by)
-    finally:
+
+    def free() -> None:
         file_system, location = files.locate(spark, own_folder)
         file_system.delete(location, True)
 
+    try:
+        rows.write.partitionBy(*partition_by).parquet(own_folder)
+    except BaseException:
+        free()
+        raise
+    written = spark.read.schema(rows.schema).parquet(own_folder)
+    if partition_by:
+        written = written.select(*rows.columns)
+    return Stored(written, cache(lambda: _size_in_memory(written, own_folder)), free)
 
-def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[..., Stored]]:
+    """Give a :func:`store` whose tables are all freed at the end of the ``with`` block."""
+    with ExitStack() as cleanup:
+
+        def keep(rows: DataFrame, partition_by: Sequence[str] = ()) -> Stored:
+            table = store(rows, partition_by)
+            cleanup.callback(table.free)
+            return table
+
+        yield keep
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for use inside a ``with`` block, and free the space afterwards."""
+    with temporary_tables() as keep:
+        yield keep(rows, partition_by).rows
 
 
 def _size_in_memory(rows: DataFrame, path: str) -> int:
