@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.operators.joins import lookup
-from barolake.scratch import store
+from barolake.scratch import Stored, store
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -38,7 +38,17 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     if repeated.rows.isEmpty():
         repeated.free()
         return named
-    rivals = lookup(named, repeated, ["doc_id"], "left_semi")
     greatest = F.max_by(F.struct("*"), whole_text(F.col("text"))).alias("row")
-    chosen = rivals.groupBy("doc_id").agg(greatest).select("row.*")
-    return lookup(named, repeated, ["doc_id"], "left_anti").union(chosen)
+    chosen = _match_ids(named, repeated, "left_semi").groupBy("doc_id").agg(greatest)
+    return _match_ids(named, repeated, "left_anti").union(chosen.select("row.*"))
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in ``unwanted``. Texts are shuffled only if that is large."""
+    return _match_ids(docs, store(unwanted.select("doc_id")), "left_anti")
+
+
+def _match_ids(docs: DataFrame, ids: Stored, how: str) -> DataFrame:
+    # Inside a struct, no column of the caller's can clash with one that the join adds.
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    return lookup(packed, ids, ["doc_id"], how).select("row.*")

@@ -9,6 +9,9 @@ from barolake.llm.compression import apply_rules
 from barolake.llm.corpus import fold, read_corpus
 from barolake.llm.decontamination import find_contamination
 from barolake.llm.encoding import Encoder, tokenizer_file
+from barolake.llm.language_model import score_documents
+from barolake.llm.near_duplicates import group_near_duplicates
+from barolake.llm.packing import cut_into_pieces, place_pieces
 from barolake.llm.token_counts import UnigramCounter, count_tokens
 from barolake.llm.token_files import read_token_files, write_token_files
 from barolake.scratch import new_folder
@@ -51,6 +54,11 @@ def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     return fit_vote(docs, training).score(docs.sparkSession, F.col("text"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each document by a language model that is trained on nine tenths of them."""
+    return score_documents(read_corpus(spark, tables_dir), held_out=fold(10) == 0)
+
+
 def unigram_token_counts(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -82,6 +90,30 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name for each document the first of its group of copies and near copies."""
+    return group_near_duplicates(read_corpus(spark, tables_dir))
+
+
+def packed_sequences(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Give each piece of each document its place in a sequence of at most 1024 tokens."""
+    return pack_documents(read_corpus(spark, tables_dir), tokenizer_dir)
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
+    """The placed pieces of documents with a checksum of their ids and, if asked for, the ids."""
+    encoder = Encoder(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_ID)
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    carried = ["ids"] if with_ids else []
+    pieces = cut_into_pieces(docs, encoder).withColumn("ids_crc32", F.crc32("ids"))
+    placed = place_pieces(pieces.select(*columns, *carried))
+    return placed.select(*columns, "sequence_id", "offset", *carried)
+
+
 def export_token_files(
     spark: SparkSession,
     tables_dir: str,

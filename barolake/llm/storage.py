@@ -21,6 +21,12 @@ def create(path: str) -> pa.NativeFile:
     return file_system.open_output_stream(location, compression=None, buffer_size=2**20)
 
 
+def rename(path: str, new_path: str) -> None:
+    """Give a finished file its name."""
+    file_system, location = _locate(path)
+    file_system.move(location, _locate(new_path)[1])
+
+
 def name_for_attempt(suffix: str) -> str:
     """A file name that no other task, and no other attempt at this task, will take."""
     return f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}{suffix}"
