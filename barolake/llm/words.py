@@ -84,10 +84,14 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
     def shingle_hashes(self, width: int) -> np.ndarray:
-        """Per word, a 64-bit hash of the ``width`` words from there, or of the rest of its text."""
+        """Per word, a 64-bit hash of the ``width`` words from there, or of the rest of its text.
+
+        Equal words give equal hashes, whether the width or the end of a text has cut them off.
+        """
         shingles = np.zeros(len(self.ids), np.uint64)
-        for hashes in self._ahead(self.distinct_hashes()[self.ids], width):
-            shingles = shingles * _GOLDEN + hashes
+        factors = np.cumprod(np.full(width, _GOLDEN))
+        for factor, hashes in zip(factors, self._ahead(self.distinct_hashes()[self.ids], width)):
+            shingles += factor * hashes
         return scramble(shingles)
 
     def shingle_ids(self, width: int) -> np.ndarray:
