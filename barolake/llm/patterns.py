@@ -16,13 +16,14 @@ import numpy as np
 Pattern = tuple[int, ...]
 
 _ROUNDINGS = 4
-_PRICINGS = 8
+_MAX_PRICINGS = 24
 _UPDATES_PER_PRICING = 50
 # Left alone, the knapsack fills every pattern with the same scarce short length. So a pricing
 # runs it several times, without the shortest pieces up to each of these shares.
 _FILLER_QUANTILES = (0.0, 0.02, 0.05, 0.1, 0.2, 0.3, 0.45, 0.6)
-# How strongly a price answers a lack of cover, at the first pricing and at the last.
-_RESPONSES = (0.01, 0.005)
+# How strongly a price answers a lack of cover: the more, the further the cover is from the demand.
+_LEAST_RESPONSE, _RESPONSE_PER_MISFIT = 0.005, 0.4
+_SETTLED_MISFIT = 0.001
 # A pattern enters with this share of the uses that its scarcest length allows; below that it goes.
 _ENTRY_SHARE, _EXIT_SHARE = 0.01, 0.001
 _ROUND_UP_FROM = 0.3
@@ -60,7 +61,8 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> Counter[Pat
     prices, ceilings = lengths / capacity, 1 / (capacity // lengths)
     first_fillers = np.unique(np.searchsorted(np.cumsum(demand) / demand.sum(), _FILLER_QUANTILES))
     weights: dict[Pattern, float] = {}
-    for response in np.geomspace(*_RESPONSES, _PRICINGS):
+    response = _LEAST_RESPONSE
+    for _ in range(_MAX_PRICINGS):
         for first_filler in first_fillers:
             for pattern in best_patterns(lengths, prices, capacity, first_filler):
                 weights.setdefault(pattern, 0.0)
@@ -73,6 +75,11 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> Counter[Pat
             uses *= np.exp(np.clip(np.log(pool.worth(prices)) / response, -1, 1))
         stays = (uses > _EXIT_SHARE * most_uses).tolist()
         weights = dict(compress(zip(weights, uses.tolist()), stays))
+        cover = pool.cover(uses)
+        if np.abs(cover - demand) @ lengths < _SETTLED_MISFIT * (demand @ lengths):
+            break
+        misfit = np.abs(cover / (cover @ lengths) - demand / (demand @ lengths)) @ lengths
+        response = max(_LEAST_RESPONSE, _RESPONSE_PER_MISFIT * misfit)
     return Counter(weights)
 
 
