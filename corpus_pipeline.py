@@ -44,9 +44,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     text, redacted = F.col("text"), F.col("redacted")
     # A generator has the search run once for both columns.
     searched = F.explode(F.array(redact(text, find_spans(text)))).alias("redacted")
-    n_chars = F.when(redacted != F.col("row.text"), F.length(redacted))
     row = F.col("row").withField("text", redacted)
-    row = row.withField("n_chars", n_chars.otherwise(F.col("row.n_chars")))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(redacted != F.col("row.text"), F.length(redacted))
+        row = row.withField("n_chars", n_chars.otherwise(F.col("row.n_chars")))
     rows = docs.select(F.struct("*").alias("row"), searched)
     return rows.select(row.alias("row")).select("row.*")
 
