@@ -67,9 +67,9 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     marks too few or too repetitive words. ``band`` is ``repetitive``, ``prose`` or
     ``incompressible``, and only prose that did not fail is kept.
 
-    A null text is an empty one: it has zero counts, no ``ratio`` or ``band``, and is not kept. Texts
-    of any length are measured whole. A ratio equal to a limit is inside. Null and repeated ids
-    each keep their row, other columns are ignored, and no rows give no rows.
+    A null text is an empty one: it has zero counts, no ``ratio`` or ``band``, and is not kept.
+    Texts of any length are measured whole. A ratio equal to a limit is inside. Null and repeated
+    ids each keep their row, other columns are ignored, and no rows give no rows.
     """
     chunk_limits = rules.limits(rules.chunk_bytes)
 

@@ -44,7 +44,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not in ``unwanted``. Texts are shuffled only if that is large."""
+    """The rows whose ``doc_id`` is not in ``unwanted``. Texts move only if that is large."""
     return _match_ids(docs, store(unwanted.select("doc_id")), "left_anti")
 
 

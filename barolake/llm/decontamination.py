@@ -65,9 +65,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule(
     """Per document: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids``, ``hits``, ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and all
-    characters beyond ASCII, with A-Z in lower case. ``hits`` lists the stretches of words (``start``
-    from 0, ``end`` exclusive) inside an occurring window, and ``n_hit`` counts their words.
-    ``item_ids`` are the items of those windows, as sorted strings.
+    characters beyond ASCII, with A-Z in lower case. ``hits`` lists the stretches of words
+    (``start`` from 0, ``end`` exclusive) inside an occurring window, and ``n_hit`` counts their
+    words. ``item_ids`` are the items of those windows, as sorted strings.
 
     A null text has no words, on either side, and texts of any length are searched whole. Repeated
     items count once; one without an id hits words but is not listed. Documents without an id are
@@ -100,7 +100,8 @@ def _plain_words(texts: pa.Array) -> pa.Array:
 
 def _joined(words: pa.Array, bounds: np.ndarray) -> pa.Array:
     space = pa.scalar(b" ", words.type)
-    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, words), space).view(pa.large_string())
+    lists = pa.LargeListArray.from_arrays(bounds, words)
+    return pc.binary_join(lists, space).view(pa.large_string())
 
 
 def _length(words: str) -> Column:
@@ -208,7 +209,8 @@ def _contained(
 
     sides = item_windows.select("window", F.lit(True).alias("of_item"))
     sides = sides.union(stretches.select("stretch", F.lit(False))).distinct()
-    shingles = keep(sides.withColumn("shingle", F.explode(_shingle_set(F.col("window"), rule)))).rows
+    shingle = F.explode(_shingle_set(F.col("window"), rule))
+    shingles = keep(sides.withColumn("shingle", shingle)).rows
     by_rarity = Window.partitionBy("window", "of_item").orderBy("count", "shingle")
     prefixes = keep(
         shingles.join(keep(shingles.groupBy("shingle").count()).rows, "shingle")
@@ -219,11 +221,12 @@ def _contained(
     of_documents = prefixes.where(~F.col("of_item")).select(
         "shingle", "length", F.col("window").alias("stretch"), F.col("rank").alias("stretch_rank")
     )
+    last_shared = F.max(F.greatest("rank", "stretch_rank"))
     candidates = (
         prefixes.where("of_item")
         .join(of_documents, ["shingle", "length"])
         .groupBy("window", "stretch", "length")
-        .agg(F.count("*").alias("n_shared"), F.max(F.greatest("rank", "stretch_rank")).alias("last"))
+        .agg(F.count("*").alias("n_shared"), last_shared.alias("last"))
         .where(F.col("n_shared") + size - F.col("last") >= needed)
     )
     sets = [_shingle_set(F.col(side), rule) for side in ("window", "stretch")]

@@ -23,7 +23,7 @@ TOKEN_ID = np.dtype("<u4")
 # The bytes with which a white-space or control character can begin in UTF-8.
 _MAYBE_BLANK = bytes(range(0x21)) + b"\x7f\xc2\xe1\xe2\xe3"
 # A tokenizer that encodes this text differently in parts is given whole texts.
-_TRIAL_TEXT = "It's a test,  isn't it?\n\nYes.\nOf the\tself.x_y(1) 20 \n é   é, 語 end. "
+_TRIAL_TEXT = "It's a test,  isn't it?\n\nYes.\nOf the\tself.x_y(1) 20 \n e\u0301 \u00a0 é, 語 end. "
 _WORDS_PER_CALL = 1000
 
 

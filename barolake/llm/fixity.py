@@ -101,7 +101,7 @@ def _mismatches(nodes: DataFrame, n_replicas: int) -> DataFrame:
 
 
 def _findings(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """Put the replicas' versions of each record to the vote; the absence of one is a version too."""
+    """Put the replicas' versions of each record to the vote; its absence is a version too."""
     held = [F.max(F.when(F.col("replica") == name, F.col("sha256"))) for name in replicas]
 
     def has_majority(version: Column) -> Column:

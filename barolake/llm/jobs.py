@@ -37,7 +37,8 @@ def compression_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure each document, and reject the short, the repetitive and the incompressible."""
     judged = apply_rules(read_corpus(spark, tables_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select(*dict.fromkeys(["doc_id", *counts, "base_failed", "kept", *judged.columns]))
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    return judged.select(*leading, *judged.drop(*leading).columns)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +64,8 @@ def unigram_token_counts(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Count each document's tokens under a unigram model of the 32k SentencePiece vocabulary."""
-    vocabulary = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    return count_tokens(read_corpus(spark, tables_dir), UnigramCounter.from_sentencepiece(vocabulary))
+    path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    return count_tokens(read_corpus(spark, tables_dir), UnigramCounter.from_sentencepiece(path))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,8 +101,8 @@ def score_documents(docs: DataFrame, held_out: Column, size: ModelSize = ModelSi
         masses = _masses(n_tokens, n_distinct, vocabulary.value)
         model = _train(training, vocabulary, masses / masses.sum(), size)
 
-        parts = _score_parts(broadcast(docs.sparkSession, model), vocabulary, masses).alias("parts")
-        scored = keep(texts.select("doc_id", "held_out", parts).select("*", "parts.*").drop("parts"))
+        parts = _score_parts(broadcast(docs.sparkSession, model), vocabulary, masses)
+        scored = keep(texts.withColumn("parts", parts).select("doc_id", "held_out", "parts.*"))
         n_trained = int(n_tokens.sum())
         log_total = float(np.log10(n_trained + SMOOTHING * (n_distinct.sum() + 1)))
         result = _with_rare_words(scored.rows, counts).select(
@@ -139,17 +139,17 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 def _vocabulary(counts: DataFrame, size: ModelSize) -> Vocabulary:
     """The words down to the least count at which they are no more than may be broadcast."""
-    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(size.n_broadcast_words).toArrow()
-    fitting = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= size.n_broadcast_words]
+    n_allowed = size.n_broadcast_words
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(n_allowed).toArrow()
+    fitting = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= n_allowed]
     is_frequent = F.col("n") >= int(fitting[-1]) if len(fitting) else F.lit(False)
     listed = counts.where(is_frequent | (F.col("word") == _END_WORD)).toArrow()
 
     is_end = pc.equal(listed["word"], _END_WORD)
     others = listed.filter(pc.invert(is_end)).sort_by([("n", "descending"), ("word", "ascending")])
     words = pa.array([_END_WORD, *others["word"].to_pylist()], pa.large_binary())
-    n_ends = listed.filter(is_end)["n"].to_numpy().sum()
-    n_own_symbols = min(size.n_words, len(words))
-    return Vocabulary(words, np.append(n_ends, others["n"].to_numpy()), n_own_symbols, size.n_classes)
+    n_each = np.append(listed.filter(is_end)["n"].to_numpy().sum(), others["n"].to_numpy())
+    return Vocabulary(words, n_each, min(size.n_words, len(words)), size.n_classes)
 
 
 def _symbol_totals(counts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
@@ -158,7 +158,7 @@ def _symbol_totals(counts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
     def symbols_of(words: pa.Array) -> np.ndarray:
         return vocabulary.value.look_up(words)[1]
 
-    symbols = counts.select(apply_to_texts(symbols_of, F.col("word"), "bigint").alias("symbol"), "n")
+    symbols = counts.withColumn("symbol", apply_to_texts(symbols_of, F.col("word"), "bigint"))
     totals = np.zeros((2, vocabulary.value.n_own_symbols + vocabulary.value.n_classes), np.int64)
     for symbol, *figures in symbols.groupBy("symbol").agg(F.sum("n"), F.count("*")).collect():
         totals[:, symbol] = figures
@@ -178,7 +178,8 @@ def _train(
     for epoch in range(size.n_epochs):
         share = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(_AVERAGE_AT[-1]))
         for first, end in pairwise(_AVERAGE_AT):
-            model = _train_and_average(texts.where(share.between(first, end - 1)), vocabulary, model)
+            part = texts.where(share.between(first, end - 1))
+            model = _train_and_average(part, vocabulary, model)
     return model
 
 
@@ -203,7 +204,8 @@ def _train_and_average(texts: DataFrame, vocabulary: Broadcast, model: LogBiline
     averaged = map_slices(texts, train_copy, columns).groupBy("row").agg(*means).toArrow()
     if not len(averaged):
         return model
-    return LogBilinear(np.column_stack(averaged.sort_by("row").select(names).columns), model.unigram)
+    parameters = np.column_stack(averaged.sort_by("row").select(names).columns)
+    return LogBilinear(parameters, model.unigram)
 
 
 def _score_parts(model: Broadcast, vocabulary: Broadcast, masses: np.ndarray) -> Column:
@@ -214,13 +216,14 @@ def _score_parts(model: Broadcast, vocabulary: Broadcast, masses: np.ndarray) ->
         ranks, symbols = vocabulary.value.look_up(tokens.distinct)
         counts, is_rare = vocabulary.value.counts[ranks], ranks < 0
         symbols, rare_tokens = symbols[tokens.ids], is_rare[tokens.ids]
-        log_symbols = (model.value.log_probabilities(symbols) - np.log(masses)[symbols]) / np.log(10)
+        log_symbols = model.value.log_probabilities(symbols) - np.log(masses)[symbols]
+        log_counts = np.where(is_rare, 0, np.log10(counts + SMOOTHING))
         rare = tokens.distinct.take(tokens.ids[rare_tokens]).view(pa.large_string())
         return {
             "n_tokens": tokens.counts(),
             "n_known": tokens.sum_per_text((~is_rare & (counts > 0))[tokens.ids]),
-            "log_counts": tokens.sum_per_text((~is_rare * np.log10(counts + SMOOTHING))[tokens.ids]),
-            "log_symbols": tokens.sum_per_text(log_symbols),
+            "log_counts": tokens.sum_per_text(log_counts[tokens.ids]),
+            "log_symbols": tokens.sum_per_text(log_symbols) / np.log(10),
             "rare": pa.ListArray.from_arrays(bounds_of(tokens.sum_per_text(rare_tokens)), rare),
         }
 
@@ -234,6 +237,6 @@ def _with_rare_words(scored: DataFrame, counts: DataFrame) -> DataFrame:
         F.col("n").isNotNull().cast("bigint").alias("n_known"),
         F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING).alias("log_counts"),
     )
-    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "log_symbols")]
+    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "log_counts", "log_symbols")]
     both = scored.drop("rare").unionByName(additions, allowMissingColumns=True)
     return both.groupBy("doc_id").agg(F.max("held_out").alias("held_out"), *sums)

@@ -39,7 +39,7 @@ class LogBilinear:
         return cls(np.vstack([contexts, targets, positions]), unigram)
 
     def learn(self, symbols: np.ndarray, random: np.random.Generator) -> None:
-        """Take AdaGrad steps over all symbols, in random order. Each text must close with ``END``."""
+        """Take AdaGrad steps over all symbols, in random order. Texts close with ``END``."""
         contexts = self._contexts(symbols)
         order = random.permutation(len(symbols))
         groups = np.resize(order, (-(-len(order) // _GROUP), _GROUP))
@@ -109,6 +109,6 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` with repeated rows added up; numpy is fast at that only when flat."""
+    """``table[rows] += values`` with repeated rows added up, which is fast only when flat."""
     cells = np.arange(table.size).reshape(table.shape).take(rows, 0)
     np.add.at(table.reshape(-1), cells.ravel(), values.ravel())

@@ -194,7 +194,7 @@ def redact(text: Column, spans: Column) -> Column:
 def find_personal_data(
     docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, the ``spans`` of :func:`find_spans` and the ``redacted`` text.
+    """Per row of ``docs``: ``doc_id``, its ``spans`` of personal data and the ``redacted`` text.
 
     Texts of any length are searched whole. A null text has no spans and stays null. Null and
     repeated ids each keep their row, other columns are ignored, and no rows give no rows.

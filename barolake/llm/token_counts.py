@@ -42,7 +42,7 @@ class UnigramCounter:
 
     @classmethod
     def from_sentencepiece(cls, model_path: str) -> "UnigramCounter":
-        """Take the ordinary pieces of a SentencePiece file, with their scores, as the vocabulary."""
+        """Take the ordinary pieces of a SentencePiece file, with their scores."""
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         ids = range(model.get_piece_size())
         reserved = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)

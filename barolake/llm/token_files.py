@@ -68,7 +68,9 @@ def write_token_files(
     map_slices(ordered, write_files, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """Per stored document: ``doc_id``, ``start``, ``n_tokens`` and its ``ids``.
 
     ``start`` is the number of ids of all documents before it, and ``ids`` holds little-endian

@@ -75,9 +75,10 @@ def read_records(
 ) -> DataFrame:
     """The records of all files under the folder of each replica, as they are stored.
 
-    Gives ``replica``, ``file`` (its path in the folder), ``offset``, ``target_uri`` and ``content``.
-    Every byte of a file is in exactly one row: what is no record goes with the record before it. A
-    block of ``block_bytes`` in which no record begins starts a row too, which bounds their size.
+    Gives ``replica``, ``file`` (its path in the folder), ``offset``, ``target_uri`` and
+    ``content``. Every byte of a file is in exactly one row: what is no record goes with the record
+    before it. A block of ``block_bytes`` in which no record begins starts a row too, which bounds
+    their size.
     """
 
     def read_block(block: dict) -> Iterator[Columns]:

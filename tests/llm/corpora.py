@@ -43,7 +43,7 @@ ODD_ROWS = [
     (-4, "the greater counts"),
     (-5, "A row that comes twice"),
     (-5, "A row that comes twice"),
-    (-6, "ÉCOLE İ 語 😀\x00 é\n\nIt's"),
+    (-6, "ÉCOLE\u00a0İ 語 😀\x00 e\u0301\n\nIt's"),
     (-7, LONG_TEXT),
     (None, "a row without an id"),
 ]

@@ -34,7 +34,8 @@ def by_brute_force(doc_id, text):
     lines = [line for line in text.split("\n") if re.search(word, line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    n_repeated = len({i + k for i, each in enumerate(windows) if counts[each] > 1 for k in range(3)})
+    starts = [i for i, window in enumerate(windows) if counts[window] > 1]
+    n_repeated = len({start + k for start in starts for k in range(3)})
     return (
         doc_id,
         len(words),
@@ -76,8 +77,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_keeps_the_good_documents_that_are_long_enough(spark, medium_dir):
-    good = {doc_id for doc_id, label in stored_rows(medium_dir, "labels", "doc_id", "quality") if label}
+    is_good = dict(stored_rows(medium_dir, "labels", "doc_id", "quality"))
     rows = compression_rules(spark, medium_dir).collect()
-    assert all(row.kept for row in rows if row.doc_id in good and not row.base_failed)
+    assert all(row.kept for row in rows if is_good.get(row.doc_id) and not row.base_failed)
     texts = stored_rows(medium_dir, "documents", "doc_id", "text")
     assert_same_rows([row[:7] for row in rows], [by_brute_force(*row) for row in texts])

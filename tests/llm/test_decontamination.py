@@ -64,10 +64,10 @@ def by_brute_force(rows, items, contains=None):
         for length in {len(window) for window in windows}:
             for start in range(len(words) - length + 1):
                 stretch = tuple(words[start : start + length])
-                for window in [w for w in windows if contains(stretch, w)] if contains else [stretch]:
-                    if window in windows:
-                        hit.update(range(start, start + length))
-                        found |= windows[window] - {None}
+                near = [w for w in windows if contains(stretch, w)] if contains else [stretch]
+                for window in windows.keys() & near:
+                    hit.update(range(start, start + length))
+                    found |= windows[window] - {None}
         is_contaminated = bool(hit) and 20 * len(hit) >= len(words)
         expected[doc_id] = (len(words), sorted(hit), sorted(map(str, found)), is_contaminated)
     return expected

@@ -47,7 +47,8 @@ def test_records_cover_every_byte_of_packed_and_plain_files(spark, tmp_path, blo
             assert row.offset == len(content) and len(row.content) <= 2 * block_bytes
             content += row.content
         assert content == (folder / name).read_bytes()
-    targets = [url for _, url, _ in pages[:20]] + ["", "https://site.invalid/a%20b%0D%0A", pages[1][1]]
+    targets = [url for _, url, _ in pages[:20]]
+    targets += ["", "https://site.invalid/a%20b%0D%0A", pages[1][1]]
     assert [row.target_uri for row in found if row.target_uri is not None] == targets * 2
 
 
@@ -91,8 +92,8 @@ def test_a_root_follows_from_the_order_of_its_own_records(spark):
     def sha256(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    def root(first, second, third):
-        leaves = [sha256(f"record {at} {sha256(content)}") for at, content in (first, second, third)]
+    def root(*three_records):
+        leaves = [sha256(f"record {at} {sha256(content)}") for at, content in three_records]
         return sha256(f"node {sha256(f'node {leaves[0]} {leaves[1]}')} {leaves[2]}")
 
     contents = {"a": [(0, "x"), (9, "y"), (2500, "z")], "b": [(0, "y"), (9, "x"), (90_000, "z")]}

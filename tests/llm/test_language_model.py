@@ -46,7 +46,7 @@ def test_the_gradient_is_that_of_the_contrastive_objective():
         return total
 
     steps = 1e-6 * np.eye(parameters.size).reshape(-1, *parameters.shape)
-    slopes = [(objective(parameters + step) - objective(parameters - step)) / 2e-6 for step in steps]
+    slopes = [(objective(parameters + s) - objective(parameters - s)) / 2e-6 for s in steps]
     gradient = LogBilinear(parameters, UNIGRAM).gradient(contexts, symbols, noise)
     assert gradient.ravel() == pytest.approx(slopes, abs=1e-4)
 

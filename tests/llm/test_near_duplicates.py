@@ -47,7 +47,7 @@ def by_brute_force(rows, width=5, threshold=Fraction(4, 5)):
 def crowded_rows():
     """Families of texts whose similarities lie on both sides of the threshold."""
     texts = [edited(prose(1, 130), seed, seed % 6) for seed in range(120)]
-    texts += [edited(prose(n, n), seed, 1 + n // 60) for n in range(6, 300, 13) for seed in range(4)]
+    texts += [edited(prose(n, n), k, 1 + n // 60) for n in range(6, 300, 13) for k in range(4)]
     texts += [f"{prose(2, 60)} {prose(seed, seed % 20)}" for seed in range(100, 160)]
     Random(0).shuffle(texts)
     return list(enumerate(texts, start=100))
@@ -71,7 +71,8 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     found = group_near_duplicates(documents(spark, rows)).collect()
     assert_same_rows(found, by_brute_force(rows))
     component = {row.doc_id: row.component_id for row in found}
-    assert [component[n] for n in (7, 11, 13, 15, 16, 17, -1, -2)] == [0, 10, 13, 14, 16, -7, -1, -2]
+    by_hand = {7: 0, 11: 10, 13: 13, 15: 14, 16: 16, 17: -7, -1: -1, -2: -2}
+    assert by_hand.items() <= component.items()
 
 
 def test_groups_of_many_chunks_lose_no_link(spark):

@@ -68,7 +68,7 @@ def test_a_plan_holds_exactly_the_pieces_of_its_histogram(seed, scale):
 
 
 def test_sequences_hold_every_id_of_every_document(spark, vocabulary):
-    rows = [*((n, " a" * n) for n in range(140)), *((n, "copy") for n in range(200, 500)), *ODD_ROWS]
+    rows = [*enumerate([" a" * n for n in range(140)] + ["copy"] * 300), *ODD_ROWS]
     pieces = cut_into_pieces(documents(spark, rows), Encoder(vocabulary, 2), capacity=64)
     table = place_pieces(pieces, capacity=64)
     placed = table.collect()

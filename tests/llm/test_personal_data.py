@@ -56,7 +56,7 @@ def test_the_certain_kinds_match_plain_regular_expressions(spark):
 REDACTIONS = {
     None: None,
     "": "",
-    "😀 jo@mail.invalid﻿, é 192.0.2.7": "😀 [EMAIL]﻿, é [IP]",
+    "😀 jo@mail.invalid\ufeff, é 192.0.2.7": "😀 [EMAIL]\ufeff, é [IP]",
     "pay GB82 WEST 1234 5698 7654 32 or DE89370400440532013000": "pay [IBAN] or [IBAN]",
     "pay GB83 WEST 1234 5698 7654 32": "pay GB83 WEST 1234 5698 7654 32",
     "Amex 3782 822463 10005": "Amex [SHORT_CARD]",

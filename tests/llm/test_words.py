@@ -10,7 +10,7 @@ from barolake.llm.encoding import TOKEN_ID, Encoder, tokenizer_file
 from barolake.llm.words import Memo, Words
 from tests.llm.corpora import lower_words
 
-FRAGMENTS = [*"aAsΣé語1 \n\t\r,.'!|<  \u0085́\x1c\x00", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aAsΣé語1 \n\t\r,.'!|<\u00a0\u2003\u0085\u0301\x1c\x00", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1)
 
 
@@ -20,7 +20,7 @@ def test_words_and_shingles_agree_with_a_regular_expression(texts):
     words = Words.split(pa.array(["left out", *texts])[1:])
     expected = [lower_words(text) for text in texts]
     assert words.counts().tolist() == [len(each) for each in expected]
-    assert [word.decode() for word in words.distinct.take(words.ids).to_pylist()] == sum(expected, [])
+    assert words.distinct.take(words.ids).cast(pa.string()).to_pylist() == sum(expected, [])
 
     shingles = [tuple(each[i : i + 3]) for each in expected for i in range(len(each))]
     for numbers in (words.shingle_ids(3).tolist(), words.shingle_hashes(3).tolist()):
