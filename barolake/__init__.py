@@ -1,3 +1,3 @@
 """Incremental ingestion, cleaning and publishing of hourly weather observations on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

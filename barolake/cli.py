@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barolake import plans
 from barolake.settings import Settings, read_settings
-from barolake.weather.layers import assign_landing_ids
 
 Job = Callable[..., DataFrame]
 
@@ -65,8 +64,6 @@ def main(argv: Sequence[str] | None = None) -> None:
                 _describe(jobs[arguments.job])
             case "run":
                 _run(jobs[arguments.job], arguments)
-            case "assign-ids":
-                _assign_ids(arguments.settings)
     except _UsageError as problem:
         parser.error(str(problem))
 
@@ -103,12 +100,6 @@ def _run(job: Job, arguments: argparse.Namespace) -> None:
         result.show()
 
 
-def _assign_ids(settings: Settings) -> None:
-    if settings.root is None:
-        raise _UsageError("assign-ids needs a settings file with a root in its [lake] section")
-    assign_landing_ids(settings.workspace(_session("assign-ids")))
-
-
 def _session(purpose: str) -> SparkSession:
     return SparkSession.builder.appName(f"barolake {purpose}").getOrCreate()
 
@@ -150,13 +141,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands.add_parser("list", help="name every job and say what it does")
     describe = commands.add_parser("describe", help="explain one job and show its parameters")
     run = commands.add_parser("run", help="run one job")
-    assign = commands.add_parser("assign-ids", help="make newly ingested rows ready for reports")
     for command in (describe, run):
         command.add_argument("job", choices=jobs, metavar="job", help="a name from the list")
-    for command in (run, assign):
-        command.add_argument(
-            "--settings", type=_settings_file, default=Settings(), help="an INI file"
-        )
+    run.add_argument("--settings", type=_settings_file, default=Settings(), help="an INI file")
     run.add_argument("--tables", required=True, help="the folder of the input tables")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter")
     run.add_argument("--output", help="a new folder for the result, instead of its first rows")

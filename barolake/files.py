@@ -22,9 +22,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names inside a folder; none if the folder is absent."""
+    """The sorted names inside a folder; none if it is absent or a file."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
+    if not file_system.isDirectory(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 

@@ -1,19 +1,26 @@
 """Visit every field of JSON documents that have no schema.
 
 These walks go to any depth and depend on the order of keys. Spark's JSON functions offer neither,
-so a short Python function runs over Arrow batches here.
+so a short Python function runs over Arrow batches here. Spark's parser still decides what counts
+as a document, so that these walks agree with every other job.
 """
 
 import json
+import re
 import sys
+import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barolake.operators.nested import Path, parse_objects
+
 # Executors get this module with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,6 +32,7 @@ _JSON_TYPES = {
     type(None): "null",
     list: "array",
 }
+_PLAIN_KEY = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
 
 
 def leaf_values(rows: DataFrame, body: str) -> DataFrame:
@@ -45,6 +53,18 @@ def scalar_paths(rows: DataFrame, body: str) -> DataFrame:
     return _expand(rows, body, _distinct_scalars, "field_path string, json_type string")
 
 
+def typed_cells(rows: DataFrame, body: str, items_at: Path, item_name: str) -> DataFrame:
+    """Replace ``body`` by one row per element of the array at ``items_at``, and at least one.
+
+    ``cells`` lists the ``name``, ``kind`` and ``text`` of each leaf, other than null, of the
+    element and of the rest of the document. A name is ``item_name`` or ``doc`` and the keys, joined
+    with ``__``. A kind is ``int`` (which a double holds exactly), ``long``, ``double``, ``boolean``
+    or ``string``; arrays and integers beyond 64 bits are strings.
+    """
+    columns = f"{item_name}_pos int, cells array<struct<name string, kind string, text string>>"
+    return _expand(rows, body, partial(_rows_of_cells, items_at, item_name), columns)
+
+
 def _expand(
     rows: DataFrame, body: str, describe: Callable[[dict], Iterable[tuple]], columns: str
 ) -> DataFrame:
@@ -55,7 +75,7 @@ def _expand(
         for batch in batches:
             origins, found = [], []
             for position, text in enumerate(batch.column(body)):
-                described = list(describe(_load_object(text.as_py())))
+                described = list(describe(json.loads(text.as_py())))
                 origins += [position] * len(described)
                 found += described
             result = batch.drop_columns(body).take(pa.array(origins, pa.int32()))
@@ -63,16 +83,9 @@ def _expand(
                 result = result.append_column(field, values)
             yield result
 
-    return rows.mapInArrow(expand_batches, StructType([*rows.drop(body).schema, *added]))
-
-
-def _load_object(text: str | None) -> dict:
-    try:
-        # int() refuses NaN and Infinity, which Python accepts but JSON does not have.
-        document = json.loads(text or "", parse_constant=int)
-    except (ValueError, RecursionError):
-        return {}
-    return document if isinstance(document, dict) else {}
+    parsed = parse_objects(rows, F.col(body), "_document")
+    whole = parsed.where(F.col("_document").isNotNull()).drop("_document")
+    return whole.mapInArrow(expand_batches, StructType([*rows.drop(body).schema, *added]))
 
 
 def _walk(document: dict, enter_arrays: bool) -> Iterator[tuple[str, object]]:
@@ -105,10 +118,54 @@ def _describe_leaves(document: dict) -> Iterator[tuple]:
                 number = float(str(value))
             case list():
                 n_items = len(value)
-                array = _utf8(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
+                array = _utf8(_compact(value))
         yield path, _JSON_TYPES[type(value)], text, number, n_items, array
 
 
+def _rows_of_cells(items_at: Path, item_name: str, document: dict) -> Iterator[tuple]:
+    # Arrays on the way to the items become objects, so that their other elements are kept too.
+    parent, items = document, []
+    for step in map(str, items_at[:-1]):
+        if isinstance(parent.get(step), list):
+            parent[step] = {str(position): item for position, item in enumerate(parent[step])}
+        parent = parent[step] if isinstance(parent.get(step), dict) else {}
+    if isinstance(parent.get(items_at[-1]), list):
+        items = parent.pop(items_at[-1])
+
+    shared = list(_cells("doc", document))
+    if not items:
+        yield None, shared
+    for position, item in enumerate(items):
+        yield position, [*shared, *_cells(item_name, item)]
+
+
+def _cells(name: str, value: object) -> Iterator[tuple]:
+    pending = [(name, value)]
+    while pending:
+        name, value = pending.pop()
+        if isinstance(value, dict):
+            pending += [(f"{name}__{_name_part(key)}", child) for key, child in value.items()]
+        elif isinstance(value, bool):
+            yield name, "boolean", str(value).lower()
+        elif isinstance(value, float):
+            yield name, "double", repr(value)
+        elif isinstance(value, int) and -(2**63) <= value < 2**63:
+            yield name, "int" if abs(value) <= 2**53 else "long", str(value)
+        elif value is not None:
+            yield name, "string", _utf8(value if isinstance(value, str) else _compact(value))
+
+
+def _name_part(key: str) -> str:
+    """A key that is no plain lower-case word gets a checksum, so two paths never share a name."""
+    if _PLAIN_KEY.fullmatch(key):
+        return key
+    return f"{re.sub('[^a-z0-9]', '', key.lower())}_{zlib.crc32(_utf8(key)):08x}"
+
+
+def _compact(value: object) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
 def _utf8(text: str) -> bytes:
     """JSON can escape half a surrogate pair, which UTF-8 cannot hold; it becomes ``?``."""
     return text.encode(errors="replace")

@@ -17,17 +17,26 @@ Path = Sequence[str | int]
 
 _JSON_WHITE_SPACE = " \t\r\n"
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spark's parser takes every document within these limits, and calls some beyond them malformed.
+_MAX_BYTES, _MAX_KEY_LENGTH, _MAX_NUMBER_LENGTH, _MAX_DEPTH = 16_000_000, 50_000, 1000, 998
 
 
 def parse_objects(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add ``text`` as the variant column ``name``; null unless it is one whole JSON object."""
+    """Add ``text`` as the variant column ``name``; null unless it is one whole JSON object.
+
+    A text that may be whole but is too long or too deep for the parser raises an error, so that
+    no valid document passes for a malformed one.
+    """
     apply_defaults(rows.sparkSession)
     # Spark's parser stops after the first value and ignores what follows. Inside an array it has
     # to read on, and it reaches the checksum in second place only if nothing stands in between.
     checksum = F.xxhash64(text).cast("string")
+    attempt = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    complaint = F.concat(F.lit("a document exceeds the JSON parser's limits: "), text.substr(1, 80))
     sealed = F.when(
         F.ltrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{"),
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))),
+        F.coalesce(attempt, F.when(_exceeds_limits(text), F.raise_error(complaint))),
     )
     # A generator keeps the optimizer from copying the parse into every filter and column above.
     parsed = rows.select(
@@ -38,6 +47,23 @@ def parse_objects(rows: DataFrame, text: Column, name: str) -> DataFrame:
     return parsed.withColumn(name, F.explode(F.array(document))).drop("_sealed", "_checksum")
 
 
+def _exceeds_limits(text: Column) -> Column:
+    """Whether a text closes all its brackets, and has a size, key, number or depth over a limit."""
+    outside_strings = F.regexp_replace(text, _JSON_STRING, "")
+    brackets = F.translate(F.regexp_replace(outside_strings, r"[^\[\]{}]++", ""), "{}", "[]")
+    is_closed = 2 * F.length(F.replace(brackets, F.lit("]"))) == F.length(brackets)
+    # Each pass takes off the innermost level, which leaves nothing of an ordinary document.
+    n_passes = 8
+    for _ in range(n_passes):
+        brackets = F.replace(brackets, F.lit("[]"))
+    return is_closed & (
+        (F.octet_length(text) > _MAX_BYTES)
+        | text.rlike(rf'"[^"]{{{_MAX_KEY_LENGTH},}}+"\s*:')
+        | outside_strings.rlike(f"[0-9.eE+-]{{{_MAX_NUMBER_LENGTH}}}")
+        | (F.length(brackets) > 2 * (_MAX_DEPTH - n_passes))
+    )
+
+
 def descend(document: Column, path: Path, data_type: str = "variant") -> Column:
     """The value at a path of keys and array positions; null if absent or of the wrong shape."""
     steps = "$"
@@ -56,13 +82,6 @@ def number_at(document: Column, path: Path) -> Column:
     return F.to_json(descend(document, path)).try_cast("double")
 
 
-def inferred_schema(description: str) -> StructType:
-    """The schema that ``schema_of_variant_agg`` describes for a set of objects."""
-    # The description is DDL but for the word OBJECT; quoted keys are skipped over.
-    as_ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", description)
-    return StructType.fromDDL(as_ddl)
-
-
 def leaves(schema: StructType) -> Iterator[tuple[tuple[str, ...], DataType]]:
     """The path and type of each field that is not itself a struct."""
     for field in schema:
@@ -75,7 +94,8 @@ def leaves(schema: StructType) -> Iterator[tuple[tuple[str, ...], DataType]]:
 def flatten(document: Column, schema: StructType) -> dict[str, Column]:
     """One column per leaf of a declared schema, named by its path joined with ``_``.
 
-    Missing values are null, and a text field of another JSON type reads as its compact JSON text.
+    Missing values are null, and a text field of another JSON type reads as its compact JSON text,
+    with numbers in their shortest form and the keys of an object in order.
     """
     columns: dict[str, Column] = {}
     for path, kind in leaves(schema):

@@ -1,93 +1,106 @@
-"""Land documents without a declared schema, so that new fields of the service become columns."""
+"""Land documents without a declared schema, so that new fields of the service become columns.
+
+In the files a field's column is named ``<field>:<kind>``. Runs that disagree on a type so have
+different columns, which Spark can merge, and the reader folds them into one.
+"""
 
-import re
-import zlib
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NullType, NumericType, StructType
 
 from barolake import files
-from barolake.operators.joins import union_by_name
-from barolake.operators.nested import descend, inferred_schema, leaves
+from barolake.operators.json_walk import typed_cells
+from barolake.schema import empty_table
 from barolake.scratch import staged
-from barolake.session import run_together
-from barolake.weather.documents import parse_responses, read_distinct_responses, succeeded
-from barolake.weather.workspace import Workspace
-
-_RUN = ("endpoint", "run_utc")
-_PLAIN_KEY = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
+from barolake.sources.lake import LakeTable
+from barolake.weather.documents import (
+    HOURS_PATH,
+    has_good_status,
+    read_all_responses,
+    read_distinct_responses,
+)
+from barolake.weather.workspace import RUN_DATE, Workspace
+
+_FIXED = {
+    "endpoint": "string",
+    "run_utc": "timestamp_ntz",
+    "request_id": "bigint",
+    "hour_pos": "int",
+    "other_fields": "map<string,string>",
+}
+# Each kind of column, the narrowest first, with its type and the kinds of value it holds exactly.
+_KINDS = {
+    "boolean": ("boolean", {"boolean"}),
+    "int": ("bigint", {"int"}),
+    "long": ("bigint", {"int", "long"}),
+    "double": ("double", {"int", "double"}),
+    "string": ("string", {"boolean", "int", "long", "double", "string"}),
+}
 
 
 def land_inferred_schema(
-    spark: SparkSession, tables_dir: str, work: Workspace | None = None
+    spark: SparkSession, tables_dir: str, work: Workspace | None = None, max_columns: int = 500
 ) -> DataFrame:
-    """Land each run with one column per field that it holds, and read all runs as one table.
+    """Land new responses with one column per field, and read all that have landed as one table.
 
-    A column is named ``doc__`` plus the field's keys joined with ``__``. Numbers become doubles.
-    Arrays, and fields whose type differs between documents or runs, become text.
+    A history document gives a row per hour. A column is named ``hour`` or ``doc`` plus the field's
+    keys, joined with ``__``, and has the type that most values of this landing fit; arrays are JSON
+    text. Values that do not fit, and fields beyond the ``max_columns`` most frequent, are kept as
+    text in the JSON object ``other_fields``. A field whose type changes between landings is read
+    in the narrowest type that holds all its values exactly.
     """
-    folder = (work or Workspace.fresh(spark)).new_edition("bronze/inferred")
-    parsed = parse_responses(read_distinct_responses(spark, tables_dir)).where(succeeded())
-    documents = parsed.select(*_RUN, "request_id", "document")
-    land_by_layout(documents, _RUN, folder)
-    return union_by_name([documents.drop("document").limit(0), *read_layouts(spark, folder)])
-
-
-def land_by_layout(documents: DataFrame, batch: Sequence[str], folder: str) -> None:
-    """Infer a schema per batch and write the flattened rows, one subfolder per distinct schema."""
-    kept = [name for name in documents.columns if name != "document"]
-    with staged(documents.withColumn("batch_no", F.xxhash64(*batch)), ["batch_no"]) as rows:
-        described = rows.groupBy("batch_no").agg(F.schema_of_variant_agg("document"))
-        batches_by_layout = defaultdict(list)
-        # One schema text per batch is collected.
-        for batch_no, description in described.collect():
-            batches_by_layout[_layout(inferred_schema(description))].append(batch_no)
-
-        def write(layout_no: int, layout: tuple) -> None:
-            fields = [_field(path, kind) for path, kind in layout]
-            of_layout = rows.where(F.col("batch_no").isin(batches_by_layout[layout]))
-            of_layout.select(*kept, *fields).write.parquet(f"{folder}/layout-{layout_no}")
-
-        writes = [partial(write, *numbered) for numbered in enumerate(sorted(batches_by_layout))]
-        run_together(documents.sparkSession, *writes)
-
-
-def read_layouts(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The subfolders as tables that can be stacked: a column whose type differs becomes text."""
-    tables = [spark.read.parquet(f"{folder}/{name}") for name in files.children(spark, folder)]
-    types = defaultdict(set)
-    for table in tables:
-        for name, kind in table.dtypes:
-            types[name].add(kind)
-    return [
-        table.withColumns({c: F.col(c).cast("string") for c in table.columns if len(types[c]) > 1})
-        for table in tables
-    ]
-
-
-def _layout(schema: StructType) -> tuple[tuple[tuple[str, ...], str], ...]:
-    """The path and column type of each field. One that is always null has no type yet."""
-    layout = []
-    for path, kind in leaves(schema):
-        if isinstance(kind, NumericType):
-            layout.append((path, "double"))
-        elif isinstance(kind, BooleanType):
-            layout.append((path, "boolean"))
-        elif not isinstance(kind, NullType):
-            layout.append((path, "string"))
-    return tuple(layout)
-
-
-def _field(path: tuple[str, ...], kind: str) -> Column:
-    """A key that is no plain lower-case word gets a checksum, so two paths never share a name."""
-    parts = [
-        key
-        if _PLAIN_KEY.fullmatch(key)
-        else f"{re.sub('[^a-z0-9]', '', key.lower())}_{zlib.crc32(key.encode()):08x}"
-        for key in path
-    ]
-    return descend(F.col("document"), path, kind).alias("__".join(["doc", *parts]))
+    table = (work or Workspace.fresh(spark)).table("bronze/inferred", _FIXED, [RUN_DATE])
+    landed = table.read_partitions_of(read_all_responses(spark, tables_dir))
+    responses = read_distinct_responses(spark, tables_dir).where(has_good_status())
+    new = responses.join(landed, ["request_id", "endpoint"], "left_anti")
+    bodies = new.select("endpoint", "run_utc", "request_id", "body")
+    with staged(typed_cells(bodies, "body", HOURS_PATH, "hour")) as rows:
+        flat = _to_columns(rows, _infer_kinds(rows, max_columns))
+        dated = flat.withColumn(RUN_DATE.name, F.expr(RUN_DATE.expression))
+        dated.write.mode("append").partitionBy(RUN_DATE.name).parquet(table.path)
+    return _read_as_one(table)
+
+
+def _infer_kinds(rows: DataFrame, max_columns: int) -> dict[str, str]:
+    """The kind of each of the most frequent fields. Only that many rows are collected."""
+    tallies = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS]
+    fields = rows.select(F.inline("cells")).groupBy("name").agg(F.count("*").alias("n"), *tallies)
+    kinds = {}
+    for field in fields.orderBy(F.desc("n"), "name").limit(max_columns).collect():
+        n_fitting = {kind: sum(field[each] for each in held) for kind, (_, held) in _KINDS.items()}
+        n_fitting["string"] = field["string"]
+        kinds[field["name"]] = max(n_fitting, key=n_fitting.get)
+    return kinds
+
+
+def _to_columns(rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    fitting = [f"{name}:{held}" for name, kind in kinds.items() for held in _KINDS[kind][1]]
+
+    def fits(cell: Column) -> Column:
+        return F.concat_ws(":", cell["name"], cell["kind"]).isin(fitting)
+
+    def texts(fit: bool) -> Column:
+        cells = F.filter("cells", lambda cell: fits(cell) == fit)
+        return F.map_from_entries(F.transform(cells, lambda cell: cell.dropFields("kind")))
+
+    fields = [f"{_KINDS[kind][0]}(cells['{c}']) AS `{c}:{kind}`" for c, kind in kinds.items()]
+    sorted_out = rows.withColumns({"cells": texts(fit=True), "other_fields": texts(fit=False)})
+    return sorted_out.selectExpr(*_FIXED, *fields)
+
+
+def _read_as_one(table: LakeTable) -> DataFrame:
+    if not any(name.startswith(RUN_DATE.name) for name in files.children(table.spark, table.path)):
+        return empty_table(table.spark, _FIXED)
+    rows = table.spark.read.option("mergeSchema", True).parquet(table.path)
+    stored_kinds = defaultdict(list)
+    for name, kind in sorted(column.split(":") for column in rows.columns if ":" in column):
+        stored_kinds[name].append(kind)
+    fields = []
+    for name, kinds in stored_kinds.items():
+        common = next(data_type for data_type, held in _KINDS.values() if held.issuperset(kinds))
+        versions = ", ".join(f"{common}(`{name}:{kind}`)" for kind in kinds)
+        fields.append(f"coalesce({versions}) AS `{name}`")
+    others = "nullif(to_json(other_fields), '{}') AS other_fields"
+    return rows.selectExpr("endpoint", "run_utc", "request_id", "hour_pos", *fields, others)

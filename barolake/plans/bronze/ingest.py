@@ -21,10 +21,10 @@ from barolake.weather.documents import (
 from barolake.weather.layers import (
     HISTORY_DATASET,
     append_hours,
-    assign_landing_ids,
     land_hours,
     land_snapshots,
     open_marks,
+    write_numbered_hours,
 )
 from barolake.weather.readings import READING_KEY
 from barolake.weather.rules import HOURLY, Schedule
@@ -55,11 +55,8 @@ def ingest_history_to_bronze(
     work = work or Workspace.fresh(spark)
     before = open_marks(work, tables_dir).get(HISTORY_DATASET)
     after = land_hours(work, read_responses(spark, tables_dir, HISTORY_ENDPOINT), before, schedule)
-    landed = work.bronze_history().read()
-    return landed.where(
-        (F.col("update_date") >= before.value.date())
-        & (F.col("mark_before") == time_literal(before.value))
-    ).select(
+    landed = work.bronze_history().read_since(before.value.date())
+    return landed.where(F.col("mark_before") == time_literal(before.value)).select(
         *HOUR_ID, *_HOUR_COLUMNS, "condition_text", time_literal(after.value).alias("new_mark")
     )
 
@@ -78,7 +75,6 @@ def extend_bronze_history(
     mark = open_marks(work, tables_dir).get(HISTORY_DATASET)
     work.bronze_history().create_if_absent(read_table(spark, tables_dir, "bronze_history"))
     land_hours(work, read_responses(spark, tables_dir, HISTORY_ENDPOINT), mark, schedule)
-    assign_landing_ids(work)
     return read_table(spark, work.tables_dir, "bronze_history")
 
 
@@ -135,7 +131,8 @@ def replace_hour_partitions(
     bronze = work.bronze_history().create_if_absent(read_table(spark, tables_dir, "bronze_history"))
     hours = window_hours(read_responses(spark, tables_dir, HISTORY_ENDPOINT), schedule)
     with staged(bronze.conform(hours).dropDuplicates(list(HOUR_ID))) as slices:
-        bronze.replace_partitions(last_batch_per_key(slices, BRONZE_HOUR_FOLDERS, "run_utc"))
+        of_last_runs = last_batch_per_key(slices, BRONZE_HOUR_FOLDERS, "run_utc")
+        write_numbered_hours(work, of_last_runs, bronze.replace_partitions)
     return bronze.read().select(*_origin(), *_HOUR_COLUMNS)
 
 

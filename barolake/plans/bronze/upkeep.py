@@ -1,19 +1,24 @@
-"""Read and compact the partitioned bronze history."""
+"""Read, compact and archive the partitioned bronze history."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import time_literal
-from barolake.operators.cleaning import any_null
+from barolake.functions.clock import date_of, time_literal
+from barolake.operators.cleaning import any_null, clean_latest
+from barolake.operators.joins import lookup, stack
 from barolake.operators.latest import latest_per_key
+from barolake.scratch import temporary_tables
 from barolake.sources.lake import LakeTable
 from barolake.weather.layers import arrival_order
 from barolake.weather.readings import READING_KEY
+from barolake.weather.rules import HISTORY, HOURLY, Schedule
 from barolake.weather.tables import MEASURES, read_table
 from barolake.weather.workspace import BRONZE_HOUR_FOLDERS, HOUR_DATE, Workspace
 
+ARCHIVED_DATASET = "archived_history"
+
 _COLUMNS = ("landing_id", *READING_KEY, *BRONZE_HOUR_FOLDERS, *MEASURES)
 
 
@@ -44,6 +49,37 @@ def compact_bronze_history(
     return bronze.read().select(*_COLUMNS, "n_merged")
 
 
+def archive_bronze_history(
+    spark: SparkSession,
+    tables_dir: str,
+    work: Workspace | None = None,
+    schedule: Schedule = HOURLY,
+    n_days: int = 7,
+) -> DataFrame:
+    """Move hours of ``n_days`` or more before the last run to the archive; give both folders.
+
+    An hour without a date has that of its run. Each location's newest hour stays however old it is,
+    so silver comes out the same. Rows reach the archive before they leave bronze, and replace their
+    own copies there, so a stop or a rerun loses and doubles none.
+    """
+    work = work or Workspace.fresh(spark)
+    bronze, archive = _stored_history(spark, tables_dir, work), work.archived_history()
+    rows, run_date = bronze.read(), date_of(schedule.local(F.col("run_utc")))
+    # The rows of the last run may themselves be archived, so its date is kept as a mark.
+    mark = work.marks().get_or_earliest(ARCHIVED_DATASET, "run_utc")
+    today = rows.agg(F.greatest(F.max(run_date), date_of(time_literal(mark.value)))).first()[0]
+    work.marks().advance(mark, today)
+
+    is_old = F.datediff(F.lit(today), F.coalesce("update_date", run_date)) >= n_days
+    newest = clean_latest(rows, HISTORY, arrival_order(rows)).select("landing_id")
+    with temporary_tables() as keep:
+        moved = keep(lookup(rows.where(is_old), keep(newest), ["landing_id"], "left_anti")).rows
+        archive.replace_keys(moved, ["landing_id"])
+        bronze.remove_keys(moved, ["landing_id"])
+    both = stack({"bronze": bronze.read(), "archive": archive.read()}, label="stored_in")
+    return both.select(*dict.fromkeys(["landing_id", "stored_in", "run_utc", *_COLUMNS]))
+
+
 def merge_versions(hours: DataFrame) -> DataFrame:
     """Keep the last arrival of each reading. Rows without a name or time only lose their copies."""
     order = arrival_order(hours)

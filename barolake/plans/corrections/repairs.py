@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import date_of, plus_hours
+from barolake.functions.clock import date_of
 from barolake.operators.cleaning import drop_null_keys
 from barolake.operators.joins import lookup
 from barolake.operators.latest import first_per_key, latest_per_key
@@ -32,9 +32,9 @@ def plan_gap_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     entries = latest_per_key(resolved, ["location_name"], ["request_id"])
     days = (
-        _missing_hours(spark, tables_dir)
-        .groupBy("location_name", date_of(F.col("hour_time")).alias("dt"))
-        .agg(F.count("*").alias("n_missing_hours"))
+        _gaps_by_date(spark, tables_dir)
+        .groupBy("location_name", "dt")
+        .agg(F.sum(F.col("last_hour") - F.col("first_hour") + 1).alias("n_missing_hours"))
     )
     return days.join(entries, "location_name", "left").select(*days.columns, "location_id", "q")
 
@@ -42,19 +42,29 @@ def plan_gap_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fill_gaps_from_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each missing hour, the temperature of the nearest stand-in location that has one."""
     known = read_clock_hours(spark, tables_dir, "temp_c").where(is_plausible("temp_c"))
-    missing, stand_ins, temperatures = run_together(
+    dated = known.withColumn("dt", date_of(F.col("hour_time")))
+    gaps, stand_ins, temperatures = run_together(
         spark,
-        lambda: store(_missing_hours(spark, tables_dir)),
+        lambda: store(_gaps_by_date(spark, tables_dir)),
         lambda: store(nearest_locations(spark, tables_dir).drop("rank_no")),
-        lambda: store(known.withColumnRenamed("location_name", "neighbour_name")),
+        lambda: store(dated.withColumnRenamed("location_name", "neighbour_name")),
+    )
+    asked = lookup(gaps.rows, stand_ins, ["location_name"], "inner")
+    offers = (
+        lookup(asked, temperatures, ["neighbour_name", "dt"], "inner")
+        .where(F.hour("hour_time").between(F.col("first_hour"), F.col("last_hour")))
+        .select(*READING_KEY, "neighbour_name", "distance_m", "temp_c")
     )
-    asked = lookup(missing.rows, stand_ins, ["location_name"], "inner")
-    offers = lookup(asked, temperatures, ["neighbour_name", "hour_time"], "inner")
     return first_per_key(offers, READING_KEY, ["distance_m", "neighbour_name"], 1).drop("rank_no")
 
 
-def _missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gaps = history_gaps(spark, tables_dir)
-    steps = gaps.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_hours") - 1)))
-    hour = plus_hours(F.col("gap_start"), F.col("step"))
-    return steps.select("location_name", hour.alias("hour_time"))
+def _gaps_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``first_hour`` and ``last_hour`` that each gap takes of each date ``dt`` it touches."""
+    start, end, day = F.col("gap_start"), F.col("gap_end"), F.col("day_no")
+    days = F.explode(F.sequence(F.lit(0), F.col("n_dates").cast("int") - 1))
+    return history_gaps(spark, tables_dir).withColumn("day_no", days).select(
+        "location_name",
+        (date_of(start) + day).alias("dt"),
+        F.when(day == 0, F.hour(start)).otherwise(0).alias("first_hour"),
+        F.when(day == F.col("n_dates") - 1, F.hour(end)).otherwise(23).alias("last_hour"),
+    )

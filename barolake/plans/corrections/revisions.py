@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import HOUR, whole_units
+from barolake.functions.clock import HOUR, hour_start, whole_units
 from barolake.operators.cleaning import drop_null_keys
 from barolake.operators.latest import latest_per_key
-from barolake.weather.documents import HISTORY_ENDPOINT, HOUR_ID, day_hours, read_responses
-from barolake.weather.readings import READING_KEY, latest_readings, read_readings
-from barolake.weather.rules import HOURLY, Schedule, is_plausible
-from barolake.weather.tables import MEASURES, read_table
+from barolake.weather.documents import (
+    CURRENT_ENDPOINT,
+    HISTORY_ENDPOINT,
+    HOUR_ID,
+    day_hours,
+    read_responses,
+    snapshots,
+)
+from barolake.weather.readings import READING_KEY
+from barolake.weather.rules import HOURLY, Schedule, plausible
+from barolake.weather.tables import MEASURES
 
 
 def hour_revisions_by_lead(
@@ -42,22 +49,43 @@ def hour_revisions_by_lead(
 
 
 def compare_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per location, how far the temperatures of its snapshots lie from its readings of that time.
+    """Per search, the places that the two endpoints resolve it to and how their weather differs.
 
-    Both come from one service, so a steady difference suggests that the endpoints resolve the
-    location to different places.
+    The last named answers of each run are compared, the snapshot with the hour in which it was
+    refreshed. There is a row for each pair of names that a search has had. A steady difference
+    under one name suggests two places that share it.
     """
-    like_history = read_table(spark, tables_dir, "bronze_current").withColumnsRenamed(
-        {"current_last_updated": "hour_time", "current_temp_c": "temp_c"}
+    visit = ["location_id", "run_utc"]
+
+    def side(rows: DataFrame, name: str, time: str, temperature: str, *order: str) -> DataFrame:
+        named = drop_null_keys(rows, ["location_name"])
+        return named.withColumn("temp_c", F.col(temperature)).select(
+            *visit,
+            *order,
+            F.col("location_name").alias(f"{name}_name"),
+            hour_start(F.col(time)).alias(f"{name}_hour"),
+            plausible("temp_c").alias(f"{name}_c"),
+        )
+
+    current = snapshots(read_responses(spark, tables_dir, CURRENT_ENDPOINT))
+    current = side(current, "current", "current_last_updated", "current_temp_c", "request_id")
+    history = day_hours(read_responses(spark, tables_dir, HISTORY_ENDPOINT))
+    history = side(history, "history", "hour_time", "temp_c", *HOUR_ID)
+    # However often a request was repeated, each side is down to one row per run and hour.
+    paired = latest_per_key(history, [*visit, "history_hour"], HOUR_ID).join(
+        latest_per_key(current, visit, ["request_id"]).drop("request_id"), visit
     )
-    snapshots = latest_readings(like_history, "temp_c").where(is_plausible("temp_c"))
-    readings = read_readings(spark, tables_dir, "temp_c").where(is_plausible("temp_c"))
-    # Each side is down to one row per key and already partitioned by it.
-    pairs = snapshots.withColumnRenamed("temp_c", "snapshot_c").join(readings, list(READING_KEY))
-    difference = F.col("snapshot_c") - F.col("temp_c")
-    return pairs.groupBy("location_name").agg(
-        F.count("*").alias("n_pairs"),
-        F.avg(difference).alias("mean_difference_c"),
-        F.avg(F.abs(difference)).alias("mean_abs_difference_c"),
-        F.max(F.abs(difference)).alias("max_abs_difference_c"),
+    same_hour = F.coalesce(F.col("current_hour") == F.col("history_hour"), F.lit(False))
+    difference = F.when(same_hour, F.col("current_c") - F.col("history_c"))
+    same_name = (F.col("current_name") == F.col("history_name")).alias("is_same_name")
+    return (
+        latest_per_key(paired, visit, [same_hour, *HOUR_ID])
+        .groupBy("location_id", "current_name", "history_name", same_name)
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.count(difference).alias("n_pairs"),
+            F.avg(difference).alias("mean_difference_c"),
+            F.avg(F.abs(difference)).alias("mean_abs_difference_c"),
+            F.max(F.abs(difference)).alias("max_abs_difference_c"),
+        )
     )

@@ -36,7 +36,7 @@ items AS (
             SELECT *,
                    CASE WHEN endpoint = 'history.json'
                         THEN json_extract(document, '$.forecast.forecastday[0].hour[*]')
-                        WHEN json_type(document, '$.current') <> 'NULL'
+                        WHEN (document -> '$.current')::VARCHAR NOT IN ('null', '[]')
                         THEN [json_extract(document, '$.current')] END AS listed
             FROM responses
         )

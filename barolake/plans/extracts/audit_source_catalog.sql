@@ -23,7 +23,14 @@ SELECT table_name, column_name,
        count(cells.column_name) FILTER (
            cell IS NULL AND NOT is_nullable
            OR length(cell) > TRY_CAST(regexp_extract(sql_type, 'VARCHAR\((\d+)\)', 1) AS INTEGER)
-       ) AS n_violations
+           OR cell IS NOT NULL AND CASE sql_type
+               WHEN 'INTEGER' THEN TRY_CAST(cell AS INTEGER) IS NULL OR cell ~ '.*\.\d*[1-9].*'
+               WHEN 'BIGINT' THEN TRY_CAST(cell AS BIGINT) IS NULL OR cell ~ '.*\.\d*[1-9].*'
+               WHEN 'DOUBLE PRECISION' THEN TRY_CAST(cell AS DOUBLE) IS NULL
+               WHEN 'TIMESTAMP' THEN TRY_CAST(cell AS TIMESTAMP) IS NULL END
+       ) AS n_violations,
+       -- This takes a primary key to be one column.
+       if(bool_or(is_primary_key), count(cell) - count(DISTINCT cell), 0) AS n_repeated_keys
 FROM present
 FULL JOIN source_catalog USING (table_name, column_name)
 LEFT JOIN cells USING (table_name, column_name)

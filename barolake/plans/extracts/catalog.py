@@ -14,6 +14,17 @@ _REPORT = {
     "status": "string",
     "n_values": "bigint",
     "n_violations": "bigint",
+    "n_repeated_keys": "bigint",
+}
+# The SQL types whose values are checked, by the Spark type that holds the same ones.
+_SQL_NAMES = {
+    "smallint": ("SMALLINT", "INT2", "SMALLSERIAL"),
+    "int": ("INTEGER", "INT", "INT4", "SERIAL"),
+    "bigint": ("BIGINT", "INT8", "BIGSERIAL"),
+    "double": ("DOUBLE PRECISION", "DOUBLE", "FLOAT", "FLOAT4", "FLOAT8", "REAL", "NUMERIC"),
+    "boolean": ("BOOLEAN", "BOOL"),
+    "date": ("DATE",),
+    "timestamp_ntz": ("TIMESTAMP",),
 }
 
 
@@ -22,8 +33,10 @@ def audit_source_catalog(
 ) -> DataFrame:
     """Where the catalog is out of date, and how many values an extract would miss or misdescribe.
 
-    A column is ``listed``, ``unlisted`` (extracts leave it out) or ``gone`` from its table.
-    Violations are nulls in a required column and text beyond the declared length.
+    A column is ``listed``, ``unlisted`` (extracts leave it out) or ``gone``, alone or with its
+    whole table. Violations are nulls in a required column, text beyond the declared length and
+    values that the declared type cannot hold. ``n_repeated_keys``, given for the columns of a
+    primary key, counts the rows whose key an earlier row has.
     """
     source = source or ParquetDump(tables_dir)
     listings: dict[str, dict[str, Row]] = {}
@@ -32,12 +45,24 @@ def audit_source_catalog(
         listings.setdefault(entry.table_name, {})[entry.column_name] = entry
     audits = {}
     for table, listed in listings.items():
-        key = next((name for name, entry in listed.items() if entry.is_primary_key), None)
-        audits[table] = _audit(source.read(spark, table, key), listed)
+        key = [name for name, entry in listed.items() if entry.is_primary_key]
+        audits[table] = _audit(_read_if_present(spark, source, table, key), listed, key)
     return stack(audits, label="table_name") if audits else empty_table(spark, _REPORT)
 
 
-def _audit(rows: DataFrame, listed: dict[str, Row]) -> DataFrame:
+def _read_if_present(
+    spark: SparkSession, source: TableSource, table: str, key: list[str]
+) -> DataFrame:
+    if not source.has_table(spark, table):
+        return spark.range(0).drop("id")
+    rows = source.read(spark, table)
+    return source.read(spark, table, key[0]) if key and key[0] in rows.columns else rows
+
+
+def _audit(rows: DataFrame, listed: dict[str, Row], key: list[str]) -> DataFrame:
+    has_key = bool(key) and set(key) <= set(rows.columns)
+    n_repeated = F.count("*") - F.count_distinct(F.struct(*key)) if has_key else F.lit(0)
+
     def finding(name: str) -> Column:
         if name not in rows.columns:
             status, n_values, n_violations = "gone", F.lit(0), F.lit(0)
@@ -51,6 +76,7 @@ def _audit(rows: DataFrame, listed: dict[str, Row]) -> DataFrame:
             F.lit(status).alias("status"),
             n_values.cast("bigint").alias("n_values"),
             n_violations.cast("bigint").alias("n_violations"),
+            (n_repeated if name in key else F.lit(0)).cast("bigint").alias("n_repeated_keys"),
         )
 
     findings = F.array(*map(finding, dict.fromkeys([*rows.columns, *listed])))
@@ -60,4 +86,14 @@ def _audit(rows: DataFrame, listed: dict[str, Row]) -> DataFrame:
 def _violates(entry: Row) -> Column:
     value, limit = F.col(entry.column_name), text_limit(entry.sql_type)
     too_long = F.lit(False) if limit is None else F.length(value) > limit
-    return too_long | (value.isNull() & F.lit(not entry.is_nullable))
+    is_missing = value.isNull() & F.lit(not entry.is_nullable)
+    return is_missing | too_long | _breaks_type(value, entry.sql_type)
+
+
+def _breaks_type(value: Column, sql_type: str) -> Column:
+    for data_type, names in _SQL_NAMES.items():
+        if sql_type.upper() in names:
+            # As text, a value of any type can be tried, and a fraction does not pass as an integer.
+            text = F.regexp_replace(value.cast("string"), r"\.0+$", "")
+            return value.isNotNull() & text.try_cast(data_type).isNull()
+    return F.lit(False)

@@ -1,7 +1,9 @@
 """Decide what to ask the service, ask it, and land the answers."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,18 +85,30 @@ def fetch_run(
     schedule: Schedule = HOURLY,
 ) -> DataFrame:
     """Send the requests of one run under new request ids, and report what became of each."""
-    last_id = read_landed(work).agg(F.coalesce(F.max("request_id"), F.lit(0))).first()[0]
+    note = work.last_id("requests")
+    last_id = note.get(partial(read_landed, work), "request_id")
     planned = requests_for(locations, [run_utc], schedule)
     requests = number_rows(planned, ["location_id", "request_no"], "request_id", last_id + 1)
-    land_answers(work, requests, service)
-    return fetch_report(read_landed(work).where(F.col("request_id") > last_id))
+    with note.moving_to(last_id + requests.count()):
+        land_answers(work, requests, service)
+    return fetch_report(read_landed(work, requests).where(F.col("request_id") > last_id))
 
 
 def land_answers(work: Workspace, requests: DataFrame, service: Service) -> None:
-    """Send those of the distinct ``requests`` that have no landed answer, and land what comes."""
-    answered = read_landed(work).select("endpoint", "request_id")
-    owed = requests.join(answered, answered.columns, "left_anti")
-    with staged(fetch(owed, service)) as answers:
+    """Send those of the distinct ``requests`` that have no landed answer, and land what comes.
+
+    They go in waves that each land before the next, so a stop or a lost task repeats few calls.
+    """
+    answered = read_landed(work, requests).select("endpoint", "request_id")
+    with staged(requests.join(answered, answered.columns, "left_anti")) as owed:
+        n_waves = math.ceil(owed.count() / service.requests_per_wave)
+        for wave in range(n_waves):
+            in_wave = F.pmod(F.xxhash64("request_id"), F.lit(n_waves)) == wave
+            _land_wave(work, owed.where(in_wave), service)
+
+
+def _land_wave(work: Workspace, requests: DataFrame, service: Service) -> None:
+    with staged(fetch(requests, service)) as answers:
 
         def land(endpoint: str) -> None:
             of_endpoint = answers.where(F.col("endpoint") == endpoint)
@@ -103,9 +117,13 @@ def land_answers(work: Workspace, requests: DataFrame, service: Service) -> None
         run_together(work.spark, lambda: land(CURRENT_ENDPOINT), lambda: land(HISTORY_ENDPOINT))
 
 
-def read_landed(work: Workspace) -> DataFrame:
-    """All landed answers, with their ``endpoint``."""
-    tables = {endpoint: work.landing(table).read() for endpoint, table in RESPONSE_TABLES.items()}
+def read_landed(work: Workspace, near: DataFrame | None = None) -> DataFrame:
+    """The landed answers with their ``endpoint``: all, or those of the run dates of ``near``."""
+    landings = {endpoint: work.landing(table) for endpoint, table in RESPONSE_TABLES.items()}
+    tables = {
+        endpoint: landing.read() if near is None else landing.read_partitions_of(near)
+        for endpoint, landing in landings.items()
+    }
     return stack(tables, label="endpoint")
 
 

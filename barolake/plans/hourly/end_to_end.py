@@ -1,32 +1,31 @@
 """From landed responses to bronze, silver and the warehouse."""
 
-from datetime import date
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import time_literal
 from barolake.operators.cleaning import DatasetSpec, conform
 from barolake.operators.joins import stack
-from barolake.operators.latest import latest_per_key
 from barolake.operators.profile import column_profile
 from barolake.plans.fetching.requests import fetch_live_service
+from barolake.scratch import staged
 from barolake.session import run_together
 from barolake.sources.marks import Mark
 from barolake.sources.service import Service
 from barolake.weather.documents import RESPONSE_TABLES, read_responses
 from barolake.weather.layers import (
     HISTORY_DATASET,
-    assign_landing_ids,
     land_hours,
     land_snapshots,
     latest_clean,
     open_marks,
+    refresh_latest_readings,
     write_silver_current,
-    write_silver_history,
 )
 from barolake.weather.rules import CURRENT, HISTORY, HOURLY, Schedule
-from barolake.weather.workspace import RUN_DATE, Workspace
+from barolake.weather.workspace import Workspace
 
 PUBLISHED_DATASET = "published_history"
 
@@ -60,11 +59,11 @@ def weather_run_live(
     fetch_live_service(spark, tables_dir, service, work, schedule)
     # This also takes in the answers of earlier runs that stopped before they moved the mark.
     since = schedule.first_run_reaching(mark.value)
-    waiting = (F.col(RUN_DATE.name) >= since.date()) & (F.col("run_utc") >= time_literal(since))
-    current, history = (work.landing(table).read(waiting) for table in RESPONSE_TABLES.values())
-    board = run_hourly(work, current, history, mark, schedule)
-    assign_landing_ids(work)
-    return board
+    current, history = (
+        work.landing(table).read_since(since.date()).where(F.col("run_utc") >= time_literal(since))
+        for table in RESPONSE_TABLES.values()
+    )
+    return run_hourly(work, current, history, mark, schedule)
 
 
 def run_hourly(
@@ -102,33 +101,27 @@ def _run_history(
         lambda: land_hours(work, responses, mark, schedule),
         lambda: marks.get_or_earliest(PUBLISHED_DATASET, "hour_time"),
     )
-    first_day = time_literal(published.value.date())
+    table = work.bronze_history()
     # Hours without a date can only have come with the start of the lake; the first run takes them.
-    filed_under = F.coalesce("update_date", time_literal(date.min))
-    bronze = work.bronze_history().read(filed_under >= first_day)
-    silver = write_silver_history(work, latest_clean(bronze, HISTORY, then_by=["hour_time"]))
-    is_recent = F.col("obs_date") >= first_day
-    _publish(work, "history", HISTORY, bronze, _newest_hours(silver.where(is_recent)), is_recent)
+    is_first = published.value == datetime.min
+    bronze = table.read() if is_first else table.read_since(published.value.date())
+    with staged(latest_clean(bronze, HISTORY, then_by=["hour_time"])) as latest:
+        readings, *_ = run_together(
+            work.spark,
+            lambda: refresh_latest_readings(work, latest),
+            lambda: work.silver_history().replace_partitions(latest),
+            lambda: _publish(work, "history", HISTORY, bronze, latest),
+        )
     marks.advance(published, landed.value)
-    return _newest_hours(silver)
-
-
-def _newest_hours(silver: DataFrame) -> DataFrame:
-    """Silver also keeps the hours that were the latest in earlier runs."""
-    return latest_per_key(silver, [HISTORY.key], HISTORY.recency)
+    return readings
 
 
 def _publish(
-    work: Workspace,
-    dataset: str,
-    spec: DatasetSpec,
-    bronze: DataFrame,
-    latest: DataFrame,
-    among: Column | None = None,
+    work: Workspace, dataset: str, spec: DatasetSpec, bronze: DataFrame, latest: DataFrame
 ) -> None:
     """Load the rows that the warehouse lacks, read them back and report each stage's counts."""
     table = work.warehouse_table(f"warehouse_{dataset}").create_if_absent()
-    loaded = table.load(table.lacks(latest, spec.identity, among), order=[spec.key])
+    loaded = table.load(table.lacks(latest, spec.identity), order=[spec.key])
     stages = {"bronze": conform(bronze, spec), "silver": latest, "warehouse": loaded}
     counts = stack({stage: column_profile(rows) for stage, rows in stages.items()}, label="stage")
     counts.write.parquet(work.new_edition(f"reports/{dataset}_counts"))

@@ -4,24 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.operators.json_walk import leaf_values, scalar_paths
-from barolake.weather.documents import has_good_status, read_distinct_responses
+from barolake.weather.documents import has_good_status, read_all_responses, read_distinct_responses
 
 
 def flatten_all_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per response and leaf field, with its JSON type and value."""
-    return leaf_values(_bodies(spark, tables_dir, "request_id"), "body")
+    responses = read_distinct_responses(spark, tables_dir).where(has_good_status())
+    return leaf_values(responses.select("endpoint", "request_id", "body"), "body")
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which fields came with which type, in how many documents, and in which span of runs."""
-    fields = scalar_paths(_bodies(spark, tables_dir, "run_utc"), "body")
+    responses = read_all_responses(spark, tables_dir).where(has_good_status())
+    # Copies are counted out after the walk, so that no body is shuffled.
+    fields = scalar_paths(responses.select("endpoint", "request_id", "run_utc", "body"), "body")
     return fields.groupBy("endpoint", "field_path", "json_type").agg(
-        F.count("*").alias("n_documents"),
+        F.count_distinct("request_id").alias("n_documents"),
         F.min("run_utc").alias("first_run_utc"),
         F.max("run_utc").alias("last_run_utc"),
     )
-
-
-def _bodies(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    responses = read_distinct_responses(spark, tables_dir).where(has_good_status())
-    return responses.select("endpoint", *columns, "body")

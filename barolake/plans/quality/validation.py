@@ -31,7 +31,7 @@ def quarantine_responses(
     document = F.col("document")
     is_current = F.col("endpoint") == CURRENT_ENDPOINT
     current = descend(document, ["current"])
-    current_items = F.when(current.isNotNull() & ~F.is_variant_null(current), F.array(current))
+    current_items = F.when(~F.to_json(current).isin("null", "[]"), F.array(current))
     reason = (
         F.when(~succeeded(), F.col("outcome"))
         .when(descend(document, ["location", "name"], "string").isNull(), "no_name")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barolake.sources.lake import LakeTable
+from barolake.sources.lake import LakeTable, View
 from barolake.streaming.landed import append_new_observations, keep_region_windows
 from barolake.streaming.replay import replay
 from barolake.streaming.responses import (
@@ -64,7 +64,7 @@ def _replay(
     spark: SparkSession,
     tables_dir: str,
     work: Workspace | None,
-    maintain: Callable[..., LakeTable],
+    maintain: Callable[..., LakeTable | View],
     *names: str,
 ) -> DataFrame:
     tables = {name: read_table(spark, tables_dir, name) for name in names}

@@ -1,4 +1,4 @@
--- The job numbers the new rows month by month.
+-- The job numbers the new rows from the oldest on.
 WITH candidates AS (
     SELECT location_name, update_date::TIMESTAMP AS obs_date, update_hour AS obs_hour,
            temp_c, pressure_mb, precip_mm, humidity
@@ -10,6 +10,6 @@ WITH candidates AS (
 )
 SELECT location_name, obs_date, obs_hour,
        (SELECT coalesce(max(id), 0) FROM warehouse_history) + row_number() OVER (
-           ORDER BY date_trunc('month', obs_date), location_name, obs_date, obs_hour) AS id,
+           ORDER BY obs_date, obs_hour, location_name) AS id,
        temp_c, pressure_mb, precip_mm, humidity
 FROM candidates ANTI JOIN warehouse_history USING (location_name, obs_date, obs_hour)

@@ -1,12 +1,10 @@
 """Jobs that change the warehouse. An absent table starts as the input table of the same name."""
 
 from collections.abc import Iterator
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import date_of, time_literal
 from barolake.operators.cleaning import DatasetSpec, clean, drop_null_keys
 from barolake.operators.latest import collapse_copies, latest_per_key
 from barolake.scratch import staged, store
@@ -38,43 +36,31 @@ def load_missing_history(
     tables_dir: str,
     work: Workspace | None = None,
     rehearse_restart: bool = True,
+    n_commits: int = 2,
 ) -> DataFrame:
     """Append every bronze reading that the warehouse lacks, and give the appended rows.
 
-    With ``rehearse_restart`` the job first stops after its first commit and starts again from what
-    is stored. The result is the same either way.
+    The rows go in ``n_commits`` equal parts. With ``rehearse_restart`` the job stops after the
+    first and starts again from what is stored. The result is the same either way.
     """
     bronze = read_table(spark, tables_dir, "bronze_history")
     table = _open(spark, tables_dir, work, "warehouse_history")
     last_id = table.last_id()
     if rehearse_restart:
-        next(load_month_by_month(table, bronze), None)
-    for _ in load_month_by_month(table, bronze):
+        next(load_missing(table, bronze, n_commits), None)
+    for _ in load_missing(table, bronze, n_commits):
         pass
     appended = table.read().where(F.col("id") > last_id)
     return appended.select(*dict.fromkeys([*WAREHOUSE_HISTORY.identity, *table.schema]))
 
 
-def load_month_by_month(table: WarehouseTable, bronze: DataFrame) -> Iterator[date]:
-    """Append the readings that a table lacks, one commit per month. Yields each month it loaded.
-
-    A month reads only its own dates, in bronze and in the table.
-    """
-    hour, day = WAREHOUSE_HISTORY.identity, F.col("update_date")
-    filed = drop_null_keys(bronze, BRONZE_HOUR_FOLDERS)
-    # One row per month is collected.
-    months = filed.select(day).distinct().select(F.trunc(day, "month")).distinct().collect()
-    for (month,) in sorted(months):
-        first = time_literal(month)
-        last = F.last_day(date_of(first))
-        of_month = filed.where(day.between(date_of(first), last))
-        cleaned = clean(of_month, WAREHOUSE_HISTORY, keep=["landing_id"])
-        readings = latest_per_key(cleaned, hour, ["landing_id"]).drop("landing_id")
-        with staged(table.lacks(readings, hour, F.col("obs_date").between(first, last))) as missing:
-            if missing.isEmpty():
-                continue
-            table.load(missing, order=hour)
-        yield month
+def load_missing(table: WarehouseTable, bronze: DataFrame, n_commits: int) -> Iterator[int]:
+    """Append the readings that a table lacks, oldest first. Yields after each commit."""
+    hour = WAREHOUSE_HISTORY.identity
+    cleaned = clean(drop_null_keys(bronze, BRONZE_HOUR_FOLDERS), WAREHOUSE_HISTORY, ["landing_id"])
+    readings = latest_per_key(cleaned, hour, ["landing_id"]).drop("landing_id")
+    with staged(table.lacks(readings, hour)) as missing:
+        yield from table.load_in_parts(missing, [*HISTORY.recency, HISTORY.key], n_commits)
 
 
 def dedupe_warehouse_history(
@@ -84,7 +70,7 @@ def dedupe_warehouse_history(
     table = _open(spark, tables_dir, work, "warehouse_history")
     kept = store(collapse_copies(table.read(), "id")).rows
     table.replace(kept)
-    return kept
+    return table.read().join(kept.select("id", "n_copies"), "id", "left")
 
 
 def _open(

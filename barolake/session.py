@@ -14,19 +14,13 @@ SESSION_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Staged documents are read back whole, so splitting them into columns only costs time.
     "spark.sql.variant.inferShreddingSchema": "false",
-    # An increment is small in bytes but spans many folders, so it should not end up in one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    # A cached batch gets as many partitions as its size calls for, like any other result.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Readings and JSON compress so well that a few megabytes of a file are worth a task.
-    "spark.sql.files.openCostInBytes": str(512 * 2**10),
 }
 
 _STEPS_AT_ONCE = 8
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set each of ``SESSION_DEFAULTS`` that the owner of the session has left unset."""
+    """Set how JSON is parsed and stored, unless the owner of the session has chosen otherwise."""
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,7 +1,9 @@
 """The settings of a deployment, read from an INI file. Every section and most keys are optional."""
 
+import re
+from collections.abc import Mapping
 from configparser import ConfigParser, SectionProxy
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -19,6 +21,12 @@ def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def _table_name(text: str) -> str:
+    if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", text):
+        raise ValueError(f"expected table or schema.table, not {text!r}")
+    return text
+
+
 _DATABASE_KEYS = {"url": str, "user": str, "password": str, "connections": int, "batch_size": int}
 _KEYS = {
     "lake": {"root": str, "n_buckets": int},
@@ -30,13 +38,21 @@ _KEYS = {
         "calls_per_second": float,
         "attempts": int,
         "retry_wait": float,
+        "requests_per_wave": int,
     },
     "warehouse": _DATABASE_KEYS,
+    "targets": {"warehouse_current": _table_name, "warehouse_history": _table_name},
     "source": _DATABASE_KEYS,
     "schedule": {"utc_offset": _minutes, "lag": _minutes, "width": _minutes},
 }
 _REQUIRED_KEYS = {"service": {"base_url", "token"}, "warehouse": {"url"}, "source": {"url"}}
-_PARTS = {"service": Service, "warehouse": Database, "source": Database, "schedule": Schedule}
+_PARTS = {
+    "service": Service,
+    "warehouse": Database,
+    "targets": dict,
+    "source": Database,
+    "schedule": Schedule,
+}
 
 
 @dataclass(frozen=True)
@@ -47,12 +63,14 @@ class Settings:
     n_buckets: int = DEFAULT_BUCKETS
     service: Service | None = None
     warehouse: Database | None = None
+    targets: Mapping[str, str] = field(default_factory=dict)
     source: Database | None = None
     schedule: Schedule = HOURLY
 
     def workspace(self, spark: SparkSession) -> Workspace:
         """The workspace that these settings describe; without a root it is a fresh one."""
-        return Workspace(spark, self.root or new_folder(spark), self.warehouse, self.n_buckets)
+        root = self.root or new_folder(spark)
+        return Workspace(spark, root, self.warehouse, self.n_buckets, self.targets)
 
 
 def read_settings(path: Path) -> Settings:

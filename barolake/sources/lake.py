@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +13,17 @@ from barolake.operators.latest import latest_per_key
 from barolake.operators.merging import replace_groups, with_new_keys
 from barolake.schema import Schema, ddl, empty_table
 from barolake.scratch import unique_name
+from barolake.session import run_together
 
 DEFAULT_BUCKETS = 16
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = "-whole"
+_JOURNAL = "_journal"
+
+
+class UnfinishedWrite(RuntimeError):
+    """A write to a table is under way or was stopped, so rows may be missing."""
 
 
 @dataclass(frozen=True)
@@ -27,11 +35,23 @@ class Level:
     expression: str
 
 
+@dataclass(frozen=True)
+class View:
+    """Rows that are derived from lake tables each time they are read."""
+
+    read: Callable[[], DataFrame]
+
+
 def by_date(time_column: str) -> Level:
     """The calendar date of a time column."""
     return Level(f"{time_column}_date", "date", f"CAST({time_column} AS date)")
 
 
+def by_hour(time_column: str) -> list[Level]:
+    """The calendar date of a time column and, below it, the hour of the day."""
+    return [by_date(time_column), Level(f"{time_column}_hour", "int", f"hour({time_column})")]
+
+
 def by_bucket(column: str, n_buckets: int = DEFAULT_BUCKETS) -> Level:
     """A fixed number of folders, chosen by a hash of the column.
 
@@ -41,6 +61,26 @@ def by_bucket(column: str, n_buckets: int = DEFAULT_BUCKETS) -> Level:
     return Level(f"bucket_of_{n_buckets}", "int", f"int(pmod(xxhash64({column}), {n_buckets}))")
 
 
+def require_whole(spark: SparkSession, path: str) -> None:
+    """Raise :class:`UnfinishedWrite` rather than let a reader see a part of a table."""
+    if _is_half_seeded(spark, path) or _open_entries(spark, path):
+        raise UnfinishedWrite(f"{path} is half written; run the job that writes it again")
+
+
+def _is_half_seeded(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/_SEEDING") and not files.exists(spark, f"{path}/_SEEDED")
+
+
+def _is_marked_whole(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
+def _open_entries(spark: SparkSession, path: str) -> list[str]:
+    entries = [f"{path}/{_JOURNAL}/{name}" for name in files.children(spark, f"{path}/{_JOURNAL}")]
+    written = [entry for entry in entries if _is_marked_whole(spark, f"{entry}/rows")]
+    return [entry for entry in written if not files.exists(spark, f"{entry}/_APPLIED")]
+
+
 class LakeTable:
     """A Parquet folder that is changed partition by partition.
 
@@ -48,9 +88,10 @@ class LakeTable:
     ``skip_by`` are kept inside the files, where a filter on them skips row groups; Spark does not
     do that for a filter on a ``timestamp_ntz``.
 
-    Spark replaces a partition by deleting it and moving the new one in, so rows that exist nowhere
-    else are first written to a journal inside the folder. After a stop, the next write completes
-    that rewrite.
+    Spark replaces a partition by deleting it and moving the new one in, so rows that replace stored
+    ones are first written to a journal inside the folder. After a stop, reading raises an error
+    until the next write has completed that rewrite. A table that was written with other levels,
+    such as another number of buckets, is filed anew by the next write.
     """
 
     def __init__(
@@ -67,7 +108,6 @@ class LakeTable:
         self._levels = [Level(p, schema[p], p) if isinstance(p, str) else p for p in partition_by]
         self._level_names = [level.name for level in self._levels]
         self._derived = [*skip_by, *self._levels]
-        self._journal = f"{path}/_journal"
         for level in self._levels:
             if not level.data_type.endswith(("date", "int")):
                 raise ValueError(f"{level.name} cannot name folders; use by_bucket or by_date")
@@ -77,10 +117,19 @@ class LakeTable:
 
         ``where`` may also name derived levels, to skip folders or row groups.
         """
+        require_whole(self.spark, self.path)
         return self._read_folders([] if self._is_new() else [self.path], where)
 
+    def read_since(self, day: date) -> DataFrame:
+        """The rows that are filed under ``day`` or a later date. No other folder is listed."""
+        require_whole(self.spark, self.path)
+        level = self._level_names[0]
+        dated = [name for name in self._visible(self.path) if not name.endswith(_NULL_FOLDER)]
+        return self._read_folders([f"{self.path}/{n}" for n in dated if n >= f"{level}={day}"])
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into. No other folder is listed."""
+        require_whole(self.spark, self.path)
         return self._read_folders(self._stored_folders_of(rows))
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -90,15 +139,18 @@ class LakeTable:
         return rows.selectExpr(*casts)
 
     def create_if_absent(self, rows: DataFrame) -> "LakeTable":
-        """Start the table with ``rows`` unless it has been written before."""
+        """Start the table with ``rows`` unless a write to it has been completed before."""
         self.recover()
-        if self._is_new():
-            self._writer(rows).mode("append").parquet(self.path)
+        is_filled = not self._is_new() and _is_marked_whole(self.spark, self.path)
+        if not is_filled or _is_half_seeded(self.spark, self.path):
+            files.touch(self.spark, f"{self.path}/_SEEDING")
+            self._overwrite(rows)
+            files.touch(self.spark, f"{self.path}/_SEEDED")
         return self
 
     def append(self, rows: DataFrame) -> None:
         """Append an increment. As that spans few dates, a table by date takes it unshuffled."""
-        self.recover()
+        self._prepare()
         is_finer = any(level.data_type != "date" for level in self._levels)
         self._writer(rows, rebalance=is_finer).mode("append").parquet(self.path)
 
@@ -107,20 +159,23 @@ class LakeTable:
 
         ``rows`` is read twice; stage it first if it is costly.
         """
-        self.recover()
+        self.append(self.missing(rows, keys))
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that :meth:`append_missing` would append."""
+        self._prepare()
         rows = self.conform(rows)
-        self.append(with_new_keys(rows, self.read_partitions_of(rows), keys))
+        return with_new_keys(rows, self._read_folders(self._stored_folders_of(rows)), keys)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others."""
-        self.recover()
-        self._overwrite(rows)
+        self.merge(self.conform(rows), lambda stored, new: new)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(their rows, changes)``."""
-        self.recover()
+        self._prepare()
         if self._is_new():
             self._overwrite(combine(self.read(), changes))
             return
@@ -134,7 +189,7 @@ class LakeTable:
 
     def replace_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows of each key that ``rows`` hold, and leave the other keys."""
-        self.recover()
+        self._prepare()
         if self._is_new():
             self._overwrite(rows)
         else:
@@ -147,6 +202,13 @@ class LakeTable:
             lambda stored, batch: latest_per_key(stored.unionByName(batch), keys, order),
         )
 
+    def remove_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Take the keys of ``rows``, which are read twice, out of the partitions they fall into."""
+        self._prepare()
+        if folders := self._stored_folders_of(rows):
+            rest = self._read_folders(folders).join(rows.select(*keys), list(keys), "left_anti")
+            self._overwrite_through_journal(rest, may_empty=folders)
+
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the whole content by ``transform(all rows)``."""
         self.recover()
@@ -154,32 +216,49 @@ class LakeTable:
 
     def recover(self) -> None:
         """Complete a rewrite that was stopped half-way. Every write does this first."""
-        for name in files.children(self.spark, self._journal):
-            content = files.children(self.spark, f"{self._journal}/{name}")
-            if "_SUCCESS" in content and "_APPLIED" not in content:
-                self._apply(f"{self._journal}/{name}")
+        for entry in _open_entries(self.spark, self.path):
+            self._apply(entry)
+
+    def _prepare(self) -> None:
+        self.recover()
+        require_whole(self.spark, self.path)
+        if self._levels and any(map(self._visible, self._foreign_folders())):
+            self.rewrite(lambda rows: rows)
 
-    def _overwrite_through_journal(self, rows: DataFrame, suffix: str = "") -> None:
+    def _overwrite_through_journal(
+        self, rows: DataFrame, suffix: str = "", may_empty: Sequence[str] = ()
+    ) -> None:
+        """The entry is filed like the table, so applying it is a copy without a shuffle."""
         self._require_partitions()
-        own_entry = f"{self._journal}/{unique_name()}{suffix}"
-        self.conform(rows).write.parquet(own_entry)
+        own_entry = f"{self.path}/{_JOURNAL}/{unique_name()}{suffix}"
+        for folder in may_empty:
+            files.touch(self.spark, f"{own_entry}/scope{folder.removeprefix(self.path)}")
+        self._writer(rows).parquet(f"{own_entry}/rows")
+        files.touch(self.spark, f"{own_entry}/rows/_SUCCESS")
         self._apply(own_entry)
         file_system, location = files.locate(self.spark, own_entry)
         file_system.delete(location, True)
 
     def _apply(self, entry: str) -> None:
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(entry)
-        self._overwrite(rows)
-        if entry.endswith(_WHOLE_TABLE):
-            nothing = empty_table(self.spark, self.schema).drop(*self._level_names)
-            for vacated in set(self._all_folders()) - set(self._folders_of(rows)):
-                nothing.write.mode("overwrite").parquet(vacated)
+        written = f"{entry}/rows"
+        self._overwrite(self._read_folders([written], base=written), rebalance=False)
+        is_whole = entry.endswith(_WHOLE_TABLE)
+        scope = set(self._partitions_in(self.path if is_whole else f"{entry}/scope"))
+        unfilled = scope and scope - set(self._partitions_in(written))
+        vacated = [self.path + partition for partition in unfilled]
+        vacated += self._foreign_folders() if is_whole else []
+        run_together(self.spark, *(partial(self._overwrite_with_nothing, each) for each in vacated))
         files.touch(self.spark, f"{entry}/_APPLIED")
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         self._require_partitions()
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
+        files.touch(self.spark, f"{self.path}/_SUCCESS")
+
+    def _overwrite_with_nothing(self, partition: str) -> None:
+        writer = self._writer(empty_table(self.spark, self.schema), rebalance=False)
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(partition)
 
     def _require_partitions(self) -> None:
         if not self._levels:
@@ -193,11 +272,14 @@ class LakeTable:
             placed = placed.hint("rebalance", *self._level_names)
         return placed.write.partitionBy(*self._level_names)
 
-    def _read_folders(self, folders: Sequence[str], where: Column | None = None) -> DataFrame:
+    def _read_folders(
+        self, folders: Sequence[str], where: Column | None = None, base: str | None = None
+    ) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
         on_disk = {**self.schema, **{level.name: level.data_type for level in self._derived}}
-        rows = self.spark.read.schema(ddl(on_disk)).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(ddl(on_disk)).option("basePath", base or self.path)
+        rows = reader.parquet(*folders)
         return (rows if where is None else rows.where(where)).select(*self.schema)
 
     def _stored_folders_of(self, rows: DataFrame) -> list[str]:
@@ -214,16 +296,25 @@ class LakeTable:
         names = values.distinct().selectExpr(*parts).collect()
         return ["/".join([self.path, *row]) for row in names]
 
-    def _all_folders(self) -> list[str]:
-        folders = [self.path]
+    def _partitions_in(self, root: str) -> list[str]:
+        """The partitions under a folder, each as the end of its path."""
+        partitions = [""]
         for name in self._level_names:
-            folders = [
+            partitions = [
                 f"{parent}/{child}"
-                for parent in folders
-                for child in files.children(self.spark, parent)
+                for parent in partitions
+                for child in files.children(self.spark, root + parent)
                 if child.startswith(f"{name}=")
             ]
-        return folders
+        return partitions
+
+    def _foreign_folders(self) -> list[str]:
+        """The partitions that were written under another first level."""
+        names = [name for name in self._visible(self.path) if "=" in name]
+        return [f"{self.path}/{n}" for n in names if not n.startswith(f"{self._level_names[0]}=")]
+
+    def _visible(self, folder: str) -> list[str]:
+        return [name for name in files.children(self.spark, folder) if name[0] not in "_."]
 
     def _is_new(self) -> bool:
-        return all(name.startswith(("_", ".")) for name in files.children(self.spark, self.path))
+        return not self._visible(self.path)

@@ -1,13 +1,11 @@
 """Send a table of requests to the weather service from the executors."""
 
+import http.client
 import sys
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -38,20 +36,30 @@ class Call:
 
 
 Transport = Callable[[Call], tuple[int, str | None]]
-"""Gives the status and body of a call, or raises ``OSError`` if there is no connection."""
+"""Gives the status and body of a call. Any exception counts as a call without a connection."""
 
 
-def http_get(call: Call) -> tuple[int, str]:
-    """The transport that uses the network."""
-    request = urllib.request.Request(f"{call.url}?{urllib.parse.urlencode(call.params)}")
-    for name, value in call.headers.items():
-        request.add_unredirected_header(name, value)
-    try:
-        response = urllib.request.urlopen(request, timeout=call.timeout)
-    except urllib.error.HTTPError as refusal:
-        response = refusal
-    with response:
-        return response.status, response.read().decode(errors="replace")
+class HttpTransport:
+    """The transport that uses the network. Each task's copy keeps its connection open."""
+
+    def __init__(self) -> None:
+        self._open: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def __call__(self, call: Call) -> tuple[int, str]:
+        scheme, host, path, *_ = urllib.parse.urlsplit(call.url)
+        if (scheme, host) not in self._open:
+            kinds = {"https": http.client.HTTPSConnection, "http": http.client.HTTPConnection}
+            self._open[scheme, host] = kinds[scheme](host, timeout=call.timeout)
+        connection = self._open[scheme, host]
+        try:
+            query = urllib.parse.urlencode(call.params)
+            connection.request("GET", f"{path}?{query}", headers=call.headers)
+            response = connection.getresponse()
+            return response.status, response.read().decode(errors="replace")
+        except Exception:
+            # The next request connects again.
+            connection.close()
+            raise
 
 
 @dataclass(frozen=True)
@@ -60,7 +68,7 @@ class Service:
 
     ``connections`` tasks call at the same time and share ``calls_per_second``. A request that gets
     no connection, status 429 or a server error is sent up to ``attempts`` times; the wait between
-    starts at ``retry_wait`` seconds and doubles.
+    starts at ``retry_wait`` seconds and doubles. Answers land after about ``requests_per_wave``.
     """
 
     base_url: str
@@ -70,7 +78,8 @@ class Service:
     calls_per_second: float | None = None
     attempts: int = 3
     retry_wait: float = 1.0
-    transport: Transport = http_get
+    requests_per_wave: int = 100_000
+    transport: Transport = field(default_factory=HttpTransport)
 
 
 def fetch(requests: DataFrame, service: Service) -> DataFrame:
@@ -129,10 +138,10 @@ class _Connection:
         self._next_call = time.monotonic() + self._spacing
         try:
             status, body = self._service.transport(call)
-        except (OSError, HTTPException) as failure:
+            if status >= 400:
+                return status, self._without_token(body), f"status {status}"
+        except Exception as failure:
             return None, None, self._without_token(f"{type(failure).__name__}: {failure}")
-        if status >= 400:
-            return status, self._without_token(body), f"status {status}"
         return status, body, None
 
     def _without_token(self, text: str | None) -> str | None:

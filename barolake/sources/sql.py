@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from barolake import files
 from barolake.schema import ddl
 
 CATALOG_SCHEMA = {
@@ -33,6 +34,9 @@ class TableSource(Protocol):
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """All rows of a table. ``split_by`` suggests a column to divide the read among tasks."""
 
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table exists."""
+
 
 @dataclass(frozen=True)
 class ParquetDump:
@@ -44,6 +48,10 @@ class ParquetDump:
         """All rows of a table. Files divide themselves, so ``split_by`` is not needed."""
         return spark.read.parquet(f"{self.folder}/{table}.parquet")
 
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the folder holds the table."""
+        return files.exists(spark, f"{self.folder}/{table}.parquet")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -90,6 +98,12 @@ class Database:
         with self._connection(spark) as connection:
             return bool(_declared_columns(connection, table))
 
+    def assigns(self, spark: SparkSession, table: str, column: str) -> bool:
+        """Whether the database fills a column itself, as it does a serial or an identity column."""
+        with self._connection(spark) as connection:
+            declared = {each["COLUMN_NAME"]: each for each in _declared_columns(connection, table)}
+        return declared[column]["IS_AUTOINCREMENT"] == "YES"
+
     def catalog(self, spark: SparkSession, tables: Sequence[str]) -> DataFrame:
         """The columns of some tables as the database declares them now, in the catalog's layout."""
         entries = []

@@ -1,9 +1,11 @@
 """Typed, append-only warehouse tables with a serial ``id``, in Spark's catalog or a database."""
 
 import hashlib
+import math
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -11,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake import files
+from barolake.functions.clock import DAY, date_of, time_literal
 from barolake.operators.numbering import number_rows
 from barolake.schema import Schema, ddl, text_limit
 from barolake.scratch import unique_name
 from barolake.session import run_together
-from barolake.sources.lake import LakeTable
+from barolake.sources.lake import LakeTable, by_date
+from barolake.sources.last_id import LastId
 from barolake.sources.sql import Database
 
 # Spark types whose standard SQL name differs.
@@ -26,6 +30,7 @@ class WarehouseTable(ABC):
     """A table whose first column is a serial ``id``. It has one writer at a time.
 
     Rows that break the declared types are never cut to fit; they go to ``rejects`` in ``folder``.
+    A load reads only the dates that its rows have in the table's first time column.
     """
 
     def __init__(self, spark: SparkSession, name: str, schema: Schema, folder: str) -> None:
@@ -34,6 +39,7 @@ class WarehouseTable(ABC):
         self.schema = schema
         unlimited = {c: "string" if text_limit(t) else t for c, t in schema.items() if c != "id"}
         self.rejects = LakeTable(spark, f"{folder}/rejects", unlimited)
+        self._time = next(name for name, kind in schema.items() if kind == "timestamp_ntz")
 
     @abstractmethod
     def create_if_absent(self, rows: DataFrame | None = None) -> "WarehouseTable":
@@ -55,27 +61,57 @@ class WarehouseTable(ABC):
         """The greatest stored id, or 0 for an empty table."""
         return self.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
-    def lacks(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
-        """Those of ``rows``, which are unique in ``keys``, whose key is not stored.
+    def lacks(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key is not stored. They are read twice.
 
-        ``among`` is a condition on the keys that all of ``rows`` meet; it narrows the search.
+        ``keys`` must tell the rows apart and include the time column.
         """
-        stored = self.read() if among is None else self.read().where(among)
+        stored = self._read_dates(rows.agg(self._dates()).first()[0])
         return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
     def load(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Append rows under the next ids, in a unique ``order``, and read the new rows back.
 
-        ``rows`` is read more than once.
+        ``rows`` is read more than once, and its time column must be filled.
         """
-        typed, misfit, last_id = self.rejects.conform(rows), self._breaks_types(), self.last_id()
+        last_id = self.last_id()
+        numbered = self._number(rows, order, last_id)
+        n_rows, dates = numbered.agg(F.count("*"), self._dates()).first()
+        if n_rows:
+            self._append_up_to(numbered, last_id + n_rows)
+        return self._read_dates(dates).where(F.col("id") > last_id)
+
+    def load_in_parts(self, rows: DataFrame, order: Sequence[str], n_parts: int) -> Iterator[int]:
+        """Like :meth:`load`, but in equal commits. Yields the rows loaded so far after each."""
+        last_id = self.last_id()
+        numbered = self._number(rows, order, last_id)
+        n_rows, n_done = numbered.count(), 0
+        while n_done < n_rows:
+            n_before, n_done = n_done, min(n_rows, n_done + math.ceil(n_rows / n_parts))
+            part = numbered.where(F.col("id").between(last_id + n_before + 1, last_id + n_done))
+            self._append_up_to(part, last_id + n_done)
+            yield n_done
+
+    def _number(self, rows: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:
+        """Set the misfits aside and give the others their ids."""
+        typed, misfit = self.rejects.conform(rows), self._breaks_types()
         numbered, _ = run_together(
             self.spark,
             lambda: number_rows(typed.where(~misfit), order, "id", start=last_id + 1),
             lambda: self.rejects.append_missing(typed.where(misfit), typed.columns),
         )
-        self.append(numbered)
-        return self.read().where(F.col("id") > last_id)
+        return numbered
+
+    def _append_up_to(self, rows: DataFrame, last_id: int) -> None:
+        self.append(rows)
+
+    def _dates(self) -> Column:
+        return F.collect_set(date_of(F.col(self._time)))
+
+    def _read_dates(self, dates: Sequence[date]) -> DataFrame:
+        """At least the rows of some dates."""
+        first, last = (time_literal(pick(dates, default=None)) for pick in (min, max))
+        return self.read().where((F.col(self._time) >= first) & (F.col(self._time) < last + DAY))
 
     def _breaks_types(self) -> Column:
         limits = {name: text_limit(kind) for name, kind in self.schema.items()}
@@ -84,8 +120,9 @@ class WarehouseTable(ABC):
 
 
 class CatalogTable(WarehouseTable):
-    """A Parquet table in Spark's catalog whose files lie under ``folder``.
+    """A Parquet table in Spark's catalog that belongs to the lake, with its files under ``folder``.
 
+    It is partitioned by date and its last id is noted, so a load does not grow with the table.
     Each full content is a subfolder of its own, so a replacement is written beside the old content
     and the catalog is then pointed at it. The name gets a suffix derived from the folder, which
     keeps tables of different lakes apart in one catalog.
@@ -95,25 +132,52 @@ class CatalogTable(WarehouseTable):
         suffix = hashlib.sha256(folder.encode()).hexdigest()[:12]
         super().__init__(spark, f"{name}_{suffix}", schema, folder)
         self._folder = f"{folder}/contents"
+        self._last_id = LastId(spark, f"{folder}/last_id")
+        self._date = by_date(self._time)
 
     def create_if_absent(self, rows: DataFrame | None = None) -> "CatalogTable":
         if not self.spark.catalog.tableExists(self.name):
-            location = self._newest_content() or self._new_content(rows)
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({ddl(self.schema)}) USING parquet LOCATION {{path}}",
-                path=location,
-            )
+            self._register(self._newest_content() or self._new_content(rows))
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).drop(self._date.name)
+
+    def last_id(self) -> int:
+        return self._last_id.get(self.read, "id")
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*self.schema).write.insertInto(self.name)
+        self._last_id.forget()
+        self._with_date(rows).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> None:
+        self._last_id.forget()
         location = self._new_content(rows)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{path}}", path=location)
+        self.spark.sql(f"DROP TABLE {self.name}")
+        self._register(location)
+
+    def _append_up_to(self, rows: DataFrame, last_id: int) -> None:
+        with self._last_id.moving_to(last_id):
+            self.append(rows)
+
+    def _read_dates(self, dates: Sequence[date]) -> DataFrame:
+        on_dates = F.col(self._date.name).isin(dates)
+        return self.spark.table(self.name).where(on_dates).drop(self._date.name)
+
+    def _register(self, location: str) -> None:
+        if any(name.endswith(".parquet") for name in files.children(self.spark, location)):
+            # Content without date folders would be invisible in a partitioned table.
+            location = self._new_content(self.spark.read.parquet(location))
+        columns = ddl({**self.schema, self._date.name: self._date.data_type})
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({columns}) USING parquet "
+            f"PARTITIONED BY ({self._date.name}) LOCATION {{path}}",
+            path=location,
+        )
+        self.spark.catalog.recoverPartitions(self.name)
+
+    def _with_date(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema, F.expr(self._date.expression).alias(self._date.name))
 
     def _newest_content(self) -> str | None:
         contents = [f"{self._folder}/{name}" for name in files.children(self.spark, self._folder)]
@@ -121,17 +185,72 @@ class CatalogTable(WarehouseTable):
 
     def _new_content(self, rows: DataFrame | None) -> str:
         location = f"{self._folder}/{unique_name()}"
-        if rows is None:
-            files.touch(self.spark, f"{location}/_SUCCESS")
-        else:
-            rows.select(*self.schema).write.parquet(location)
+        if rows is not None:
+            filed = self._with_date(rows).hint("rebalance", self._date.name)
+            filed.write.partitionBy(self._date.name).parquet(location)
+        files.touch(self.spark, f"{location}/_SUCCESS")
         return location
 
 
+class NamedTable(WarehouseTable):
+    """The table of a given ``table`` or ``schema.table`` name in Spark's catalog.
+
+    One that exists is taken as it is, in any format, column order or partitioning. Others may have
+    added to it, so its last id is looked up for each load. An absent one is made under ``folder``.
+    A new content is first saved there too, and opening the table completes a stopped replacement.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, schema: Schema, folder: str) -> None:
+        super().__init__(spark, name, schema, folder)
+        self._folder = f"{folder}/named/{name}"
+
+    def create_if_absent(self, rows: DataFrame | None = None) -> "NamedTable":
+        if not self.spark.catalog.tableExists(self.name):
+            if rows is not None and not files.exists(self.spark, f"{self._folder}/table/_SUCCESS"):
+                self._save_content(rows)
+            if namespace := self.name.rpartition(".")[0]:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({ddl(self.schema)}) USING parquet LOCATION {{path}}",
+                path=f"{self._folder}/table",
+            )
+        self._apply_saved_contents()
+        return self
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name).select(*self.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        self._insert("INTO", rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        if len(self.spark.table(self.name).columns) > len(self.schema):
+            raise ValueError(f"{self.name} has further columns, which a replacement would lose")
+        self._save_content(rows)
+        self._apply_saved_contents()
+
+    def _save_content(self, rows: DataFrame) -> None:
+        rows.select(*self.schema).write.parquet(f"{self._folder}/contents/{unique_name()}")
+
+    def _apply_saved_contents(self) -> None:
+        for name in files.children(self.spark, f"{self._folder}/contents"):
+            content = f"{self._folder}/contents/{name}"
+            markers = files.children(self.spark, content)
+            if "_SUCCESS" in markers and "_APPLIED" not in markers:
+                self._insert("OVERWRITE", self.spark.read.parquet(content))
+                files.touch(self.spark, f"{content}/_APPLIED")
+
+    def _insert(self, mode: str, rows: DataFrame) -> None:
+        columns = ", ".join(f"`{name}`" for name in self.schema)
+        statement = f"INSERT {mode} {self.name} ({columns}) SELECT {columns} FROM {{rows}}"
+        self.spark.sql(statement, rows=rows)
+
+
 class DatabaseTable(WarehouseTable):
     """A table in a SQL database.
 
     Executors fill a staging table in parallel, and one transaction moves its rows to the target.
+    If the database fills ``id`` itself, an append leaves that to it, so its sequence stays right.
     """
 
     def __init__(
@@ -158,16 +277,19 @@ class DatabaseTable(WarehouseTable):
         return highest or 0
 
     def append(self, rows: DataFrame) -> None:
-        self._move_in(rows)
+        self._move_in(rows, keep_ids=not self._database.assigns(self.spark, self.name, "id"))
 
     def replace(self, rows: DataFrame) -> None:
         self._move_in(rows, first=[f"DELETE FROM {self.name}"])
 
-    def _move_in(self, rows: DataFrame, first: Sequence[str] = ()) -> None:
+    def _move_in(self, rows: DataFrame, first: Sequence[str] = (), keep_ids: bool = True) -> None:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(f'"{name}"' for name in self.schema)
+        columns = ", ".join(f'"{name}"' for name in self.schema if keep_ids or name != "id")
         # DISTINCT undoes the second commit of a task that ran twice.
-        move = f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
+        move = (
+            f"INSERT INTO {self.name} ({columns}) "
+            f'SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged ORDER BY "id"'
+        )
         self._database.transact(self.spark, [f"CREATE TABLE {staging} ({self._definition})"])
         try:
             self._database.insert(rows.select(*self.schema), staging)

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import DAY, HOUR, date_of, hour_start, plus_hours
+from barolake.functions.clock import HOUR, date_of, hour_start, plus_hours
 from barolake.operators.cleaning import drop_null_keys
-from barolake.sources.lake import LakeTable, by_date
+from barolake.schema import empty_table
+from barolake.sources.lake import LakeTable, by_date, by_hour
 from barolake.streaming.runner import catch_up
 from barolake.weather.rules import is_wet, plausible
 from barolake.weather.workspace import Workspace
 
 WINDOW_HOURS = 3
 
-_HOUR_DATE = by_date("hour")
+_REGION = ("country_name", "region_name")
 
 
 def append_new_observations(work: Workspace, snapshots: DataFrame) -> LakeTable:
@@ -31,7 +32,10 @@ def append_new_observations(work: Workspace, snapshots: DataFrame) -> LakeTable:
 
 
 def keep_region_windows(work: Workspace, hours: DataFrame) -> LakeTable:
-    """Keep sliding three-hour figures per region. A late row corrects the windows of its dates."""
+    """Keep sliding three-hour figures per region, which late rows correct.
+
+    A batch reads the stored rows of its own hours only, and the hourly totals of its dates.
+    """
     rows = drop_null_keys(hours, ["hour_time", "location_country", "location_region"]).select(
         "landing_id",
         F.col("location_country").alias("country_name"),
@@ -40,37 +44,43 @@ def keep_region_windows(work: Workspace, hours: DataFrame) -> LakeTable:
         plausible("temp_c").alias("temp_c"),
         is_wet().alias("is_wet"),
     )
-    seen = work.table("state/region_rows", dict(rows.dtypes), [_HOUR_DATE])
-    window_columns = dict(sliding_figures(seen.read()).dtypes)
+    seen = work.table("state/region_rows", dict(rows.dtypes), by_hour("hour"))
+    no_totals = hourly_totals(empty_table(work.spark, seen.schema))
+    totals = work.table("state/region_hours", dict(no_totals.dtypes), [by_date("hour")])
+    window_columns = dict(sliding_figures(no_totals).dtypes)
     windows = work.table("reports/region_windows", window_columns, [by_date("window_start")])
 
     def apply(batch: DataFrame) -> None:
         seen.append_missing(batch, ["landing_id"])
+        totals.replace_keys(hourly_totals(seen.read_partitions_of(batch)), ["hour"])
         start_date = date_of(F.col("window_start"))
-        days = _in_windows(batch.select("hour").distinct()).select(start_date).distinct()
-        # One row per touched date is collected. A date's last windows reach into the next one.
-        touched = [day for (day,) in days.collect()]
-        sources = seen.read(F.col(_HOUR_DATE.name).isin(touched + [day + DAY for day in touched]))
-        windows.replace_partitions(sliding_figures(sources).where(start_date.isin(touched)))
+        days = _in_windows(batch.select("hour").distinct()).select(start_date).toDF("day").distinct()
+        # A date's last windows reach into the next one.
+        sources = totals.read_partitions_of(days.selectExpr("explode(array(day, day + 1)) AS hour"))
+        figures = sliding_figures(sources).withColumn("day", start_date)
+        windows.replace_partitions(figures.join(days, "day", "left_semi"))
 
     catch_up(rows, work.path("checkpoints/region_windows"), apply)
     return windows
 
 
-def sliding_figures(rows: DataFrame) -> DataFrame:
-    """Figures per region and window. Rows are summed per hour first, and only the sums overlap."""
-    region = ["country_name", "region_name"]
-    hourly = rows.groupBy(*region, "hour").agg(
+def hourly_totals(rows: DataFrame) -> DataFrame:
+    """Counts and sums per region and hour, from which those of any window follow."""
+    return rows.groupBy(*_REGION, "hour").agg(
         F.count("*").alias("n_rows"),
         F.count_if("is_wet").alias("n_wet"),
         F.count("temp_c").alias("n_temps"),
         F.sum("temp_c").alias("sum_temp_c"),
         F.max("temp_c").alias("max_temp_c"),
     )
+
+
+def sliding_figures(hourly: DataFrame) -> DataFrame:
+    """Figures per region and window, from :func:`hourly_totals`."""
     window_end = (F.col("window_start") + WINDOW_HOURS * HOUR).alias("window_end")
     return (
         _in_windows(hourly)
-        .groupBy(*region, "window_start", window_end)
+        .groupBy(*_REGION, "window_start", window_end)
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_wet").alias("n_wet"),

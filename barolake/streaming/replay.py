@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from barolake import files
 from barolake.scratch import unique_name
-from barolake.sources.lake import LakeTable
+from barolake.sources.lake import LakeTable, View
 from barolake.streaming.runner import stream_files
 from barolake.weather.workspace import Workspace
 
 
 def replay(
     work: Workspace,
-    maintain: Callable[..., LakeTable],
+    maintain: Callable[..., LakeTable | View],
     tables: Mapping[str, DataFrame],
     n_deliveries: int = 3,
-) -> LakeTable:
+) -> LakeTable | View:
     """Deliver whole tables as files, and call ``maintain(work, *streams)`` after each delivery.
 
     The stream stops every time and starts again from its checkpoint, as it does on a schedule.

@@ -1,17 +1,18 @@
 """Tables that are kept up to date from streams of responses."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barolake.functions.clock import micros, time_literal
+from barolake.functions.clock import date_of
 from barolake.operators.cleaning import clean_latest, drop_null_keys, select_rename
 from barolake.operators.joins import union_by_name
 from barolake.operators.latest import latest_per_key
 from barolake.scratch import staged
 from barolake.session import run_together
-from barolake.sources.lake import LakeTable
+from barolake.sources.lake import LakeTable, View, by_date, by_hour
 from barolake.streaming.runner import catch_up
 from barolake.weather.documents import (
     HOUR_ID,
@@ -29,6 +30,13 @@ from barolake.weather.workspace import BRONZE_HOUR_FOLDERS, RUN_DATE, Workspace
 
 OUTAGE_GAP = timedelta(minutes=90)
 
+_OUTAGE = {
+    "location_id": "bigint",
+    "first_utc": "timestamp_ntz",
+    "last_utc": "timestamp_ntz",
+    "n_failures": "bigint",
+    "n_no_connection": "bigint",
+}
 _VISIT = ["location_id", "run_utc"]
 _PAIR_ID = ["current_request_id", "history_request_id", "hour_pos"]
 # The columns that each side gives to a pair, and where they come from.
@@ -90,48 +98,53 @@ def keep_latest_conditions(work: Workspace, responses: DataFrame) -> LakeTable:
     return silver
 
 
-def track_outages(work: Workspace, responses: DataFrame, gap: timedelta = OUTAGE_GAP) -> LakeTable:
+def track_outages(work: Workspace, responses: DataFrame, gap: timedelta = OUTAGE_GAP) -> View:
     """Keep each location's outages: its failed requests, less than ``gap`` apart.
 
-    A late failure can join two outages, so those of the touched buckets are derived anew.
+    An outage is stored as one part for each date that it touches, and reading joins the parts. So
+    a batch reads and rewrites only the dates of its own failures, however long an outage lasts.
     """
-    failures = work.bucketed_table(
-        "state/failures",
-        {
-            "request_id": "bigint",
-            "location_id": "bigint",
-            "run_utc": "timestamp_ntz",
-            "http_status": "int",
-        },
-        key="location_id",
-    )
-    outage_columns = dict(group_into_outages(failures.read(), gap).dtypes)
-    outages = work.bucketed_table("reports/outages", outage_columns, key="location_id")
+    failure_columns = {
+        "request_id": "bigint",
+        "location_id": "bigint",
+        "run_utc": "timestamp_ntz",
+        "http_status": "int",
+    }
+    failures = work.table("state/failures", failure_columns, [RUN_DATE])
+    parts = work.table("reports/outages", _OUTAGE, [by_date("first_utc")])
 
     def apply(batch: DataFrame) -> None:
         with staged(failures.conform(parse_responses(batch).where(~succeeded()))) as failed:
             failures.append_missing(failed, ["request_id"])
-            outages.replace_partitions(group_into_outages(failures.read_partitions_of(failed), gap))
+            of_dates = failures.read_partitions_of(failed)
+        per_run = of_dates.groupBy("location_id", F.col("run_utc").alias("first_utc")).agg(
+            F.max("run_utc").alias("last_utc"),
+            F.count("*").alias("n_failures"),
+            F.count_if(F.col("http_status").isNull()).alias("n_no_connection"),
+        )
+        dated = per_run.withColumn("date", date_of(F.col("first_utc")))
+        parts.replace_partitions(join_outages(dated, ["location_id", "date"], gap))
 
     catch_up(responses, work.path("checkpoints/outages"), apply)
-    return outages
-
-
-def group_into_outages(failures: DataFrame, gap: timedelta) -> DataFrame:
-    """Group distinct failed requests into outages per location."""
-    per_run = failures.groupBy(*_VISIT).agg(
-        F.count("*").alias("n_failures"),
-        F.count_if(F.col("http_status").isNull()).alias("n_no_connection"),
-    )
-    # A session takes in a row that comes exactly at its end, which an outage must not.
-    outage = F.session_window("run_utc", f"{micros(gap) - 1} microseconds")
-    outages = per_run.groupBy("location_id", outage).agg(
-        F.min("run_utc").alias("first_utc"),
-        F.max("run_utc").alias("last_utc"),
-        F.sum("n_failures").alias("n_failures"),
-        F.sum("n_no_connection").alias("n_no_connection"),
+    return View(lambda: join_outages(parts.read(), ["location_id"], gap))
+
+
+def join_outages(outages: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Join the outages of each key, which must not overlap, that are less than ``gap`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("first_utc")
+    opens = F.col("first_utc") >= F.lag("last_utc").over(in_order) + gap
+    return (
+        outages.withColumn("opens", opens)
+        .withColumn("outage_no", F.count_if("opens").over(in_order))
+        .groupBy(*keys, "outage_no")
+        .agg(
+            F.min("first_utc").alias("first_utc"),
+            F.max("last_utc").alias("last_utc"),
+            F.sum("n_failures").alias("n_failures"),
+            F.sum("n_no_connection").alias("n_no_connection"),
+        )
+        .drop("outage_no")
     )
-    return outages.drop("session_window")
 
 
 def pair_endpoints(
@@ -139,25 +152,26 @@ def pair_endpoints(
 ) -> LakeTable:
     """Append each pair of current conditions and window hour that one run fetched for a location.
 
-    Both sides are remembered by date, so a row finds its partner whichever comes first.
+    Both sides are remembered by the hour of their run, so a row finds its partner whichever comes
+    first. A batch forms only the pairs that its own rows are in.
     """
     conditions = select_rename(snapshots(current).where(succeeded()), _CONDITION_SIDE)
     hours = select_rename(window_hours(history, schedule), _HOUR_SIDE)
     sides = union_by_name([conditions, hours])
     columns = dict(sides.select(*_PAIR_ID, *sides.drop(*_PAIR_ID).columns).dtypes)
-    seen = work.table("state/pair_sides", columns, [RUN_DATE])
-    pairs = work.table("reports/pairs", columns, [RUN_DATE])
+    seen = work.table("state/pair_sides", columns, by_hour("run_utc"))
+    pairs = work.table("reports/pairs", columns, by_hour("run_utc"))
+
+    def pair(with_conditions: DataFrame, with_hours: DataFrame) -> DataFrame:
+        is_hour = F.col("hour_pos").isNotNull()
+        condition_side = with_conditions.where(~is_hour).select(*_CONDITION_SIDE)
+        return condition_side.join(with_hours.where(is_hour).select(*_HOUR_SIDE), _VISIT)
 
     def apply(batch: DataFrame) -> None:
-        with staged(batch) as arrived:
+        with staged(batch.dropDuplicates(_PAIR_ID)) as arrived:
             seen.append_missing(arrived, _PAIR_ID)
-            first, last = arrived.agg(F.min("run_utc"), F.max("run_utc")).first()
-            of_runs = F.col("run_utc").between(time_literal(first), time_literal(last))
-            rows = seen.read_partitions_of(arrived).where(of_runs)
-        is_hour = F.col("hour_pos").isNotNull()
-        all_conditions = rows.where(~is_hour).select(*_CONDITION_SIDE)
-        all_hours = rows.where(is_hour).select(*_HOUR_SIDE)
-        pairs.append_missing(all_conditions.join(all_hours, _VISIT), _PAIR_ID)
+            known = seen.read_partitions_of(arrived)
+            pairs.append_missing(pair(arrived, known).union(pair(known, arrived)), _PAIR_ID)
 
     catch_up(sides, work.path("checkpoints/pairs"), apply)
     return pairs

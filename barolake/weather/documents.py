@@ -26,20 +26,12 @@ _LOCATION = (
 )
 _SNAPSHOT = f"{_LOCATION}, current struct<last_updated string, {_WEATHER}>"
 # Only the first day of a history document is the one that was asked for.
-_HOURS = ("forecast", "forecastday", 0, "hour")
+HOURS_PATH = ("forecast", "forecastday", 0, "hour")
 
 
 def read_responses(spark: SparkSession, tables_dir: str, endpoint: str) -> DataFrame:
-    """The recorded responses of one endpoint.
-
-    JSON compresses so well that even a table too small to occupy all cores takes long to parse.
-    Such a table is spread evenly over them; a larger one is not shuffled.
-    """
-    responses = read_table(spark, tables_dir, RESPONSE_TABLES[endpoint])
-    n_cores = spark.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() <= n_cores:
-        return responses.repartition(n_cores)
-    return responses
+    """The recorded responses of one endpoint."""
+    return read_table(spark, tables_dir, RESPONSE_TABLES[endpoint])
 
 
 def read_all_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +42,7 @@ def read_all_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_distinct_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The responses of both endpoints without their copies. This shuffles the bodies."""
-    tables = {name: read_table(spark, tables_dir, table) for name, table in RESPONSE_TABLES.items()}
-    return stack(tables, label="endpoint").dropDuplicates(["request_id", "endpoint"])
+    return read_all_responses(spark, tables_dir).dropDuplicates(["request_id", "endpoint"])
 
 
 def has_good_status() -> Column:
@@ -82,7 +73,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def hours_of(document: Column) -> Column:
     """The hour objects of a history document."""
-    return descend(document, _HOURS, "array<variant>")
+    return descend(document, HOURS_PATH, "array<variant>")
 
 
 def snapshots(responses: DataFrame) -> DataFrame:
@@ -103,7 +94,8 @@ def day_hours(responses: DataFrame) -> DataFrame:
         | {"body": F.when(~succeeded(), F.col("body"))}
     )
     # The times are taken out in one step, so an hour that a filter on time drops is never opened.
-    times = F.transform(descend(document, _HOURS, "array<struct<time string>>")["time"], parse_time)
+    time_texts = descend(document, HOURS_PATH, "array<struct<time string>>")["time"]
+    times = F.transform(time_texts, parse_time)
     hours = F.arrays_zip(times.alias("time"), hours_of(document).alias("fields"))
     listed = located.select("*", F.posexplode_outer(hours).alias("hour_pos", "hour"))
     time = F.col("hour.time")

@@ -3,22 +3,22 @@
 Every step on the lake can be repeated after a stop: it loses nothing and doubles nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import time_literal
 from barolake.operators.cleaning import DatasetSpec, clean_latest
+from barolake.operators.latest import latest_per_key
 from barolake.operators.merging import last_batch_per_key
 from barolake.operators.numbering import number_rows
 from barolake.scratch import staged
 from barolake.session import run_together
-from barolake.sources.lake import LakeTable
 from barolake.sources.marks import Mark, MarkStore
 from barolake.sources.warehouse import WarehouseTable
 from barolake.weather.documents import HOUR_ID, hours_and_failures, snapshots, succeeded
-from barolake.weather.rules import HOURLY, Schedule
+from barolake.weather.rules import HISTORY, HOURLY, Schedule
 from barolake.weather.tables import has_table, read_table
 from barolake.weather.workspace import Workspace
 
@@ -52,7 +52,14 @@ def land_snapshots(work: Workspace, responses: DataFrame, run_by_run: bool) -> N
     def replace_locations(usable: DataFrame) -> None:
         if run_by_run:
             usable = last_batch_per_key(usable, ["location_name"], "run_utc")
-        work.bronze_current().replace_keys(usable.dropDuplicates(["request_id"]), ["location_name"])
+        bronze = work.bronze_current()
+        bronze.recover()
+        # A snapshot's id is its request id, shifted past the ids that the lake started with. So a
+        # rerun gives the same ids, and every stored row tells the shift or a lower number.
+        shift = F.max(F.col("landing_id") - F.coalesce("request_id", F.lit(0)))
+        landing_id = F.col("request_id") + (bronze.read().agg(shift).first()[0] or 0)
+        distinct = usable.dropDuplicates(["request_id"]).withColumn("landing_id", landing_id)
+        bronze.replace_keys(distinct, ["location_name"])
 
     with staged(snapshots(responses).withColumn("outcome", outcome)) as parsed:
         run_together(
@@ -80,16 +87,20 @@ def land_hours(
 def append_hours(work: Workspace, hours: DataFrame, mark: Mark) -> None:
     """Append hours that passed ``mark`` to bronze, except those that an earlier attempt wrote."""
     stamped = hours.withColumn("mark_before", time_literal(mark.value))
-    work.bronze_history().append_missing(stamped, HOUR_ID)
+    bronze = work.bronze_history()
+    write_numbered_hours(work, bronze.missing(stamped, HOUR_ID), bronze.append)
 
 
-def assign_landing_ids(work: Workspace) -> None:
-    """Give ingested rows the next landing ids, by which the reports tell which row came last.
-
-    Only partitions that hold a row without one are rewritten.
-    """
-    for bronze in (work.bronze_current(), work.bronze_history()):
-        _number_ingested_rows(bronze)
+def write_numbered_hours(
+    work: Workspace, hours: DataFrame, write: Callable[[DataFrame], None]
+) -> None:
+    """Give distinct hours the next landing ids, by which reports tell which row came last."""
+    bronze, note = work.bronze_history(), work.last_id("bronze_history")
+    last_id = note.get(bronze.read, "landing_id")
+    numbered = number_rows(hours.drop("landing_id"), HOUR_ID, "landing_id", last_id + 1)
+    if n_rows := numbered.count():
+        with note.moving_to(last_id + n_rows):
+            write(numbered)
 
 
 def latest_clean(bronze: DataFrame, spec: DatasetSpec, then_by: Sequence[str] = ()) -> DataFrame:
@@ -110,18 +121,22 @@ def write_silver_current(work: Workspace, latest: DataFrame) -> DataFrame:
 
 
 def write_silver_history(work: Workspace, latest: DataFrame) -> DataFrame:
-    """Replace the silver hours that the given readings fall into, and read the table back."""
+    """Replace the silver hours that the readings fall into, and read each location's newest back.
+
+    The other hours stay, with the readings that were the latest in earlier runs.
+    """
     silver = work.silver_history()
     silver.replace_partitions(latest)
-    return silver.read()
+    return latest_per_key(silver.read(), [HISTORY.key], HISTORY.recency)
+
+
+def refresh_latest_readings(work: Workspace, latest: DataFrame) -> DataFrame:
+    """Let clean readings replace those of their locations that are no newer; read all back."""
 
+    def newest(stored: DataFrame, given: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_given", F.lit(False)).unionByName(given)
+        return latest_per_key(both, [HISTORY.key], [*HISTORY.recency, "is_given"])
 
-def _number_ingested_rows(bronze: LakeTable) -> None:
-    bronze.recover()
-    rows, has_id = bronze.read(), F.col("landing_id").isNotNull()
-    ingested = rows.where(~has_id).drop("landing_id")
-    if ingested.isEmpty():
-        return
-    last_id = rows.agg(F.coalesce(F.max("landing_id"), F.lit(0))).first()[0]
-    numbered = number_rows(ingested, arrival_order(ingested), "landing_id", last_id + 1)
-    bronze.merge(numbered, lambda stored, batch: stored.where(has_id).unionByName(batch))
+    table = work.latest_readings()
+    table.merge(latest.withColumn("is_given", F.lit(True)), newest)
+    return table.read()

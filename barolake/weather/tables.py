@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barolake import files
 from barolake.schema import Schema, ddl
-from barolake.session import apply_defaults
+from barolake.sources.lake import require_whole
 from barolake.sources.marks import MARK_SCHEMA
 from barolake.sources.sql import CATALOG_SCHEMA
 
@@ -88,10 +88,7 @@ SCHEMAS: dict[str, Schema] = {
 }
 
 # Without its id a row would silently lose to every other, or come out as nulls.
-_CHECKED_LANDING_ID = (
-    "coalesce(landing_id, raise_error('a bronze row has no landing id; run barolake assign-ids'))"
-    " AS landing_id"
-)
+_CHECKED_LANDING_ID = "coalesce(landing_id, raise_error('a bronze row has no id')) AS landing_id"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -106,6 +103,7 @@ def has_table(spark: SparkSession, tables_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, be it a file or a partitioned folder, with its declared schema."""
-    reader = apply_defaults(spark).read.schema(ddl(SCHEMAS[name]))
+    require_whole(spark, table_path(tables_dir, name))
+    reader = spark.read.schema(ddl(SCHEMAS[name]))
     columns = [_CHECKED_LANDING_ID if c == "landing_id" else c for c in SCHEMAS[name]]
     return reader.parquet(table_path(tables_dir, name)).selectExpr(*columns)

@@ -1,16 +1,17 @@
 """Where jobs write: the folders of the lake, the marks and the warehouse tables."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barolake.schema import Schema
 from barolake.scratch import new_folder, unique_name
 from barolake.sources.lake import DEFAULT_BUCKETS, LakeTable, Level, by_bucket, by_date
+from barolake.sources.last_id import LastId
 from barolake.sources.marks import MarkStore
 from barolake.sources.sql import Database
-from barolake.sources.warehouse import CatalogTable, DatabaseTable, WarehouseTable
+from barolake.sources.warehouse import CatalogTable, DatabaseTable, NamedTable, WarehouseTable
 from barolake.weather.rules import CURRENT, HISTORY, WAREHOUSE_TEXT_LENGTH
 from barolake.weather.tables import SCHEMAS, table_path
 
@@ -24,14 +25,16 @@ HOUR_DATE = by_date("hour_time")
 class Workspace:
     """A lake under ``root``. The warehouse is ``database``, or else tables in Spark's catalog.
 
-    ``n_buckets`` is the number of folders of a table that is split by location. It cannot change
-    once such a table has been written.
+    ``n_buckets`` is the number of folders of a table that is split by location. After a change,
+    the next write to such a table files it anew. ``targets`` gives ``warehouse_current`` and
+    ``warehouse_history`` names of the user's, as ``table`` or ``schema.table``.
     """
 
     spark: SparkSession
     root: str
     database: Database | None = None
     n_buckets: int = DEFAULT_BUCKETS
+    targets: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Workspace":
@@ -83,6 +86,10 @@ class Workspace:
         added = {**origin, "n_merged": "bigint"}
         return self._input_table("bronze_history", added, BRONZE_HOUR_FOLDERS, [HOUR_DATE])
 
+    def archived_history(self) -> LakeTable:
+        """The hours that have been moved out of :meth:`bronze_history`."""
+        return self.table("archive/bronze_history", self.bronze_history().schema, ["update_date"])
+
     def silver_current(self) -> LakeTable:
         """The clean latest conditions of each location."""
         return self.bucketed_table("silver/current", CURRENT.schema)
@@ -91,6 +98,14 @@ class Workspace:
         """The clean latest reading of each location, filed under its date and hour."""
         return self.table("silver/history", HISTORY.schema, SILVER_HOUR_FOLDERS)
 
+    def latest_readings(self) -> LakeTable:
+        """One clean reading per location. Unlike :meth:`silver_history`, it does not grow."""
+        return self.bucketed_table("silver/latest_readings", HISTORY.schema)
+
+    def last_id(self, name: str) -> LastId:
+        """The note of the greatest id that has been given to the rows of a kind."""
+        return LastId(self.spark, self.path(f"state/last_id/{name}"))
+
     def set_aside(self, responses_table: str, failed: DataFrame) -> None:
         """Keep unusable responses, once each, with their raw body and ``outcome``."""
         schema = {**SCHEMAS[responses_table], "outcome": "string"}
@@ -106,8 +121,11 @@ class Workspace:
         text = f"varchar({WAREHOUSE_TEXT_LENGTH})"
         schema = {c: text if t == "string" else t for c, t in SCHEMAS[name].items()}
         folder = self.path(f"warehouse/{name}")
+        target = self.targets.get(name)
         if self.database is not None:
-            return DatabaseTable(self.spark, name, schema, folder, self.database)
+            return DatabaseTable(self.spark, target or name, schema, folder, self.database)
+        if target is not None:
+            return NamedTable(self.spark, target, schema, folder)
         return CatalogTable(self.spark, name, schema, folder)
 
     def _input_table(

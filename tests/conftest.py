@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
+        # Keeps tiny results in several partitions, as large ones would be.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -13,7 +13,12 @@ from barolake.plans.bronze.upkeep import compact_bronze_history, scan_bronze_tim
 from barolake.plans.corrections.merges import update_readings_by_key, upsert_readings
 from barolake.plans.extracts.exports import export_sorted_snapshots
 from barolake.plans.fetching.coverage import audit_run_windows
-from barolake.plans.fetching.requests import fetch_live_service, land_answers, read_landed
+from barolake.plans.fetching.requests import (
+    fetch_live_service,
+    fetch_run,
+    land_answers,
+    read_landed,
+)
 from barolake.plans.hourly.end_to_end import weather_run_end_to_end, weather_run_live
 from barolake.plans.quality.validation import quarantine_responses
 from barolake.plans.reports.daily import hottest_locations_by_day
@@ -30,6 +35,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.comparison import assert_same_rows
+from tests.stops import damaged
 
 LOCATIONS = [{"location_id": 1, "q": "A"}, {"location_id": 2, "q": "nowhere"}]
 
@@ -48,7 +54,7 @@ def made_up_service() -> Service:
         forecast = {"forecastday": [{"hour": hours}]}
         return 200, json.dumps({"location": location, "forecast": forecast})
 
-    return Service("https://weather.invalid", "made-up-token", transport=answer)
+    return Service("https://weather.invalid", "made-up-token", connections=2, transport=answer)
 
 
 def test_sorted_export_files_are_in_order_by_name(spark, medium_dir, work):
@@ -97,26 +103,49 @@ def test_unusable_updates_are_set_aside(spark, tmp_path, work):
         assert_same_rows(set_aside.select("update_id"), zip(ids))
 
 
-def test_runs_with_different_fields_read_as_one_table(spark, tmp_path):
+def filled_fields(landed) -> list[dict]:
+    rows = landed.orderBy("request_id", "hour_pos").drop("endpoint", "run_utc", "request_id")
+    return [{k: v for k, v in row.asDict().items() if v is not None} for row in rows.collect()]
+
+
+def test_runs_with_different_fields_read_as_one_table(spark, tmp_path, work):
     documents = [
         (at(1), {"a": {"n": 1}, "mixed": 1.5, "never": None}),
-        (at(1), {"a": {"n": 2.5}, "a__n": True}),
+        (at(2), {"a": {"n": 2.5}, "a__n": True}),
         (at(2), {"mixed": "n/a", "list": [1, {"b": 2}], "OBJECT<A>": "x"}),
         (at(2), []),
     ]
     rows = [response(n, *document) for n, document in enumerate(documents)]
-    landed = land_inferred_schema(spark, write_tables(tmp_path, current_responses=rows * 2))
-    filled = [
-        {name: value for name, value in row.asDict().items() if value is not None}
-        for row in landed.orderBy("request_id").drop("endpoint", "run_utc", "request_id").collect()
-    ]
-    assert filled == [
+    for waiting in (rows[:1], rows * 2):
+        tables_dir = write_tables(tmp_path, current_responses=waiting)
+        landed = land_inferred_schema(spark, tables_dir, work)
+    assert filled_fields(landed) == [
         {"doc__a__n": 1.0, "doc__mixed": "1.5"},
         {"doc__a__n": 2.5, "doc__an_52172b33": True},
         {"doc__mixed": "n/a", "doc__list": '[1,{"b":2}]', "doc__objecta_6d3a6977": "x"},
     ]
 
 
+def test_a_wrong_shape_costs_only_its_cells_and_hours_become_rows(spark, tmp_path):
+    hours = [{"uv": 1, "serial": 2**53 + 1}, {"uv": 2, "serial": 7}, {"uv": "n/a", "rare": 0.5}]
+    tables_dir = write_tables(
+        tmp_path,
+        current_responses=[
+            *(response(n, at(1), {"current": {"temp_c": 1.5}}) for n in (1, 2)),
+            response(3, at(1), {"current": "n/a"}),
+        ],
+        history_responses=[response(4, at(1), {"forecast": {"forecastday": [{"hour": hours}]}})],
+    )
+    assert filled_fields(land_inferred_schema(spark, tables_dir, max_columns=4)) == [
+        {"doc__current__temp_c": 1.5},
+        {"doc__current__temp_c": 1.5},
+        {"doc__current": "n/a"},
+        {"hour_pos": 0, "hour__uv": 1, "hour__serial": 9007199254740993},
+        {"hour_pos": 1, "hour__uv": 2, "hour__serial": 7},
+        {"hour_pos": 2, "other_fields": '{"hour__rare":"0.5","hour__uv":"n/a"}'},
+    ]
+
+
 def test_successive_hours_reach_a_sql_warehouse(spark, tmp_path, work, database):
     work = replace(work, database=database)
     for n, names in enumerate(["AB", "A"], start=4):
@@ -145,13 +174,23 @@ def test_an_hourly_run_does_not_read_the_days_that_are_published(spark, tmp_path
         return weather_run_end_to_end(spark, write_tables(tmp_path / "input", **tables), work)
 
     run(("A", 1), ("B", 2))
-    # Made-up damage: reading the first day of bronze again would fail.
-    (file,) = Path(work.bronze_history().path, "update_date=2025-03-01").rglob("*.parquet")
-    file.write_text("damaged")
-    board = run(("B", 3))
-    assert_same_rows(board.select("location_name", "temp_c"), [("A", 1.0), ("B", 3.0)])
+    with damaged(work.root, "2025-03-01") as files:
+        assert {"tables", "silver", "warehouse"} <= {part for file in files for part in file.parts}
+        board = run(("B", 3))
+        assert_same_rows(board.select("location_name", "temp_c"), [("A", 1.0), ("B", 3.0)])
     loaded = work.warehouse_table("warehouse_history").read()
     assert_same_rows(loaded.select("id", "temp_c"), [(1, 1.0), (2, 2.0), (3, 3.0)])
+    landed = work.bronze_history().read()
+    assert_same_rows(landed.select("landing_id", "temp_c"), [(1, 1.0), (2, 2.0), (3, 3.0)])
+
+
+def test_a_fetch_lands_in_waves_and_does_not_read_earlier_days(spark, work):
+    locations = spark.createDataFrame(LOCATIONS)
+    fetch_run(work, locations, made_up_service(), at(12, day=1))
+    with damaged(work.root, "2025-03-01"):
+        in_waves = replace(made_up_service(), requests_per_wave=2)
+        report = fetch_run(work, locations, in_waves, at(12, day=2))
+        assert_same_rows(report.select("request_id"), zip([5, 6, 7, 8]))
 
 
 def test_a_live_run_fetches_publishes_and_reports(spark, tmp_path, work):
@@ -191,9 +230,8 @@ def test_landed_requests_are_not_sent_again(spark, tmp_path, work):
         report.select("q", "outcome").distinct(), [("A", "ok"), ("nowhere", "http_error")]
     )
 
-    def must_not_be_called(call):
-        raise AssertionError(call)
-
+    # Every call lands a row, whatever becomes of it.
+    n_landed = report.count()
     sent = read_landed(work).drop("http_status", "body", "error_text")
-    land_answers(work, sent, replace(made_up_service(), transport=must_not_be_called))
-    assert read_landed(work).count() == report.count()
+    land_answers(work, sent, made_up_service())
+    assert read_landed(work).count() == n_landed

@@ -9,7 +9,7 @@ from barolake.plans.corrections.holes import history_gaps
 from barolake.plans.fetching.requests import plan_requests
 from barolake.plans.reports.timelines import rain_spells
 from barolake.plans.warehouse.comparisons import reconcile_warehouse
-from barolake.weather.documents import snapshots, window_hours
+from barolake.weather.documents import read_responses, snapshots, window_hours
 from barolake.weather.layers import latest_clean
 from barolake.weather.readings import read_readings
 from barolake.weather.rules import HISTORY
@@ -38,10 +38,11 @@ def test_numeric_readings_need_no_sort_and_only_their_columns(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    ("table", "flatten"), [("current_responses", snapshots), ("history_responses", window_hours)]
+    ("endpoint", "flatten"), [("current.json", snapshots), ("history.json", window_hours)]
 )
-def test_a_body_is_parsed_once_in_the_jvm_without_a_shuffle(spark, small_dir, table, flatten):
-    plan = final_plan(flatten(read_table(spark, small_dir, table)).where("location_name > ''"))
+def test_a_body_is_parsed_once_in_the_jvm_without_a_shuffle(spark, small_dir, endpoint, flatten):
+    responses = read_responses(spark, small_dir, endpoint)
+    plan = final_plan(flatten(responses).where("location_name > ''"))
     assert plan.count("parseJson") == 1
     assert shuffles(plan) == 0 and "Python" not in plan
 

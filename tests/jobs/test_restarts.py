@@ -9,14 +9,15 @@ from barolake.plans.corrections import merges
 from barolake.plans.equivalents import equivalent_sql
 from barolake.plans.extracts.sql_tables import extract_table_incremental
 from barolake.plans.fetching.requests import plan_requests
+from barolake.plans.hourly.backlog import catch_up_lake_and_warehouse
 from barolake.plans.hourly.end_to_end import weather_run_end_to_end
 from barolake.plans.silver import dimension, latest, migration
 from barolake.plans.warehouse import loads
 from barolake.sources.lake import LakeTable
 from barolake.sources.marks import MarkStore, UnknownDataset
-from barolake.sources.warehouse import CatalogTable
+from barolake.sources.warehouse import CatalogTable, NamedTable
 from barolake.weather.workspace import Workspace
-from tests.builders import write_tables
+from tests.builders import at, history_mark, history_response, write_tables
 from tests.comparison import assert_same_rows, assert_same_table, query_duckdb
 from tests.stops import stopping_at
 
@@ -32,6 +33,7 @@ def assert_as_if_run_once(spark, job, tables_dir, work):
         ingest.extend_bronze_history,
         ingest.replace_hour_partitions,
         upkeep.compact_bronze_history,
+        upkeep.archive_bronze_history,
         latest.build_silver_current,
         latest.build_silver_history,
         migration.migrate_source_to_history,
@@ -84,6 +86,27 @@ def test_a_stopped_load_appends_no_reading_twice(spark, small_dir, work):
     assert_same_table(appended.select(expected.column_names), expected)
 
 
+def test_archiving_survives_a_stop_before_and_during_the_removal(spark, awkward_dir, work):
+    for step in ("remove_keys", "_overwrite_with_nothing"):
+        with stopping_at(LakeTable, step):
+            upkeep.archive_bronze_history(spark, awkward_dir, work)
+    assert_as_if_run_once(spark, upkeep.archive_bronze_history, awkward_dir, work)
+
+
+def test_catching_up_loads_each_run_once_into_a_named_table(spark, tmp_path, work):
+    work = replace(work, targets={"warehouse_history": "mart.caught_up"})
+    waiting = [history_response(n, name, at(n), n) for n, name in enumerate("ABA", start=4)]
+    tables_dir = write_tables(tmp_path, ingest_marks=history_mark(at(0)), history_responses=waiting)
+    for stop in [(NamedTable, "append", 2), (NamedTable, "_read_dates")]:
+        with stopping_at(*stop):
+            catch_up_lake_and_warehouse(spark, tables_dir, work, rehearse_restart=False)
+    assert_as_if_run_once(spark, catch_up_lake_and_warehouse, tables_dir, work)
+    assert_same_rows(
+        spark.table("mart.caught_up").select("id", "location_name", "obs_hour"),
+        [(1, "A", 4), (2, "A", 4), (3, "B", 5), (4, "A", 6), (5, "B", 5)],
+    )
+
+
 def test_the_hourly_job_survives_a_stop_at_every_stage(spark, small_dir, work):
     stages = [(MarkStore, "advance"), (CatalogTable, "append", 2), (Workspace, "new_edition")]
     for stop in stages:

@@ -14,7 +14,7 @@ from barolake.weather.tables import SCHEMAS
 from tests.awkward import awkward_tables
 from tests.builders import at, current_response, history_response, response, write_rows
 from tests.comparison import assert_same_rows, assert_same_table, query_duckdb
-from tests.stops import stopping_at
+from tests.stops import damaged, stopping_at
 
 
 def deliver(work, maintain, **tables):
@@ -114,6 +114,42 @@ def test_a_late_hour_finds_its_conditions_once_even_after_a_stop(work):
     assert_same_rows(pairs.select("condition_text", "hour_temp_c"), [("Mist", 3.0)])
 
 
+def test_a_batch_of_failures_leaves_the_earlier_dates_of_an_outage_alone(work):
+    def deliver_failures(*hours):
+        failures = [response(hour, at(hour), None, http_status=503) for hour in hours]
+        return deliver(work, responses.track_outages, current_responses=failures)
+
+    deliver_failures(23, 24)
+    with damaged(work.root, "2025-03-09"):
+        deliver_failures(25)
+    assert_same_rows(deliver_failures(), [(1, at(23), at(25), 3, 0)])
+
+
+def test_a_batch_of_hours_leaves_the_rows_of_other_hours_alone(work):
+    def deliver_hour(n):
+        row = {"landing_id": n, "hour_time": at(n), "temp_c": n}
+        place = {"location_country": "X", "location_region": "R"}
+        return deliver(work, landed.keep_region_windows, bronze_history=[row | place])
+
+    deliver_hour(10)
+    with damaged(work.root, "_hour=10"):
+        windows = deliver_hour(11).select("window_start", "mean_temp_c")
+        assert_same_rows(windows, [(at(8), 10.0), (at(9), 10.5), (at(10), 10.5), (at(11), 11.0)])
+
+
+def test_a_batch_of_pairs_leaves_the_runs_of_other_hours_alone(work):
+    def deliver_runs(*hours):
+        current = [current_response(n, "A", at(n), "Mist") for n in hours]
+        history = [history_response(n, "A", at(n), n) for n in hours]
+        tables = {"current_responses": current, "history_responses": history}
+        return deliver(work, responses.pair_endpoints, **tables)
+
+    deliver_runs(7)
+    with damaged(work.root, "_hour=10"):
+        deliver_runs(6, 8)
+    assert_same_rows(deliver_runs().select("hour_temp_c"), zip([6.0, 7.0, 8.0]))
+
+
 def test_a_refresh_that_is_polled_again_is_not_appended_again(work):
     def snapshot(landing_id, hour):
         return {"landing_id": landing_id, "location_name": "A", "current_last_updated": at(hour)}

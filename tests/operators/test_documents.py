@@ -1,6 +1,7 @@
 """The damaged documents in this module are made up."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,24 @@ def test_both_parsers_accept_only_one_whole_object(spark):
     assert_same_rows(walked, [(n, "a", 1.0) for n in range(len(WHOLE_OBJECTS))])
 
 
+@pytest.mark.parametrize(
+    "member",
+    [
+        '"a":"' + "x" * 21_000_000 + '"',
+        f'"a":{"[" * 1100}{"]" * 1100}',
+        f'"a":{"9" * 5000}',
+        f'"{"k" * 60_000}":1',
+    ],
+    ids=["text", "depth", "number", "key"],
+)
+def test_a_document_over_a_limit_is_refused_aloud_unless_it_is_cut_short(spark, member):
+    whole = bodies(spark, [f"{{{member}}}"])
+    for parsed in (parse_objects(whole, F.col("body"), "document"), leaf_values(whole, "body")):
+        with pytest.raises(PySparkException, match="parser's limits"):
+            parsed.collect()
+    assert read(spark, [f"{{{member}"], F.col("document").isNull()) == [(True,)]
+
+
 def test_a_value_of_the_wrong_type_costs_only_itself(spark):
     cases = {
         '{"a":{"n":1e2,"s":"x"}}': (100.0, "x"),

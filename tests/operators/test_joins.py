@@ -23,6 +23,17 @@ def test_lookup_gives_what_a_plain_join_gives(spark, either_join, how):
     assert_same_rows(lookup(rows, store(table), ["key"], how), expected)
 
 
+@pytest.mark.parametrize(
+    ("how", "n_rows"), [("left", 1200), ("inner", 1000), ("left_semi", 1000), ("left_anti", 200)]
+)
+def test_lookup_matches_a_hot_key_of_a_narrower_type(spark, either_join, how, n_rows):
+    rows = spark.range(1200).selectExpr("int(if(id < 1000, 7, id)) AS key", "id AS v")
+    table = spark.range(10).selectExpr("id AS key", "id AS entry")
+    joined = lookup(rows, store(table), ["key"], how).collect()
+    assert len(joined) == n_rows
+    assert_same_rows(joined, rows.join(table, "key", how).collect())
+
+
 def test_lookup_spreads_a_flood_of_copies_over_tasks(spark, either_join):
     rows = spark.range(0, 64_000, numPartitions=64).selectExpr("if(id % 4 = 0, id, 7) AS key")
     joined = lookup(rows, store(spark.range(64_000).toDF("key")), ["key"])

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barolake.schema import ddl
-from barolake.sources.lake import LakeTable, by_bucket
+from barolake.sources.lake import LakeTable, UnfinishedWrite, by_bucket
 from barolake.sources.marks import MARK_SCHEMA, MarkStore, UnknownDataset
 from tests.builders import at
 from tests.comparison import assert_same_rows
@@ -94,6 +94,37 @@ def test_a_partition_lost_in_a_stopped_commit_is_restored(table, rows):
     assert_same_rows(table.read(), [("a", 1, 1), ("c", 1, 1), *START[1:]])
 
 
+def test_a_first_load_without_its_marker_is_done_again(table, rows):
+    # What a stop in the middle of the commit leaves.
+    markers = [Path(table.path, name) for name in ("_SUCCESS", "_SEEDED")]
+    for file in [*files_of(table, "hour=2"), *markers]:
+        file.unlink()
+    for use in (table.read, lambda: table.append(rows(("z", 9, 9)))):
+        with pytest.raises(UnfinishedWrite):
+            use()
+    assert_same_rows(table.create_if_absent(rows(*START)).read(), START)
+
+
+def test_a_stopped_overwrite_cannot_be_read_until_it_is_completed(table, rows):
+    with stopping_at(LakeTable, "_overwrite"):
+        table.replace_partitions(rows(("z", 1, 1)))
+    with pytest.raises(UnfinishedWrite):
+        table.read()
+    table.recover()
+    assert_same_rows(table.read(), [("z", 1, 1), *START[2:]])
+
+
+def test_the_number_of_buckets_can_change(spark, tmp_path, rows):
+    def in_buckets(n):
+        return LakeTable(spark, str(tmp_path), SCHEMA, [by_bucket("name", n)])
+
+    in_buckets(2).create_if_absent(rows(*((name, 1, 0) for name in "abcdef")))
+    for version in (1, 2):
+        in_buckets(5).replace_keys(rows(("a", 1, version)), ["name"])
+    assert_same_rows(in_buckets(5).read(), [("a", 1, 2), *((name, 1, 0) for name in "bcdef")])
+    assert not list(tmp_path.glob("bucket_of_2=*/*.parquet"))
+
+
 @pytest.fixture
 def marks(spark, tmp_path):
     entries = [("feed", "time", at(1)), ("other", "t", at(0))]

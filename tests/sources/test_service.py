@@ -1,14 +1,14 @@
 """The fetching operator, with transports that need no network. The token is made up."""
 
-import io
 import json
 import time
-import urllib.error
 from datetime import date
 from itertools import pairwise
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
-from barolake.sources.service import Call, Service, fetch, http_get
+import pytest
+
+from barolake.sources.service import Call, HttpTransport, Service, fetch
 from tests.comparison import assert_same_rows
 
 BASE_URL = "https://weather.invalid/v1/"
@@ -40,18 +40,22 @@ def test_failures_become_rows_without_the_token(spark):
     def unreliable(call):
         if call.params["q"] == "down":
             raise TimeoutError(f"sent {call.headers['key']}")
+        if call.params["q"] == "odd":
+            raise ValueError(f"cannot send {call.headers['key']}")
         if call.params["q"] == "denied":
             return 401, f"bad key {call.headers['key']}"
         return 200, ""
 
     service = Service(BASE_URL, TOKEN, attempts=1, transport=unreliable)
     assert TOKEN not in repr(service)
+    answers = fetch(requests(spark, "down", "denied", "fine", "odd"), service)
     assert_same_rows(
-        fetch(requests(spark, "down", "denied", "fine"), service).drop("endpoint", "q", "dt"),
+        answers.drop("endpoint", "q", "dt"),
         [
             (0, None, None, "TimeoutError: sent ***"),
             (1, 401, "bad key ***", "status 401"),
             (2, 200, "", None),
+            (3, None, None, "ValueError: cannot send ***"),
         ],
     )
 
@@ -82,11 +86,16 @@ def test_calls_keep_to_the_limit(spark):
     assert sum(later - earlier for earlier, later in pairwise(times)) > 0.45
 
 
-def test_the_network_transport_returns_error_statuses():
-    refusal = urllib.error.HTTPError(BASE_URL, 429, "busy", {}, io.BytesIO("más tarde".encode()))
-    with patch("urllib.request.urlopen", side_effect=refusal) as urlopen:
-        answer = http_get(Call(f"{BASE_URL}current.json", {"q": "a&b"}, {"key": TOKEN}, 3))
-    request = urlopen.call_args.args[0]
-    assert answer == (429, "más tarde")
-    assert request.full_url == f"{BASE_URL}current.json?q=a%26b"
-    assert request.unredirected_hdrs == {"Key": TOKEN}
+def test_the_network_transport_keeps_its_connection_and_returns_error_statuses():
+    transport = HttpTransport()
+    call = Call(f"{BASE_URL}current.json", {"q": "a&b"}, {"key": TOKEN}, 3)
+    with patch("http.client.HTTPSConnection") as connect:
+        connection = connect.return_value
+        connection.getresponse.return_value = Mock(status=429, read="más tarde".encode)
+        assert [transport(call), transport(call)] == [(429, "más tarde")] * 2
+        connection.getresponse.side_effect = TimeoutError
+        with pytest.raises(TimeoutError):
+            transport(call)
+    connect.assert_called_once_with("weather.invalid", timeout=3)
+    connection.request.assert_called_with("GET", "/v1/current.json?q=a%26b", headers={"key": TOKEN})
+    connection.close.assert_called_once()

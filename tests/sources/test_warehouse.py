@@ -1,10 +1,12 @@
 """Both kinds of warehouse table, and extracts from a SQL database."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from barolake.sources.sql import CatalogEntry, Database, UnknownTable, extract, find_table
-from barolake.sources.warehouse import CatalogTable, DatabaseTable
+from barolake.sources.warehouse import CatalogTable, DatabaseTable, NamedTable
 from barolake.weather.tables import read_table
 from tests.builders import at
 from tests.comparison import assert_same_rows
@@ -13,11 +15,14 @@ SCHEMA = {"id": "bigint", "name": "varchar(5)", "time": "timestamp_ntz", "value"
 STORED = (7, "old", at(1), None)
 
 
-@pytest.fixture(params=["catalog", "database"])
+@pytest.fixture(params=["catalog", "named", "database"])
 def open_table(request, spark, tmp_path, database):
     folder = str(tmp_path / "it's a folder")
     if request.param == "catalog":
         return lambda: CatalogTable(spark, "readings", SCHEMA, folder)
+    if request.param == "named":
+        name = f"mart.readings_{uuid.uuid4().hex}"
+        return lambda: NamedTable(spark, name, SCHEMA, folder)
     return lambda: DatabaseTable(spark, "readings", SCHEMA, folder, database)
 
 
@@ -68,6 +73,27 @@ def test_a_catalog_that_forgot_the_table_finds_its_newest_content(spark, tmp_pat
     assert_same_rows(table.create_if_absent().read(), [STORED])
 
 
+def test_an_existing_catalog_table_is_taken_as_it_is(spark, tmp_path, rows):
+    columns = "note string, value double, time timestamp_ntz, id bigint, name string"
+    spark.sql(f"CREATE TABLE their_readings ({columns}) USING parquet PARTITIONED BY (name)")
+    spark.sql("INSERT INTO their_readings VALUES ('theirs', 1.0, NULL, 40, 'a')")
+    table = NamedTable(spark, "default.their_readings", SCHEMA, str(tmp_path))
+    table.create_if_absent(rows(STORED)).load(rows(STORED).drop("id"), order=["name"])
+    stored = spark.table("their_readings").select("id", "name", "note")
+    assert_same_rows(stored, [(40, "a", "theirs"), (41, "old", None)])
+
+
+def test_a_serial_column_gives_the_ids_and_stays_usable(spark, tmp_path, database, rows):
+    serial = '"id" bigint GENERATED BY DEFAULT AS IDENTITY (START WITH 50) PRIMARY KEY'
+    others = '"name" varchar(5), "time" timestamp, "value" double'
+    database.transact(spark, [f"CREATE TABLE mart.readings ({serial}, {others})"])
+    table = DatabaseTable(spark, "mart.readings", SCHEMA, str(tmp_path), database)
+    loaded = table.load(rows((0, "b", at(4), 1.0), (0, "a", at(4), 1.0)).drop("id"), ["name"])
+    assert_same_rows(loaded.select("id", "name"), [(50, "a"), (51, "b")])
+    database.transact(spark, ["""INSERT INTO mart.readings ("name") VALUES ('c')"""])
+    assert table.last_id() == 52
+
+
 def test_rows_that_a_retried_task_sends_twice_are_loaded_once(spark, tmp_path, database, rows):
     table = DatabaseTable(spark, "readings", SCHEMA, str(tmp_path), database).create_if_absent()
     table.append(rows(STORED, STORED))

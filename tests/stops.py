@@ -1,8 +1,9 @@
-"""Stop a job at a chosen point, as a crash would."""
+"""Stop a job at a chosen point, as a crash would, or damage files that it must not read."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -24,3 +25,17 @@ def stopping_at(owner: type, method: str, call_no: int = 1) -> Iterator[None]:
 
     with patch.object(owner, method, crash_or_run), pytest.raises(Exception, match="stopped at"):
         yield
+
+
+@contextmanager
+def damaged(root: str, in_path: str) -> Iterator[list[Path]]:
+    """Make the Parquet files whose path holds a text unreadable for the time of the block."""
+    found = [file for file in Path(root).rglob("part-*.parquet") if in_path in str(file)]
+    contents = {file: file.read_bytes() for file in found}
+    assert contents
+    for file in contents:
+        file.write_text("made-up damage")
+    yield found
+    for file, content in contents.items():
+        assert file.read_text() == "made-up damage"
+        file.write_bytes(content)

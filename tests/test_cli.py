@@ -2,10 +2,10 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from barolake.cli import find_jobs, main
 from barolake.plans.reports.daily import hottest_locations_by_day
+from barolake.plans.silver.latest import build_silver_history
 from barolake.settings import read_settings
 from barolake.weather.tables import read_table
 
@@ -75,15 +75,22 @@ def test_run_writes_to_the_configured_lake(spark, small_dir, tmp_path, settings_
     assert (tmp_path / "lake/silver/current/bucket_of_2=0").is_dir()
 
 
-def test_reports_refuse_ingested_rows_until_they_have_ids(spark, small_dir, settings_file):
+def test_silver_and_reports_run_straight_after_ingestion(spark, small_dir, settings_file):
     main(["run", "ingest_history_to_bronze", "--tables", small_dir, f"--settings={settings_file}"])
     lake_tables = read_settings(settings_file).workspace(spark).tables_dir
-    with pytest.raises(PySparkException, match="assign-ids"):
-        hottest_locations_by_day(spark, lake_tables).collect()
-    main(["assign-ids", f"--settings={settings_file}"])
+    assert build_silver_history(spark, lake_tables).count() > 0
     assert hottest_locations_by_day(spark, lake_tables).count() > 0
 
 
+def test_the_warehouse_target_is_a_setting(spark, settings_file):
+    settings_file.write_text("[targets]\nwarehouse_history = mart.readings")
+    work = read_settings(settings_file).workspace(spark)
+    assert work.warehouse_table("warehouse_history").name == "mart.readings"
+    settings_file.write_text("[targets]\nwarehouse_history = x; DROP TABLE y")
+    with pytest.raises(ValueError, match="schema.table"):
+        read_settings(settings_file)
+
+
 def test_a_live_job_needs_a_service(capsys):
     with pytest.raises(SystemExit):
         main(["run", "weather_run_live", "--tables", "unused"])

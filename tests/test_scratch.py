@@ -1,5 +1,8 @@
 from pathlib import Path
 
+import pytest
+
+from barolake.operators.components import find_roots
 from barolake.scratch import BROADCAST_LIMIT_BYTES, shared_folder, staged, store
 
 
@@ -20,3 +23,20 @@ def test_small_files_that_unpack_to_a_large_table_are_not_broadcast(spark):
     assert sum(file.stat().st_size for file in local_files(table.rows)) < 2**20
     assert not table.fits_broadcast
     assert store(table.rows.limit(1000)).fits_broadcast
+
+
+def test_without_a_checkpoint_folder_only_one_machine_may_use_a_local_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": "file:/warehouse"}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: "")
+    assert shared_folder(spark) == "file:/warehouse/scratch"
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(spark)
+
+
+def test_components_leave_only_their_result(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("barolake-*"))
+    roots = find_roots(spark.createDataFrame([(1, 9), (2, 9), (2, 8), (3, 8)], "a int, b int"))
+    assert sorted(roots.rows.collect()) == [(2, 1), (3, 1), (8, 1), (9, 1)]
+    assert set(folder.rglob("barolake-*")) - before == {local_files(roots.rows)[0].parent}
