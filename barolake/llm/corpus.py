@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 from barolake.operators.joins import lookup
 from barolake.scratch import Stored, store
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
-    """One table of a corpus: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
+    """One table of a corpus: ``documents``, ``labels``, ``benchmark`` or ``pages``.
+
+    Unless the owner of the session has set a limit, this sets one for the batches that go to
+    Python. Spark's own suits narrow rows; whole texts fill it, in several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
