@@ -54,7 +54,8 @@ def keep_region_windows(work: Workspace, hours: DataFrame) -> LakeTable:
         seen.append_missing(batch, ["landing_id"])
         totals.replace_keys(hourly_totals(seen.read_partitions_of(batch)), ["hour"])
         start_date = date_of(F.col("window_start"))
-        days = _in_windows(batch.select("hour").distinct()).select(start_date).toDF("day").distinct()
+        touched = _in_windows(batch.select("hour").distinct())
+        days = touched.select(start_date.alias("day")).distinct()
         # A date's last windows reach into the next one.
         sources = totals.read_partitions_of(days.selectExpr("explode(array(day, day + 1)) AS hour"))
         figures = sliding_figures(sources).withColumn("day", start_date)
