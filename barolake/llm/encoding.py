@@ -61,17 +61,20 @@ class Encoder:
         return pc.binary_join_element_wise(self._encode(texts), end, nothing)
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        words = Words.cut(texts, self._certain_splits)
+        words = Words.cut(texts, self._certain_splits(texts))
         distinct = pa.array(self._memo.look_up(words.distinct, self._ids_of), pa.large_binary())
         encoded = distinct.take(words.ids)
         return cut_bytes(joined_bytes(encoded), byte_bounds(encoded)[words.bounds])
 
-    def _certain_splits(self, data: bytes) -> np.ndarray:
+    def _certain_splits(self, texts: pa.Array) -> np.ndarray:
         """Before the last blank ahead of a word, and between a letter and a punctuation mark."""
+        data = joined_bytes(texts)
         splits = np.zeros(len(data), bool)
-        if self._in_parts:
+        if self._in_parts and data:
             letters = is_one_of(data, string.ascii_letters.encode())
             splits[:-1] = is_one_of(data, b" \n")[:-1] & ~is_one_of(data, _MAYBE_BLANK)[1:]
+            # A word at the start of the next text does not count.
+            splits[byte_bounds(texts) - 1] = False
             splits[1:] |= letters[:-1] & is_one_of(data, self._marks)[1:]
         return splits
 

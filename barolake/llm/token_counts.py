@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barolake.llm.batches import apply_to_texts, broadcast
+from barolake.llm.batches import apply_to_texts, broadcast, joined_bytes
 from barolake.llm.words import Memo, Words, is_one_of
 
 # What stands for a space in a piece, and how far below the worst piece an unknown character scores.
@@ -52,7 +52,7 @@ class UnigramCounter:
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text, in which spaces must be written as spaces."""
-        words = Words.cut(texts, lambda data: is_one_of(data, b" "))
+        words = Words.cut(texts, is_one_of(joined_bytes(texts), b" "))
         counts = np.array(self._memo.look_up(words.distinct, self._count_words), np.int64)
         return words.sum_per_text(counts[words.ids])
 

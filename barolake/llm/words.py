@@ -46,10 +46,10 @@ class Words:
         return cls._numbered(words, np.searchsorted(starts, text_bounds))
 
     @classmethod
-    def cut(cls, texts: pa.Array, starts_word: Callable[[bytes], np.ndarray]) -> "Words":
+    def cut(cls, texts: pa.Array, starts_word: np.ndarray) -> "Words":
         """The texts cut, without loss, before each byte that ``starts_word`` marks."""
         data, text_bounds = joined_bytes(texts), byte_bounds(texts)
-        breaks = np.append(starts_word(data), True)
+        breaks = np.append(starts_word, True)
         breaks[text_bounds] = True
         starts = np.flatnonzero(breaks)
         return cls._numbered(cut_bytes(data, starts), np.searchsorted(starts, text_bounds))
