@@ -82,6 +82,7 @@ def with_cluster(rows: DataFrame, features: Sequence[str], n_clusters: int) -> D
     )
     for seed in _K_MEANS_SEEDS:
         model = k_means.setSeed(seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:
+        has_settled = model.summary.numIter < _K_MEANS_ITERATIONS
+        if has_settled and sum(size > 0 for size in model.summary.clusterSizes) == n_clusters:
             return model.transform(rows.withColumn("features", vector)).drop("features")
-    raise RuntimeError(f"k-means left a cluster empty with each of {len(_K_MEANS_SEEDS)} seeds")
+    raise RuntimeError("with every seed, k-means left a cluster empty or did not converge")

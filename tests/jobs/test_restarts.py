@@ -108,7 +108,7 @@ def test_catching_up_loads_each_run_once_into_a_named_table(spark, tmp_path, wor
 
 
 def test_the_hourly_job_survives_a_stop_at_every_stage(spark, small_dir, work):
-    stages = [(MarkStore, "advance"), (CatalogTable, "append", 2), (Workspace, "new_edition")]
+    stages = [(MarkStore, "advance"), (CatalogTable, "append"), (Workspace, "new_edition")]
     for stop in stages:
         with stopping_at(*stop):
             weather_run_end_to_end(spark, small_dir, work)
