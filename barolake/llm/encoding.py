@@ -49,6 +49,8 @@ class Encoder:
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._marks = bytes(set(string.punctuation.encode()) - set("".join(added).encode()))
+        # To the tokenizer, an added token ends the text before it.
+        self._starts_no_word = _MAYBE_BLANK + bytes(token.encode()[0] for token in added)
         self._in_parts = True
         trial = _TRIAL_TEXT.join(["", *added, " "])
         self._in_parts = [*self._ids_of([trial])] == self._encode(pa.array([trial])).to_pylist()
@@ -72,7 +74,7 @@ class Encoder:
         splits = np.zeros(len(data), bool)
         if self._in_parts and data:
             letters = is_one_of(data, string.ascii_letters.encode())
-            splits[:-1] = is_one_of(data, b" \n")[:-1] & ~is_one_of(data, _MAYBE_BLANK)[1:]
+            splits[:-1] = is_one_of(data, b" \n")[:-1] & ~is_one_of(data, self._starts_no_word)[1:]
             # A word at the start of the next text does not count.
             splits[byte_bounds(texts) - 1] = False
             splits[1:] |= letters[:-1] & is_one_of(data, self._marks)[1:]

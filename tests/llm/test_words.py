@@ -57,7 +57,7 @@ def test_encoding_in_parts_gives_the_ids_of_whole_texts(name):
     encoder, tokenizer = Encoder(path, end_id=2), Tokenizer.from_file(path)
 
     @given(TEXTS)
-    @example(["ends with two\n\n", "next"])
+    @example(["ends with two\n\n", "next\n\n<|endoftext|>"])
     @settings(deadline=None, max_examples=300)
     def check(texts):
         whole = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
