@@ -70,7 +70,7 @@ def archive_bronze_history(
     today = rows.agg(F.greatest(F.max(run_date), date_of(time_literal(mark.value)))).first()[0]
     work.marks().advance(mark, today)
 
-    is_old = F.datediff(F.lit(today), F.coalesce("update_date", run_date)) >= n_days
+    is_old = F.coalesce("update_date", run_date) <= date_of(time_literal(today)) - n_days
     newest = clean_latest(rows, HISTORY, arrival_order(rows)).select("landing_id")
     with temporary_tables() as keep:
         moved = keep(lookup(rows.where(is_old), keep(newest), ["landing_id"], "left_anti")).rows
