@@ -2,12 +2,13 @@
 
 1. Documents with equal sets of shingles go on as one.
 2. A sketch with too many blocks that no other sketch has can link with nothing. One count over all
-   blocks rules out most of the corpus this way.
+   blocks rules out most of the corpus this way, and one over the shingles of the rest some more.
 3. By the pigeonhole principle, two of the others that link share one of their rarest few blocks.
    Documents that share such a block are put into one group.
 4. A group is cut into chunks of bounded size, and a task compares two chunks: first the Hamming
-   distance of the sketches, then the shingles. Members of a group's largest component are never
-   compared with each other, so a flood of near copies costs linear work.
+   distance of the sketches, then the shingles. The group's largest clique, whose members are
+   connected already or cannot link with each other, is never compared with itself. So a flood of
+   near copies, or of texts from one template, costs linear work.
 
 No step is approximate but for collisions of 64-bit shingle hashes, and no pairs are listed.
 """
@@ -59,12 +60,13 @@ def group_near_duplicates(
             return lookup(rows, copies.renamed({"node": "doc_id"}), ["doc_id"], "left_anti")
 
         open_sketches = keep(_open_sketches(originals(sets), originals(texts), similarity)).rows
-        weight = (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight")
-        weights = keep(open_sketches.select("doc_id", weight).distinct())
-        suspects = keep(lookup(texts, weights, ["doc_id"], "left_semi")).rows
+        sizes = keep(open_sketches.select("doc_id", "n_shingles").distinct())
+        suspects = keep(lookup(texts, sizes, ["doc_id"], "left_semi")).rows
+        linkable = keep(_linkable(sizes.rows, suspects, similarity))
 
-        groups = _groups(_prefixes(open_sketches, _blocks(suspects, similarity), keep), keep)
-        members = lookup(groups, weights, ["doc_id"], "inner")
+        sketches = lookup(open_sketches, linkable, ["doc_id"], "left_semi")
+        groups = _groups(_prefixes(sketches, _blocks(suspects, similarity), keep), keep)
+        members = lookup(groups, linkable, ["doc_id"], "inner")
         roots = _link_groups(members, suspects, similarity, chunk_shingles, keep)
 
         own = sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -118,10 +120,14 @@ def _band() -> Column:
     return F.col("block").bitwiseAND(BAND_MASK).alias("band")
 
 
+def _held_once(rows: DataFrame, key: str) -> DataFrame:
+    holders = rows.groupBy(key).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    return holders.where("n = 1")
+
+
 def _open_sketches(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents and bands in which few enough blocks are a document's own to allow a link."""
-    holders = _blocks(texts, similarity).groupBy("block")
-    own = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    own = _held_once(_blocks(texts, similarity), "block")
     return (
         sets.select("doc_id", "n_shingles", F.inline("bands"))
         .join(own.groupBy("doc_id", _band()).count(), ["doc_id", "band"], "left")
@@ -130,6 +136,36 @@ def _open_sketches(sets: DataFrame, texts: DataFrame, similarity: Similarity) ->
     )
 
 
+def _linkable(sizes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents whose ``n_own`` shingles, which no other has, leave room for a link.
+
+    One ``is_distant`` if they take more than half of that room, so that two such cannot link.
+    """
+
+    def list_shingles(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in slices:
+            sets = list(similarity.hashed_sets(rows["text"]))
+            yield {
+                "doc_id": np.repeat(rows["doc_id"].to_numpy(), [len(each) for each in sets]),
+                "shingle": np.concatenate(sets).view(np.int64),
+            }
+
+    own = _held_once(map_slices(texts, list_shingles, "doc_id bigint, shingle bigint"), "shingle")
+    shared, united = similarity.min_jaccard.as_integer_ratio()
+    n_own = F.coalesce("count", F.lit(0))
+    taken, room = shared * n_own, (united - shared) * (F.col("n_shingles") - n_own)
+    return (
+        sizes.join(own.groupBy("doc_id").count(), "doc_id", "left")
+        .where(taken <= room)
+        .select(
+            "doc_id",
+            (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"),
+            n_own.alias("n_own"),
+            (2 * taken > room).alias("is_distant"),
+        )
+    )
+
+
 def _prefixes(sketches: DataFrame, blocks: DataFrame, keep: Keep) -> DataFrame:
     """Of the ``max_difference + 1`` rarest blocks of each sketch, those that another one has."""
     candidates = keep(blocks.select("*", _band()).join(sketches, ["doc_id", "band"])).rows
@@ -161,8 +197,9 @@ def _link_groups(
 ) -> Stored:
     """The roots of the components that the links inside the groups make.
 
-    In each pass some chunks from outside a group's largest component probe all its other chunks
-    and then leave the group. A group is done when one component is left in it.
+    In each pass some chunks from outside a group's largest clique probe all its other chunks and
+    then leave the group. So does its centre, the member with the fewest shingles of its own, which
+    is the likeliest to link with the rest. A group is done when one clique is left in it.
     """
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -185,15 +222,21 @@ def _link_groups(
         members = chunked.where("chunk >= n_probing").select(*members.columns)
 
 
+def _clique() -> Column:
+    """A member's component, or null for all that are distant and have joined no other."""
+    return F.expr("if(is_distant AND component = doc_id, NULL, component)")
+
+
 def _plan_chunks(members: DataFrame, chunk_shingles: int, max_probing: int) -> DataFrame:
-    """Per group of several components: the largest, and the number of chunks in and outside it."""
+    """Per group of several cliques: the largest, and the number of chunks in and outside it."""
     largest, total = F.max("weight"), F.sum("weight")
     return (
-        members.groupBy("group", "component")
-        .agg(total.alias("weight"))
+        members.groupBy("group", _clique().alias("clique"))
+        .agg(total.alias("weight"), F.min(F.struct("n_own", "doc_id")).alias("centre"))
         .groupBy("group")
         .agg(
-            F.max_by("component", "weight").alias("leader"),
+            F.max_by("clique", "weight").alias("leader"),
+            F.min("centre")["doc_id"].alias("centre"),
             F.ceil(largest / chunk_shingles).alias("n_inside"),
             F.ceil((total - largest) / chunk_shingles).alias("n_outside"),
         )
@@ -204,8 +247,11 @@ def _plan_chunks(members: DataFrame, chunk_shingles: int, max_probing: int) -> D
 
 def _chunk(seed: int) -> Column:
     draw = F.xxhash64("doc_id", F.lit(seed))
-    outside = F.when(F.col("component") != F.col("leader"), F.pmod(draw, "n_outside"))
-    return outside.otherwise(F.col("n_outside") + F.pmod(draw, "n_inside"))
+    return (
+        F.when(F.col("doc_id") == F.col("centre"), 0)
+        .when(_clique().eqNullSafe(F.col("leader")), F.col("n_outside") + F.pmod(draw, "n_inside"))
+        .otherwise(F.pmod(draw, "n_outside"))
+    )
 
 
 def _into_tiles(chunked: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from barolake.llm import near_duplicates
 from barolake.llm.jobs import near_duplicate_groups
 from barolake.llm.near_duplicates import group_near_duplicates
 from barolake.llm.parity import Similarity, bit_sketches
@@ -81,6 +83,21 @@ def test_groups_of_many_chunks_lose_no_link(spark):
     assert_same_rows(found, by_brute_force(rows, 3, Fraction(9, 10)))
 
 
+def test_a_star_of_near_copies_and_a_flood_from_one_template_take_one_pass(spark):
+    original, template = distinct_words("s", 104), distinct_words("t", 104)
+    texts = [template + distinct_words(f"own{n}x", 13 + n % 20) for n in range(300)]
+    for first in range(4, 34):
+        for second in range(50, 100, 5):
+            edits = {first: f"a{first}x{second}", second: f"b{first}x{second}"}
+            texts.append([edits.get(i, word) for i, word in enumerate(original)])
+    rows = list(enumerate(map(" ".join, [*texts, original])))
+
+    with patch.object(near_duplicates, "_into_tiles", wraps=near_duplicates._into_tiles) as tiling:
+        found = group_near_duplicates(documents(spark, rows), chunk_shingles=3000)
+    assert tiling.call_count == 1
+    assert_same_rows(found.drop("n_shingles"), [(n, min(n, 300)) for n, _ in rows])
+
+
 @pytest.mark.parametrize("spread", [2**64, 2**40], ids=["even", "all in one block"])
 def test_sets_at_the_threshold_share_a_block_of_their_prefixes(spread):
     similarity, random = Similarity(), np.random.default_rng(0)
