@@ -7,7 +7,7 @@ vocabulary, which stays a Spark table however large it grows.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -62,14 +62,15 @@ class ModelSize:
 class Vocabulary:
     """The end of a text and then the most frequent words, with their counts in training."""
 
-    words: pa.Array
+    ranks: dict[bytes, int]
     counts: np.ndarray
     n_own_symbols: int
     n_classes: int
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per word its rank, or -1 if it is not listed, and its symbol."""
-        ranks = pc.index_in(words.cast(pa.large_binary()), self.words).fill_null(-1).to_numpy()
+        keys = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        ranks = np.fromiter(map(self.ranks.get, keys, repeat(-1)), np.int64, len(keys))
         # The first two bytes of a word say much about its script and language.
         data, bounds = np.frombuffer(joined_bytes(words) + b"\0\0", np.uint8), byte_bounds(words)
         first, second = data[bounds[:-1]], data[bounds[:-1] + 1] * (np.diff(bounds) > 1)
@@ -147,9 +148,9 @@ def _vocabulary(counts: DataFrame, size: ModelSize) -> Vocabulary:
 
     is_end = pc.equal(listed["word"], _END_WORD)
     others = listed.filter(pc.invert(is_end)).sort_by([("n", "descending"), ("word", "ascending")])
-    words = pa.array([_END_WORD, *others["word"].to_pylist()], pa.large_binary())
+    ranks = {word.encode(): n for n, word in enumerate([_END_WORD, *others["word"].to_pylist()])}
     n_each = np.append(listed.filter(is_end)["n"].to_numpy().sum(), others["n"].to_numpy())
-    return Vocabulary(words, n_each, min(size.n_words, len(words)), size.n_classes)
+    return Vocabulary(ranks, n_each, min(size.n_words, len(ranks)), size.n_classes)
 
 
 def _symbol_totals(counts: DataFrame, vocabulary: Broadcast) -> np.ndarray:

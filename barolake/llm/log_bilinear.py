@@ -6,8 +6,12 @@ true symbol from a few noise symbols and so needs no softmax (Mnih and Teh, 2012
 normalises exactly.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
+from barolake.llm.words import renumber
+
 # Ends a text, and fills the context at the start of the next.
 END = 0
 
@@ -15,7 +19,7 @@ _N_NOISE = 12
 # Tokens in a group share their noise symbols, which makes the noise logits a matrix product.
 _GROUP, _GROUPS_PER_STEP = 64, 32
 _LEARNING_RATE, _FIRST_SQUARES = 0.15, 4.0
-_LOGITS_PER_BLOCK = 2**17
+_CELLS_PER_BLOCK = 2**17
 
 
 class LogBilinear:
@@ -75,15 +79,25 @@ class LogBilinear:
     def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability after those before it in its text."""
         contexts, (_, targets, _) = self._contexts(symbols), self._split(self.parameters)
+        # Frequent contexts come again and again, and each needs its softmax only once.
+        kinds = np.zeros(len(symbols), np.int64)
+        for position in contexts.T:
+            kinds = renumber(kinds * len(targets) + position)
+        distinct = np.empty((kinds.max() + 1, contexts.shape[1]), contexts.dtype)
+        distinct[kinds] = contexts
+
         columns, ones = np.ascontiguousarray(targets.T), np.ones(len(targets), np.float32)
-        result, n_rows = np.empty(len(symbols)), max(1, _LOGITS_PER_BLOCK // len(targets))
-        for start in range(0, len(symbols), n_rows):
-            block = slice(start, start + n_rows)
-            logits = self._predict(contexts[block])[1] @ columns
-            own = logits[np.arange(len(logits)), symbols[block]]
+        predicted = np.empty((len(distinct), len(columns)), np.float32)
+        log_totals, logits = np.empty(len(distinct)), np.empty(len(symbols))
+        for block in _blocks(len(distinct), len(targets)):
+            predicted[block] = self._predict(distinct[block])[1]
+            of_all = predicted[block] @ columns
             # Contrastive training keeps logits close to log-probabilities, so none overflows.
-            result[block] = own - np.log(np.exp(logits, out=logits) @ ones)
-        return result
+            log_totals[block] = np.log(np.exp(of_all, out=of_all) @ ones)
+        for block in _blocks(len(symbols), len(columns)):
+            pairs = predicted.take(kinds[block], 0), targets.take(symbols[block], 0)
+            logits[block] = np.einsum("ij,ij->i", *pairs)
+        return logits - log_totals[kinds]
 
     def _split(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         n = len(self.unigram)
@@ -104,6 +118,12 @@ class LogBilinear:
         return seen, predicted
 
 
+def _blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """The rows of a matrix in parts that fit the processor's cache."""
+    step = max(1, _CELLS_PER_BLOCK // n_columns)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
