@@ -100,16 +100,15 @@ def fit_vote(
     )
     terms = apply_to_texts(_packed_term_counts, F.col("text"), "binary").alias("terms")
     chosen = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "label", terms)
-    examples = chosen.toArrow().sort_by("doc_id")
-    counts = np.frombuffer(b"".join(examples["terms"].to_pylist()), np.float32)
-    counts = counts.reshape(-1, _N_TERMS)
+    counts, known = _as_matrix(chosen.toArrow())
 
     idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    weighted = _weighted(counts, idf)
-    strengths, vectors = np.linalg.eigh(weighted.T @ weighted)
+    blocks = np.array_split(counts, 1 + counts.size // _PRODUCTS_PER_BLOCK)
+    gram = sum(rows.T @ rows for rows in (_weighted(block, idf) for block in blocks))
+    strengths, vectors = np.linalg.eigh(gram)
     axes = np.ascontiguousarray(vectors[:, strengths > _TIE][:, -n_dimensions:])
-    known = examples["label"].to_numpy()
-    return NeighbourVote(idf, axes, _unit(weighted @ axes), known, n_neighbours)
+    examples = np.vstack([_unit(_weighted(block, idf) @ axes) for block in blocks])
+    return NeighbourVote(idf, axes, examples, known, n_neighbours)
 
 
 def vote_weight(cosine: np.ndarray) -> np.ndarray:
@@ -160,6 +159,15 @@ def _packed_term_counts(texts: pa.Array) -> pa.Array:
     return cut_bytes(counts.tobytes(), np.arange(len(texts) + 1) * counts.itemsize * _N_TERMS)
 
 
+def _as_matrix(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The term counts and the labels of the examples, in the order of their ids."""
+    order, terms = np.argsort(examples["doc_id"].to_numpy()), examples["terms"]
+    counts = np.empty((len(order), _N_TERMS), np.float32)
+    for row, source in enumerate(order.tolist()):
+        counts[row] = np.frombuffer(terms[source].as_buffer(), np.float32)
+    return counts, examples["label"].to_numpy()[order]
+
+
 def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return _unit(np.sqrt(counts) * idf)
 
