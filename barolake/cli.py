@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from barolake import plans
+from barolake.session import start_session
 from barolake.settings import Settings, read_settings
 
 Job = Callable[..., DataFrame]
@@ -85,7 +86,7 @@ def _run(job: Job, arguments: argparse.Namespace) -> None:
     if "service" in accepted and settings.service is None:
         raise _UsageError(f"{job.__name__} needs a settings file with a [service] section")
 
-    spark = _session(job.__name__)
+    spark = start_session(job.__name__)
     offered = {
         "work": settings.workspace(spark),
         "service": settings.service,
@@ -100,10 +101,6 @@ def _run(job: Job, arguments: argparse.Namespace) -> None:
         result.show()
 
 
-def _session(purpose: str) -> SparkSession:
-    return SparkSession.builder.appName(f"barolake {purpose}").getOrCreate()
-
-
 def _settable(job: Job) -> dict[str, inspect.Parameter]:
     return {
         name: parameter

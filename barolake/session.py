@@ -1,10 +1,10 @@
 """Spark session settings that the jobs rely on."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -16,9 +16,32 @@ SESSION_DEFAULTS = {
     "spark.sql.variant.inferShreddingSchema": "false",
 }
 
+# These lower the fixed cost of each query, and can only be chosen when a session starts.
+START_DEFAULTS = {
+    # No job adds code to its session, so generated code needs no class loader of the session's own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job of many steps generates more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _STEPS_AT_ONCE = 8
 
 
+def start_session(purpose: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The active session, or else a new one with ``START_DEFAULTS``.
+
+    What was given to ``spark-submit`` wins over those defaults, and ``settings`` win over both.
+    """
+    if active := SparkSession.getActiveSession():
+        return active
+    given = SparkConf().setAppName(f"barolake {purpose}").setAll(list((settings or {}).items()))
+    chosen = SparkContext.getOrCreate(given).getConf()
+    unset = {key: value for key, value in START_DEFAULTS.items() if not chosen.contains(key)}
+    return SparkSession.builder.config(map=unset).getOrCreate()
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set how JSON is parsed and stored, unless the owner of the session has chosen otherwise."""
     for key, value in SESSION_DEFAULTS.items():

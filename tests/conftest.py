@@ -4,10 +4,9 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import SparkSession
 
 from barolake import scratch
-from barolake.session import apply_defaults
+from barolake.session import apply_defaults, start_session
 from barolake.sources.sql import Database
 from barolake.weather.workspace import Workspace
 from tests.awkward import awkward_tables
@@ -19,18 +18,19 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which must make no difference to any result."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # Keeps tiny results in several partitions, as large ones would be.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = start_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
     session._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
     yield apply_defaults(session)
