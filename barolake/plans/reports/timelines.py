@@ -1,6 +1,6 @@
 """Figures along each location's series of readings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.functions.clock import DAY, HOUR
@@ -65,13 +65,17 @@ def rain_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def temperature_against_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every temperature beside the median of its location at that hour of the day."""
-    readings = read_readings(spark, tables_dir, "temp_c").where(is_plausible("temp_c"))
-    # A location has one reading per time, so these groups grow by no more than a row a day.
-    peers = Window.partitionBy("location_name", F.hour("hour_time"))
-    n_peers = F.count("*").over(peers)
-    normal = F.when(n_peers >= PEERS_FOR_NORMAL, F.median("temp_c").over(peers))
-    compared = readings.withColumns({"n_peers": n_peers, "normal_temp_c": normal})
+    """Every temperature beside the median of its location at that hour of the day.
+
+    The median is exact. Each task counts its readings by temperature, so only the distinct values
+    of a location and hour meet in one place, however often the location reports.
+    """
+    plausible_ones = read_readings(spark, tables_dir, "temp_c").where(is_plausible("temp_c"))
+    readings = store(plausible_ones.withColumn("hour_of_day", F.hour("hour_time"))).rows
+    peers, n_peers = ["location_name", "hour_of_day"], F.count("*")
+    normal = F.when(n_peers >= PEERS_FOR_NORMAL, F.median("temp_c"))
+    normals = readings.groupBy(*peers).agg(n_peers.alias("n_peers"), normal.alias("normal_temp_c"))
+    compared = lookup(readings, store(normals), peers, "inner").drop("hour_of_day")
     return compared.withColumn("anomaly_c", F.col("temp_c") - F.col("normal_temp_c"))
 
 

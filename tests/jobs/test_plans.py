@@ -7,13 +7,15 @@ import pytest
 from barolake.plans.bronze.upkeep import scan_bronze_time_range
 from barolake.plans.corrections.holes import history_gaps
 from barolake.plans.fetching.requests import plan_requests
-from barolake.plans.reports.timelines import rain_spells
+from barolake.plans.reports.timelines import rain_spells, temperature_against_normal
 from barolake.plans.warehouse.comparisons import reconcile_warehouse
 from barolake.weather.documents import read_responses, snapshots, window_hours
 from barolake.weather.layers import latest_clean
 from barolake.weather.readings import read_readings
 from barolake.weather.rules import HISTORY
 from barolake.weather.tables import read_table
+from tests.builders import at, write_tables
+from tests.comparison import assert_same_rows
 
 
 def final_plan(rows) -> str:
@@ -60,3 +62,16 @@ def test_both_levels_of_a_series_share_one_scan(spark, small_dir, job):
 @pytest.mark.parametrize("job", [plan_requests, reconcile_warehouse])
 def test_no_join_is_needed(spark, small_dir, job):
     assert not re.search("Join|Cartesian", final_plan(job(spark, small_dir)))
+
+
+def test_a_location_that_reports_every_second_is_in_no_window(spark, tmp_path, either_join):
+    readings = [("busy", at(8 + second / 3600), float(second % 4)) for second in range(400)]
+    readings += [("busy", at(9), 7.0), ("quiet", at(8), 5.0)]
+    bronze = [
+        {"landing_id": landing_id, "location_name": name, "hour_time": time, "temp_c": temp_c}
+        for landing_id, (name, time, temp_c) in enumerate(readings)
+    ]
+    compared = temperature_against_normal(spark, write_tables(tmp_path, bronze_history=bronze))
+    expected = [(name, time, temp, 400, 1.5, temp - 1.5) for name, time, temp in readings[:400]]
+    assert_same_rows(compared, expected + [(*alone, 1, None, None) for alone in readings[400:]])
+    assert "Window" not in final_plan(compared)
