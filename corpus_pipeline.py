@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barolake.llm import jobs
+from barolake.llm.cli import run_as_command
 from barolake.llm.corpus import one_row_per_id, read_corpus, without_ids
 from barolake.llm.decontamination import find_contamination
 from barolake.llm.near_duplicates import group_near_duplicates
+from barolake.llm.packing import assemble_sequences
 from barolake.llm.personal_data import find_spans, redact
 from barolake.scratch import store
 
@@ -75,3 +77,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.free()
         docs, previous = written.rows, written
     return docs
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the pipeline and give one row per sequence, with its token ids and its documents."""
+    return assemble_sequences(run(spark, tables_dir))
+
+
+if __name__ == "__main__":
+    run_as_command(training_sequences)
