@@ -72,9 +72,11 @@ def compare_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = day_hours(read_responses(spark, tables_dir, HISTORY_ENDPOINT))
     history = side(history, "history", "hour_time", "temp_c", *HOUR_ID)
     # However often a request was repeated, each side is down to one row per run and hour.
-    paired = latest_per_key(history, [*visit, "history_hour"], HOUR_ID).join(
-        latest_per_key(current, visit, ["request_id"]).drop("request_id"), visit
-    )
+    last_hours = latest_per_key(history, [*visit, "history_hour"], HOUR_ID)
+    last_snapshots = latest_per_key(current, visit, ["request_id"]).drop("request_id")
+    # Both sides grow with the responses. Spark sizes them by the packed files they come from, and
+    # left to itself would broadcast all hours.
+    paired = last_hours.join(last_snapshots.hint("merge"), visit)
     same_hour = F.coalesce(F.col("current_hour") == F.col("history_hour"), F.lit(False))
     difference = F.when(same_hour, F.col("current_c") - F.col("history_c"))
     same_name = (F.col("current_name") == F.col("history_name")).alias("is_same_name")

@@ -6,6 +6,7 @@ import pytest
 
 from barolake.plans.bronze.upkeep import scan_bronze_time_range
 from barolake.plans.corrections.holes import history_gaps
+from barolake.plans.corrections.revisions import compare_endpoints
 from barolake.plans.fetching.requests import plan_requests
 from barolake.plans.reports.timelines import rain_spells, temperature_against_normal
 from barolake.plans.warehouse.comparisons import reconcile_warehouse
@@ -75,3 +76,8 @@ def test_a_location_that_reports_every_second_is_in_no_window(spark, tmp_path, e
     expected = [(name, time, temp, 400, 1.5, temp - 1.5) for name, time, temp in readings[:400]]
     assert_same_rows(compared, expected + [(*alone, 1, None, None) for alone in readings[400:]])
     assert "Window" not in final_plan(compared)
+
+
+def test_neither_endpoint_is_broadcast_for_the_comparison(spark, awkward_dir):
+    plan = final_plan(compare_endpoints(spark, awkward_dir))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
