@@ -13,6 +13,8 @@ from barolake.operators.joins import lookup, union_by_name
 from barolake.scratch import Stored, store
 
 _HOPS_PER_BROADCAST = 7
+# In the hash table of a join, a row of two ids takes about so many times its own bytes.
+_HASH_TABLE_FACTOR = 4
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -59,10 +61,14 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
 
 def _flattened(parents: DataFrame) -> Stored:
     """Point every node of a forest at its root. Each pass divides the height of the trees."""
-    forest = store(parents)
+    stored = store(parents)
+    size_in_join = _HASH_TABLE_FACTOR * stored.measure()
+    forest = replace(stored, measure=lambda: size_in_join)
+    # Each hop is a join with the whole forest, and the hops of a pass run in the same tasks.
+    n_hops = max(1, min(_HOPS_PER_BROADCAST, forest.broadcasts_per_task))
     while True:
         climbed = forest.rows
-        for _ in range(_HOPS_PER_BROADCAST if forest.fits_broadcast else 1):
+        for _ in range(n_hops):
             climbed = climb(climbed.withColumn("previous", F.col("parent")), "parent", forest)
         result = store(climbed)
         forest.free()

@@ -44,7 +44,9 @@ def lookup(
     salt = F.pmod(F.xxhash64(*_hashable(rows), F.spark_partition_id()), n_salts).cast("int")
     entries = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     salted = rows.withColumn("_salt", salt)
-    return equi_join(salted, entries, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    # Without the hint Spark goes by the size of the files, and may broadcast the table after all.
+    joined = equi_join(salted, entries.hint("merge"), [*keys, "_salt"], how, nulls_match)
+    return joined.drop("_salt")
 
 
 def equi_join(

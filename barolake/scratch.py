@@ -62,6 +62,11 @@ class Stored:
         """Whether the table is small enough to be sent to every executor."""
         return self.measure() <= BROADCAST_LIMIT_BYTES
 
+    @property
+    def broadcasts_per_task(self) -> int:
+        """How many joins with the table one task can hold within the limit of a broadcast."""
+        return BROADCAST_LIMIT_BYTES // max(1, self.measure())
+
     def renamed(self, names: Mapping[str, str]) -> "Stored":
         """The same table under other column names."""
         return replace(self, rows=self.rows.toDF(*(names.get(c, c) for c in self.rows.columns)))

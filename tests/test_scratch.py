@@ -2,7 +2,9 @@ from pathlib import Path
 
 import pytest
 
-from barolake.operators.components import find_roots
+from barolake import scratch
+from barolake.operators import components
+from barolake.operators.components import climb, find_roots
 from barolake.scratch import BROADCAST_LIMIT_BYTES, shared_folder, staged, store
 
 
@@ -10,6 +12,10 @@ def local_files(rows) -> list[Path]:
     return [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
 
 
+def broadcast_joins(rows) -> int:
+    return rows._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
+
+
 def test_intermediate_tables_go_to_the_shared_folder_and_staged_ones_are_freed(spark):
     assert all(shared_folder(spark) in file for file in store(spark.range(3)).rows.inputFiles())
     with staged(spark.range(3)) as rows:
@@ -40,3 +46,25 @@ def test_components_leave_only_their_result(spark):
     roots = find_roots(spark.createDataFrame([(1, 9), (2, 9), (2, 8), (3, 8)], "a int, b int"))
     assert sorted(roots.rows.collect()) == [(2, 1), (3, 1), (8, 1), (9, 1)]
     assert set(folder.rglob("barolake-*")) - before == {local_files(roots.rows)[0].parent}
+
+
+def test_a_forest_is_weighed_with_its_hash_table(spark, monkeypatch):
+    star = spark.range(1, 100).selectExpr("id AS node", "0L AS parent")
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 2 * store(star).measure())
+    forest = find_roots(star)
+    assert not forest.fits_broadcast
+    assert broadcast_joins(climb(spark.range(3), "id", forest)) == 0
+
+
+def test_the_hops_of_one_pass_share_the_limit_of_a_broadcast(spark, monkeypatch):
+    chain = spark.range(40).selectExpr("id + 1 AS node", "id AS parent")
+    n_joins = []
+
+    def count_and_store(rows):
+        n_joins.append(broadcast_joins(rows))
+        return store(rows)
+
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 2 * find_roots(chain).measure())
+    monkeypatch.setattr(components, "store", count_and_store)
+    assert sorted(find_roots(chain).rows.collect()) == [(node, 0) for node in range(1, 41)]
+    assert max(n_joins) == 2
