@@ -14,6 +14,7 @@ from barolake import files
 from barolake.operators.json_walk import typed_cells
 from barolake.schema import empty_table
 from barolake.scratch import staged
+from barolake.session import unsorted_writes
 from barolake.sources.lake import LakeTable
 from barolake.weather.documents import (
     HOURS_PATH,
@@ -59,7 +60,9 @@ def land_inferred_schema(
     with staged(typed_cells(bodies, "body", HOURS_PATH, "hour")) as rows:
         flat = _to_columns(rows, _infer_kinds(rows, max_columns))
         dated = flat.withColumn(RUN_DATE.name, F.expr(RUN_DATE.expression))
-        dated.write.mode("append").partitionBy(RUN_DATE.name).parquet(table.path)
+        # These wide rows are many times the size of their staged files, too much to sort by date.
+        with unsorted_writes(spark):
+            dated.write.mode("append").partitionBy(RUN_DATE.name).parquet(table.path)
     return _read_as_one(table)
 
 

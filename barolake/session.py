@@ -1,7 +1,8 @@
 """Spark session settings that the jobs rely on."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -27,6 +28,7 @@ START_DEFAULTS = {
 }
 
 _STEPS_AT_ONCE = 8
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def start_session(purpose: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,6 +52,23 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, max_open_files: int = 32) -> Iterator[None]:
+    """Inside a ``with`` block, a task writes each row straight to the file of its partition.
+
+    Otherwise Spark first sorts all rows of a task by partition. It returns to that for the rest of
+    a task that has ``max_open_files`` open. A number that the owner of the session has set stays.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES, max_open_files)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at once, wait for all of them and return their results in order."""
     with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
