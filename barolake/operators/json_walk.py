@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ _JSON_TYPES = {
     list: "array",
 }
 _PLAIN_KEY = re.compile(r"[a-z0-9]+(_[a-z0-9]+)*")
+# As Python objects, the rows of a document take many times the bytes of its text.
+_TEXT_BYTES_AT_ONCE = 2**19
 
 
 def leaf_values(rows: DataFrame, body: str) -> DataFrame:
@@ -72,7 +75,7 @@ def _expand(
     added_in_arrow = pa.struct(to_arrow_schema(added))
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_pieces(batches, body):
             origins, found = [], []
             for position, text in enumerate(batch.column(body)):
                 described = list(describe(json.loads(text.as_py())))
@@ -88,6 +91,17 @@ def _expand(
     return whole.mapInArrow(expand_batches, StructType([*rows.drop(body).schema, *added]))
 
 
+def _in_pieces(batches: Iterable[pa.RecordBatch], body: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches between documents, so that a piece holds little text besides its last one."""
+    for batch in batches:
+        start = n_bytes = 0
+        for end, length in enumerate(pc.binary_length(batch.column(body)).to_pylist(), 1):
+            n_bytes += length
+            if n_bytes >= _TEXT_BYTES_AT_ONCE or end == batch.num_rows:
+                yield batch.slice(start, end - start)
+                start, n_bytes = end, 0
+
+
 def _walk(document: dict, enter_arrays: bool) -> Iterator[tuple[str, object]]:
     pending = list(reversed(document.items()))
     while pending:

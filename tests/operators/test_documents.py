@@ -1,5 +1,9 @@
 """The damaged documents in this module are made up."""
 
+import json
+from unittest.mock import patch
+
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -111,3 +115,16 @@ def test_scalar_paths_enter_arrays_to_any_depth(spark):
             (1, ".".join("d" * 200), "number"),
         ],
     )
+
+
+def test_a_large_batch_is_walked_in_small_pieces_and_loses_no_leaf(spark):
+    values = [f"{n:04}" * 1000 for n in range(2000)]
+    texts = [json.dumps({"a": value}) for value in values] + ["{}"]
+    batch = pa.record_batch({"id": pa.array(range(len(texts)), pa.int32()), "body": texts})
+    rows = bodies(spark, [])
+    with patch.object(type(rows), "mapInArrow") as map_in_arrow:
+        leaf_values(rows, "body")
+    pieces = list(map_in_arrow.call_args.args[0](iter([batch])))
+    assert max(piece.nbytes for piece in pieces) < batch.nbytes / 8
+    leaves = pa.Table.from_batches(pieces).to_pydict()
+    assert list(zip(leaves["id"], leaves["text_value"])) == list(enumerate(values))
