@@ -73,6 +73,11 @@ def parents_with_children(
     return union_by_name([matched, childless]).fillna(False, ["has_parent", "has_child"])
 
 
+def is_frequent_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key has too large a share of ``rows`` for one task. This reads the keys."""
+    return _salts_per_key(rows, F.xxhash64(*keys)) > 1
+
+
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """A hash that keys share if they match. It is taken in the type that holds those of both."""
     common = left.select(*keys).union(right.select(*keys)).schema

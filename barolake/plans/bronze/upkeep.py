@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barolake.functions.clock import date_of, time_literal
 from barolake.operators.cleaning import any_null, clean_latest
-from barolake.operators.joins import lookup, stack
+from barolake.operators.joins import is_frequent_key, lookup, stack, union_by_name
 from barolake.operators.latest import latest_per_key
 from barolake.scratch import temporary_tables
 from barolake.sources.lake import LakeTable
@@ -86,7 +86,12 @@ def merge_versions(hours: DataFrame) -> DataFrame:
     identity = {f"_own_{name}": F.when(any_null(READING_KEY), F.col(name)) for name in order}
     n_merged = F.sum(F.coalesce("n_merged", F.lit(1)))
     keys = [*READING_KEY, *identity]
-    merged = latest_per_key(hours.withColumns(identity), keys, order, n_merged=n_merged)
+    keyed = hours.withColumns(identity)
+    # Merging sorts all rows of a task, and a file split unpacks to many times its size. So rows are
+    # shuffled first, except for the readings that have too many versions to go to one task.
+    is_hot = is_frequent_key(keyed, keys)
+    parts = [keyed.where(~is_hot).repartition(*keys), keyed.where(is_hot)]
+    merged = union_by_name(latest_per_key(part, keys, order, n_merged=n_merged) for part in parts)
     return merged.drop(*identity)
 
 

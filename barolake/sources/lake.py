@@ -228,12 +228,16 @@ class LakeTable:
     def _overwrite_through_journal(
         self, rows: DataFrame, suffix: str = "", may_empty: Sequence[str] = ()
     ) -> None:
-        """The entry is filed like the table, so applying it is a copy without a shuffle."""
+        """The entry takes the rows as they come; applying it deals them to their partitions.
+
+        A partitioned write sorts the rows of each task. This way that happens once, and after a
+        rebalance, which bounds a task where a split of packed files does not.
+        """
         self._require_partitions()
         own_entry = f"{self.path}/{_JOURNAL}/{unique_name()}{suffix}"
         for folder in may_empty:
             files.touch(self.spark, f"{own_entry}/scope{folder.removeprefix(self.path)}")
-        self._writer(rows).parquet(f"{own_entry}/rows")
+        self.conform(rows).write.parquet(f"{own_entry}/rows")
         files.touch(self.spark, f"{own_entry}/rows/_SUCCESS")
         self._apply(own_entry)
         file_system, location = files.locate(self.spark, own_entry)
@@ -241,18 +245,19 @@ class LakeTable:
 
     def _apply(self, entry: str) -> None:
         written = f"{entry}/rows"
-        self._overwrite(self._read_folders([written], base=written), rebalance=False)
+        rows = self._read_folders([written], base=written)
+        self._overwrite(rows)
         is_whole = entry.endswith(_WHOLE_TABLE)
-        scope = set(self._partitions_in(self.path if is_whole else f"{entry}/scope"))
-        unfilled = scope and scope - set(self._partitions_in(written))
-        vacated = [self.path + partition for partition in unfilled]
+        scope = self._partitions_in(self.path if is_whole else f"{entry}/scope")
+        filled = set(self._folders_of(rows)) if scope else set()
+        vacated = sorted({self.path + partition for partition in scope} - filled)
         vacated += self._foreign_folders() if is_whole else []
         run_together(self.spark, *(partial(self._overwrite_with_nothing, each) for each in vacated))
         files.touch(self.spark, f"{entry}/_APPLIED")
 
-    def _overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
+    def _overwrite(self, rows: DataFrame) -> None:
         self._require_partitions()
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         files.touch(self.spark, f"{self.path}/_SUCCESS")
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from barolake.plans.bronze.upkeep import scan_bronze_time_range
+from barolake.plans.bronze.upkeep import merge_versions, scan_bronze_time_range
 from barolake.plans.corrections.holes import history_gaps
 from barolake.plans.corrections.revisions import compare_endpoints
 from barolake.plans.fetching.requests import plan_requests
@@ -81,3 +81,27 @@ def test_a_location_that_reports_every_second_is_in_no_window(spark, tmp_path, e
 def test_neither_endpoint_is_broadcast_for_the_comparison(spark, awkward_dir):
     plan = final_plan(compare_endpoints(spark, awkward_dir))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def versions(spark, name: str):
+    return spark.range(0, 4000, 1, 4).selectExpr(
+        "id AS landing_id",
+        f"string({name}) AS location_name",
+        "timestamp_ntz'2025-03-09 08:00:00' AS hour_time",
+        "bigint(NULL) AS n_merged",
+    )
+
+
+def test_versions_are_shuffled_once_and_sorted_only_after_that(spark):
+    merged = merge_versions(versions(spark, "id % 2000"))
+    assert_same_rows(merged, [(2000 + n, str(n), at(8), 2) for n in range(2000)])
+    plan = final_plan(merged)
+    assert shuffles(plan) == 1
+    assert "Sort" not in plan.split("- Exchange ")[1]
+
+
+def test_the_versions_of_a_hot_reading_are_merged_before_their_shuffle(spark):
+    merged = merge_versions(versions(spark, "least(id, 2000)"))
+    alone = [(n, str(n), at(8), 1) for n in range(2000)]
+    assert_same_rows(merged, [*alone, (3999, "2000", at(8), 2000)])
+    assert re.search(r"- Exchange .*\n.*partial_max_by", final_plan(merged))

@@ -114,6 +114,15 @@ def test_a_stopped_overwrite_cannot_be_read_until_it_is_completed(table, rows):
     assert_same_rows(table.read(), [("z", 1, 1), *START[2:]])
 
 
+def test_rows_are_dealt_to_partitions_only_when_they_leave_the_journal(table):
+    with stopping_at(LakeTable, "_overwrite"):
+        table.rewrite(lambda stored: stored.where("hour IS DISTINCT FROM 2").repartition(3))
+    assert not list(Path(table.path, "_journal").rglob("hour=*"))
+    table.recover()
+    assert_same_rows(table.read(), [*START[:2], START[3]])
+    assert len(files_of(table, "hour=1")) == 1
+
+
 def test_the_number_of_buckets_can_change(spark, tmp_path, rows):
     def in_buckets(n):
         return LakeTable(spark, str(tmp_path), SCHEMA, [by_bucket("name", n)])
