@@ -85,14 +85,15 @@ def merge_versions(hours: DataFrame) -> DataFrame:
     order = arrival_order(hours)
     identity = {f"_own_{name}": F.when(any_null(READING_KEY), F.col(name)) for name in order}
     n_merged = F.sum(F.coalesce("n_merged", F.lit(1)))
-    keys = [*READING_KEY, *identity]
-    keyed = hours.withColumns(identity)
+    keys = [*READING_KEY, *identity, "_key_hash"]
+    # Rows dealt by the key columns themselves are shuffled again if one of those is a constant.
+    keyed = hours.withColumns(identity).withColumn("_key_hash", F.xxhash64(*READING_KEY, *identity))
     # Merging sorts all rows of a task, and a file split unpacks to many times its size. So rows are
     # shuffled first, except for the readings that have too many versions to go to one task.
     is_hot = is_frequent_key(keyed, keys)
-    parts = [keyed.where(~is_hot).repartition(*keys), keyed.where(is_hot)]
+    parts = [keyed.where(~is_hot).repartition("_key_hash"), keyed.where(is_hot)]
     merged = union_by_name(latest_per_key(part, keys, order, n_merged=n_merged) for part in parts)
-    return merged.drop(*identity)
+    return merged.drop(*identity, "_key_hash")
 
 
 def _stored_history(spark: SparkSession, tables_dir: str, work: Workspace | None) -> LakeTable:
