Shuffle fewer copies in neighbour_temperature_check

Symptom: neighbour_temperature_check wrote and read 740 MB of shuffle for 0.04 GB of history.
Evidence: The spatial join repeated each reading for every grid cell around it, so 2,128,515 readings were shuffled as 6,280,670 rows and the join read 449 MB.
Fix: Where within_reach must shuffle, it joins on blocks four cells wide, sends each reading once and repeats only the narrower sites near a border. The added pairs get a direct distance test, crowded cells are split as before, and nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 938 -> 779 s, shuffle 8.22 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.76 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 5028 -> 4063 s, shuffle 49.78 -> 33.83 GB, spill 0.00 -> 0.00 GB, read 40.73 -> 39.71 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 835 -> 701 s, shuffle 6.94 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.45 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -6,7 +6,7 @@ of a crowded cell are never compared pair by pair.
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from barolake.functions.sphere import AXES, chord_within, length, surface_metres
 from barolake.operators.components import with_component
 from barolake.operators.joins import lookup, union_by_name
 from barolake.operators.latest import first_per_key
-from barolake.scratch import store
+from barolake.scratch import Stored, store
 
 CROWDED_CELL = 64
 
@@ -49,6 +49,12 @@ class Reach:
         parts = _SUBDIVISION ** (level - 1)
         return dict.fromkeys(AXES, side / parts) | {"t": max(1, slot / parts)}
 
+    def holds(self, site: str) -> Column:
+        """Whether the single position with this column prefix is within reach."""
+        offsets = _offsets(site)
+        in_time = offsets["t"].between(0, micros(self.ahead))
+        return (length(*(offsets[axis] for axis in AXES)) < self.chord) & in_time
+
     def covers(self, low: str, high: str) -> Column:
         """Whether the box between the corners with these column prefixes is wholly within reach."""
         below, above = _offsets(low), _offsets(high)
@@ -85,18 +91,23 @@ def within_reach(
     )
     spans = {axis: (reach.chord, reach.chord) for axis in AXES} | {"t": (0, micros(reach.ahead))}
     searching = _in_cells_around(points, spans, reach.cell_sizes(0))
-    site_in_reach = reach.covers("near", "near")
+    site_in_reach = reach.holds("near")
 
     found, level = [], 0
     while True:
         placed = store(sites.withColumn("cell", _cell(reach.cell_sizes(level), of="near_")))
         sizes = placed.rows.groupBy(*_CELL).count()
         crowded = store(sizes.where(F.col("count") > CROWDED_CELL).drop("count"))
-        if crowded.rows.isEmpty():
-            found.append(lookup(searching, placed, _CELL, "inner").where(site_in_reach))
+        is_last = crowded.rows.isEmpty()
+        sparse = placed if is_last else store(lookup(placed.rows, crowded, _CELL, "left_anti"))
+        # Repeating a point for each cell around it is cheap only while the copies are not shuffled.
+        if level == 0 and not sparse.fits_broadcast:
+            pairs = _pairs_in_blocks(points, sparse, reach)
+        else:
+            pairs = lookup(searching, sparse, _CELL, "inner")
+        found.append(pairs.where(site_in_reach))
+        if is_last:
             break
-        sparse = store(lookup(placed.rows, crowded, _CELL, "left_anti"))
-        found.append(lookup(searching, sparse, _CELL, "inner").where(site_in_reach))
 
         level += 1
         sites = lookup(placed.rows, crowded, _CELL, "left_semi")
@@ -185,6 +196,20 @@ def _search_levels(
     return too_few.unionByName(finest).groupBy(*AXES).agg(F.min("level").alias("level"))
 
 
+def _pairs_in_blocks(points: DataFrame, sparse: Stored, reach: Reach) -> DataFrame:
+    """Pair each point with the sites in and around its block, one step coarser than the top cells.
+
+    A point is shuffled once, and a site is repeated only where it is near another block. No cell
+    of ``sparse`` is crowded, which bounds the sites of a block at any density.
+    """
+    top = reach.cell_sizes(0)
+    sizes = top | {axis: top[axis] * _SUBDIVISION for axis in AXES}
+    spans = {axis: (reach.chord, reach.chord) for axis in AXES} | {"t": (micros(reach.ahead), 0)}
+    offers = _in_cells_around(sparse.rows.drop(*_CELL), spans, sizes, of="near_")
+    placed = points.withColumn("cell", _cell(sizes))
+    return lookup(placed, replace(sparse, rows=offers), _CELL, "inner")
+
+
 def _grid_coordinates(sizes: Mapping[str, Column | float], of: str = "") -> dict[str, Column]:
     return {f"grid_{axis}": F.floor(F.col(of + axis) / size) for axis, size in sizes.items()}
 
@@ -195,12 +220,12 @@ def _cell(sizes: Mapping[str, Column | float], of: str = "") -> Column:
 
 
 def _in_cells_around(
-    points: DataFrame, spans: Mapping[str, tuple], sizes: Mapping[str, Column | float]
+    points: DataFrame, spans: Mapping[str, tuple], sizes: Mapping[str, Column | float], of: str = ""
 ) -> DataFrame:
     """Repeat each point for every cell that lies within its span (down, up) on each axis."""
     repeated = points
     for axis, (down, up) in spans.items():
-        first, last = (F.floor((F.col(axis) + shift) / sizes[axis]) for shift in (-down, up))
+        first, last = (F.floor((F.col(of + axis) + shift) / sizes[axis]) for shift in (-down, up))
         repeated = repeated.withColumn(f"grid_{axis}", F.explode(F.sequence(first, last)))
     cell = F.xxhash64(*(f"grid_{axis}" for axis in sizes))
     return repeated.select(*points.columns, cell.alias("cell"))

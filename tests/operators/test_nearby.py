@@ -74,6 +74,19 @@ def test_groups_in_reach_add_up_to_the_exact_neighbourhood(points, either_join):
     assert sum(row[3] for row in found) < sum(map(len, near.values())) / 2
 
 
+def test_thinly_spread_points_are_found_across_blocks_and_hours(spark, either_join):
+    dice = Random(7)
+    spread = [
+        Point(n, dice.uniform(-1, 1), dice.uniform(-1, 1), micros(HOUR * dice.choice([0, 0.5, 1])))
+        for n in range(600)
+    ]
+    rows = spark.createDataFrame(spread, "id long, lat double, lon double, t long")
+    located = rows.withColumns(cartesian(F.col("lat"), F.col("lon")))
+    pairs = within_reach(located, Reach(5000, ahead=HOUR), {"id": F.min})
+    expected = [(a.id, b.id) for a in spread for b in spread if a.t <= b.t and metres(a, b) <= 5000]
+    assert_same_rows(pairs.select("id", "near_id"), expected)
+
+
 @pytest.mark.parametrize("distance_m", [250, 5000])
 def test_linked_points_form_the_same_components_as_all_pairs(points, distance_m):
     links = [
