@@ -1,5 +1,8 @@
 """Questions to the file system that Spark writes to, be it HDFS, an object store or a disk."""
 
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +32,14 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> set[PurePosixPath]:
+    """The files that a reader finds at any depth of a folder, relative to it. None is opened."""
+    file_system, location = locate(spark, path)
+    root = file_system.makeQualified(location).toUri().getPath()
+    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
+    return {PurePosixPath(unquote(urlsplit(uri).path)).relative_to(root) for uri in found}
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total length of the files under a folder."""
     file_system, location = locate(spark, path)

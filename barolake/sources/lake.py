@@ -245,12 +245,14 @@ class LakeTable:
 
     def _apply(self, entry: str) -> None:
         written = f"{entry}/rows"
-        rows = self._read_folders([written], base=written)
-        self._overwrite(rows)
         is_whole = entry.endswith(_WHOLE_TABLE)
         scope = self._partitions_in(self.path if is_whole else f"{entry}/scope")
-        filled = set(self._folders_of(rows)) if scope else set()
-        vacated = sorted({self.path + partition for partition in scope} - filled)
+        old_files = files.data_files(self.spark, self.path) if scope else set()
+        self._overwrite(self._read_folders([written], base=written))
+        # Each write gives its files new names, so a folder that still has its old ones got no row.
+        left = old_files & files.data_files(self.spark, self.path) if old_files else set()
+        unwritten = {f"/{file.parent}" for file in left}
+        vacated = [self.path + partition for partition in scope if partition in unwritten]
         vacated += self._foreign_folders() if is_whole else []
         run_together(self.spark, *(partial(self._overwrite_with_nothing, each) for each in vacated))
         files.touch(self.spark, f"{entry}/_APPLIED")

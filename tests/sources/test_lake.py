@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from barolake.sources.lake import LakeTable, UnfinishedWrite, by_bucket
 from barolake.sources.marks import MARK_SCHEMA, MarkStore, UnknownDataset
 from tests.builders import at
 from tests.comparison import assert_same_rows
+from tests.counters import counting_rows
 from tests.stops import Stopped, stopping_at
 
 SCHEMA = {"name": "string", "hour": "tinyint", "version": "int"}
@@ -76,6 +78,36 @@ def test_a_whole_rewrite_empties_the_partitions_it_leaves(table):
     assert_same_rows(table.read(), [("a", 2, 0)])
 
 
+def test_a_rewrite_reads_the_table_and_its_journal_once_each(spark, table):
+    with counting_rows(spark) as counts:
+        table.rewrite(lambda stored: stored)
+    assert counts.read == 2 * len(START)
+    assert_same_rows(table.read(), START)
+
+
+def test_an_empty_partition_is_not_emptied_again(table):
+    table.rewrite(lambda stored: stored.where("hour = 2"))
+    with patch.object(LakeTable, "_overwrite_with_nothing") as emptying:
+        table.rewrite(lambda stored: stored)
+    emptying.assert_not_called()
+    assert_same_rows(table.read(), [("a", 2, 0)])
+
+
+def test_a_rewrite_can_leave_no_row_under_any_path(spark, tmp_path, rows):
+    table = LakeTable(spark, f"file://{tmp_path}/Río 5% #1+", SCHEMA, ["hour"])
+    table.create_if_absent(rows(*START))
+    for _ in range(2):
+        table.rewrite(lambda stored: stored.where("version > 0"))
+        assert table.read().isEmpty()
+
+
+def test_a_rewrite_stopped_after_its_write_empties_only_what_it_left(table):
+    with stopping_at(LakeTable, "_overwrite_with_nothing"):
+        table.rewrite(lambda stored: stored.where("hour IS DISTINCT FROM 2"))
+    table.recover()
+    assert_same_rows(table.read(), [*START[:2], START[3]])
+
+
 def test_a_rewrite_that_fails_changes_nothing(table):
     with pytest.raises(PySparkException):
         table.rewrite(lambda stored: stored.withColumn("version", F.raise_error("broken")))
