@@ -118,9 +118,19 @@ def clean(rows: DataFrame, spec: DatasetSpec, keep: Sequence[str] = ()) -> DataF
     return fill_defaults(drop_null_keys(conform(rows, spec, keep), spec.required), spec.defaults)
 
 
-def clean_latest(rows: DataFrame, spec: DatasetSpec, tie_break: Sequence[str]) -> DataFrame:
-    """Clean, then keep the newest row of each key. The ``tie_break`` columns stay in the result."""
-    return latest_per_key(clean(rows, spec, tie_break), [spec.key], [*spec.recency, *tie_break])
+def clean_latest(
+    rows: DataFrame,
+    spec: DatasetSpec,
+    tie_break: Sequence[str],
+    keep: Sequence[str] = (),
+    **totals: Column,
+) -> DataFrame:
+    """Clean, then keep the newest row of each key. The ``tie_break`` columns stay in the result.
+
+    So do those of ``keep``, uncleaned. ``totals`` are aggregates over all clean rows of the key.
+    """
+    cleaned = clean(rows, spec, [*tie_break, *keep])
+    return latest_per_key(cleaned, [spec.key], [*spec.recency, *tie_break], **totals)
 
 
 def clean_gated(

@@ -1,5 +1,6 @@
 """Read, compact and archive the partitioned bronze history."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,13 +68,19 @@ def archive_bronze_history(
     rows, run_date = bronze.read(), date_of(schedule.local(F.col("run_utc")))
     # The rows of the last run may themselves be archived, so its date is kept as a mark.
     mark = work.marks().get_or_earliest(ARCHIVED_DATASET, "run_utc")
-    today = rows.agg(F.greatest(F.max(run_date), date_of(time_literal(mark.value)))).first()[0]
-    work.marks().advance(mark, today)
-
-    is_old = F.coalesce("update_date", run_date) <= date_of(time_literal(today)) - n_days
-    newest = clean_latest(rows, HISTORY, arrival_order(rows)).select("landing_id")
+    last_run_date = F.greatest(F.max(run_date), date_of(time_literal(mark.value)))
     with temporary_tables() as keep:
-        moved = keep(lookup(rows.where(is_old), keep(newest), ["landing_id"], "left_anti")).rows
+        newest = keep(_newest_per_name(rows))
+        today = newest.rows.agg(last_run_date).first()[0]
+        work.marks().advance(mark, today)
+
+        day, cutoff = F.col("update_date"), date_of(time_literal(today)) - n_days
+        # Unlike a coalesce of the two dates, this lets Spark skip the folders of recent days.
+        is_old = (day <= cutoff) | (day.isNull() & (run_date <= cutoff))
+        moved = lookup(rows.where(is_old), newest, ["landing_id"], "left_anti")
+        # A copy is no cheaper to read than the old folders, so it pays only to save a shuffle.
+        if not newest.fits_broadcast:
+            moved = keep(moved).rows
         archive.replace_keys(moved, ["landing_id"])
         bronze.remove_keys(moved, ["landing_id"])
     both = stack({"bronze": bronze.read(), "archive": archive.read()}, label="stored_in")
@@ -96,6 +103,19 @@ def merge_versions(hours: DataFrame) -> DataFrame:
     return merged.drop(*identity, "_key_hash")
 
 
+def _newest_per_name(hours: DataFrame) -> DataFrame:
+    """Per name, the ``landing_id`` that silver would take and the greatest ``run_utc``.
+
+    Silver takes no hour without a name, so these give no id; their runs count all the same.
+    """
+    times = replace(HISTORY, fields=tuple(f for f in HISTORY.fields if f.name in HISTORY.recency))
+    newest = clean_latest(
+        hours, times, arrival_order(hours), keep=[HISTORY.key, "run_utc"], run_utc=F.max("run_utc")
+    )
+    if_named = F.when(F.col(HISTORY.key).isNotNull(), F.col("landing_id"))
+    return newest.select(if_named.alias("landing_id"), "run_utc")
+
+
 def _stored_history(spark: SparkSession, tables_dir: str, work: Workspace | None) -> LakeTable:
     bronze = (work or Workspace.fresh(spark)).bronze_history()
     return bronze.create_if_absent(read_table(spark, tables_dir, "bronze_history"))

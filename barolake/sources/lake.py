@@ -12,7 +12,7 @@ from barolake import files
 from barolake.operators.latest import latest_per_key
 from barolake.operators.merging import replace_groups, with_new_keys
 from barolake.schema import Schema, ddl, empty_table
-from barolake.scratch import unique_name
+from barolake.scratch import store, unique_name
 from barolake.session import run_together
 
 DEFAULT_BUCKETS = 16
@@ -204,6 +204,9 @@ class LakeTable:
 
     def remove_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Take the keys of ``rows``, which are read twice, out of the partitions they fall into."""
+        if any(map(self._visible, self._foreign_folders())):
+            # The rows may come from the very files that are about to be filed anew.
+            rows = store(rows).rows
         self._prepare()
         if folders := self._stored_folders_of(rows):
             rest = self._read_folders(folders).join(rows.select(*keys), list(keys), "left_anti")
